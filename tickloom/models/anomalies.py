@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tickloom.folders import materialized
-from tickloom.functions.clauses import aggregate, extend, over
+from tickloom.functions.clauses import aggregate, extend, named, over
 from tickloom.functions.numbers import double
 from tickloom.schemas import PRICES
 from tickloom.sources.bars import SYMBOL
@@ -92,22 +92,20 @@ def _measured(bars: DataFrame) -> DataFrame:
 
 
 def _typical_sizes(measured: DataFrame) -> DataFrame:
-    """symbol, typical_jump and typical_spread. Flat bars are left out of the medians."""
-    own = aggregate(
-        measured,
-        ["symbol", "sector_id"],
-        **{f"n_{m}": f"count(nullif({m}, 0))" for m in _MEASURES},
-        **{f"own_{m}": f"percentile_approx(abs(nullif({m}, 0)), 0.5, 100)" for m in _MEASURES},
-    )
-    sector = aggregate(
-        own.where("sector_id IS NOT NULL"),
-        ["sector_id"],
-        **{f"sector_{m}": f"percentile_approx(own_{m}, 0.5, 100)" for m in _MEASURES},
-    )
-    blended = (
-        f"greatest({MIN_SIZE}, (n_{m} * coalesce(own_{m}, 0)"
-        f" + {SECTOR_WEIGHT} * coalesce(sector_{m}, {DEFAULT_SIZE})) / (n_{m} + {SECTOR_WEIGHT}))"
-        f" AS typical_{m}"
-        for m in _MEASURES
-    )
-    return own.join(sector, "sector_id", "left").selectExpr("symbol", *blended)
+    """symbol, typical_jump and typical_spread.
+
+    Flat bars are left out of the medians. A symbol with few others, which may all be bad, has no
+    say in its sector's size, and the geometric blend keeps its own close to the sector's.
+    """
+    own, sector, typical = {}, {}, {}
+    for m in _MEASURES:
+        own[f"n_{m}"] = f"count(nullif({m}, 0))"
+        own[f"own_{m}"] = f"coalesce(percentile_approx(ln(abs({m})), 0.5, 100), 0)"
+        sector[f"sector_{m}"] = (
+            f"percentile_approx(own_{m}, 0.5, 100) FILTER (WHERE n_{m} >= {SECTOR_WEIGHT})"
+        )
+        total = f"n_{m} * own_{m} + {SECTOR_WEIGHT} * coalesce(sector_{m}, ln({DEFAULT_SIZE}))"
+        typical[f"typical_{m}"] = f"greatest({MIN_SIZE}, exp(({total}) / (n_{m} + {SECTOR_WEIGHT})))"
+    symbols = aggregate(measured, ["symbol", "sector_id"], **own)
+    sectors = aggregate(symbols.where("sector_id IS NOT NULL"), ["sector_id"], **sector)
+    return symbols.join(sectors, "sector_id", "left").selectExpr("symbol", *named(typical))

@@ -36,23 +36,29 @@ def compared_with(bars: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def superseding(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The offered bars that beat the stored ones, with their ``action``.
+def superseding(landed: DataFrame, stored: DataFrame, dates: RunDates) -> DataFrame:
+    """The bars among the landed rows that beat the stored ones, with their ``action``.
 
-    The stored bars are first cut down to the offered keys, so a small offer never shuffles them.
+    The stored bars are first cut down to the delivered keys, so a small delivery doesn't shuffle
+    the whole table.
     """
-    rivals = stored.join(offered, BAR_KEY, "left_semi")
-    return compared_with(offered, rivals).where("is_newer").drop("is_newer")
+    deliveries = deliveries_in_history(landed, dates)
+    rivals = stored.join(deliveries.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi")
+    return compared_with(newest_deliveries(deliveries), rivals).where("is_newer").drop("is_newer")
 
 
 def merge_deliveries(landed: DataFrame, bars: Table, dates: RunDates) -> LoadResult:
     """Upsert landed rows into a bar table. An older delivery never overwrites a newer one."""
-    with temporary(newest_deliveries(deliveries_in_history(landed, dates))) as offered:
-        return bars.upsert(superseding(offered, bars.read()).drop("action"), BAR_KEY)
+    return bars.upsert(superseding(landed, bars.read(), dates).drop("action"), BAR_KEY)
 
 
 def refresh_changed(
-    landed: DataFrame, listed: DataFrame, bars: Table, facts: Table, dates: RunDates
+    landed: DataFrame,
+    listed: DataFrame,
+    bars: Table,
+    facts: Table,
+    dates: RunDates,
+    run_id: str | None = None,
 ) -> LoadResult:
     """Merge landed rows into ``bars``, and replace the facts of the symbols that they change.
 
@@ -61,17 +67,15 @@ def refresh_changed(
     between, a rerun finds the same changes again. Returns how the load of the facts ended.
     """
     stored = bars.read()
-    with (
-        temporary(newest_deliveries(deliveries_in_history(landed, dates))) as offered,
-        temporary(superseding(offered, stored)) as winners,
-        temporary(winners.where("action != 'unchanged'").select("symbol").distinct()) as changed,
-    ):
+    with temporary(superseding(landed, stored, dates)) as winners:
+        changed = winners.where("action != 'unchanged'")
         if changed.isEmpty():
             result = skipped(facts.name, "no symbol has changed")
         else:
             deliveries = stored.unionByName(winners.drop("action"))
-            result = _replace_symbols(deliveries, changed, listed, facts, dates)
-        bars.upsert(winners.drop("action"), BAR_KEY)
+            symbols = changed.select("symbol").distinct()
+            result = _replace_symbols(deliveries, symbols, listed, facts, dates)
+        bars.upsert(winners.drop("action"), BAR_KEY, run_id)
     return result
 
 

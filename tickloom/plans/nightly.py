@@ -49,7 +49,7 @@ def run_nightly(
 
     def finish(name: str, refresh: Callable[..., LoadResult]) -> LoadResult:
         table = store.table(name)
-        if run_id is not None and table.version().run_id == run_id:
+        if table.was_loaded_by(run_id):
             return skipped(name, f"run {run_id} has already replaced it")
         return refresh(inputs, table, dates, run_id=run_id)
 

@@ -1,9 +1,12 @@
 """Setting up a store. This is separate from the nightly run, which never creates a table."""
 
-from tickloom.schemas import FACT_TABLES, LIST_TABLES
+from pyspark.sql import DataFrame
+
+from tickloom.schemas import FACT_TABLES, LIST_TABLES, MARKETS, STOCKS
 from tickloom.sinks.loads import LoadResult
 from tickloom.sinks.store import Store, Table
 from tickloom.sources.inputs import Inputs
+from tickloom.sources.symbols import listings
 
 
 def create_missing_tables(store: Store) -> list[Table]:
@@ -14,3 +17,8 @@ def create_missing_tables(store: Store) -> list[Table]:
 def load_lists(inputs: Inputs, store: Store) -> list[LoadResult]:
     """Replace the four list tables by the inputs of the same names, checking their keys."""
     return [store.table(spec.name).replace(inputs.read(spec)) for spec in LIST_TABLES]
+
+
+def stored_listings(store: Store) -> DataFrame:
+    """The listings of the store's own copies of the two symbol lists."""
+    return listings(store.table(STOCKS.name).read(), store.table(MARKETS.name).read())

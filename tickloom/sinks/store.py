@@ -13,8 +13,9 @@ A table takes one writer at a time. Published files are never changed or deleted
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,16 +82,29 @@ class Table:
         written = extend(self._scan(version, version.written), **{flag: "true"})
         return written.union(extend(self._scan(version, version.kept), **{flag: "false"}))
 
+    def was_loaded_by(self, run_id: str | None) -> bool:
+        """Whether the most recent load carried this id; a load that repeats it is skipped."""
+        return run_id is not None and self.version().run_id == run_id
+
     def replace(self, rows: DataFrame, run_id: str | None = None) -> LoadResult:
         """Make ``rows`` the whole table. No rows at all leave the old ones in place."""
-        return self._load(rows, None, run_id)
+        return self._load(rows, run_id, lambda base, staged, spare: [])
+
+    def append(self, rows: DataFrame, run_id: str | None = None) -> LoadResult:
+        """Add ``rows`` to a table that has no key."""
+        if self.version().key:
+            raise ValueError(f"{self.name} has a key, which an append could repeat; use upsert")
+        return self._load(rows, run_id, lambda base, staged, spare: base.files)
 
     def upsert(self, rows: DataFrame, on: Sequence[str], run_id: str | None = None) -> LoadResult:
         """Add ``rows``, dropping the stored rows that match one of them in the key columns ``on``.
 
         Only the files that hold such a row are rewritten.
         """
-        return self._load(rows, list(on), run_id)
+        key = self.version().key
+        if not on or not set(on) <= set(key):
+            raise ValueError(f"an upsert matches on columns of the key {key}, not on {list(on)}")
+        return self._load(rows, run_id, partial(self._unmatched_files, list(on)))
 
     def superseded_files(self, versions_kept: int = 2) -> list[str]:
         """The data files that the newest versions don't use, for whoever expires old data."""
@@ -101,11 +115,16 @@ class Table:
         every = {file for version in versions for file in version.files}
         return [f"{self.path}/{file}" for file in sorted(every - in_use)]
 
-    def _load(self, rows: DataFrame, on: list[str] | None, run_id: str | None) -> LoadResult:
+    def _load(
+        self,
+        rows: DataFrame,
+        run_id: str | None,
+        files_to_keep: Callable[[Version, DataFrame, NewFolder], list[str]],
+    ) -> LoadResult:
         with load_failures(self.name):
             base = self.version()
-            if on is not None and not (on and set(on) <= set(base.key)):
-                raise ValueError(f"an upsert matches on columns of the key {base.key}, not on {on}")
+            if self.was_loaded_by(run_id):
+                return skipped(self.name, f"{run_id} is already in it")
             supplied, survivors = (NewFolder(self.spark, self.path, p) for p in ("load", "kept"))
             try:
                 staged = supplied.fill(bound_by_name(rows, base.columns))
@@ -114,7 +133,7 @@ class Table:
                 if audit.n_rows == 0:
                     supplied.discard()
                     return skipped(self.name)
-                kept = self._files_without(base, staged, on, survivors) if on and base.files else []
+                kept = files_to_keep(base, staged, survivors) if base.files else []
             except Exception:
                 supplied.discard()
                 survivors.discard()
@@ -125,8 +144,8 @@ class Table:
             )
             return loaded(self.name, audit.n_rows)
 
-    def _files_without(
-        self, base: Version, staged: DataFrame, on: list[str], survivors: NewFolder
+    def _unmatched_files(
+        self, on: list[str], base: Version, staged: DataFrame, survivors: NewFolder
     ) -> list[str]:
         """Files that hold just the rows of ``base`` which no staged row matches."""
         if set(on) == set(base.key):

@@ -9,6 +9,7 @@ from tickloom.functions.calendar import date_literal, leading_date
 from tickloom.functions.clauses import named
 from tickloom.functions.numbers import finite_or_null
 from tickloom.operators.latest import latest_rows
+from tickloom.operators.reshape import extend_once
 from tickloom.schemas import BARS, PRICE_BARS, PRICES
 
 SYMBOL = ("symbol",)
@@ -20,9 +21,9 @@ def typed_deliveries(landed: DataFrame) -> DataFrame:
 
     Columns beyond those of a landed bar pass through.
     """
-    typed = {"date": leading_date("bar_time")} | {price: finite_or_null(price) for price in PRICES}
+    typed = {c: finite_or_null(c) if c in PRICES else c for c in BARS.columns}
     extras = [column for column in landed.columns if column not in PRICE_BARS.columns]
-    return landed.selectExpr(*named({c: typed.get(c, c) for c in BARS.columns}), *extras)
+    return extend_once(landed, date=leading_date("bar_time")).selectExpr(*named(typed), *extras)
 
 
 def dated_deliveries(landed: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """A clean bar table that follows the landing folder."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.dates import RunDates
 from tickloom.folders import temporary
@@ -11,9 +12,7 @@ from tickloom.sinks.store import Store
 from tickloom.sources.bars import DELIVERY_ORDER, deliveries_in_history
 
 COUNTED_BARS = TableSpec("counted_bars", {**BARS.columns, "n_deliveries": "bigint"}, BARS.key)
-DELIVERY_LEDGER = TableSpec(
-    "delivery_ledger", {"batch_id": "bigint", "bar_id": "bigint"}, key=("batch_id", "bar_id")
-)
+DELIVERY_LEDGER = TableSpec("delivery_ledger", {"batch_id": "string", "bar_id": "bigint"})
 UNDATED_BARS = TableSpec("undated_bars", PRICE_BARS.columns, key=("bar_id",))
 
 
@@ -32,21 +31,19 @@ class BarStream:
         self.ledger = store.create(DELIVERY_LEDGER)
         self.bars = store.create(COUNTED_BARS)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # The counts are added to, so they are committed last and together with the batch's id.
-        run_id = f"batch-{batch_id}"
-        if self.bars.version().run_id == run_id:
+    def apply(self, batch: DataFrame, batch_id: str) -> None:
+        if self.bars.was_loaded_by(batch_id):
             return
         undated = batch.where(f"{leading_date('bar_time')} IS NULL")
-        self.quarantine.upsert(undated.distinct(), UNDATED_BARS.key)
+        self.quarantine.upsert(undated.distinct(), UNDATED_BARS.key, batch_id)
         with temporary(deliveries_in_history(batch, self._dates).distinct()) as delivered:
-            earlier = self.ledger.read().where(f"batch_id < {batch_id}")
+            # After a crash the ledger can already hold this batch's own entries.
+            earlier = self.ledger.read().where(F.col("batch_id") != batch_id)
             copies = earlier.join(delivered, "bar_id", "left_semi")
-            fresh = delivered.join(copies, "bar_id", "left_anti")
-            self.ledger.upsert(fresh.selectExpr(f"{batch_id} AS batch_id", "bar_id"), ["batch_id"])
+            fresh = extend(delivered.join(copies, "bar_id", "left_anti"), n_deliveries="1L")
             held = self.bars.read().join(delivered, list(BARS.key), "left_semi")
-            merged = _newest_with_count(extend(fresh, n_deliveries="1L").unionByName(held))
-            self.bars.upsert(merged, BARS.key, run_id)
+            self.ledger.append(fresh.select(F.lit(batch_id).alias("batch_id"), "bar_id"), batch_id)
+            self.bars.upsert(_newest_with_count(fresh.unionByName(held)), BARS.key, batch_id)
 
     def result(self) -> DataFrame:
         return self.bars.read().drop("fetched_at")

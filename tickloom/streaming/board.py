@@ -18,7 +18,6 @@ BARS_NEEDED = max(BOARD_FEATURES.horizons) + 1
 RECENT_BARS = TableSpec(
     "recent_bars",
     {column: BARS.columns[column] for column in (*BARS.key, "open_price", *DELIVERY_ORDER)},
-    BARS.key,
 )
 BOARD = TableSpec(
     "board",
@@ -42,14 +41,16 @@ class BoardStream:
         self.recent = store.create(RECENT_BARS)
         self.board = store.create(BOARD)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: str) -> None:
+        if self.board.was_loaded_by(batch_id):
+            return
         delivered = deliveries_in_history(batch, self._dates).select(*RECENT_BARS.columns)
         bars = newest_deliveries(delivered.unionByName(self.recent.read()))
         self.recent.replace(top_rows(bars, SYMBOL, "date DESC", BARS_NEEDED).drop("place"))
         history = feature_columns(
             self.recent.read(), self._dates, BOARD_FEATURES, carry=["open_price"]
         )
-        self.board.replace(latest_rows(history, SYMBOL, ["date"]))
+        self.board.replace(latest_rows(history, SYMBOL, ["date"]), batch_id)
 
     def result(self) -> DataFrame:
         return self.board.read()

@@ -12,11 +12,7 @@ from tickloom.sources.bars import typed_deliveries
 BACKFILL_DAYS = 7
 
 _DELIVERY = {"fetch_date": "date", "symbol": "string", "bar_id": "bigint", "date": "date"}
-FEED_LEDGER = TableSpec(
-    "feed_ledger",
-    {"batch_id": "bigint", **_DELIVERY, "n_rows": "bigint"},
-    key=("batch_id", "bar_id"),
-)
+FEED_LEDGER = TableSpec("feed_ledger", {**_DELIVERY, "n_rows": "bigint"})
 FEED_HEALTH = TableSpec(
     "feed_health",
     {"fetch_date": "date"}
@@ -28,8 +24,8 @@ FEED_HEALTH = TableSpec(
 class HealthStream:
     """Counts rows, deliveries, symbols, undated rows and backfills per UTC day of fetching.
 
-    Distinct counts can't be added up, so each batch files its deliveries in a ledger under its own
-    id, and the days that it spans are recounted. A replay overwrites its own entries.
+    Distinct counts can't be added up, so each batch is filed in a ledger, exactly once, and the
+    days that it spans are recounted from there.
     """
 
     source = PRICE_BARS
@@ -38,15 +34,17 @@ class HealthStream:
         self.ledger = store.create(FEED_LEDGER)
         self.health = store.create(FEED_HEALTH)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: str) -> None:
+        if self.health.was_loaded_by(batch_id):
+            return
         rows = extend(typed_deliveries(batch), fetch_date=utc_day("fetched_at"))
         first, last = rows.selectExpr("min(fetch_date)", "max(fetch_date)").first()
         if first is None:
             return
-        entries = aggregate(rows, list(_DELIVERY), batch_id=str(batch_id), n_rows="count(*)")
-        self.ledger.upsert(entries, ["batch_id"])
+        self.ledger.append(aggregate(rows, list(_DELIVERY), n_rows="count(*)"), batch_id)
         span = f"fetch_date BETWEEN {date_literal(first)} AND {date_literal(last)}"
-        self.health.upsert(_daily_figures(self.ledger.read().where(span)), FEED_HEALTH.key)
+        recounted = _daily_figures(self.ledger.read().where(span))
+        self.health.replace(recounted.unionByName(self.result().where(f"NOT {span}")), batch_id)
 
     def result(self) -> DataFrame:
         return self.health.read()
