@@ -31,6 +31,7 @@ def write(folder: Path) -> str:
     stocks += [stock(1, None), stock(50, "LONG", 2), stock(51, "LONG"), stock(52, "TWIN", None)]
     kinds = {"FEDFUNDS": "interest", "CPIAUCNS": "inflation", "UNRATE": "unemployment"}
     kinds |= {"a/b c+%20é": "inflation", "": "interest", "ENDED": "interest", "CASE": "Interest"}
+    kinds |= {"PAGE": "unemployment", "SILENT": "unemployment", "EMPTY": None}
     return write_tables(
         folder,
         price_bars=_bars(),
@@ -85,6 +86,10 @@ def _bars() -> list[dict]:
     for fetched, price in [(10, 51.0), (10, 52.0), (30, 51.0), (31, 51.0), (56, None)]:
         rows.append(bar("LONG", "2025-06-02 00:00:00-04:00", price, fetched))
     rows += [bar("LATE", "2025-01-06", 40.0, 57), bar("FLAT", "2025-03-03", 10.0, 58)]
+    # A two-for-one split whose restatement leaves out one bar.
+    unsplit = random_walk(8, 30)
+    halved = history("SPLIT", unsplit / 2, fetched=20)
+    rows += history("SPLIT", unsplit) + halved[:9] + halved[10:]
     rows += rows[::37]
     return [rows[i] for i in random.permutation(len(rows))]
 

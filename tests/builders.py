@@ -44,7 +44,7 @@ def bar(symbol: str, day: object, price: float | None, fetched: float = 0, **val
 
 
 def history(
-    symbol: str, prices: Sequence, first: str = "2024-01-02", fetched: float = 0, **columns: Sequence
+    symbol: str, prices: Sequence, first: str = "2024-01-02", fetched: float = 0, **columns
 ) -> list[dict]:
     """One landed row per price on consecutive weekdays."""
     return [

@@ -39,7 +39,8 @@ def test_active_symbol_counts(spark, folder):
 
 
 def test_indicator_quantiles(spark, folder):
-    found = queries.indicator_quantiles(spark, folder).toPandas().groupby(["attribute_id", "horizon"])
+    estimates = queries.indicator_quantiles(spark, folder).toPandas()
+    found = estimates.groupby(["attribute_id", "horizon"])
     facts = run_sql(f"SELECT * FROM ({PRICE_FACTS}) WHERE isfinite(value)", folder).to_pandas()
     features = facts.groupby(["attribute_id", "horizon"])["value"]
     assert len(found) == len(features)

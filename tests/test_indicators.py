@@ -127,7 +127,8 @@ def test_features_known_at_open_ignore_everything_after_the_open(spark):
 
 def test_pivoted_facts_equal_the_feature_matrix(spark):
     bars = bars_of(spark, worked_example("A") + history("B", [1, None, 0, 3]))
-    listed = listings(frame(spark, STOCKS, [stock(1, "A")]), frame(spark, MARKETS, [market(2, "B")]))
+    stocks, markets = frame(spark, STOCKS, [stock(1, "A")]), frame(spark, MARKETS, [market(2, "B")])
+    listed = listings(stocks, markets)
     assert_same_rows(
         pivot_facts(price_facts(bars, listed, DEFAULT_DATES, SHORT), SHORT),
         feature_matrix(bars, listed, DEFAULT_DATES, SHORT),

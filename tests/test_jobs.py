@@ -61,7 +61,8 @@ def test_a_restart_finishes_only_the_branch_that_failed(spark, store, tmp_path,
         )
         for name, rows in [("lacking", lacking), ("whole", tables)]
     )
-    assert [result.outcome for result in first + second] == ["loaded", "failed", "skipped", "loaded"]
+    assert [result.outcome for result in first] == ["loaded", "failed"]
+    assert [result.outcome for result in second] == ["skipped", "loaded"]
     assert "UNRATE" in str(first[1].error)
 
 
@@ -150,6 +151,7 @@ def test_response_files_take_their_series_from_the_folder(spark, store, tmp_path
     for name, text in documents.items():
         (tmp_path / "landing" / f"series-{name}").mkdir(parents=True)
         (tmp_path / "landing" / f"series-{name}" / "response.json").write_text(text)
-    assert cli.main(["ingest-responses", "--store", store.path, "--landing", f"{tmp_path}/landing"]) == 0
+    arguments = ["--store", store.path, "--landing", str(tmp_path / "landing")]
+    assert cli.main(["ingest-responses", *arguments]) == 0
     report = sorted(tuple(row)[:4] for row in ingest.document_report(store).collect())
     assert report == [("CUT", "bad_json", 0, 0), ("a/b é+", "ok", 1, 0)]

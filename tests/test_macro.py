@@ -87,7 +87,8 @@ def facts_from(spark, cutoff: date, rows: list[dict]) -> list:
 
 
 @pytest.mark.parametrize(
-    ("cutoff", "n_facts"), [(date(2005, 6, 1), 105), (date(2001, 6, 15), 708), (date(1999, 6, 1), 828)]
+    ("cutoff", "n_facts"),
+    [(date(2005, 6, 1), 105), (date(2001, 6, 15), 708), (date(1999, 6, 1), 828)],
 )
 def test_retention(spark, cutoff, n_facts):
     assert len(facts_from(spark, cutoff, national_responses())) == n_facts

@@ -6,13 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.builders import bars_of, frame, history, market, random_walk, stock, weekdays
+from tests.builders import bars_of, frame, history, random_walk, stock, weekdays
 from tests.comparison import run_sql
 from tickloom.analytics.duckdb_sql import MONTHLY_BARS, NEXT_RETURNS
 from tickloom.dates import DEFAULT_DATES
 from tickloom.features import duckdb_sql
 from tickloom.models import anomalies, direction, queries, regimes, volatility
-from tickloom.schemas import MACRO_FACTS, MARKETS, STOCKS
+from tickloom.schemas import MACRO_FACTS, STOCKS
 
 
 @pytest.fixture(params=["awkward_tables", "medium_tables"])
@@ -139,8 +139,7 @@ def test_regimes_recover_planted_calm_and_stress(spark):
     levels = np.repeat([0.003, 0.04, 0.011, 0.003, 0.04], 300)
     prices = 100 * np.exp((np.random.default_rng(0).normal(size=len(levels)) * levels).cumsum())
     bars = bars_of(spark, history("INDEX", prices, "2015-01-05"))
-    markets = frame(spark, MARKETS, [market(1, "INDEX")])
-    days = regimes.market_regimes(bars, markets, MACRO_FACTS.empty(spark), DEFAULT_DATES)
+    days = regimes.market_regimes(bars, MACRO_FACTS.empty(spark), DEFAULT_DATES)
     names = days.orderBy("date").toPandas()["regime_name"]
     assert len(names) == len(levels)
     assert (names[levels == 0.003] == "calm").mean() > 0.8

@@ -24,7 +24,8 @@ def test_components_follow_long_chains_and_big_hubs(spark):
     chain = random.permutation(400).tolist()
     links = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(500, 900)), (450, 450)]
     one, other = random.permutation(links + links[:50]).T
-    roots = dict(connected_components(columns(spark, one=one, other=other).repartition(8)).collect())
+    scattered = columns(spark, one=one, other=other).repartition(8)
+    roots = dict(connected_components(scattered).collect())
     assert roots == dict.fromkeys(range(1, 400), 0) | dict.fromkeys([*range(501, 900), 999], 500)
 
 
@@ -69,7 +70,8 @@ def test_nearest_neighbours(spark, by_cells, caplog):
         np.sort(np.linalg.norm(vectors[:i] - vectors[i], axis=1))[place - 1]
         for i, place in zip(asker, found["place"])
     ]
-    assert asker.value_counts().to_dict() == {i: min(i, 3) for i in times[1:] if i % 3 == 0 or i < 9}
+    askers = [i for i in times[1:] if i % 3 == 0 or i < 9]
+    assert asker.value_counts().to_dict() == {i: min(i, 3) for i in askers}
     assert (match < asker).all() and not found.duplicated(["owner", "match_owner"]).any()
     np.testing.assert_allclose(found["distance"], true_distances, atol=1e-12)
     assert np.isclose(found["distance"], best).mean() >= (0.9 if by_cells else 1)

@@ -15,7 +15,10 @@ QUERIES = ready_made_queries()
 @pytest.fixture
 def plan(spark, capsys):
     """The physical plan as it would be if no table were small enough to broadcast."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 999}
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.maxMetadataStringLength": 999,
+    }
     for name, value in settings.items():
         spark.conf.set(name, value)
 
@@ -33,7 +36,7 @@ def plan(spark, capsys):
     "name",
     ["features_known_at_open", "monthly_bars", "rsi_episodes", "max_drawdowns", "price_channel"],
 )
-def test_bars_are_deduplicated_on_the_map_side_and_then_shuffled_once(spark, small_tables, plan, name):
+def test_bars_are_reduced_on_the_map_side_and_then_shuffled_once(spark, small_tables, plan, name):
     text = plan(QUERIES[name](spark, small_tables))
     assert text.count("Exchange") == 2 and text.count("FileScan") == 1
     assert re.search(r"WindowGroupLimit .* Partial", text)

@@ -38,8 +38,9 @@ def test_replace_binds_by_name_and_leaves_earlier_readers_their_rows(table, rows
     assert (result.outcome, result.n_rows) == ("loaded", 2)
     assert contents(table) == [(2, DAY, None), (3, DAY, 3.0)]
     assert earlier.count() == 1
-    assert {f"file://{file}" for file in table.superseded_files(1)} == set(earlier.inputFiles())
-    assert table.superseded_files(2) == []
+    (superseded,) = table.superseded_folders(versions_kept=1)
+    assert all(file.startswith(f"file://{superseded}/") for file in earlier.inputFiles())
+    assert table.superseded_folders(versions_kept=2) == []
 
 
 def test_empty_and_failed_loads_leave_no_trace(table, rows, caplog):
@@ -62,6 +63,7 @@ def test_empty_and_failed_loads_leave_no_trace(table, rows, caplog):
 def test_a_load_never_creates_its_target(store, rows):
     with pytest.raises(MissingTableError):
         store.table("absent").replace(rows((1, DAY, 1.0)))
+    assert store.table("absent").replace(rows()).outcome == "skipped"
     assert not Path(store.path, "absent").exists()
 
 
@@ -70,13 +72,15 @@ def test_creating_a_table_again_changes_nothing(store, table):
 
 
 def test_upsert_rewrites_only_the_files_that_it_touches(table, rows):
-    untouched = set(table.version().files)
     later = DAY + timedelta(1)
-    table.upsert(rows((2, DAY, 2.0), (2, later, 2.5), (3, DAY, 3.0)).coalesce(1), SPEC.key)
+    first = rows((1, DAY, 1.0)).coalesce(1)
+    table.replace(first.union(rows((2, DAY, 2.0), (2, later, 2.5), (3, DAY, 3.0)).repartition(2)))
+    untouched = table.read().where("id = 1").select("_metadata.file_name").first()
+    table.upsert(rows((4, DAY, 4.0)), SPEC.key)
     table.upsert(rows((2, DAY, 9.0)), ["id"])
-    flagged = sorted(map(tuple, table.read_flagging_last_load("new").collect()))
-    assert flagged == [(1, DAY, 1.0, False), (2, DAY, 9.0, True), (3, DAY, 3.0, False)]
-    assert untouched < set(table.version().files)
+    flagged = table.read_flagging_last_load("new").select("id", "value", "new").collect()
+    assert sorted(flagged) == [(1, 1.0, False), (2, 9.0, True), (3, 3.0, False), (4, 4.0, False)]
+    assert table.read().where("id = 1").select("_metadata.file_name").first() == untouched
 
 
 def test_loads_that_could_repeat_a_stored_key_are_refused(table, rows):

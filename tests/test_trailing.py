@@ -23,6 +23,7 @@ def present(values: np.ndarray) -> np.ndarray:
 
 BRUTE_FORCE = [
     (trailing.mean, full(np.mean)),
+    (trailing.total, full(np.sum)),
     (trailing.lowest, full(np.min)),
     (trailing.highest, full(np.max)),
     (trailing.deviation, full(lambda window: np.std(window, ddof=1))),
@@ -56,6 +57,7 @@ def test_the_arrow_pass_equals_plain_frames(spark, monkeypatch, layout):
     rows = history("A", holed, "2015-01-05") + history("B", [1]) + history("C", holed[:30])
     statistics = {
         "average": trailing.mean("open_price"),
+        "turnover": trailing.total("open_price * volume"),
         "floor": trailing.lowest("open_price").delayed(2),
         "ceiling": trailing.highest("open_price"),
         "spread": trailing.deviation("open_price"),

@@ -66,7 +66,7 @@ WHERE zone IS NOT NULL GROUP BY symbol, zone, run
 
 MAX_DRAWDOWNS = f"""
 WITH priced AS (
-    SELECT symbol, date, open_price, max(open_price) OVER (PARTITION BY symbol ORDER BY date) AS peak
+    SELECT *, max(open_price) OVER (PARTITION BY symbol ORDER BY date) AS peak
     FROM ({_RETAINED_BARS}) WHERE open_price > 0),
 troughs AS (
     SELECT symbol, 1 - open_price / peak AS max_drawdown, date AS trough_date, peak AS top

@@ -35,7 +35,7 @@ def real_prices(bars: DataFrame, price_index: DataFrame, dates: RunDates) -> Dat
 
 
 def real_interest_rates(levels: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Interest less inflation, for each two such series of one area and each date that both have."""
+    """Interest less inflation, for two such series of one area and each date that both have."""
     areas = catalogue.select("series_id", "area").dropna()
     located = levels.where(is_finite("value")).join(areas, "series_id")
     rates = located.where(f"attribute_id = {LEVEL_ATTRIBUTES['interest']}").selectExpr(

@@ -20,8 +20,8 @@ BROAD_INDEX = "^OMNIA"
 RANKED_FEATURES = FeatureSet([TREND, VOLATILITY, RSI], [60])
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
-# The rank error of an approximate percentile is at most the inverse of this.
-QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size has a rank error of about 0.1% at 99% confidence.
+QUANTILE_SKETCH_SIZE = 4096
 
 # A flat price must not count as above its own mean through rounding noise.
 ABOVE_MEAN = double(1.000000001)
@@ -98,7 +98,7 @@ def top_movers(
 def rolling_beta(
     bars: DataFrame, dates: RunDates, index: str = BROAD_INDEX, horizons: Sequence[int] = (60, 250)
 ) -> DataFrame:
-    """Trailing beta and correlation of each symbol's returns against the index's, on shared dates."""
+    """Trailing beta and correlation of each symbol's returns with the index's, on shared dates."""
     index_returns = daily_returns(bars.where(F.col("symbol") == index), dates)
     # One symbol has at most one return per calendar day, so this side can't grow with the data.
     market = F.broadcast(index_returns.selectExpr("date", "value AS market"))
@@ -124,12 +124,13 @@ def rolling_beta(
 def feature_quantiles(facts: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Approximate percentiles of each feature's finite values; only sketches are shuffled."""
     fractions = ", ".join(double(percent / 100) for percent in percents)
+    sketch = f"kll_sketch_agg_double(value, {QUANTILE_SKETCH_SIZE})"
     sketched = aggregate(
         facts.where(is_finite("value")),
         ["attribute_id", "horizon"],
         n_values="count(*)",
         percent=f"array({', '.join(map(str, percents))})",
-        estimate=f"percentile_approx(value, array({fractions}), {QUANTILE_ACCURACY})",
+        estimate=f"kll_sketch_get_quantile_double({sketch}, array({fractions}))",
     )
     return sketched.selectExpr(
         "attribute_id", "horizon", "n_values", "inline(arrays_zip(percent, estimate))"

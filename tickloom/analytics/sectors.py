@@ -44,13 +44,13 @@ def returns_by_rate_move(
     macro_facts: DataFrame,
     dates: RunDates,
 ) -> DataFrame:
-    """Each sector's daily mean return while the interest rate's three-month change has each sign."""
+    """Each sector's daily mean return by the sign of the interest rate's three-month change."""
     member_returns = returns.join(sector_members(stocks), "symbol")
     days = aggregate(member_returns, ["sector_id", "date"], day_return="avg(value)")
     change = "interest_change_3"
     labelled = extend(
         with_macro_features(days, macro_facts, dates, [change]).where(f"{change} IS NOT NULL"),
-        rate_move=f"CASE signum({change}) WHEN 1 THEN 'rising' WHEN -1 THEN 'falling' ELSE 'flat' END",
+        rate_move=f"if({change} > 0, 'rising', if({change} < 0, 'falling', 'flat'))",
     )
     moves = aggregate(
         labelled,

@@ -96,10 +96,8 @@ def max_drawdowns(bars: DataFrame, dates: RunDates) -> DataFrame:
     priced = retained(bars, dates).where("open_price > 0").select("symbol", "date", "open_price")
     peaks = extend(priced, peak=f"max(struct(open_price, date)) {so_far(SYMBOL)}")
     fall = "1 - open_price / peak.open_price"
-    worst = extend(
-        peaks,
-        worst=f"min(struct(-round({fall}, 9) AS depth, date, {fall} AS fall, peak)) {across(SYMBOL)}",
-    )
+    deepest_first = f"struct(-round({fall}, 9) AS depth, date, {fall} AS fall, peak)"
+    worst = extend(peaks, worst=f"min({deepest_first}) {across(SYMBOL)}")
     recovered = "worst.fall > 0 AND date > worst.date AND open_price >= worst.peak.open_price"
     return aggregate(
         worst,
@@ -112,7 +110,7 @@ def max_drawdowns(bars: DataFrame, dates: RunDates) -> DataFrame:
 
 
 def predictive_power(bars: DataFrame, dates: RunDates) -> DataFrame:
-    """Per indicator and horizon: how its value at the open correlates with the next bar's return."""
+    """Per indicator and horizon: how its value at the open correlates with the next return."""
     features = feature_rows(
         with_next_bar(bars), dates, FeatureSet(known_at_open=True), carry=["next_return"]
     )

@@ -206,7 +206,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run: Callable, *parents: argparse.ArgumentParser):
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        purpose = run.__doc__
+        added = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
         added.set_defaults(run=run)
         return added.add_argument
 

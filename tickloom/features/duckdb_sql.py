@@ -1,4 +1,4 @@
-"""The features stated in DuckDB SQL with plain frames, as an independent check of the Spark code."""
+"""The features in DuckDB SQL with plain frames, as an independent check of the Spark code."""
 
 from collections.abc import Sequence
 from itertools import pairwise
@@ -27,7 +27,8 @@ def _divide(numerator: str, divisor: str) -> str:
 
 
 def _full(function: str, column: str, horizon: int) -> str:
-    return f"CASE WHEN count({column}) OVER frame = {horizon} THEN {function}({column}) OVER frame END"
+    is_full = f"count({column}) OVER frame = {horizon}"
+    return f"CASE WHEN {is_full} THEN {function}({column}) OVER frame END"
 
 
 def _windows(horizon: int) -> str:
@@ -35,7 +36,7 @@ def _windows(horizon: int) -> str:
 
 
 def _steps(price: str) -> str:
-    """Each bar with its number, its relation to its neighbours, and the nulls directly before it."""
+    """Each bar with its number, its relation to its neighbours, and the nulls just before it."""
     return f"""
     SELECT *, row_number() OVER series AS n, price - lag(price) OVER series AS move,
            filled / nullif(lag(filled) OVER series, 0) - 1 AS bar_return,
@@ -164,7 +165,8 @@ def _with_carry_in(levels: str) -> str:
 
 _ALL_INDICATORS = _indicators(range(1, 10))
 _BAR_VALUES = " UNION ALL ".join(
-    f"SELECT symbol, date, {code} AS attribute_id, 0 AS horizon, {column}::DOUBLE AS value FROM steps"
+    f"""SELECT symbol, date, {code} AS attribute_id, 0 AS horizon, {column}::DOUBLE AS value
+        FROM steps"""
     for column, code in _BAR_CODES.items()
 )
 _SYMBOL_FACTS = _retained(f"{_ALL_INDICATORS} UNION ALL {_BAR_VALUES}")
@@ -223,7 +225,7 @@ _CELLS = {
 
 FEATURE_MATRIX = f"""
 SELECT symbol_id, date,
-       {", ".join(f"max(CASE WHEN {cell} THEN value END) AS {name}" for name, cell in _CELLS.items())}
+       {", ".join(f"max(value) FILTER ({cell}) AS {name}" for name, cell in _CELLS.items())}
 FROM ({PRICE_FACTS}) GROUP BY symbol_id, date
 """
 
@@ -248,7 +250,8 @@ MACRO_FACTS_AS_OF = f"""
 SELECT * EXCLUDE (series_id)
 FROM ({_with_carry_in(_levels(OBSERVATIONS_AS_OF, _NATIONAL_CATALOGUE))})
 WHERE 3 = (
-    SELECT count(DISTINCT series_id) FROM macro_payloads JOIN {_NATIONAL_CATALOGUE} USING (series_id)
+    SELECT count(DISTINCT series_id)
+    FROM macro_payloads JOIN {_NATIONAL_CATALOGUE} USING (series_id)
     WHERE $fetched
       AND payload_id IN (SELECT payload_id FROM ({MACRO_PAYLOAD_CHECKS}) WHERE status = 'ok'))
 """

@@ -50,7 +50,7 @@ class Indicator:
     paired: bool = False
 
     def value(self, suffix: str = "") -> str:
-        """SQL for the value, null where undefined, over statistics whose names end in ``suffix``."""
+        """SQL for the value, null where undefined, from statistics named with ``suffix``."""
         return self.formula.format(**{name: name + suffix for name in self.statistics})
 
 

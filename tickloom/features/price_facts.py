@@ -102,7 +102,7 @@ def labelled_screen(
     attribute_codes: DataFrame,
     dates: RunDates,
 ) -> DataFrame:
-    """The newest value of every feature of every listing, with its sector's and attribute's name."""
+    """The newest value of every feature of every listing, with sector and attribute names."""
     listed = listings(stocks, extend(markets, sector_id="CAST(NULL AS BIGINT)"), "sector_id")
     newest = newest_facts(feature_rows(listed_in(bars, listed), dates, with_bar_values=True))
     labelled = newest.join(with_sector_names(listed, sectors), "symbol")

@@ -132,7 +132,7 @@ def feature_columns(
     keys: Sequence[str] = SYMBOL,
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """``keys``, date, ``carry`` and one column per series of ``features``, for each retained bar."""
+    """For each retained bar: ``keys``, date, ``carry`` and a column per series of ``features``."""
     moves = with_moves(bars, keys, features.price)
     needed = [*carry, "price"]
     windows = trailing_columns(moves, keys, features.statistics, features.horizons, needed)

@@ -21,7 +21,7 @@ DEFAULT_SIZE, MIN_SIZE = double(0.01), double(0.001)
 # A sector has a common move on the days when at least this many of its members trade.
 MIN_MEMBERS = 3
 
-# The usual ratios of splits and reverse splits, and how near to one, in log price, a jump must come.
+# The usual ratios of splits and reverse splits, and how near one a jump must come, in log price.
 SPLIT_RATIOS = (1.5, 2, 3, 4, 5, 8, 10, 20)
 SPLIT_TOLERANCE = double(0.08)
 
@@ -105,7 +105,8 @@ def _typical_sizes(measured: DataFrame) -> DataFrame:
             f"percentile_approx(own_{m}, 0.5, 100) FILTER (WHERE n_{m} >= {SECTOR_WEIGHT})"
         )
         total = f"n_{m} * own_{m} + {SECTOR_WEIGHT} * coalesce(sector_{m}, ln({DEFAULT_SIZE}))"
-        typical[f"typical_{m}"] = f"greatest({MIN_SIZE}, exp(({total}) / (n_{m} + {SECTOR_WEIGHT})))"
+        blend = f"exp(({total}) / (n_{m} + {SECTOR_WEIGHT}))"
+        typical[f"typical_{m}"] = f"greatest({MIN_SIZE}, {blend})"
     symbols = aggregate(measured, ["symbol", "sector_id"], **own)
     sectors = aggregate(symbols.where("sector_id IS NOT NULL"), ["sector_id"], **sector)
     return symbols.join(sectors, "sector_id", "left").selectExpr("symbol", *named(typical))

@@ -31,7 +31,7 @@ _CERTAINTY_MARGIN = 1e-9
 
 
 def examples(bars: DataFrame, dates: RunDates) -> DataFrame:
-    """symbol, date, next_date, label and inputs of each bar that has an open, as the next one has."""
+    """symbol, date, next_date, label and inputs wherever a bar and the next both have an open."""
     carry = ["open_price", "next_open", "next_date"]
     inputs = ", ".join(f"coalesce({value}, 0D)" for value in INPUTS)
     return (
@@ -52,7 +52,8 @@ def train(training: DataFrame, model_path: str) -> bool:
     if not training.selectExpr("min(label) < max(label)").first()[0]:
         return False
     learner = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-5)
-    learner.fit(training.select("label", array_to_vector("inputs").alias("features"))).save(model_path)
+    model = learner.fit(training.select("label", array_to_vector("inputs").alias("features")))
+    model.save(model_path)
     return True
 
 
@@ -60,8 +61,9 @@ def score(unseen: DataFrame, model_path: str) -> DataFrame:
     """symbol, date, label and the saved model's probability of a rise."""
     model = LogisticRegressionModel.load(model_path)
     scored = model.transform(unseen.withColumn("features", array_to_vector("inputs")))
-    bounded = f"least(greatest(odds[1], {double(_CERTAINTY_MARGIN)}), {double(1 - _CERTAINTY_MARGIN)})"
-    return scored.withColumn("odds", vector_to_array("probability")).selectExpr(
+    margin = double(_CERTAINTY_MARGIN)
+    bounded = f"least(greatest(chances[1], {margin}), 1 - {margin})"
+    return scored.withColumn("chances", vector_to_array("probability")).selectExpr(
         "symbol", "date", "label", f"{bounded} AS probability"
     )
 

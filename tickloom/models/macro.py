@@ -29,8 +29,9 @@ def sensitivities(monthly_bars: DataFrame, macro_facts: DataFrame) -> DataFrame:
         ["month_start"],
         **{kind: f"max({feature_value(f'{kind}_change_1')})" for kind in kinds},
     ).dropna()
+    returns = monthly_bars.where(is_finite("month_return"))
     # There is one row of changes per retained month, whatever the size of the data.
-    examples = monthly_bars.where(is_finite("month_return")).join(F.broadcast(changes), "month_start")
+    examples = returns.join(F.broadcast(changes), "month_start")
     fits = least_squares(examples, SYMBOL, "month_return", kinds)
     return fits.where(f"n_rows >= {MIN_MONTHS}").withColumnRenamed("n_rows", "n_months")
 

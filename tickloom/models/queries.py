@@ -9,21 +9,25 @@ from tickloom.features.queries import daily_returns, macro_levels
 from tickloom.folders import scratch_folder
 from tickloom.models import anomalies, direction, garch, macro, regimes, segments, volatility
 from tickloom.models.walk_forward import walk_forward
-from tickloom.schemas import MACRO_PAYLOADS, MARKETS, STOCKS
+from tickloom.schemas import MACRO_PAYLOADS, MARKETS, PRICE_BARS, STOCKS
+from tickloom.sources.bars import current_bars
 from tickloom.sources.inputs import Inputs
+from tickloom.sources.symbols import listed_in
 
 
 def direction_model(spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DATES) -> DataFrame:
     """The probability of a higher next open on this year's days, learned from the earlier years."""
     model_path = scratch_folder(spark, "direction-model").path
-    return direction.backtest(Inputs(spark, folder).bars(dates), dates, dates.year_start, model_path)
+    bars = Inputs(spark, folder).bars(dates)
+    return direction.backtest(bars, dates, dates.year_start, model_path)
 
 
 def volatility_forecast(
     spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DATES
 ) -> DataFrame:
     """The volatility of the next 20 bars on this year's days, learned from the earlier years."""
-    bars, model_path = Inputs(spark, folder).bars(dates), scratch_folder(spark, "volatility-model").path
+    model_path = scratch_folder(spark, "volatility-model").path
+    bars = Inputs(spark, folder).bars(dates)
     return volatility.backtest(bars, dates, dates.year_start, model_path)
 
 
@@ -63,7 +67,8 @@ def market_regimes(spark: SparkSession, folder: str, dates: RunDates = DEFAULT_D
     """Every trading day labelled as calm, unsettled or stressed."""
     inputs = Inputs(spark, folder)
     facts = current_macro_facts(inputs.read(MACRO_PAYLOADS), dates)
-    return regimes.market_regimes(inputs.bars(dates), inputs.read(MARKETS), facts, dates)
+    landed = listed_in(inputs.read(PRICE_BARS), inputs.read(MARKETS))
+    return regimes.market_regimes(current_bars(landed, dates), facts, dates)
 
 
 def bar_anomaly_scores(

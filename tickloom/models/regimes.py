@@ -10,7 +10,6 @@ from tickloom.folders import materialized
 from tickloom.functions.clauses import aggregate, extend
 from tickloom.functions.numbers import clip, double, finite_or_null
 from tickloom.operators.kmeans import numbered_by, standardized, with_clusters
-from tickloom.sources.symbols import listed_in
 
 # From the least to the most volatile.
 REGIME_NAMES = ("calm", "unsettled", "stressed")
@@ -30,17 +29,15 @@ DESCRIPTION = {
 OUTLIER_BOUND = 2.5
 
 
-def market_regimes(
-    bars: DataFrame, markets: DataFrame, macro_facts: DataFrame, dates: RunDates
-) -> DataFrame:
+def market_regimes(market_bars: DataFrame, macro_facts: DataFrame, dates: RunDates) -> DataFrame:
     """Every retained day on which a market has a bar, with its regime and what that rests on.
 
     The markets' indicators are reduced to their median per day, and k-means groups the days; what a
-    day lacks counts as average. The regimes are fitted to the whole period, so they describe history
+    day lacks counts as average. The regimes are fitted to the whole period: they describe history
     and must not be fed to a backtest as if they had been known at the time.
     """
     medians = {name: f"percentile_approx({finite_or_null(name)}, 0.5)" for name in FEATURES.series}
-    indicators = feature_columns(listed_in(bars, markets), dates, FEATURES)
+    indicators = feature_columns(market_bars, dates, FEATURES)
     daily = aggregate(indicators, ["date"], n_markets="count(*)", **medians)
     days = materialized(with_macro_features(daily, macro_facts, dates, MACRO_CHANGES))
     coordinates = [

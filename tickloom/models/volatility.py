@@ -20,7 +20,7 @@ from tickloom.features.prices import FeatureSet, feature_columns
 from tickloom.folders import materialized
 from tickloom.functions.calendar import date_literal
 from tickloom.functions.clauses import named, over
-from tickloom.functions.numbers import double
+from tickloom.functions.numbers import double, is_finite
 from tickloom.sources.bars import SYMBOL
 
 BARS_AHEAD = 20
@@ -55,6 +55,7 @@ def examples(bars: DataFrame, dates: RunDates) -> DataFrame:
 
 def train(training: DataFrame, model_path: str) -> bool:
     """Fit the scaling and the model and save both in a new folder; false without examples."""
+    training = training.where(is_finite("target"))
     n_examples, typical = training.selectExpr(
         "count(*)", "coalesce(percentile_approx(nullif(target, 0), 0.5, 1000), 1)"
     ).first()

@@ -1,7 +1,7 @@
 """Connected components, in a number of passes that grows with the logarithm of their size.
 
 The passes alternate the large-star and small-star steps of Kiveris et al., "Connected Components in
-MapReduce and Beyond" (2014). Before each, every partition contracts the links that it holds itself.
+MapReduce and Beyond" (2014). Before each, every partition collapses the links that it holds itself.
 """
 
 from collections.abc import Iterator
@@ -21,17 +21,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two non-null columns of one type; direction and repeats don't matter.
     """
-    stars = _contracted(links.toDF("node", "root"))
+    stars = _collapsed(links.toDF("node", "root"))
     while not _is_settled(stars):
-        stars = _contracted(_small_star(_large_star(stars)))
+        stars = _collapsed(_small_star(_large_star(stars)))
     return stars
 
 
-def _contracted(links: DataFrame) -> DataFrame:
-    return materialized(links.mapInPandas(_contract, links.schema).distinct())
+def _collapsed(links: DataFrame) -> DataFrame:
+    return materialized(links.mapInPandas(_collapse, links.schema).distinct())
 
 
-def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace each batch's links by one from every node to the least that they connect it with."""
     for batch in batches:
         parent = {}

@@ -67,7 +67,8 @@ def _best_in_tile(tile: pd.DataFrame, count: int, min_shared: int) -> pd.DataFra
     row = np.repeat(np.arange(len(tile)), tile["days"].map(len))
     matrix[row, column] = np.concatenate(tile["numbers"].to_list())
 
-    left, right = (np.flatnonzero(tile["block"] == tile[b]) for b in ("first_block", "second_block"))
+    left = np.flatnonzero(tile["block"] == tile["first_block"])
+    right = np.flatnonzero(tile["block"] == tile["second_block"])
     shared, correlation = _correlations(matrix[left], matrix[right], min_shared)
     if np.array_equal(left, right):
         correlation = np.where(left[:, None] < right, correlation, correlation.T)
@@ -82,7 +83,7 @@ def _best_in_tile(tile: pd.DataFrame, count: int, min_shared: int) -> pd.DataFra
         best = np.argsort(-strength, axis=1, kind="stable")[:, :count]
         i, j = np.repeat(np.arange(len(own)), best.shape[1]), best.ravel()
         pairs = {"name": names[own[i]], "partner": names[others[j]], "n_shared": n_shared[i, j]}
-        found.append(pd.DataFrame(pairs | {"correlation": values[i, j], "strength": strength[i, j]}))
+        found.append(pd.DataFrame(pairs).assign(correlation=values[i, j], strength=strength[i, j]))
     return pd.concat(found).dropna().assign(group_id=tile["group_id"].iloc[0])
 
 
@@ -96,7 +97,8 @@ def _correlations(a: np.ndarray, b: np.ndarray, min_shared: int) -> tuple[np.nda
     with np.errstate(all="ignore"):
         spread_x, spread_y = squares_x - sum_x**2 / n, squares_y - sum_y**2 / n
         correlation = (x @ y.T - sum_x * sum_y / n) / np.sqrt(spread_x * spread_y)
-    doubtful = (spread_x < _TRUSTED_VARIANCE * squares_x) | (spread_y < _TRUSTED_VARIANCE * squares_y)
+    doubtful = spread_x < _TRUSTED_VARIANCE * squares_x
+    doubtful |= spread_y < _TRUSTED_VARIANCE * squares_y
     for i, j in np.argwhere(doubtful & (n >= min_shared)):
         pair = np.stack([a[i], b[j]])[:, has_a[i] * has_b[j] > 0]
         correlation[i, j] = np.corrcoef(pair)[0, 1] if np.ptp(pair, axis=1).all() else np.nan

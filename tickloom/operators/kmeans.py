@@ -61,7 +61,7 @@ def numbered_by(clustered: DataFrame, measure: str, name: str) -> DataFrame:
 def fit_centres(
     points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator, passes: int = 100
 ) -> tuple[np.ndarray, float]:
-    """Up to ``k`` centres for a bounded set of weighted points, and their total squared distance."""
+    """Up to ``k`` centres for a bounded set of weighted points, and the total squared distance."""
     chosen, gaps = [], np.full(len(points), np.inf)
     while len(chosen) < k and gaps.any():
         odds = weights * gaps if chosen else weights

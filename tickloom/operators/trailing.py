@@ -91,10 +91,15 @@ def earlier(value: str) -> Statistic:
 
 
 def mean(value: str) -> Statistic:
-    """Like the next four, this is null unless the window is full and holds no null."""
+    """Like the next five, this is null unless the window is full and holds no null."""
     return Statistic((value,), sliding.mean, lambda frame, x: frame.if_full("avg", x))
 
 
+def total(value: str) -> Statistic:
+    in_arrays = partial(sliding.reduce, np.add)
+    return Statistic((value,), in_arrays, lambda frame, x: frame.if_full("sum", x))
+
+
 def lowest(value: str) -> Statistic:
     in_arrays = partial(sliding.reduce, np.minimum)
     return Statistic((value,), in_arrays, lambda frame, x: frame.if_full("min", x))

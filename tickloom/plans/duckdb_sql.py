@@ -23,7 +23,8 @@ UNION ALL SELECT 'macro_facts', 'date,attribute_id,horizon,value', 0
 
 NIGHTLY_SUMMARY = f"""
 SELECT table_name, attribute_id, horizon, count(*) AS n_rows, count(*) - count(value) AS n_null,
-       count(*) FILTER (isinf(value)) AS n_infinite, min(date) AS first_date, max(date) AS last_date,
+       count(*) FILTER (isinf(value)) AS n_infinite,
+       min(date) AS first_date, max(date) AS last_date,
        avg(abs(value)) FILTER (isfinite(value)) AS mean_abs
 FROM ({for_run(BOTH_TABLES_AS_OF)}) GROUP BY ALL
 """

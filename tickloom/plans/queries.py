@@ -76,13 +76,14 @@ def refresh_next_run(
     dates: RunDates = DEFAULT_DATES,
     next_as_of: date = date(2025, 7, 1),
 ) -> DataFrame:
-    """Run two nights on the same tables, and report what the second added, aged out and restated."""
+    """Run two nights on the same tables; report what the second added, aged out and restated."""
     inputs, store = Inputs(spark, folder), Store.scratch(spark, *FACT_TABLES)
     nightly.run_nightly(inputs, store, dates)
     before = _stored_facts(store)
     nightly.run_nightly(inputs, store, replace(dates, as_of=next_as_of))
     after = _stored_facts(store)
-    return reports.by_table({name: reports.restatement(before[name], after[name]) for name in after})
+    changes = {name: reports.restatement(before[name], after[name]) for name in after}
+    return reports.by_table(changes)
 
 
 def refresh_as_known(
@@ -123,7 +124,7 @@ def refresh_changed_symbols(
     dates: RunDates = DEFAULT_DATES,
     since: datetime = datetime(2025, 6, 29, tzinfo=timezone.utc),
 ) -> DataFrame:
-    """The price facts after catching up on what was fetched ``since``, flagging those recomputed."""
+    """The price facts after catching up on what was fetched ``since``; recomputed ones flagged."""
     inputs, store = Inputs(spark, folder), Store.scratch(spark)
     older, newer = _split_by_fetch(inputs.read(PRICE_BARS), since)
     listed, bars, facts = inputs.listings(), store.create(BARS), store.create(PRICE_FACTS)

@@ -8,12 +8,18 @@ from pyspark.sql import DataFrame
 from tickloom.dates import RunDates
 from tickloom.features.indicators import HORIZONS, STOCHASTIC_BARS
 from tickloom.functions.calendar import date_literal, weekdays_between
-from tickloom.functions.clauses import aggregate, extend, over
+from tickloom.functions.clauses import aggregate, extend, over, so_far
 from tickloom.operators.groups import MAX_GROUP_ROWS, Groups, crowded_keys, per_group
 from tickloom.operators.keys import violations
 from tickloom.operators.versions import version_history
 from tickloom.schemas import BAR_VALUES, BARS, PRICES
-from tickloom.sources.bars import DELIVERY_ORDER, SYMBOL, dated_deliveries, typed_deliveries
+from tickloom.sources.bars import (
+    DELIVERY_ORDER,
+    SYMBOL,
+    dated_deliveries,
+    deliveries_in_history,
+    typed_deliveries,
+)
 from tickloom.sources.symbols import listing_counts
 
 DEFECTS = {
@@ -67,6 +73,49 @@ def gaps(bars: DataFrame, min_weekdays: int = 3) -> DataFrame:
     return measured.where(f"missing_weekdays >= {min_weekdays}")
 
 
+def frozen_spells(bars: DataFrame, min_bars: int = 5) -> DataFrame:
+    """The runs of at least ``min_bars`` consecutive bars whose four prices never change.
+
+    Such a run is a trading halt if nothing was traded, and else a feed that repeats itself. Either
+    way it pulls volatility and relative strength to zero.
+    """
+    prices, window = f"struct({', '.join(PRICES)})", over(SYMBOL)
+    repeats = f"open_price IS NOT NULL AND {prices} <=> lag({prices}) {window}"
+    starts = extend(bars, started=f"CASE WHEN NOT ({repeats}) THEN date END")
+    spells = aggregate(
+        extend(starts, start_date=f"max(started) {so_far(SYMBOL)}"),
+        ["symbol", "start_date"],
+        end_date="max(date)",
+        n_bars="count(*)",
+        open_price="max(open_price)",
+        n_traded="count_if(volume > 0)",
+    )
+    return spells.where(f"n_bars >= {min_bars}")
+
+
+def rescaled_histories(landed: DataFrame, dates: RunDates, min_bars: int = 20) -> DataFrame:
+    """The stretches of history that the provider restated by one factor, as it does after a split.
+
+    ``factor`` is the open as first delivered over the open as it stands, so 2 for a two-for-one
+    split. n_exceptions counts the bars within the stretch that were not restated by that factor:
+    any of them may still be on the old scale, and would then show as a huge pair of returns.
+    """
+    order = f"struct({', '.join(DELIVERY_ORDER)})"
+    ratio = f"try_divide(min_by(open_price, {order}), max_by(open_price, {order}))"
+    deliveries = deliveries_in_history(landed, dates)
+    factors = aggregate(deliveries, BARS.key, factor=f"round({ratio}, 2)")
+    numbered = extend(factors, position=f"row_number() {over(SYMBOL)}")
+    stretches = aggregate(
+        numbered.where("factor > 0 AND factor != 1"),
+        ["symbol", "factor"],
+        first_date="min(date)",
+        last_date="max(date)",
+        n_bars="count(*)",
+        n_exceptions="max(position) - min(position) + 1 - count(*)",
+    )
+    return stretches.where(f"n_bars >= {min_bars}")
+
+
 def coverage(listed: DataFrame, landed: DataFrame, dates: RunDates) -> DataFrame:
     """Per symbol: what is listed, what has landed, and whether that suffices for all features."""
     history = f"date BETWEEN {date_literal(dates.history_start)} AND {date_literal(dates.as_of)}"

@@ -6,6 +6,7 @@ from tickloom.sources.duckdb_sql import (
     ELEMENTS,
     LISTINGS,
     MACRO_OBSERVATIONS,
+    MACRO_PAYLOAD_CHECKS,
 )
 
 KEY_VIOLATIONS = f"""
@@ -20,7 +21,8 @@ GROUP BY check_name, key_text, has_null HAVING has_null OR count(*) > 1
 BAR_DEFECTS = f"""
 SELECT * FROM (
     SELECT symbol, date, unnest([
-        CASE WHEN open_price + high_price + low_price + close_price IS NULL THEN 'missing_price' END,
+        CASE WHEN open_price + high_price + low_price + close_price IS NULL
+             THEN 'missing_price' END,
         CASE WHEN volume IS NULL THEN 'missing_volume' END,
         CASE WHEN least(open_price, high_price, low_price, close_price) <= 0
              THEN 'nonpositive_price' END,
@@ -55,6 +57,46 @@ FROM (SELECT *, unnest(range(last_before + 1, first_after, INTERVAL 1 DAY)) AS d
 WHERE isodow(day) <= 5 GROUP BY ALL HAVING count(*) >= 3
 """
 
+FROZEN_PRICE_SPELLS = f"""
+SELECT symbol, min(date) AS start_date, max(date) AS end_date, count(*) AS n_bars, open_price,
+       count(*) FILTER (volume > 0) AS n_traded
+FROM (SELECT *, row(open_price, high_price, low_price, close_price) AS prices,
+             row_number() OVER (PARTITION BY symbol ORDER BY date)
+             - row_number() OVER (PARTITION BY symbol, prices ORDER BY date) AS run
+      FROM ({CURRENT_BARS}))
+WHERE open_price IS NOT NULL GROUP BY symbol, prices, open_price, run HAVING count(*) >= 5
+"""
+
+SPLIT_RESTATEMENTS = f"""
+WITH factors AS (
+    SELECT symbol, date,
+           round(first(open_price ORDER BY fetched_at, bar_id)
+                 / nullif(last(open_price ORDER BY fetched_at, bar_id), 0), 2) AS factor
+    FROM ({DELIVERIES}) WHERE date BETWEEN DATE '2001-06-27' AND DATE '2025-06-27' GROUP BY ALL)
+SELECT *, (SELECT count(*) - n_bars FROM factors
+           WHERE symbol = stretches.symbol AND date BETWEEN first_date AND last_date)
+          AS n_exceptions
+FROM (SELECT symbol, factor, min(date) AS first_date, max(date) AS last_date, count(*) AS n_bars
+      FROM factors WHERE factor > 0 AND factor <> 1 GROUP BY ALL HAVING n_bars >= 20) AS stretches
+"""
+
+MACRO_SERIES_COVERAGE = f"""
+SELECT series_id, indicator_kind, count(payload_id) AS n_responses,
+       count(*) FILTER (verdict = 'ok') AS n_sound,
+       last(newest ORDER BY fetched_at, payload_id) FILTER (verdict = 'ok') AS last_date,
+       CASE WHEN series_id NOT IN (SELECT series_id FROM macro_series) THEN 'uncatalogued'
+            WHEN coalesce(indicator_kind, '') NOT IN ('interest', 'inflation', 'unemployment')
+                THEN 'unknown_kind'
+            WHEN n_responses = 0 THEN 'no_response' WHEN n_sound = 0 THEN 'all_flawed'
+            WHEN last(verdict ORDER BY fetched_at, payload_id) <> 'ok' THEN 'outdated'
+            ELSE 'ok' END AS status
+FROM (SELECT DISTINCT payload_id, series_id, fetched_at FROM macro_payloads)
+JOIN (SELECT payload_id, status AS verdict FROM ({MACRO_PAYLOAD_CHECKS})) USING (payload_id)
+LEFT JOIN (SELECT payload_id, max(date) AS newest FROM ({ELEMENTS}) GROUP BY ALL) USING (payload_id)
+FULL JOIN macro_series USING (series_id)
+GROUP BY series_id, indicator_kind
+"""
+
 MACRO_GAPS = f"""
 SELECT series_id, horizon, count(*) AS n_compared, count(*) FILTER (span <> horizon) AS n_shifted,
        max(span)::INT AS max_months, min(date) FILTER (span <> horizon) AS first_shifted

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tickloom.features.macro import HORIZONS
+from tickloom.features.macro import HORIZONS, LEVEL_ATTRIBUTES
 from tickloom.functions.calendar import month_number
 from tickloom.functions.clauses import aggregate, extend
 from tickloom.operators import trailing
@@ -16,7 +16,8 @@ from tickloom.sources.responses import RESPONSE_ORDER, SERIES, decode_responses
 def horizon_spans(observations: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Per series and horizon: how often H rows back is not H months back."""
     month = month_number("date")
-    pairs = trailing.trailing_rows(observations, SERIES, {"base": trailing.earlier(month)}, horizons)
+    base = {"base": trailing.earlier(month)}
+    pairs = trailing.trailing_rows(observations, SERIES, base, horizons)
     return aggregate(
         extend(pairs.where("base IS NOT NULL"), months=f"int({month} - base)"),
         [*SERIES, "horizon"],
@@ -27,6 +28,38 @@ def horizon_spans(observations: DataFrame, horizons: Sequence[int] = HORIZONS) -
     )
 
 
+def coverage(catalogue: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Per series: what is catalogued, what has landed, and why it has no or only older features.
+
+    ``outdated`` means that the features rest on an older response because the newest is flawed.
+    """
+    responses = decode_responses(payloads).selectExpr(
+        *SERIES,
+        f"struct({', '.join(RESPONSE_ORDER)}) AS recency",
+        "status = 'ok' AS sound",
+        "array_max(observations.date) AS last_date",
+    )
+    landed = aggregate(
+        responses.distinct(),
+        SERIES,
+        n_responses="count(*)",
+        n_sound="count_if(sound)",
+        last_date="max_by(last_date, recency) FILTER (WHERE sound)",
+        newest_is_sound="max_by(sound, recency)",
+    )
+    listed = catalogue.selectExpr(*SERIES, "indicator_kind", "true AS catalogued")
+    return extend(
+        listed.join(landed, "series_id", "full").fillna(0),
+        status=f"""CASE
+            WHEN catalogued IS NULL THEN 'uncatalogued'
+            WHEN (indicator_kind IN {tuple(LEVEL_ATTRIBUTES)}) IS NOT TRUE THEN 'unknown_kind'
+            WHEN n_responses = 0 THEN 'no_response'
+            WHEN n_sound = 0 THEN 'all_flawed'
+            WHEN NOT newest_is_sound THEN 'outdated'
+            ELSE 'ok' END""",
+    ).drop("catalogued", "newest_is_sound")
+
+
 def vintages(payloads: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Every published version of every observation, with when it was in force.
 

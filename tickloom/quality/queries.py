@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.dates import DEFAULT_DATES, RunDates
 from tickloom.quality import bars, macro
-from tickloom.schemas import MACRO_PAYLOADS, PRICE_BARS
+from tickloom.schemas import MACRO_PAYLOADS, MACRO_SERIES, PRICE_BARS
 from tickloom.sources.inputs import Inputs
 
 
@@ -24,6 +24,20 @@ def bar_gaps(spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DATES)
     return bars.gaps(Inputs(spark, folder).bars(dates))
 
 
+def frozen_price_spells(
+    spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DATES
+) -> DataFrame:
+    """The stretches in which a symbol's prices stand still, from halts or a stuck feed."""
+    return bars.frozen_spells(Inputs(spark, folder).bars(dates))
+
+
+def split_restatements(
+    spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DATES
+) -> DataFrame:
+    """The histories that the provider rescaled, as after a split, and how many bars it left out."""
+    return bars.rescaled_histories(Inputs(spark, folder).read(PRICE_BARS), dates)
+
+
 def symbol_coverage(spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DATES) -> DataFrame:
     """Which symbols are unlisted, empty, stale or too short for the longest horizon."""
     inputs = Inputs(spark, folder)
@@ -45,6 +59,12 @@ def macro_gaps(spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DATES
     return macro.horizon_spans(Inputs(spark, folder).observations(dates))
 
 
+def macro_series_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Which macro series are uncatalogued, unanswered, flawed or resting on an older response."""
+    inputs = Inputs(spark, folder)
+    return macro.coverage(inputs.read(MACRO_SERIES), inputs.read(MACRO_PAYLOADS))
+
+
 def macro_vintages(spark: SparkSession, folder: str) -> DataFrame:
     """Every published version of every macro observation, for point-in-time research."""
     return macro.vintages(Inputs(spark, folder).read(MACRO_PAYLOADS))

@@ -16,7 +16,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from tickloom.errors import ConfigurationError, LoadError
+from tickloom.errors import ConfigurationError, LoadError, MissingTableError
 from tickloom.folders import temporary
 from tickloom.operators.keys import audit_keys
 from tickloom.schemas import TableSpec
@@ -102,6 +102,10 @@ class Database:
     def replace(self, spec: TableSpec, rows: DataFrame) -> LoadResult:
         """Make ``rows`` the whole existing table. No rows at all leave the old ones in place."""
         with load_failures(spec.name):
+            if not self.has(spec):
+                if rows.isEmpty():
+                    return skipped(spec.name)
+                raise MissingTableError(f"the database has no table {spec.name}")
             target = self.spark.read.jdbc(self._url, spec.name, properties=self._properties)
             names = _column_names(spec)
             bound = bound_by_name(rows.withColumnsRenamed(names), dict(target.dtypes))

@@ -1,8 +1,8 @@
 """Parquet tables that change all at once or not at all.
 
 Spark's own overwrite deletes first and writes later, so a failure in between loses the table. Here
-a load writes a new folder, checks it, and then publishes one small file that lists the table's data
-files. Readers follow the newest such list and never see unfinished work::
+a load writes a new folder, checks it, and then publishes one small file that lists where the
+rows are. Readers follow the newest such list and never see unfinished work::
 
     STORE/TABLE/versions/0000000002.json
     STORE/TABLE/load-<random>/part-*.parquet
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +31,9 @@ from tickloom.sinks.loads import LoadResult, bound_by_name, load_failures, loade
 class Version:
     """One state of a table.
 
-    ``written`` are the files with the rows that its load supplied, and ``kept`` the others. A job
-    can stamp a load with a ``run_id``, to recognise after a restart that it is done.
+    ``written`` names the folder with the rows that its load supplied, and ``kept`` the folders and
+    single files with the other rows. A job can stamp a load with a ``run_id``, to recognise after a
+    restart that it is done.
     """
 
     number: int
@@ -43,7 +44,7 @@ class Version:
     run_id: str | None = None
 
     @property
-    def files(self) -> list[str]:
+    def parts(self) -> list[str]:
         return self.written + self.kept
 
 
@@ -74,7 +75,7 @@ class Table:
     def read(self) -> DataFrame:
         """The rows as of this call; later loads don't change the DataFrame."""
         version = self.version()
-        return self._scan(version, version.files)
+        return self._scan(version, version.parts)
 
     def read_flagging_last_load(self, flag: str) -> DataFrame:
         """Like ``read``, with a column that tells which rows the most recent load supplied."""
@@ -94,7 +95,7 @@ class Table:
         """Add ``rows`` to a table that has no key."""
         if self.version().key:
             raise ValueError(f"{self.name} has a key, which an append could repeat; use upsert")
-        return self._load(rows, run_id, lambda base, staged, spare: base.files)
+        return self._load(rows, run_id, lambda base, staged, spare: base.parts)
 
     def upsert(self, rows: DataFrame, on: Sequence[str], run_id: str | None = None) -> LoadResult:
         """Add ``rows``, dropping the stored rows that match one of them in the key columns ``on``.
@@ -104,24 +105,28 @@ class Table:
         key = self.version().key
         if not on or not set(on) <= set(key):
             raise ValueError(f"an upsert matches on columns of the key {key}, not on {list(on)}")
-        return self._load(rows, run_id, partial(self._unmatched_files, list(on)))
+        return self._load(rows, run_id, partial(self._unmatched_parts, list(on)))
 
-    def superseded_files(self, versions_kept: int = 2) -> list[str]:
-        """The data files that the newest versions don't use, for whoever expires old data."""
+    def superseded_folders(self, versions_kept: int = 2) -> list[str]:
+        """The data folders that the newest versions don't use, for whoever expires old data."""
         if versions_kept < 1:
             raise ValueError("the current version is always kept")
-        versions = [self._read_version(name) for name in self._versions.names()]
-        in_use = {file for version in versions[-versions_kept:] for file in version.files}
-        every = {file for version in versions for file in version.files}
-        return [f"{self.path}/{file}" for file in sorted(every - in_use)]
+        used = [
+            {part.partition("/")[0] for part in self._read_version(name).parts}
+            for name in self._versions.names()
+        ]
+        unused = set().union(*used).difference(*used[-versions_kept:])
+        return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
     def _load(
         self,
         rows: DataFrame,
         run_id: str | None,
-        files_to_keep: Callable[[Version, DataFrame, NewFolder], list[str]],
+        parts_to_keep: Callable[[Version, DataFrame, NewFolder], list[str]],
     ) -> LoadResult:
         with load_failures(self.name):
+            if not self.exists() and rows.isEmpty():
+                return skipped(self.name)
             base = self.version()
             if self.was_loaded_by(run_id):
                 return skipped(self.name, f"{run_id} is already in it")
@@ -133,21 +138,20 @@ class Table:
                 if audit.n_rows == 0:
                     supplied.discard()
                     return skipped(self.name)
-                kept = files_to_keep(base, staged, survivors) if base.files else []
+                kept = parts_to_keep(base, staged, survivors) if base.parts else []
             except Exception:
                 supplied.discard()
                 survivors.discard()
                 raise
-            written = _data_files(supplied)
             self._publish(
-                replace(base, number=base.number + 1, written=written, kept=kept, run_id=run_id)
+                Version(base.number + 1, base.columns, base.key, [supplied.name], kept, run_id)
             )
             return loaded(self.name, audit.n_rows)
 
-    def _unmatched_files(
+    def _unmatched_parts(
         self, on: list[str], base: Version, staged: DataFrame, survivors: NewFolder
     ) -> list[str]:
-        """Files that hold just the rows of ``base`` which no staged row matches."""
+        """Folders and files that hold just the rows of ``base`` which no staged row matches."""
         if set(on) == set(base.key):
             return self._rewrite(base, staged.select(*on), survivors)
         with temporary(staged.select(*on).distinct()) as matches:
@@ -155,20 +159,26 @@ class Table:
 
     def _rewrite(self, base: Version, matches: DataFrame, survivors: NewFolder) -> list[str]:
         on = matches.columns
-        located = self._scan(base, base.files).select(*on, "_metadata.file_name")
-        hits = located.join(matches, on, "left_semi").select("file_name").distinct()
-        hit_names = {row.file_name for row in hits.collect()}
-        touched = {file for file in base.files if file.rpartition("/")[2] in hit_names}
-        if touched:
-            remaining = self._scan(base, sorted(touched)).join(matches, on, "left_anti")
-            survivors.fill(remaining.select(*base.columns))
-        return [file for file in base.files if file not in touched] + _data_files(survivors)
-
-    def _scan(self, version: Version, files: Sequence[str]) -> DataFrame:
+        located = self._scan(base, base.parts).select(*on, "_metadata.file_path")
+        hits = located.join(matches, on, "left_semi").select("file_path").distinct()
+        touched = {"/".join(row.file_path.split("/")[-2:]) for row in hits.collect()}
+        if not touched:
+            return base.parts
+        remaining = self._scan(base, sorted(touched)).join(matches, on, "left_anti")
+        survivors.fill(remaining.select(*base.columns))
+        split_up = {file.partition("/")[0] for file in touched}.intersection(base.parts)
+        their_files = {
+            f"{folder}/{name}"
+            for folder in split_up
+            for name in Folder(self.spark, f"{self.path}/{folder}").names()
+        }
+        return sorted(({*base.parts, survivors.name} | their_files) - split_up - touched)
+
+    def _scan(self, version: Version, parts: Sequence[str]) -> DataFrame:
         spec = TableSpec(self.name, version.columns)
-        if not files:
+        if not parts:
             return spec.empty(self.spark)
-        return self.spark.read.schema(spec.ddl).parquet(*(f"{self.path}/{file}" for file in files))
+        return self.spark.read.schema(spec.ddl).parquet(*(f"{self.path}/{part}" for part in parts))
 
     def _read_version(self, name: str) -> Version:
         return Version(**json.loads(self._versions.read_text(name)))
@@ -199,7 +209,3 @@ class Store:
 
     def create(self, spec: TableSpec) -> Table:
         return self.table(spec.name).create(spec)
-
-
-def _data_files(folder: NewFolder) -> list[str]:
-    return [f"{folder.name}/{name}" for name in folder.names()]

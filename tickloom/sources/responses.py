@@ -80,7 +80,7 @@ def response_checks(payloads: DataFrame) -> DataFrame:
 
 
 def newest_sound(decoded: DataFrame) -> DataFrame:
-    """Each series' latest sound response. A flawed one is rejected whole, so an older one stands."""
+    """Each series' latest sound response. A flawed one is rejected whole; an older one stands."""
     return latest_rows(decoded.where("status = 'ok'").drop("status"), SERIES, RESPONSE_ORDER)
 
 
@@ -125,8 +125,8 @@ def _intact(opened: str) -> str:
 
 
 def _spread(payloads: DataFrame) -> DataFrame:
-    """JSON compresses so well that a scan can have fewer splits than there are cores to parse it."""
+    """JSON compresses so well that a scan can have too few splits to keep all cores parsing."""
     cores = payloads.sparkSession.sparkContext.defaultParallelism
-    if payloads.rdd.getNumPartitions() * 2 > cores:
+    if payloads.rdd.getNumPartitions() > cores:
         return payloads
     return payloads.repartition(cores)
