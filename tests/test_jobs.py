@@ -13,6 +13,7 @@ from tickloom.features.price_facts import price_facts
 from tickloom.features.queries import feature_matrix
 from tickloom.plans import incremental, ingest, nightly, setup
 from tickloom.schemas import BARS, PRICE_BARS, PRICE_FACTS
+from tickloom.sinks.store import Store
 from tickloom.sources.bars import current_bars
 from tickloom.sources.inputs import Inputs
 
@@ -45,6 +46,18 @@ def test_the_command_line_reports_how_a_night_went(spark, store, tmp_path, table
     assert store.table("macro_facts").read().count() == 96
 
 
+def test_catching_up_and_streaming_leave_the_nightly_tables_alone(spark, store, tmp_path, tables):
+    inputs, target = ["--inputs", write_tables(tmp_path, **tables)], ["--store", store.path]
+    landing = str(tmp_path / "landing")
+    frame(spark, PRICE_BARS, [bar("A", "2024-01-05", 4)]).write.parquet(landing)
+    assert cli.main(["create-tables", *inputs, *target]) == 0
+    assert cli.main(["catch-up", *inputs, *target, *AS_OF]) == 0
+    assert cli.main(["stream", "price-facts", "--landing", landing, *target, *AS_OF]) == 0
+    facts = Store(spark, f"{store.path}/as-of-2025-06-27").table("price_facts").read()
+    assert facts.where("symbol_id = 1 AND attribute_id = 10").count() == 4
+    assert store.table("price_facts").read().isEmpty()
+
+
 def test_the_command_line_runs_a_query_for_a_given_date(spark, tmp_path, tables):
     output = str(tmp_path / "result")
     arguments = ["--inputs", write_tables(tmp_path, **tables), "--as-of", "2024-01-03"]

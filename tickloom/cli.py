@@ -97,9 +97,9 @@ def _catalogue(spark: SparkSession, options: argparse.Namespace) -> Results:
 
 
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> Results:
-    """Merge delivered bars into the store and recompute the symbols that they change."""
-    inputs, store = _inputs(spark, options), Store(spark, options.store)
-    bars, facts = store.create(BARS), store.table(PRICE_FACTS.name)
+    """Merge delivered bars into STORE/as-of-DATE and recompute the symbols that they change."""
+    inputs, store = _inputs(spark, options), _incremental_store(spark, options)
+    bars, facts = store.create(BARS), store.create(PRICE_FACTS)
     landed, listed = inputs.read(PRICE_BARS), inputs.listings()
     return [incremental.refresh_changed(landed, listed, bars, facts, _dates(options))]
 
@@ -135,10 +135,11 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> Results:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> Results:
-    """Keep a table up to date from a folder in which Parquet files land."""
-    store, dates = Store(spark, options.store), _dates(options)
+    """Keep a table in STORE/as-of-DATE up to date from a folder in which Parquet files land."""
+    store, dates = _incremental_store(spark, options), _dates(options)
+    lists = Store(spark, options.store)
     jobs = {
-        "price-facts": lambda: PriceFactStream(store, setup.stored_listings(store), dates),
+        "price-facts": lambda: PriceFactStream(store, setup.stored_listings(lists), dates),
         "macro-facts": lambda: MacroFactStream(store, dates),
         "bars": lambda: BarStream(store, dates),
         "board": lambda: BoardStream(store, dates),
@@ -168,6 +169,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> Results:
     return []
 
 
+def _incremental_store(spark: SparkSession, options: argparse.Namespace) -> Store:
+    """Tables that are updated piecemeal hold for one run date only, so each date has its own."""
+    return Store(spark, f"{Store(spark, options.store).path}/as-of-{options.as_of}")
+
+
 def _inputs(spark: SparkSession, options: argparse.Namespace) -> Inputs:
     return Inputs(spark, options.inputs, dict(options.source), options.known_at)
 

@@ -7,7 +7,6 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,8 +18,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._java_class = partial(getattr, spark._jvm)
-        self._hadoop_path = self._java_class("org.apache.hadoop.fs.Path")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -28,13 +26,14 @@ class Folder:
         """The visible entries in name order; none if the folder doesn't exist."""
         if not self._files.exists(self._root):
             return []
-        # The listing is joined inside the JVM, since every call into it is a network exchange.
-        statuses = self._files.listStatus(self._root)
-        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        listing = self._java_class("org.apache.commons.lang3.StringUtils").join(paths, "\0\0")
-        names = (path.rpartition("/")[2] for path in listing.split("\0\0") if path)
+        names = (status.getPath().getName() for status in self._files.listStatus(self._root))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def last(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern, without fetching all the others."""
+        matches = self._files.globStatus(self._hadoop_path(self._root, pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self._root, name))
 

@@ -58,7 +58,7 @@ class Table:
         self._versions = Folder(spark, f"{self.path}/versions")
 
     def exists(self) -> bool:
-        return bool(self._versions.names())
+        return self._versions.last("*.json") is not None
 
     def create(self, spec: TableSpec) -> Table:
         """Create the table, empty, unless it exists; then nothing about it changes."""
@@ -67,10 +67,10 @@ class Table:
         return self
 
     def version(self) -> Version:
-        names = self._versions.names()
-        if not names:
+        newest = self._versions.last("*.json")
+        if newest is None:
             raise MissingTableError(f"there is no table {self.name} at {self.path}")
-        return self._read_version(names[-1])
+        return self._read_version(newest)
 
     def read(self) -> DataFrame:
         """The rows as of this call; later loads don't change the DataFrame."""
