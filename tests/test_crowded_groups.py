@@ -17,13 +17,6 @@ from tickloom.quality.macro import vintages
 from tickloom.schemas import MACRO_PAYLOADS, PRICE_BARS, SECTORS, STOCKS
 
 
-@pytest.fixture(autouse=True)
-def small_partitions_stay_apart(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
 @pytest.fixture
 def bars(spark):
     """Sixty symbols, a third of which move exactly alike; only a few reach the last day."""

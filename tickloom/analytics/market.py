@@ -48,10 +48,12 @@ def daily_ranks(
     dates: RunDates,
     features: FeatureSet = RANKED_FEATURES,
     max_group_rows: int = MAX_GROUP_ROWS,
+    deliveries: DataFrame | None = None,
 ) -> DataFrame:
     """Each finite value's exact percentile and z-score among all symbols on its day.
 
-    Values that agree to six decimals tie.
+    Values that agree to six decimals tie. Given the ``deliveries`` behind the bars, crowded days
+    are found by counting those, which takes no shuffle of rows.
     """
     finite = feature_rows(bars, dates, features).where(is_finite("value"))
 
@@ -75,7 +77,7 @@ def daily_ranks(
     return per_group(
         extend(finite, rounded="round(value, 6)"),
         Groups(["date", "attribute_id", "horizon"], ["rounded", "symbol"]),
-        crowded_keys(bars, ["date"], max_group_rows),
+        crowded_keys(bars if deliveries is None else deliveries, ["date"], max_group_rows),
         compare,
     )
 

@@ -8,7 +8,7 @@ from tickloom.features.macro import NATIONAL_PRICE_INDEX, current_macro_facts
 from tickloom.features.price_facts import loadable, price_facts
 from tickloom.features.queries import daily_returns, macro_levels
 from tickloom.schemas import MACRO_PAYLOADS, MACRO_SERIES, PRICE_BARS, SECTORS, STOCKS
-from tickloom.sources.bars import retained
+from tickloom.sources.bars import deliveries_in_history, retained
 from tickloom.sources.inputs import Inputs
 from tickloom.sources.responses import current_observations
 
@@ -50,7 +50,9 @@ def market_breadth(spark: SparkSession, folder: str, dates: RunDates = DEFAULT_D
 
 def indicator_ranks(spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DATES) -> DataFrame:
     """60-bar trend, volatility and relative strength, ranked and standardised within each day."""
-    return market.daily_ranks(Inputs(spark, folder).bars(dates), dates).drop("horizon")
+    inputs = Inputs(spark, folder)
+    deliveries = deliveries_in_history(inputs.read(PRICE_BARS), dates)
+    return market.daily_ranks(inputs.bars(dates), dates, deliveries=deliveries).drop("horizon")
 
 
 def top_movers(spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DATES) -> DataFrame:

@@ -113,6 +113,7 @@ def macro_facts(responses: DataFrame, dates: RunDates) -> DataFrame:
 
     There are no facts at all unless every one of the three has a response.
     """
+    # At most three rows, one per series, meet in this aggregate.
     complete = (
         national(responses)
         .selectExpr("collect_list(struct(series_id, payload_id, observations)) AS responses")

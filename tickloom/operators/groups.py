@@ -65,9 +65,12 @@ class SlicedGroups(Groups):
         """Range bounds can't separate exact copies, so these are merged first.
 
         The bounds differ from one execution to the next, so the slices are written down once.
+        Naming their number keeps adaptive execution from merging them again.
         """
-        ranges = rows.distinct().repartitionByRange(*self.keys, *self.order)
-        return materialized(extend(ranges, _slice="spark_partition_id()"))
+        n_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranges = rows.distinct().repartitionByRange(n_slices, *self.keys, *self.order)
+        sliced = materialized(extend(ranges, _slice="spark_partition_id()"))
+        return sliced.repartition(n_slices, *self._slice_keys)
 
     def with_position(self, rows: DataFrame, name: str) -> DataFrame:
         offsets = aggregate(rows, self._slice_keys, _rows="count(*)").selectExpr(
