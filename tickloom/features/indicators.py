@@ -54,13 +54,16 @@ class Indicator:
         return self.formula.format(**{name: name + suffix for name in self.statistics})
 
 
+_RANGE = {
+    "price": trailing.current("price"),
+    "low": trailing.lowest("low_price"),
+    "high": trailing.highest("high_price"),
+}
+
+
 def _price_range(back: int) -> Statistics:
     """The price and the trailing low and high as they stood ``back`` bars ago."""
-    return {
-        f"price{back}": trailing.current("price").delayed(back),
-        f"low{back}": trailing.lowest("low_price").delayed(back),
-        f"high{back}": trailing.highest("high_price").delayed(back),
-    }
+    return {f"{name}{back}": statistic.delayed(back) for name, statistic in _RANGE.items()}
 
 
 def _histograms(position: np.ndarray, horizons: Sequence[int], prices: np.ndarray) -> list:

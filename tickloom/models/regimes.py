@@ -11,7 +11,7 @@ from tickloom.functions.clauses import aggregate, extend
 from tickloom.functions.numbers import clip, double, finite_or_null
 from tickloom.operators.kmeans import numbered_by, standardized, with_clusters
 
-# From the least to the most volatile.
+# In the order of rising stress: high volatility and falling prices.
 REGIME_NAMES = ("calm", "unsettled", "stressed")
 
 FEATURES = FeatureSet([VOLATILITY, TREND], [20, 60])
@@ -45,7 +45,9 @@ def market_regimes(market_bars: DataFrame, macro_facts: DataFrame, dates: RunDat
         for value, weight in zip(standardized(days, list(DESCRIPTION)), DESCRIPTION.values())
     ]
     clustered = with_clusters(days, coordinates, len(REGIME_NAMES))
-    labelled = numbered_by(clustered, "coalesce(median(volatility_20), 0)", "regime")
+    short_volatility, long_volatility, short_trend, long_trend = coordinates[:4]
+    stress = f"avg({short_volatility} + {long_volatility} - {short_trend} - {long_trend})"
+    labelled = numbered_by(clustered, stress, "regime")
     names = ", ".join(map(repr, REGIME_NAMES))
     return extend(labelled, regime_name=f"elt(regime, {names})").select(
         "date", "regime", "regime_name", *days.columns[1:]

@@ -22,7 +22,12 @@ def positions(starts: np.ndarray) -> np.ndarray:
 
 
 def shift(position: np.ndarray, rows: int, values: np.ndarray, fill: float = np.nan) -> np.ndarray:
-    return np.where(position >= rows, np.roll(values, rows, axis=-1), fill) if rows else values
+    """Each row's value ``rows`` rows earlier in its own series."""
+    if rows == 0:
+        return values
+    earlier = np.full_like(values, fill)
+    np.copyto(earlier[..., rows:], values[..., :-rows], where=position[rows:] >= rows)
+    return earlier
 
 
 def reduce(

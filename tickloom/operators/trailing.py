@@ -69,6 +69,9 @@ class Statistic:
 
 Statistics = dict[str, Statistic]
 
+# The values of a batch of rows for each statistic's name and each horizon.
+Results = dict[tuple[str, int], pa.Array]
+
 
 def current(value: str) -> Statistic:
     """The row's own value at every horizon; useful once delayed."""
@@ -164,7 +167,7 @@ def trailing_rows(
         ]
         return unfold(trailing_columns(rows, keys, statistics, windows, carry), keep, records)
 
-    def lay_out(results: dict[tuple[str, int], pa.Array], size: int) -> Iterator[list[pa.Array]]:
+    def lay_out(results: Results, size: int) -> Iterator[list[pa.Array]]:
         nothing = pa.nulls(size, pa.float64())
         for h in horizons:
             values = [results.get((name, h), nothing) for name in statistics]
@@ -194,7 +197,7 @@ def trailing_columns(
         }
         return rows.selectExpr(*keep, *projected).selectExpr(*keep, *named(values))
 
-    def lay_out(results: dict[tuple[str, int], pa.Array], size: int) -> Iterator[list[pa.Array]]:
+    def lay_out(results: Results, size: int) -> Iterator[list[pa.Array]]:
         yield [results[cell] for cell in cells]
 
     added = [StructField(f"{name}_{horizon}", DoubleType()) for name, horizon in cells]
@@ -220,7 +223,7 @@ def _arrow_pass(
     keep: Sequence[str],
     statistics: Statistics,
     horizons: Sequence[int],
-    lay_out: Callable[[dict[tuple[str, int], pa.Array], int], Iterator[list[pa.Array]]],
+    lay_out: Callable[[Results, int], Iterator[list[pa.Array]]],
     added: Sequence[StructField],
 ) -> DataFrame:
     projected, inputs = _inputs(statistics)
@@ -233,20 +236,32 @@ def _arrow_pass(
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_series(batches):
-            position, results = batch["_position"].to_numpy(), {}
-            for name, statistic in statistics.items():
-                arrays = [batch[column].to_numpy(zero_copy_only=False) for column in inputs[name]]
-                with np.errstate(all="ignore"):
-                    per_horizon = statistic.in_arrays(position, horizons, *arrays)
-                for horizon, values in zip(horizons, per_horizon):
-                    values = sliding.shift(position, statistic.delay, values)
-                    results[name, horizon] = pa.array(values, from_pandas=True)
-            for columns in lay_out(results, len(batch)):
+            for columns in lay_out(_evaluate(batch, statistics, inputs, horizons), len(batch)):
                 yield pa.record_batch([*batch.columns[: len(keep)], *columns], names=names)
 
     return prepared.sortWithinPartitions(*keys, "date").mapInArrow(compute, schema)
 
 
+def _evaluate(
+    batch: pa.RecordBatch,
+    statistics: Statistics,
+    inputs: dict[str, list[str]],
+    horizons: Sequence[int],
+) -> Results:
+    """Statistics that differ only in their delay share one calculation."""
+    position, undelayed, results = batch["_position"].to_numpy(), {}, {}
+    for name, statistic in statistics.items():
+        base = replace(statistic, delay=0)
+        if base not in undelayed:
+            arrays = [batch[column].to_numpy(zero_copy_only=False) for column in inputs[name]]
+            with np.errstate(all="ignore"):
+                undelayed[base] = statistic.in_arrays(position, horizons, *arrays)
+        for horizon, values in zip(horizons, undelayed[base]):
+            delayed = sliding.shift(position, statistic.delay, values)
+            results[name, horizon] = pa.array(delayed, from_pandas=True)
+    return results
+
+
 def _whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Recut sorted batches so that no series is split between two of them."""
     unfinished = None

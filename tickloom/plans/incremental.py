@@ -12,7 +12,12 @@ from tickloom.folders import temporary
 from tickloom.schemas import BAR_VALUES, BARS
 from tickloom.sinks.loads import LoadResult, load_failures, skipped
 from tickloom.sinks.store import Table
-from tickloom.sources.bars import DELIVERY_ORDER, deliveries_in_history, newest_deliveries
+from tickloom.sources.bars import (
+    DELIVERY_ORDER,
+    clustered,
+    deliveries_in_history,
+    newest_deliveries,
+)
 from tickloom.sources.symbols import listed_in
 
 BAR_KEY = list(BARS.key)
@@ -44,7 +49,8 @@ def superseding(landed: DataFrame, stored: DataFrame, dates: RunDates) -> DataFr
     """
     deliveries = deliveries_in_history(landed, dates)
     rivals = stored.join(deliveries.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi")
-    return compared_with(newest_deliveries(deliveries), rivals).where("is_newer").drop("is_newer")
+    compared = compared_with(newest_deliveries(deliveries), rivals)
+    return clustered(compared.where("is_newer").drop("is_newer"))
 
 
 def merge_deliveries(landed: DataFrame, bars: Table, dates: RunDates) -> LoadResult:

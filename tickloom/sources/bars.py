@@ -55,6 +55,11 @@ def current_bars(landed: DataFrame, dates: RunDates) -> DataFrame:
     return newest_deliveries(deliveries_in_history(landed, dates))
 
 
+def clustered(bars: DataFrame) -> DataFrame:
+    """Lay bars out for storing, so that restating one symbol's history touches few files."""
+    return bars.repartition(*SYMBOL).sortWithinPartitions(*BARS.key)
+
+
 def retained(rows: DataFrame, dates: RunDates) -> DataFrame:
     """The rows dated from the cutoff on. Apply it after the windows, which need the older rows."""
     return rows.where(f"date >= {date_literal(dates.cutoff)}")

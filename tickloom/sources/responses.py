@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 SERIES = ("series_id",)
 RESPONSE_ORDER = ("fetched_at", "payload_id")
 
+_TASKS_PER_SPLIT = 16
 _ELEMENT = "struct<date: string, value: string>"
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
@@ -126,7 +127,6 @@ def _intact(opened: str) -> str:
 
 def _spread(payloads: DataFrame) -> DataFrame:
     """JSON compresses so well that a scan can have too few splits to keep all cores parsing."""
-    cores = payloads.sparkSession.sparkContext.defaultParallelism
-    if payloads.rdd.getNumPartitions() > cores:
-        return payloads
-    return payloads.repartition(cores)
+    splits = payloads.rdd.getNumPartitions()
+    wanted = min(payloads.sparkSession.sparkContext.defaultParallelism, splits * _TASKS_PER_SPLIT)
+    return payloads.repartition(wanted) if 0 < splits <= wanted else payloads
