@@ -1,6 +1,7 @@
 """Publishing through JDBC, tried on the in-process Derby that ships with Spark."""
 
 import uuid
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -11,7 +12,8 @@ from tickloom import cli
 from tickloom.dates import DEFAULT_DATES
 from tickloom.errors import ConfigurationError, KeyViolationError, LoadError
 from tickloom.features.price_facts import price_facts
-from tickloom.schemas import MACRO_FACTS, PRICE_FACTS
+from tickloom.plans.publish import publish
+from tickloom.schemas import MACRO_FACTS, PRICE_FACTS, STOCKS
 from tickloom.sinks.database import URL_VARIABLE, Database
 from tickloom.sources.inputs import Inputs
 
@@ -78,3 +80,16 @@ def test_the_full_price_facts_are_published_with_null_for_infinities(spark, data
     expected = price_facts(inputs.bars(DEFAULT_DATES), inputs.listings(), DEFAULT_DATES)
     assert_same_rows(database.read(PRICE_FACTS), expected.replace(float("inf"), None, "value"))
     assert len(stored_horizons(database)) == 96
+
+
+def test_a_missing_list_is_tolerated_and_a_missing_series_is_a_failure(spark, database, tmp_path):
+    inputs = Inputs(spark, write_tables(tmp_path, price_bars=history("A", [1])))
+    screen = replace(PRICE_FACTS, name="screen")
+    for spec in (STOCKS, screen, MACRO_FACTS):
+        database.create(spec)
+    database.replace(STOCKS, frame(spark, STOCKS, [stock(1, "A")]))
+    prices, macro = publish(
+        inputs, database, DEFAULT_DATES, price_table="screen", tolerate_unreadable_list=True
+    )
+    assert (prices.outcome, macro.outcome) == ("loaded", "failed")
+    assert database.read(screen).count() == 16

@@ -8,7 +8,6 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +21,7 @@ from tickloom.plans import queries as plan_queries
 from tickloom.quality import queries as quality_queries
 from tickloom.schemas import BARS, LIST_TABLES, MACRO_FACTS, PRICE_BARS, PRICE_FACTS, SERIES_FACTS
 from tickloom.sinks.database import Database
-from tickloom.sinks.loads import LoadResult, attempt
+from tickloom.sinks.loads import LoadResult
 from tickloom.sinks.store import Store
 from tickloom.sources import queries as source_queries
 from tickloom.sources.inputs import Inputs
@@ -83,7 +82,7 @@ def _nightly(spark: SparkSession, options: argparse.Namespace) -> Results:
         _inputs(spark, options),
         Store(spark, options.store),
         _dates(options),
-        price_table=options.price_table,
+        price_table=options.price_table or PRICE_FACTS.name,
         macro_table=options.macro_table,
         run_id=options.run_id,
         tolerate_unreadable_list=options.tolerate_unreadable_list,
@@ -127,11 +126,15 @@ def _create_database(spark: SparkSession, options: argparse.Namespace) -> Result
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Replace the fact tables of the configured database, for the symbols that it lists."""
-    inputs, database = _inputs(spark, options), Database.configured(spark)
-    tables = publish.publication(inputs, database, _dates(options), full_history=options.full)
-    return [
-        attempt(spec.name, partial(publish.publish, database, spec, rows)) for spec, rows in tables
-    ]
+    return publish.publish(
+        _inputs(spark, options),
+        Database.configured(spark),
+        _dates(options),
+        full_history=options.full,
+        price_table=options.price_table,
+        macro_table=options.macro_table,
+        tolerate_unreadable_list=options.tolerate_unreadable_list,
+    )
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> Results:
@@ -188,7 +191,7 @@ def _instant(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    inputs, store, dates = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    inputs, store, dates, night = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     inputs.add_argument("--inputs", required=True, help="folder that holds TABLE.parquet")
     inputs.add_argument(
         "--source",
@@ -207,6 +210,11 @@ def _parser() -> argparse.ArgumentParser:
     dates.add_argument("--as-of", required=True, type=date.fromisoformat, help="the run date")
     dates.add_argument("--history-years", type=int, default=RunDates.history_years)
     dates.add_argument("--retention-years", type=int, default=RunDates.retention_years)
+    night.add_argument("--price-table", help="another name for the table of price facts")
+    night.add_argument("--macro-table", default=MACRO_FACTS.name, help="likewise for macro facts")
+    night.add_argument(
+        "--tolerate-unreadable-list", action="store_true", help="count one such list as empty"
+    )
 
     parser = argparse.ArgumentParser(prog="tickloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -218,11 +226,8 @@ def _parser() -> argparse.ArgumentParser:
         return added.add_argument
 
     command("create-tables", _create_tables, inputs, store)
-    option = command("nightly", _nightly, inputs, store, dates)
-    option("--price-table", default=PRICE_FACTS.name)
-    option("--macro-table", default=MACRO_FACTS.name)
+    option = command("nightly", _nightly, inputs, store, dates, night)
     option("--run-id", help="a restart under the same id skips the tables that are done")
-    option("--tolerate-unreadable-list", action="store_true", help="count one such list as empty")
     command("catalogue", _catalogue, inputs, store, dates)
     command("catch-up", _catch_up, inputs, store, dates)
     option = command("ingest-bars", _ingest_bars, store, dates)
@@ -231,7 +236,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("ingest-responses", _ingest_responses, store)
     option("--landing", required=True, help="folder that holds series-ID/FILE")
     command("create-database", _create_database, inputs)
-    option = command("publish", _publish, inputs, dates)
+    option = command("publish", _publish, inputs, dates, night)
     option("--full", action="store_true", help="every price fact, not just each series' newest")
     option = command("stream", _stream, store, dates)
     option("job", choices=["price-facts", "macro-facts", "bars", "board", "health"])

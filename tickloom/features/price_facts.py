@@ -6,6 +6,7 @@ from enum import Enum
 from pyspark.sql import DataFrame
 
 from tickloom.dates import RunDates
+from tickloom.errors import KeyViolationError
 from tickloom.features.indicators import BAR_ATTRIBUTES
 from tickloom.features.prices import ALL_FEATURES, FeatureSet, feature_columns, feature_rows
 from tickloom.folders import temporary
@@ -27,6 +28,11 @@ class IdOverlap(Enum):
     OTHER_DATES = 1
     SAME_DATES = 2
 
+    def require_unique_keys(self) -> None:
+        if self is IdOverlap.SAME_DATES:
+            log.error("an id that both lists use has bars on the same date under each")
+            raise KeyViolationError("the price facts would repeat a key")
+
 
 def price_facts(
     bars: DataFrame, listed: DataFrame, dates: RunDates, features: FeatureSet = ALL_FEATURES
@@ -59,8 +65,9 @@ def loadable(listed: DataFrame, landed: DataFrame, dates: RunDates) -> DataFrame
 
     Reports use this to agree with the stored table without building it.
     """
-    if id_overlap(listed, deliveries_in_history(landed, dates), dates) is IdOverlap.SAME_DATES:
-        log.error("there are no price facts: an id that both lists use would repeat their keys")
+    try:
+        id_overlap(listed, deliveries_in_history(landed, dates), dates).require_unique_keys()
+    except KeyViolationError:
         return listed.limit(0)
     return listed
 

@@ -6,11 +6,10 @@ Every step can be repeated: a delivery only counts if it is newer than what is s
 from pyspark.sql import DataFrame
 
 from tickloom.dates import RunDates
-from tickloom.errors import KeyViolationError
 from tickloom.features.price_facts import IdOverlap, id_overlap, price_facts
 from tickloom.folders import temporary
 from tickloom.schemas import BAR_VALUES, BARS
-from tickloom.sinks.loads import LoadResult, load_failures, skipped
+from tickloom.sinks.loads import LoadResult, skipped
 from tickloom.sinks.store import Table
 from tickloom.sources.bars import (
     DELIVERY_ORDER,
@@ -88,10 +87,8 @@ def refresh_changed(
 def _replace_symbols(
     deliveries: DataFrame, changed: DataFrame, listed: DataFrame, facts: Table, dates: RunDates
 ) -> LoadResult:
-    with load_failures(facts.name):
-        overlap = id_overlap(listed, deliveries, dates)
-        if overlap is IdOverlap.SAME_DATES:
-            raise KeyViolationError("an id of both lists has bars on the same date under each")
+    overlap = id_overlap(listed, deliveries, dates)
+    overlap.require_unique_keys()
     recomputed = price_facts(newest_deliveries(listed_in(deliveries, changed)), listed, dates)
     # Where one id holds the facts of two symbols, only the dates tell them apart. A bar is never
     # withdrawn, so a symbol's new facts cover all dates of its old ones.

@@ -16,8 +16,8 @@ from tickloom.features import macro
 from tickloom.features.price_facts import price_facts
 from tickloom.folders import temporary
 from tickloom.schemas import MACRO_FACTS, MACRO_PAYLOADS, MACRO_SERIES, PRICE_FACTS
-from tickloom.sinks.loads import LoadResult, attempt, skipped
-from tickloom.sinks.store import Store, Table
+from tickloom.sinks.loads import LoadResult, Target, attempt, skipped
+from tickloom.sinks.store import Store
 from tickloom.sources.inputs import Inputs
 from tickloom.sources.responses import (
     decode_responses,
@@ -69,7 +69,7 @@ def run_nightly(
 
 def refresh_prices(
     inputs: Inputs,
-    target: Table,
+    target: Target,
     dates: RunDates,
     *,
     run_id: str | None = None,
@@ -85,7 +85,7 @@ def refresh_prices(
 
 
 def refresh_macro(
-    inputs: Inputs, target: Table, dates: RunDates, *, run_id: str | None = None
+    inputs: Inputs, target: Target, dates: RunDates, *, run_id: str | None = None
 ) -> LoadResult:
     """Replace the macro facts. A national series without a sound response is a ``SourceError``."""
     with temporary(decode_responses(macro.national(inputs.read(MACRO_PAYLOADS)))) as decoded:
@@ -98,13 +98,13 @@ def refresh_macro(
 
 
 def load_macro_facts(
-    responses: DataFrame, target: Table, dates: RunDates, run_id: str | None = None
+    responses: DataFrame, target: Target, dates: RunDates, run_id: str | None = None
 ) -> LoadResult:
     """Load the facts of one response per national series, in date order."""
     return target.replace(macro.macro_facts(responses, dates).orderBy(*MACRO_FACTS.key), run_id)
 
 
-def refresh_catalogue(inputs: Inputs, target: Table, dates: RunDates) -> LoadResult:
+def refresh_catalogue(inputs: Inputs, target: Target, dates: RunDates) -> LoadResult:
     """Replace the facts of every catalogued macro series, logging what had to be left out."""
     catalogue = inputs.read(MACRO_SERIES)
     unknown = catalogue.join(macro.known_series(catalogue), "series_id", "left_anti")

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame
 
@@ -25,6 +25,12 @@ class LoadResult:
     error: Exception | None = None
 
 
+class Target(Protocol):
+    """A table of any kind whose rows can be replaced as one unit."""
+
+    def replace(self, rows: DataFrame, run_id: str | None = None) -> LoadResult: ...
+
+
 def loaded(table_name: str, n_rows: int) -> LoadResult:
     log.info("loaded %d rows into %s", n_rows, table_name)
     return LoadResult(table_name, "loaded", n_rows)

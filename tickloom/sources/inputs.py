@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -15,7 +15,7 @@ from tickloom.dates import RunDates
 from tickloom.errors import SourceError, headline
 from tickloom.folders import materialized
 from tickloom.functions.calendar import instant_literal
-from tickloom.schemas import MACRO_PAYLOADS, MARKETS, PRICE_BARS, STOCKS, TableSpec
+from tickloom.schemas import LIST_TABLES, MACRO_PAYLOADS, MARKETS, PRICE_BARS, STOCKS, TableSpec
 from tickloom.sources.bars import current_bars
 from tickloom.sources.responses import current_observations
 from tickloom.sources.symbols import listings
@@ -28,15 +28,18 @@ class Inputs:
     """Each table is the Parquet file or folder ``folder/NAME.parquet``, unless ``paths`` moves it.
 
     With ``known_at``, deliveries fetched after that instant don't exist, so that a past night can
-    be reproduced.
+    be reproduced. A ``list_reader``, such as a database's, supplies the four list tables instead.
     """
 
     spark: SparkSession
     folder: str
     paths: Mapping[str, str] = field(default_factory=dict)
     known_at: datetime | None = None
+    list_reader: Callable[[TableSpec], DataFrame] | None = None
 
     def read(self, spec: TableSpec) -> DataFrame:
+        if self.list_reader is not None and spec in LIST_TABLES:
+            return self.list_reader(spec)
         path = self.paths.get(spec.name, f"{self.folder}/{spec.name}.parquet")
         rows = self.spark.read.schema(spec.ddl).parquet(path)
         if self.known_at is not None and "fetched_at" in spec.columns:
