@@ -15,6 +15,7 @@ from tickloom.operators.groups import SlicedGroups, crowded_keys
 from tickloom.quality.bars import revisions
 from tickloom.quality.macro import vintages
 from tickloom.schemas import MACRO_PAYLOADS, PRICE_BARS, SECTORS, STOCKS
+from tickloom.sources.symbols import MAX_FILTERED_SYMBOLS, listed_in, narrowed_to
 
 
 @pytest.fixture
@@ -32,6 +33,12 @@ def test_a_crowded_group_is_found_and_spread_over_slices(spark):
     assert max(row["count"] for row in slices.collect()) < 200
 
 
+def test_only_a_few_symbols_become_a_filter(spark, bars):
+    symbols = spark.range(50, 50 + MAX_FILTERED_SYMBOLS + 1).selectExpr("'S' || id AS symbol")
+    assert narrowed_to(bars, symbols) is bars
+    assert_same_rows(narrowed_to(bars, symbols.limit(3)), listed_in(bars, symbols.limit(3)))
+
+
 def test_revisions(spark):
     random = np.random.default_rng(0)
     prices = [*random.choice([1.0, 2.0, None], 150), *[3.0] * 150]

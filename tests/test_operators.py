@@ -48,21 +48,20 @@ def test_a_pair_is_judged_on_its_shared_dates_only(spark):
     )
 
 
-@pytest.mark.parametrize("by_cells", [False, True])
-def test_nearest_neighbours(spark, by_cells, caplog):
+@pytest.mark.parametrize("route", ["broadcast", "cells", "one cell"])
+def test_nearest_neighbours(spark, route, caplog):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(40, 6))[random.integers(40, size=3000)] * 3
     vectors += random.normal(size=vectors.shape)
     vectors[1000:2000] = 0
     owners, times = np.arange(3000).astype(str), np.arange(3000, dtype=np.int32)
     rows = columns(spark, owner=owners, time=times, vector=vectors.tolist())
-    search = Search(count=3, panel_size=150, rows_per_task=300)
+    by_cells = Search(3, max_broadcast_askers=10, rows_per_cell=10, rows_per_task=300)
+    unreachable = replace(by_cells, accuracy=2)
+    search = {"broadcast": Search(3), "cells": by_cells, "one cell": unreachable}[route]
     with caplog.at_level("INFO", "tickloom"):
-        found = nearest_neighbours(
-            rows.where("time % 3 = 0 OR time < 9"),
-            rows,
-            replace(search, max_broadcast_askers=10) if by_cells else search,
-        ).toPandas()
+        asking = rows.where("time % 3 = 0 OR time < 9")
+        found = nearest_neighbours(asking, rows, search).toPandas()
 
     asker, match = found["owner"].astype(int), found["match_owner"].astype(int)
     true_distances = np.linalg.norm(vectors[asker] - vectors[match], axis=1)
@@ -74,8 +73,8 @@ def test_nearest_neighbours(spark, by_cells, caplog):
     assert asker.value_counts().to_dict() == {i: min(i, 3) for i in askers}
     assert (match < asker).all() and not found.duplicated(["owner", "match_owner"]).any()
     np.testing.assert_allclose(found["distance"], true_distances, atol=1e-12)
-    assert np.isclose(found["distance"], best).mean() >= (0.9 if by_cells else 1)
-    if by_cells:
+    assert np.isclose(found["distance"], best).mean() >= (0.9 if route == "cells" else 1)
+    if route == "cells":
         searched, n_cells = caplog.records[-1].args
         assert searched < n_cells / 2
 

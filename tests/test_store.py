@@ -2,12 +2,13 @@
 
 from datetime import date, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from tests.builders import frame
 from tickloom.errors import ConfigurationError, KeyViolationError, LoadError, MissingTableError
-from tickloom.folders import Folder, temporary
+from tickloom.folders import Folder, scratch_root, temporary
 from tickloom.operators.keys import KeyAudit, audit_keys
 from tickloom.schemas import TableSpec
 from tickloom.sinks.store import Store
@@ -122,3 +123,14 @@ def test_the_key_audit_is_exact_across_folded_days(rows):
     offered = rows(*unique, *unique[::64], unique[0], (None, DAY, 0.0), (1, None, 0.0))
     assert audit_keys(offered, SPEC.key) == KeyAudit(268, 2, 6)
     assert audit_keys(offered, ["id"]) == KeyAudit(268, 1, 266)
+
+
+def test_a_cluster_never_falls_back_on_a_local_temporary_folder():
+    session = Mock()
+    session.sparkContext.master = "yarn"
+    session.sparkContext.getCheckpointDir.return_value = None
+    session.conf = {"spark.checkpoint.dir": "hdfs:///shared"}
+    assert scratch_root(session) == "hdfs:///shared"
+    session.conf = {}
+    with pytest.raises(ConfigurationError):
+        scratch_root(session)

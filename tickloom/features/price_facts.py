@@ -9,11 +9,16 @@ from tickloom.dates import RunDates
 from tickloom.errors import KeyViolationError
 from tickloom.features.indicators import BAR_ATTRIBUTES
 from tickloom.features.prices import ALL_FEATURES, FeatureSet, feature_columns, feature_rows
-from tickloom.folders import temporary
 from tickloom.functions.clauses import aggregate, extend
 from tickloom.schemas import PRICE_FACTS
 from tickloom.sources.bars import deliveries_in_history, retained
-from tickloom.sources.symbols import listed_in, listings, with_id_shared, with_sector_names
+from tickloom.sources.symbols import (
+    listed_in,
+    listings,
+    narrowed_to,
+    with_id_shared,
+    with_sector_names,
+)
 
 log = logging.getLogger(__name__)
 
@@ -51,13 +56,15 @@ def id_overlap(listed: DataFrame, deliveries: DataFrame, dates: RunDates) -> IdO
 
     ``deliveries`` need only a symbol and a date, and may repeat them.
     """
-    with temporary(with_id_shared(listed).where("id_shared")) as sharing:
-        days = retained(deliveries, dates).join(sharing, "symbol")
-        per_day = aggregate(days, ["symbol_id", "date"], one="min(source)", other="max(source)")
-        overlap = f"""CASE WHEN bool_or(one != other) THEN {IdOverlap.SAME_DATES.value}
-            WHEN min(one) != max(other) THEN {IdOverlap.OTHER_DATES.value} END"""
-        worst = aggregate(per_day, ["symbol_id"], overlap=overlap).selectExpr("max(overlap)")
-        return IdOverlap(worst.first()[0] or IdOverlap.NONE.value)
+    sharing = with_id_shared(listed).where("id_shared")
+    days = retained(narrowed_to(deliveries, sharing), dates).select("symbol", "date").distinct()
+    per_day = aggregate(
+        days.join(sharing, "symbol"), ["symbol_id", "date"], one="min(source)", other="max(source)"
+    )
+    overlap = f"""CASE WHEN bool_or(one != other) THEN {IdOverlap.SAME_DATES.value}
+        WHEN min(one) != max(other) THEN {IdOverlap.OTHER_DATES.value} END"""
+    worst = aggregate(per_day, ["symbol_id"], overlap=overlap).selectExpr("max(overlap)")
+    return IdOverlap(worst.first()[0] or IdOverlap.NONE.value)
 
 
 def loadable(listed: DataFrame, landed: DataFrame, dates: RunDates) -> DataFrame:

@@ -12,7 +12,7 @@ from tickloom.models.walk_forward import walk_forward
 from tickloom.schemas import MACRO_PAYLOADS, MARKETS, PRICE_BARS, STOCKS
 from tickloom.sources.bars import current_bars
 from tickloom.sources.inputs import Inputs
-from tickloom.sources.symbols import listed_in
+from tickloom.sources.symbols import listed_in, narrowed_to
 
 
 def direction_model(spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DATES) -> DataFrame:
@@ -67,8 +67,9 @@ def market_regimes(spark: SparkSession, folder: str, dates: RunDates = DEFAULT_D
     """Every trading day labelled as calm, unsettled or stressed."""
     inputs = Inputs(spark, folder)
     facts = current_macro_facts(inputs.read(MACRO_PAYLOADS), dates)
-    landed = listed_in(inputs.read(PRICE_BARS), inputs.read(MARKETS))
-    return regimes.market_regimes(current_bars(landed, dates), facts, dates)
+    markets = inputs.read(MARKETS)
+    bars = current_bars(narrowed_to(inputs.read(PRICE_BARS), markets), dates)
+    return regimes.market_regimes(listed_in(bars, markets), facts, dates)
 
 
 def bar_anomaly_scores(

@@ -17,6 +17,8 @@ from tickloom.operators.latest import top_rows
 BLOCK_SIZE = 500
 RANKING_DECIMALS = 9
 
+_DAYS_PER_STEP = 256
+
 # Below this share of the sum of squares, a variance from matrix products has lost too many digits.
 _TRUSTED_VARIANCE = 1e-4
 
@@ -89,17 +91,30 @@ def _best_in_tile(tile: pd.DataFrame, count: int, min_shared: int) -> pd.DataFra
 
 def _correlations(a: np.ndarray, b: np.ndarray, min_shared: int) -> tuple[np.ndarray, np.ndarray]:
     """Shared counts and correlations of the rows of ``a`` with those of ``b``; NaN is absent."""
-    has_a, has_b = np.isfinite(a).astype(float), np.isfinite(b).astype(float)
-    x, y = np.nan_to_num(a), np.nan_to_num(b)
-    n = has_a @ has_b.T
-    sum_x, sum_y = x @ has_b.T, has_a @ y.T
-    squares_x, squares_y = (x * x) @ has_b.T, has_a @ (y * y).T
+    n, sum_x, sum_y, squares_x, squares_y, products = _shared_sums(a, b)
     with np.errstate(all="ignore"):
         spread_x, spread_y = squares_x - sum_x**2 / n, squares_y - sum_y**2 / n
-        correlation = (x @ y.T - sum_x * sum_y / n) / np.sqrt(spread_x * spread_y)
+        correlation = (products - sum_x * sum_y / n) / np.sqrt(spread_x * spread_y)
     doubtful = spread_x < _TRUSTED_VARIANCE * squares_x
     doubtful |= spread_y < _TRUSTED_VARIANCE * squares_y
     for i, j in np.argwhere(doubtful & (n >= min_shared)):
-        pair = np.stack([a[i], b[j]])[:, has_a[i] * has_b[j] > 0]
+        pair = np.stack([a[i], b[j]])[:, ~np.isnan(a[i] + b[j])]
         correlation[i, j] = np.corrcoef(pair)[0, 1] if np.ptp(pair, axis=1).all() else np.nan
     return n.astype(np.int64), np.where(n >= min_shared, correlation.clip(-1, 1), np.nan)
+
+
+def _shared_sums(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each pair of rows, the sums of 1, x, y, x*x, y*y and x*y over the days that both have.
+
+    Most histories are short, so each stretch of days multiplies only the series that exist in it.
+    """
+    sums = np.zeros((6, len(a), len(b)))
+    for start in range(0, a.shape[1], _DAYS_PER_STEP):
+        x, y = a[:, start : start + _DAYS_PER_STEP], b[:, start : start + _DAYS_PER_STEP]
+        rows, columns = (np.flatnonzero(np.isfinite(side).any(axis=1)) for side in (x, y))
+        has_x, has_y = np.isfinite(x[rows]).astype(float), np.isfinite(y[columns].T).astype(float)
+        x, y = np.nan_to_num(x[rows]), np.nan_to_num(y[columns].T)
+        factors = [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)]
+        for total, (left, right) in zip(sums, factors):
+            total[np.ix_(rows, columns)] += left @ right
+    return sums

@@ -122,14 +122,19 @@ def per_group(
     groups: Groups,
     crowded: DataFrame | None,
     calculation: Callable[[DataFrame, Groups], DataFrame],
+    *,
+    cheap_to_reread: bool = False,
 ) -> DataFrame:
     """Apply ``calculation`` to every group; those that match ``crowded`` are sliced first.
 
     ``crowded`` may hold just some of the key columns. The calculation must end by selecting its
-    columns, and must not care whether exact copies of a row are present.
+    columns, and must not care whether exact copies of a row are present. The two routes each read
+    ``rows``, which are therefore written down first unless they are ``cheap_to_reread``.
     """
     if crowded is None:
         return calculation(rows, groups)
+    if not cheap_to_reread:
+        rows = materialized(rows)
     sliced = SlicedGroups(groups.keys, groups.order)
     ordinary = rows.join(crowded, crowded.columns, "left_anti")
     large = sliced.slice(rows.join(crowded, crowded.columns, "left_semi"))

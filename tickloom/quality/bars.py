@@ -148,6 +148,7 @@ def revisions(landed: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFr
         Groups(BARS.key, DELIVERY_ORDER),
         crowded_keys(deliveries, BARS.key, max_group_rows),
         lambda rows, groups: version_history(rows, groups, list(BAR_VALUES)),
+        cheap_to_reread=True,
     )
     return history.where("version > 1 OR valid_to IS NOT NULL")
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.dates import RunDates
@@ -41,7 +41,10 @@ class Inputs:
         if self.list_reader is not None and spec in LIST_TABLES:
             return self.list_reader(spec)
         path = self.paths.get(spec.name, f"{self.folder}/{spec.name}.parquet")
-        rows = self.spark.read.schema(spec.ddl).parquet(path)
+        try:
+            rows = self.spark.read.schema(spec.ddl).parquet(path)
+        except AnalysisException as error:
+            raise SourceError(f"can't open {spec.name}: {headline(error)}") from error
         if self.known_at is not None and "fetched_at" in spec.columns:
             return rows.where(f"fetched_at <= {instant_literal(self.known_at)}")
         return rows
@@ -62,7 +65,7 @@ class Inputs:
             try:
                 # A damaged file only fails when it is scanned, so the list is read right away.
                 lists.append(materialized(self.read(spec)))
-            except (PySparkException, Py4JJavaError) as error:
+            except (SourceError, PySparkException, Py4JJavaError) as error:
                 log.error("can't read %s, so it counts as empty: %s", spec.name, headline(error))
                 lists.append(spec.empty(self.spark))
                 unreadable.append(error)

@@ -1,9 +1,12 @@
 """The hand-kept lists of stocks and markets. Symbols always compare exactly."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.functions.clauses import across, aggregate, extend
 
+MAX_FILTERED_SYMBOLS = 200
+
 
 def listings(stocks: DataFrame, markets: DataFrame, *extras: str) -> DataFrame:
     """source, symbol_id, symbol and ``extras`` of every row of both lists; nothing is merged."""
@@ -46,3 +49,12 @@ def with_sector_names(rows: DataFrame, sectors: DataFrame) -> DataFrame:
 def listed_in(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     """The rows whose symbol occurs in ``symbols``, once however often it does."""
     return rows.join(symbols.select("symbol"), "symbol", "left_semi")
+
+
+def narrowed_to(rows: DataFrame, symbols: DataFrame) -> DataFrame:
+    """``rows`` with a filter that their scan can use if ``symbols`` are few, else unchanged.
+
+    This only saves work ahead of a join. Unlike a join, it is safe on skewed, landed rows.
+    """
+    few = [row.symbol for row in symbols.select("symbol").take(MAX_FILTERED_SYMBOLS + 1)]
+    return rows.where(F.col("symbol").isin(few)) if len(few) <= MAX_FILTERED_SYMBOLS else rows
