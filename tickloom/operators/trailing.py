@@ -158,7 +158,7 @@ def trailing_rows(
 
     Horizon 0 stands for the row itself and has only null statistics.
     """
-    keep = [*keys, "date", *carry]
+    keep = list(dict.fromkeys([*keys, "date", *carry]))
     windows = [horizon for horizon in horizons if horizon]
     if _fits_plain_frames(statistics, windows):
         records = [
@@ -186,7 +186,7 @@ def trailing_columns(
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """``keys``, date, ``carry`` and a column ``NAME_H`` for each statistic and horizon."""
-    keep = [*keys, "date", *carry]
+    keep = list(dict.fromkeys([*keys, "date", *carry]))
     cells = [(name, horizon) for name in statistics for horizon in horizons]
     if _fits_plain_frames(statistics, horizons):
         projected, inputs = _inputs(statistics)
