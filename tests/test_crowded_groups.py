@@ -12,6 +12,7 @@ from tickloom.features.indicators import TREND
 from tickloom.features.prices import FeatureSet, daily_returns
 from tickloom.operators.correlation import strongest_partners
 from tickloom.operators.groups import SlicedGroups, crowded_keys
+from tickloom.operators.joins import fan_out_join
 from tickloom.quality.bars import revisions
 from tickloom.quality.macro import vintages
 from tickloom.schemas import MACRO_PAYLOADS, PRICE_BARS, SECTORS, STOCKS
@@ -39,6 +40,13 @@ def test_only_a_few_symbols_become_a_filter(spark, bars):
     assert_same_rows(narrowed_to(bars, symbols.limit(3)), listed_in(bars, symbols.limit(3)))
 
 
+def test_a_symbol_with_many_listings_meets_each_of_them_once(spark, bars):
+    symbols = ["S1"] * 50 + ["S2", "S2", "S3", "absent"] + [None] * 20
+    stocks = frame(spark, STOCKS, [stock(i, symbol) for i, symbol in enumerate(symbols)])
+    split = fan_out_join(bars, stocks, "symbol", partners_per_share=8)
+    assert_same_rows(split, bars.join(stocks, "symbol"))
+
+
 def test_revisions(spark):
     random = np.random.default_rng(0)
     prices = [*random.choice([1.0, 2.0, None], 150), *[3.0] * 150]

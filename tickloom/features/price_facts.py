@@ -10,6 +10,7 @@ from tickloom.errors import KeyViolationError
 from tickloom.features.indicators import BAR_ATTRIBUTES
 from tickloom.features.prices import ALL_FEATURES, FeatureSet, feature_columns, feature_rows
 from tickloom.functions.clauses import aggregate, extend
+from tickloom.operators.joins import fan_out_join
 from tickloom.schemas import PRICE_FACTS
 from tickloom.sources.bars import deliveries_in_history, retained
 from tickloom.sources.symbols import (
@@ -119,7 +120,7 @@ def labelled_screen(
     """The newest value of every feature of every listing, with sector and attribute names."""
     listed = listings(stocks, extend(markets, sector_id="CAST(NULL AS BIGINT)"), "sector_id")
     newest = newest_facts(feature_rows(listed_in(bars, listed), dates, with_bar_values=True))
-    labelled = newest.join(with_sector_names(listed, sectors), "symbol")
+    labelled = fan_out_join(newest, with_sector_names(listed, sectors), "symbol")
     return labelled.join(attribute_codes, "attribute_id", "left").select(
         "source",
         "symbol_id",
@@ -134,4 +135,4 @@ def labelled_screen(
 
 
 def _with_ids(bars: DataFrame, listed: DataFrame) -> DataFrame:
-    return bars.join(listed.select(*LISTING), "symbol")
+    return fan_out_join(bars, listed.select(*LISTING), "symbol")
