@@ -1,5 +1,7 @@
 """Readers for deliveries that land as text files."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.calendar import leading_date
@@ -11,6 +13,7 @@ BAR_FILE_OPTIONS = {
     "csv": {
         "header": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
@@ -20,7 +23,7 @@ BAR_FILE_OPTIONS = {
 }
 
 # Quoted fields may span lines. A null marker that never occurs keeps "" apart from an empty field.
-_CSV_READING = {"multiLine": "true", "nullValue": "\x00null\x00"}
+_CSV_READING = {"multiLine": "true", "nullValue": uuid.uuid4().hex}
 
 SERIES_FOLDER_PREFIX = "series-"
 

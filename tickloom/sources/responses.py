@@ -47,25 +47,14 @@ def decode_responses(payloads: DataFrame) -> DataFrame:
     element, with null for a date or value that can't be read.
     """
     keep = [column for column in payloads.columns if column != "payload"]
-    # Nearly all responses fit the declared schema. Only the others are parsed again, to tell an
-    # array with stray elements from a missing array, and that from broken JSON.
-    rows = extend_once(_spread(payloads), typed=_opened(f"observations: array<{_ELEMENT}>, "))
+    observation = struct({"date": exact_date("e.date"), "value": decimal_number("e.value")})
     rows = extend_once(
-        rows, loose=f"if({_intact('typed')}, NULL, {_opened('observations: array<string>, ')})"
-    )
-    elements = (
-        f"CASE WHEN {_intact('typed')} THEN get(typed.parts, 0).observations"
-        f" WHEN {_intact('loose')} THEN"
-        f" transform(get(loose.parts, 0).observations, e -> from_json(e, '{_ELEMENT}')) END"
+        _parsed(_spread(payloads)), observations=f"transform(elements, e -> {observation})"
     )
-    bare = f"if({_intact('typed')}, NULL, {_opened('')})"
-    rows = extend_once(rows, elements=elements, bare=bare)
-    observation = struct({"date": exact_date("e.date"), "value": decimal_number("e.value")})
-    rows = extend_once(rows, observations=f"transform(elements, e -> {observation})")
-    status = f"""CASE
-        WHEN NOT ({_intact("typed")} OR {_intact("bare")}) THEN 'bad_json'
+    status = """CASE
+        WHEN NOT is_object THEN 'bad_json'
         WHEN coalesce(array_size(elements), 0) = 0 THEN 'no_observations'
-        WHEN NOT {_intact("typed")} OR exists(observations, o -> o.date IS NULL) THEN 'bad_date'
+        WHEN NOT fits_schema OR exists(observations, o -> o.date IS NULL) THEN 'bad_date'
         WHEN size(filter(elements, e -> e.value != ''))
             > size(filter(observations, o -> o.value IS NOT NULL)) THEN 'bad_value'
         WHEN size(array_distinct(observations.date)) < size(observations) THEN 'repeated_date'
@@ -113,8 +102,32 @@ def report_rejections(decoded: DataFrame) -> dict[str, int]:
     return {flaw.status: flaw.n_rejected for flaw in flaws}
 
 
-def _opened(fields: str) -> str:
-    schema = f"struct<parts: array<struct<{fields}seal: string>>, flaw: string>"
+def _parsed(payloads: DataFrame) -> DataFrame:
+    """Add is_object, fits_schema, and the ``elements`` of the observations array as texts.
+
+    Nearly all responses fit the declared schema. Only the others are parsed again: ``loose`` takes
+    an array of anything, and ``bare`` any object.
+    """
+    typed = extend_once(payloads, typed=_opened(f"observations: array<{_ELEMENT}>"))
+    retried = extend_once(
+        extend_once(typed, fits_schema=_intact("typed")),
+        loose=f"if(fits_schema, NULL, {_opened('observations: array<string>')})",
+        bare=f"if(fits_schema, NULL, {_opened()})",
+    )
+    return extend_once(
+        retried,
+        is_object=f"fits_schema OR {_intact('bare')}",
+        elements=f"""CASE
+            WHEN fits_schema THEN get(typed.parts, 0).observations
+            WHEN {_intact("loose")}
+            THEN transform(get(loose.parts, 0).observations, e -> from_json(e, '{_ELEMENT}'))
+            END""",
+    )
+
+
+def _opened(*fields: str) -> str:
+    part = ", ".join([*fields, "seal: string"])
+    schema = f"struct<parts: array<struct<{part}>>, flaw: string>"
     return f"from_json({_ENVELOPE}, '{schema}', {_STRICT})"
 
 
