@@ -14,7 +14,8 @@ SOUND = (
     '{"n": [1, {"a": null}], "observations": [{"date": "2020-01-01", "value": "1.5"},'
     ' {"x": true, "date": "2020-02-01", "value": -2e1}], "z": "t"}'
 )
-DEBRIS = [*"{}[]\",: \n\t\\'/0.1e-+é\x00", "", "null", "[]", "{}", '""', "7", "[{}]", '"2020-01-01"']
+DEBRIS = [*"{}[]\",: \n\t\\'/0.1e-+é\x00", ""]
+DEBRIS += ["null", "[]", "{}", '""', "7", "[{}]", '"2020-01-01"']
 
 
 def damaged(chance: random.Random) -> str:
