@@ -7,11 +7,17 @@ import pandas as pd
 import pytest
 
 from tests.builders import bars_of, frame, history, random_walk, stock, weekdays
-from tests.comparison import run_sql
+from tests.comparison import assert_same_rows, run_sql
 from tickloom.analytics.duckdb_sql import MONTHLY_BARS, NEXT_RETURNS
 from tickloom.dates import DEFAULT_DATES
 from tickloom.features import duckdb_sql
 from tickloom.models import anomalies, direction, queries, regimes, volatility
+from tickloom.models.duckdb_sql import (
+    DIRECTION_LABELS,
+    HELD_OUT_OBSERVATIONS,
+    SYMBOL_PROFILES,
+    VOLATILITY_TARGETS,
+)
 from tickloom.schemas import MACRO_FACTS, STOCKS
 
 
@@ -44,11 +50,24 @@ def test_volatility_forecast_beats_carrying_the_present_forward(spark, medium_ta
     assert errors["forecast"] < errors["current_volatility"]
 
 
-def test_wild_inputs_give_finite_scores(spark, awkward_tables):
-    probabilities = queries.direction_model(spark, awkward_tables).toPandas()["probability"]
-    forecasts = queries.volatility_forecast(spark, awkward_tables).toPandas()["forecast"]
-    assert len(probabilities) > 0 and probabilities.between(0, 1, inclusive="neither").all()
-    assert len(forecasts) > 0 and np.isfinite(forecasts).all()
+@pytest.mark.parametrize(
+    ("query", "statement", "output"),
+    [
+        (queries.direction_model, DIRECTION_LABELS, "probability"),
+        (queries.volatility_forecast, VOLATILITY_TARGETS, "forecast"),
+        (queries.macro_forecast, HELD_OUT_OBSERVATIONS, "forecast"),
+        (queries.symbol_segments, SYMBOL_PROFILES, "segment"),
+    ],
+    ids=["direction", "volatility", "macro", "segments"],
+)
+def test_every_row_gets_a_finite_output_despite_wild_inputs(
+    spark, awkward_tables, query, statement, output
+):
+    scored = query(spark, awkward_tables).toArrow()
+    outputs = scored[output].to_numpy()
+    assert len(outputs) > 0 and np.isfinite(outputs).all()
+    assert output != "probability" or ((outputs > 0) & (outputs < 1)).all()
+    assert_same_rows(scored.drop_columns(output), run_sql(statement, awkward_tables))
 
 
 def test_models_without_anything_to_learn_from_fall_back(spark, tmp_path):
