@@ -4,7 +4,16 @@ import json
 
 import pytest
 
-from tests.builders import bar, frame, history, market, national_responses, stock, write_tables
+from tests.builders import (
+    bar,
+    frame,
+    history,
+    market,
+    national_responses,
+    response,
+    stock,
+    write_tables,
+)
 from tests.comparison import assert_same_rows
 from tickloom import cli
 from tickloom.dates import DEFAULT_DATES
@@ -65,6 +74,17 @@ def test_the_command_line_runs_a_query_for_a_given_date(spark, tmp_path, tables)
     assert spark.read.parquet(output).count() == 4
 
 
+def test_the_catalogue_job_reports_what_it_leaves_out(spark, store, tmp_path, tables, caplog):
+    kinds = {"UNRATE": "unemployment", "FEDFUNDS": "wages"}
+    catalogue = [{"series_id": name, "indicator_kind": kind} for name, kind in kinds.items()]
+    tables["macro_payloads"].append(response("UNRATE", None, fetched=1))
+    folder = write_tables(tmp_path, **tables, macro_series=catalogue)
+    assert cli.main(["catalogue", "--inputs", folder, "--store", store.path, *AS_OF]) == 0
+    assert {row.series_id for row in store.table("series_facts").read().collect()} == {"UNRATE"}
+    assert "without a known kind, such as 'FEDFUNDS'" in caplog.text
+    assert "rejected 1 responses as bad_json" in caplog.text
+
+
 def test_a_restart_finishes_only_the_branch_that_failed(spark, store, tmp_path, tables):
     setup.create_missing_tables(store)
     lacking = tables | {"macro_payloads": national_responses()[:2]}

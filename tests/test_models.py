@@ -70,6 +70,15 @@ def test_every_row_gets_a_finite_output_despite_wild_inputs(
     assert_same_rows(scored.drop_columns(output), run_sql(statement, awkward_tables))
 
 
+@pytest.mark.parametrize("model", [direction, volatility], ids=["direction", "volatility"])
+def test_a_saved_model_scores_a_bar_whose_outcome_is_not_yet_known(spark, tmp_path, model):
+    bars, path = bars_of(spark, history("A", random_walk(1, 80))), str(tmp_path / "model")
+    assert model.train(model.examples(bars, DEFAULT_DATES), path)
+    newest = model.model_inputs(bars, DEFAULT_DATES).where("date = '2024-04-22'")
+    (scored,) = model.score(newest, path).collect()
+    assert 0 < scored[-1] < 1
+
+
 def test_models_without_anything_to_learn_from_fall_back(spark, tmp_path):
     bars = bars_of(spark, history("A", range(1, 51), "2024-12-23"))
     arguments = bars, DEFAULT_DATES, date(2025, 1, 1), str(tmp_path / "model")

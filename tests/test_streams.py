@@ -114,3 +114,17 @@ def test_feed_health(store, follow):
         (date(2025, 5, 6), 28, 27, 2, 0, 23),
         (date(2025, 5, 7), 4, 4, 3, 1, 2),
     ]
+
+
+def test_with_an_interval_a_stream_keeps_following_the_folder(spark, store, tmp_path):
+    job, landing = HealthStream(store), tmp_path / "landing"
+    landing.mkdir()
+    query = runner.start(spark, job, str(landing), str(tmp_path / "progress"), interval="1 second")
+    try:
+        pq.write_table(arrow_table(job.source, FIRST), landing / "_unfinished")
+        (landing / "_unfinished").rename(landing / "first.parquet")
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert job.result().first().n_rows == len(FIRST)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -13,6 +14,7 @@ from tickloom.features.indicators import PRICE_TO_MEAN, RSI, TREND, VOLATILITY
 from tickloom.features.prices import FeatureSet, feature_columns, with_next_bar
 from tickloom.folders import materialized
 from tickloom.functions.calendar import date_literal
+from tickloom.functions.clauses import extend
 from tickloom.functions.numbers import double
 
 FEATURES = FeatureSet([PRICE_TO_MEAN, TREND, VOLATILITY, RSI], [2, 5, 20, 60], known_at_open=True)
@@ -30,21 +32,18 @@ INPUTS = (
 _CERTAINTY_MARGIN = 1e-9
 
 
-def examples(bars: DataFrame, dates: RunDates) -> DataFrame:
-    """symbol, date, next_date, label and inputs wherever a bar and the next both have an open."""
-    carry = ["open_price", "next_open", "next_date"]
+def model_inputs(bars: DataFrame, dates: RunDates, carry: Sequence[str] = ()) -> DataFrame:
+    """symbol, date, ``carry`` and the array ``inputs`` of every retained bar."""
     inputs = ", ".join(f"coalesce({value}, 0D)" for value in INPUTS)
-    return (
-        feature_columns(with_next_bar(bars), dates, FEATURES, carry=carry)
-        .where("open_price IS NOT NULL AND next_open IS NOT NULL")
-        .selectExpr(
-            "symbol",
-            "date",
-            "next_date",
-            "int(next_open > open_price) AS label",
-            f"array({inputs}) AS inputs",
-        )
-    )
+    features = feature_columns(bars, dates, FEATURES, carry=carry)
+    return features.selectExpr("symbol", "date", *carry, f"array({inputs}) AS inputs")
+
+
+def examples(bars: DataFrame, dates: RunDates) -> DataFrame:
+    """symbol, date, next_date, inputs and label wherever a bar and the next both have an open."""
+    rows = model_inputs(with_next_bar(bars), dates, ["open_price", "next_open", "next_date"])
+    labelled = extend(rows, label="int(next_open > open_price)").drop("open_price", "next_open")
+    return labelled.where("label IS NOT NULL")
 
 
 def train(training: DataFrame, model_path: str) -> bool:
@@ -57,21 +56,20 @@ def train(training: DataFrame, model_path: str) -> bool:
     return True
 
 
-def score(unseen: DataFrame, model_path: str) -> DataFrame:
-    """symbol, date, label and the saved model's probability of a rise."""
+def score(rows: DataFrame, model_path: str) -> DataFrame:
+    """Replace ``inputs`` by the saved model's ``probability`` of a rise, never quite 0 or 1."""
     model = LogisticRegressionModel.load(model_path)
-    scored = model.transform(unseen.withColumn("features", array_to_vector("inputs")))
+    scored = model.transform(rows.withColumn("features", array_to_vector("inputs")))
+    chances = scored.withColumn("chances", vector_to_array("probability"))
     margin = double(_CERTAINTY_MARGIN)
-    bounded = f"least(greatest(chances[1], {margin}), 1 - {margin})"
-    return scored.withColumn("chances", vector_to_array("probability")).selectExpr(
-        "symbol", "date", "label", f"{bounded} AS probability"
-    )
+    bounded = f"least(greatest(chances[1], {margin}), 1 - {margin}) AS probability"
+    return chances.selectExpr(*rows.columns, bounded).drop("inputs")
 
 
 def backtest(bars: DataFrame, dates: RunDates, split: date, model_path: str) -> DataFrame:
     """Train on the outcomes that were known before ``split``, and score the days from it on."""
     every = materialized(examples(bars, dates))
-    unseen = every.where(f"date >= {date_literal(split)}")
+    unseen = every.where(f"date >= {date_literal(split)}").drop("next_date")
     if train(every.where(f"next_date < {date_literal(split)}"), model_path):
         return score(unseen, model_path)
     return unseen.selectExpr("symbol", "date", "label", "0.5D AS probability")

@@ -19,7 +19,7 @@ from tickloom.features.indicators import VOLATILITY
 from tickloom.features.prices import FeatureSet, feature_columns
 from tickloom.folders import materialized
 from tickloom.functions.calendar import date_literal
-from tickloom.functions.clauses import named, over
+from tickloom.functions.clauses import extend, named, over
 from tickloom.functions.numbers import double, is_finite
 from tickloom.sources.bars import SYMBOL
 
@@ -38,19 +38,19 @@ INPUTS = {
 FLOOR, CAP = 0.1, 5
 
 
+def model_inputs(bars: DataFrame, dates: RunDates) -> DataFrame:
+    """symbol, date and the ``INPUTS`` of every retained bar."""
+    return feature_columns(bars, dates, FEATURES).selectExpr("symbol", "date", *named(INPUTS))
+
+
 def examples(bars: DataFrame, dates: RunDates) -> DataFrame:
     """Each bar with a 20-bar volatility whose symbol has one 20 bars later too: the ``target``."""
-    return (
-        feature_columns(bars, dates, FEATURES)
-        .selectExpr(
-            "symbol",
-            "date",
-            *named(INPUTS),
-            f"lead(volatility_20, {BARS_AHEAD}) {over(SYMBOL)} AS target",
-            f"lead(date, {BARS_AHEAD}) {over(SYMBOL)} AS target_date",
-        )
-        .where("current_volatility IS NOT NULL AND target IS NOT NULL")
+    rows = extend(
+        model_inputs(bars, dates),
+        target=f"lead(current_volatility, {BARS_AHEAD}) {over(SYMBOL)}",
+        target_date=f"lead(date, {BARS_AHEAD}) {over(SYMBOL)}",
     )
+    return rows.where("current_volatility IS NOT NULL AND target IS NOT NULL")
 
 
 def train(training: DataFrame, model_path: str) -> bool:
@@ -77,8 +77,9 @@ def train(training: DataFrame, model_path: str) -> bool:
 
 
 def score(rows: DataFrame, model_path: str) -> DataFrame:
-    """Add the saved model's ``forecast`` to rows that have the ``INPUTS``."""
-    return PipelineModel.load(model_path).transform(rows).select(*rows.columns, "forecast")
+    """Those rows of ``INPUTS`` that have a current volatility, with the saved model's forecast."""
+    usable = rows.where("current_volatility IS NOT NULL")
+    return PipelineModel.load(model_path).transform(usable).select(*rows.columns, "forecast")
 
 
 def backtest(bars: DataFrame, dates: RunDates, split: date, model_path: str) -> DataFrame:
