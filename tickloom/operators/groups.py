@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.folders import materialized
 from tickloom.functions.clauses import across, aggregate, extend, over, shifted, so_far
+from tickloom.operators.joins import hot_key_lookup
 
 MAX_GROUP_ROWS = 100_000
 
@@ -113,7 +114,7 @@ def crowded_keys(
         found = suspects.groupBy(*keys[:depth]).count().where(f"count > {max_rows}").drop("count")
         if found.isEmpty():
             return None
-        crowded = materialized(found)
+        crowded = hot_key_lookup(found)
     return crowded
 
 

@@ -1,13 +1,25 @@
-"""A join that stays balanced when one key has very many partners."""
+"""Joins that stay balanced when one key holds much of the data."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.folders import materialized
 from tickloom.functions.clauses import aggregate, extend
 
+MAX_BROADCAST_KEYS = 500_000
 PARTNERS_PER_SHARE = 1000
 
 
+def hot_key_lookup(keys: DataFrame) -> DataFrame:
+    """Write a table of hot keys down, and mark it for broadcast if its count allows.
+
+    Shuffling the big side to look these up would send each hot key to one task. Beyond the bound
+    that shuffle does happen, and is left to adaptive execution to split.
+    """
+    stored = materialized(keys)
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_KEYS else stored
+
+
 def fan_out_join(
     rows: DataFrame, partners: DataFrame, key: str, partners_per_share: int = PARTNERS_PER_SHARE
 ) -> DataFrame:
@@ -22,7 +34,7 @@ def fan_out_join(
     crowded = counted.where("_shares > 1")
     if crowded.isEmpty():
         return rows.join(partners, key)
-    crowded, shares = materialized(crowded), "coalesce(_shares, 1)"
+    crowded, shares = hot_key_lookup(crowded), "coalesce(_shares, 1)"
     copies = extend(rows.join(crowded, key, "left"), _share=f"explode(sequence(0, {shares} - 1))")
     salt = f"pmod(xxhash64({', '.join(partners.columns)}), {shares})"
     parted = extend(partners.join(crowded, key, "left"), _share=salt)

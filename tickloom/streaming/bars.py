@@ -38,7 +38,8 @@ class BarStream:
         self.quarantine.upsert(undated.distinct(), UNDATED_BARS.key, batch_id)
         with temporary(deliveries_in_history(batch, self._dates).distinct()) as delivered:
             fresh = self._unseen(delivered, batch_id)
-            held = self.bars.read().join(delivered, list(BARS.key), "left_semi")
+            keys = delivered.select(*BARS.key).distinct()
+            held = self.bars.read().join(keys, keys.columns, "left_semi")
             merged = _newest_with_count(extend(fresh, n_deliveries="1L").unionByName(held))
             self.ledger.append(fresh.select(F.lit(batch_id).alias("batch_id"), "bar_id"), batch_id)
             self.bars.upsert(clustered(merged), BARS.key, batch_id)
