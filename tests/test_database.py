@@ -14,7 +14,7 @@ from tickloom.errors import ConfigurationError, KeyViolationError, LoadError
 from tickloom.features.price_facts import price_facts
 from tickloom.plans.publish import publish
 from tickloom.schemas import MACRO_FACTS, PRICE_FACTS, STOCKS
-from tickloom.sinks.database import URL_VARIABLE, Database
+from tickloom.sinks.database import CREDENTIAL_VARIABLES, URL_VARIABLE, Database
 from tickloom.sources.inputs import Inputs
 
 
@@ -40,6 +40,16 @@ def test_an_address_is_required(spark, monkeypatch):
         Database.configured(spark)
 
 
+def test_every_connection_uses_the_configured_user(spark, database, monkeypatch):
+    # The user name is made up for the test. Derby gives each user a schema of their own.
+    monkeypatch.setenv(CREDENTIAL_VARIABLES["user"], "loader")
+    as_loader = Database.configured(spark)
+    as_loader.create(MACRO_FACTS)
+    as_loader.replace(MACRO_FACTS, facts(spark, 1))
+    assert stored_horizons(as_loader) == [1]
+    assert not database.has(MACRO_FACTS)
+
+
 def test_only_a_complete_load_changes_the_table(spark, database):
     with pytest.raises(LoadError):
         database.replace(MACRO_FACTS, facts(spark, 1))

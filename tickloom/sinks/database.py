@@ -25,6 +25,9 @@ from tickloom.sinks.loads import LoadResult, bound_by_name, load_failures, loade
 URL_SETTING = "spark.tickloom.database.url"
 URL_VARIABLE = "TICKLOOM_DATABASE_URL"
 
+# Credentials are kept out of the address, which error messages may repeat.
+CREDENTIAL_VARIABLES = {"user": "TICKLOOM_DATABASE_USER", "password": "TICKLOOM_DATABASE_PASSWORD"}
+
 # The database's case-sensitive column names. A list table calls its own key ID.
 COLUMN_NAMES = {
     "symbol": "Symbol",
@@ -62,7 +65,12 @@ class Database:
             raise ConfigurationError(
                 f"no database is configured: set {URL_SETTING} or {URL_VARIABLE} to a JDBC address"
             )
-        return cls(spark, url)
+        credentials = {
+            name: os.environ[variable]
+            for name, variable in CREDENTIAL_VARIABLES.items()
+            if variable in os.environ
+        }
+        return cls(spark, url, credentials)
 
     def create(self, spec: TableSpec) -> None:
         """Create the table with its primary key, unless it exists; Spark picks the column types."""
