@@ -5,13 +5,15 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.errors import ConfigurationError
 
+Storing = Callable[[DataFrame], DataFrame]
+
 
 class Folder:
     """Lists, reads and publishes small files through the session's Hadoop file system."""
@@ -110,3 +112,10 @@ def temporary(rows: DataFrame) -> Iterator[DataFrame]:
         yield folder.fill(rows)
     finally:
         folder.discard()
+
+
+@contextmanager
+def scratch_tables() -> Iterator[Storing]:
+    """Gives a function like ``materialized``, whose tables are all discarded after the block."""
+    with ExitStack() as stack:
+        yield lambda rows: stack.enter_context(temporary(rows))

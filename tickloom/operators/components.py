@@ -1,7 +1,7 @@
 """Connected components, in a number of passes that grows with the logarithm of their size.
 
 The passes alternate the large-star and small-star steps of Kiveris et al., "Connected Components in
-MapReduce and Beyond" (2014). Before each, every partition collapses the links that it holds itself.
+MapReduce and Beyond" (2014). The links of a hub are handled in shares, never by one task.
 """
 
 from collections.abc import Iterator
@@ -9,26 +9,37 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from tickloom.folders import materialized
+from tickloom.folders import scratch_folder
 from tickloom.functions.clauses import aggregate
+from tickloom.operators.joins import with_group_values
 from tickloom.operators.reshape import unfold
 
 _BOTH_WAYS = [{"node": "node", "root": "root"}, {"node": "root", "root": "node"}]
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, sql_only: bool = False) -> DataFrame:
     """node and root for every linked node but the least of its component, which is that root.
 
-    ``links`` has two non-null columns of one type; direction and repeats don't matter.
+    ``links`` has two non-null columns of one type; direction and repeats don't matter. Before each
+    pass, every partition collapses its own links in Python, which saves passes. ``sql_only`` leaves
+    that out.
     """
-    stars = _collapsed(links.toDF("node", "root"))
-    while not _is_settled(stars):
-        stars = _collapsed(_small_star(_large_star(stars)))
-    return stars
 
+    def reduced(pairs: DataFrame) -> DataFrame:
+        if not sql_only:
+            # What a batch collapses to depends on the order of its rows, so no shuffle may follow:
+            # a retried task would hand its readers parts of another forest.
+            return pairs.mapInPandas(_collapse, pairs.schema)
+        ordered = pairs.selectExpr("greatest(node, root) AS node", "least(node, root) AS root")
+        return ordered.where("node != root").distinct()
 
-def _collapsed(links: DataFrame) -> DataFrame:
-    return materialized(links.mapInPandas(_collapse, links.schema).distinct())
+    folder = scratch_folder(links.sparkSession, "links")
+    stars = folder.fill(reduced(links.toDF("node", "root")))
+    while not _is_settled(stars):
+        earlier, folder = folder, scratch_folder(links.sparkSession, "links")
+        stars = folder.fill(reduced(_small_star(_large_star(stars))))
+        earlier.discard()
+    return stars if sql_only else stars.distinct()
 
 
 def _collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -52,23 +63,23 @@ def _find(parent: dict, node: object) -> object:
 
 
 def _is_settled(stars: DataFrame) -> bool:
-    """True once every node that points to a root has no other link."""
-    degrees = aggregate(
-        unfold(stars, [], _BOTH_WAYS), ["node"], n_links="count(*)", points="bool_or(root < node)"
-    )
-    return degrees.where("points AND n_links > 1").isEmpty()
+    """True once every node that points to a root has no other neighbour."""
+    ends = aggregate(unfold(stars, [], _BOTH_WAYS), ["node"], low="min(root)", high="max(root)")
+    return ends.where("low < node AND low != high").count() == 0
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least of its neighbourhood."""
-    neighbours = unfold(links, [], _BOTH_WAYS)
-    least = aggregate(neighbours, ["node"], target="least(node, min(root))")
-    moved = neighbours.where("root > node").join(least, "node")
-    return moved.selectExpr("root AS node", "target AS root").distinct()
+    greater = _with_least_neighbour(unfold(links, [], _BOTH_WAYS)).where("root > node")
+    return greater.selectExpr("root AS node", "least(node, target) AS root").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    least = aggregate(links, ["node"], target="min(root)")
-    moved = links.join(least, "node").selectExpr("root AS node", "target AS root")
-    return moved.union(least).where("node != root")
+    return _with_least_neighbour(links).selectExpr(
+        "if(root = target, node, root) AS node", "target AS root"
+    )
+
+
+def _with_least_neighbour(links: DataFrame) -> DataFrame:
+    return with_group_values(links, ["node"], "root", target=("min", "root"))

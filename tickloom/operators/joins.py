@@ -1,13 +1,21 @@
 """Joins that stay balanced when one key holds much of the data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.folders import materialized
-from tickloom.functions.clauses import aggregate, extend
+from tickloom.functions.clauses import across, aggregate, extend
 
 MAX_BROADCAST_KEYS = 500_000
 PARTNERS_PER_SHARE = 1000
+SHARES_PER_KEY = 1024
+
+
+def broadcast_if_few(stored: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Mark a written table of narrow rows for broadcast, if its count allows."""
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
 def hot_key_lookup(keys: DataFrame) -> DataFrame:
@@ -16,8 +24,32 @@ def hot_key_lookup(keys: DataFrame) -> DataFrame:
     Shuffling the big side to look these up would send each hot key to one task. Beyond the bound
     that shuffle does happen, and is left to adaptive execution to split.
     """
-    stored = materialized(keys)
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_KEYS else stored
+    return broadcast_if_few(materialized(keys))
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, salt: str) -> DataFrame:
+    """The inner join with a ``table`` of any size that has one row per ``key``.
+
+    The expression ``salt`` deals a key's rows into shares that join apart, and the table's row is
+    copied only to the shares that occur.
+    """
+    dealt = _in_shares(rows, salt)
+    copies = dealt.select(key, "_share").distinct().join(table, key)
+    return dealt.join(copies, [key, "_share"]).drop("_share")
+
+
+def with_group_values(
+    rows: DataFrame, keys: Sequence[str], salt: str, /, **values: tuple[str, str]
+) -> DataFrame:
+    """Add aggregates over all rows with the same non-null ``keys``, without gathering those rows.
+
+    Each value is a function (min, max or sum) and its argument. Unlike a window, this splits a
+    group of any size: the expression ``salt`` deals its rows into shares.
+    """
+    dealt, share = _in_shares(rows, salt), [*keys, "_share"]
+    parts = aggregate(dealt, share, **{name: f"{how}({of})" for name, (how, of) in values.items()})
+    wholes = [f"{how}({name}) {across(keys)} AS {name}" for name, (how, _) in values.items()]
+    return dealt.join(parts.selectExpr(*share, *wholes), share).drop("_share")
 
 
 def fan_out_join(
@@ -39,3 +71,7 @@ def fan_out_join(
     salt = f"pmod(xxhash64({', '.join(partners.columns)}), {shares})"
     parted = extend(partners.join(crowded, key, "left"), _share=salt)
     return copies.drop("_shares").join(parted.drop("_shares"), [key, "_share"]).drop("_share")
+
+
+def _in_shares(rows: DataFrame, salt: str) -> DataFrame:
+    return extend(rows, _share=f"pmod(xxhash64({salt}), {SHARES_PER_KEY})")
