@@ -6,9 +6,14 @@ Vocabulary files come from ``tokenizer_dir``, which defaults to TOKENIZER_DIR.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import bpe
+from tickloom.llm import bpe, toxicity
 from tickloom.llm.corpus import TEXT, in_fold, read_table, tokenizer_file
+from tickloom.llm.decontamination import contamination
+from tickloom.llm.jaccard import jaccard_groups
 from tickloom.llm.likelihood import score_documents
+from tickloom.llm.lines import drop_repeated_lines
+from tickloom.llm.mentions import KINDS
+from tickloom.llm.personal_data import find_personal_data
 from tickloom.llm.sharding import assign_shards, shard_of
 from tickloom.llm.token_counts import count_tokens
 
@@ -25,6 +30,17 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return assign_shards(grown, N_SHARDS).select(*docs.columns, "shard", "slot", "grown_shard")
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group and links, where a link shares 90% of the three-word shingles."""
+    groups = jaccard_groups(_documents(spark, folder), shingle_words=3, threshold=0.9)
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text without the lines that occur earlier in the corpus, exactly or nearly."""
+    return drop_repeated_lines(_documents(spark, folder).select("doc_id", "text"))
+
+
 def document_likelihoods(
     spark: SparkSession, folder: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -33,6 +49,19 @@ def document_likelihoods(
     return score_documents(_documents(spark, folder), pieces, held_out=in_fold(0, 10))
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document quotes the benchmark, and a digest of the items that it quotes."""
+    report = contamination(_documents(spark, folder), read_table(spark, folder, "benchmark"))
+    return report.selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(sort_array(cast(item_ids AS array<string>)), ','), 256) AS items_sha256",
+        "contaminated",
+    )
+
+
 def token_round_trips(
     spark: SparkSession, folder: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -46,6 +75,20 @@ def token_round_trips(
     )
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's well-formed personal data by kind, and all its spans as kind:start:end."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    return find_personal_data(_documents(spark, folder)).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(spans, s -> s.is_seed AND s.kind = '{k}'))) AS n_{k}" for k in KINDS),
+        f"sha2({listed('filter(spans, s -> s.is_seed)')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
 def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a context of 1,024 tokens."""
     tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
@@ -54,5 +97,18 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = N
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_chunks")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity under a model that learns from two thirds of the labels."""
+    docs, held_out = _documents(spark, folder), in_fold(1, 3)
+    model = toxicity.train(docs, read_table(spark, folder, "labels").where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        F.expr("array_join(transform(offending, s -> s.start || ':' || s.end), ',') AS offending"),
+    )
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
