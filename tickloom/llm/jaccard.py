@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from tickloom.folders import Storing, materialized, scratch_tables
+from tickloom.folders import materialized, scratch_tables
 from tickloom.functions.clauses import aggregate, extend, over
 from tickloom.llm import parity
 from tickloom.llm.batches import lists_of, map_texts, slices
@@ -59,7 +59,7 @@ def jaccard_groups(
         classes = stored(
             aggregate(
                 profiles.where("n_shingles > 0"),
-                ["digest", "allowed", "entries"],
+                ["digest", "entries"],
                 copies="count(*)",
                 least_id="min(doc_id)",
                 first="min(struct(doc_id, row_key))",
@@ -114,16 +114,17 @@ def _entry(shingles: np.ndarray, band: int) -> int:
 def _profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     def describe(texts: pa.Array) -> list[pa.Array]:
         sets = parity.shingle_sets(texts, width)
-        sizes = np.array(list(map(len, sets)))
-        entries = [[_entry(s, band) for band in parity.size_bands(len(s), threshold)] for s in sets]
+        entries = [
+            [(_entry(s, band), most) for band, most in parity.size_bands(len(s), threshold).items()]
+            for s in sets
+        ]
         return [
             pa.array(map(_digest, sets), pa.binary()),
-            sizes,
-            parity.allowed_difference(sizes, threshold),
-            pa.array(entries, pa.list_(pa.int64())),
+            pa.array(map(len, sets), pa.int64()),
+            pa.array(entries, pa.list_(pa.struct({"entry": pa.int64(), "allowed": pa.int64()}))),
         ]
 
-    columns = "digest binary, n_shingles bigint, allowed bigint, entries array<bigint>"
+    columns = "digest binary, n_shingles long, entries array<struct<entry: long, allowed: long>>"
     return map_texts(docs, describe, columns, ["doc_id", f"{ROW_KEY} AS row_key"])
 
 
@@ -148,7 +149,7 @@ def _hopeful_classes(docs: DataFrame, classes: DataFrame, width: int, threshold:
     blocks = sketches.selectExpr("entry", "explode(keys) AS key")
     holders = aggregate(blocks, ["key"], entry="min(entry)", is_own="min(entry) = max(entry)")
     own = aggregate(holders.where("is_own"), ["entry"], n_own="count(*)")
-    entries = classes.selectExpr("digest", "allowed", "explode(entries) AS entry")
+    entries = classes.selectExpr("digest", "inline(entries)")
     hopeful = entries.join(own, "entry", "left").where("coalesce(n_own, 0) <= allowed")
     return extend(classes.join(hopeful, "digest", "left_semi"), node="monotonically_increasing_id()")
 
@@ -170,21 +171,18 @@ def _shingle_sets(docs: DataFrame, hopeful: DataFrame, width: int, threshold: Fr
 
     texts = only(docs, hopeful.select("first.*")).select("text").distinct()
     sets = map_texts(texts, describe, "digest binary, shingles binary, keys array<array<bigint>>", [])
-    return sets.join(hopeful.select("digest", "node", "allowed", "copies"), "digest").drop("digest")
+    return sets.join(hopeful.select("digest", "node", "entries.allowed", "copies"), "digest").drop("digest")
 
 
 def _leaders(sets: DataFrame) -> DataFrame:
     """node, n_shingles and leaders: the least holders of the shared ones among its rarest blocks."""
-    own = ["node", "allowed", "length(shingles) div 8 AS n_shingles"]
-    blocks = sets.selectExpr("node", "allowed", "posexplode(keys) AS (band, keys)").selectExpr(
-        "node", "allowed", "band", "explode(keys) AS key"
-    )
+    bands = sets.selectExpr("node", "allowed", "posexplode(keys) AS (band, keys)")
+    blocks = bands.selectExpr("node", "band", "allowed[band] AS allowed", "explode(keys) AS key")
     counted = with_group_values(blocks, ["key"], "node", holders=("sum", "1"), leader=("min", "node"))
     ranked = extend(counted, rarity=f"row_number() {over(['node', 'band'], 'holders, key')}")
     joining = ranked.where("rarity <= allowed + 1 AND holders > 1").select("node", "leader")
-    return aggregate(joining.distinct(), ["node"], leaders="collect_list(leader)").join(
-        sets.selectExpr(*own).drop("allowed"), "node"
-    )
+    lists = aggregate(joining.distinct(), ["node"], leaders="collect_list(leader)")
+    return lists.join(sets.selectExpr("node", "length(shingles) div 8 AS n_shingles"), "node")
 
 
 def _verified(sets: DataFrame, leaders: DataFrame, threshold: Fraction, sets_per_side: int) -> DataFrame:

@@ -46,10 +46,14 @@ def allowed_difference(size: int, threshold: Fraction) -> int:
     return size * (threshold.denominator - threshold.numerator) // threshold.numerator
 
 
-def size_bands(size: int, threshold: Fraction) -> range:
-    """The bands of a set and of its smaller partners. Band b holds the sizes of b binary digits."""
+def size_bands(size: int, threshold: Fraction) -> dict[int, int]:
+    """The bands of a set and of its smaller partners, each with the difference allowed in it.
+
+    Band b holds the sizes of b binary digits, and a pair meets in the band of its smaller set.
+    """
     smallest = -(-size * threshold.numerator // threshold.denominator)
-    return range(max(smallest.bit_length(), 1), size.bit_length() + 1)
+    bands = range(max(smallest.bit_length(), 1), size.bit_length() + 1)
+    return {band: allowed_difference(min(size, 1 << band), threshold) for band in bands}
 
 
 def block_keys(shingles: np.ndarray, band: int, threshold: Fraction) -> np.ndarray:
