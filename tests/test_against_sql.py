@@ -29,6 +29,7 @@ JOBS = {
     "refresh_as_known": plans_sql.SERIES_AS_KNOWN,
     "merge_bar_deliveries": plans_sql.MERGED_BARS,
     "refresh_changed_symbols": plans_sql.FACTS_AFTER_CHANGES,
+    "catch_up_nightly_tables": plans_sql.TABLES_AFTER_EACH_STAGE,
 }
 
 STATEMENTS = REPORTS | JOBS

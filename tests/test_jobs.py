@@ -1,6 +1,7 @@
 """The batch jobs and their command line, when things go wrong."""
 
 import json
+from unittest.mock import Mock
 
 import pytest
 
@@ -9,6 +10,7 @@ from tests.builders import (
     frame,
     history,
     market,
+    monthly_body,
     national_responses,
     response,
     stock,
@@ -55,18 +57,55 @@ def test_the_command_line_reports_how_a_night_went(spark, store, tmp_path, table
     assert store.table("macro_facts").read().count() == 96
 
 
-def test_catching_up_and_streaming_leave_the_nightly_tables_alone(spark, store, tmp_path, tables):
+def test_streaming_leaves_the_nightly_tables_alone(spark, store, tmp_path, tables):
     inputs, target = ["--inputs", write_tables(tmp_path, **tables)], ["--store", store.path]
     landing = str(tmp_path / "landing")
-    frame(spark, PRICE_BARS, [bar("A", "2024-01-05", 4)]).write.parquet(landing)
+    frame(spark, PRICE_BARS, tables["price_bars"]).write.parquet(landing)
     assert cli.main(["create-tables", *inputs, *target]) == 0
-    assert cli.main(["catch-up", *inputs, *target, *AS_OF]) == 0
     assert cli.main(["stream", "price-facts", "--landing", landing, *target, *AS_OF]) == 0
     facts = Store(spark, f"{store.path}/as-of-2025-06-27").table("price_facts").read()
-    assert facts.where("symbol_id = 1 AND attribute_id = 10").count() == 4
+    assert facts.where("symbol_id = 1 AND attribute_id = 10").count() == 3
     assert store.table("price_facts").read().isEmpty()
 
 
+def test_a_catch_up_carries_deliveries_and_list_edits_into_the_nightly_tables(
+    spark, store, tmp_path, tables
+):
+    def run(command: str, folder: str, *more: str) -> int:
+        return cli.main([command, "--inputs", folder, "--store", store.path, *more])
+
+    tables["price_bars"] += history("NEW", [7, 8]) + history("SAME", [9])
+    tables["stocks"].append(stock(4, "SAME"))
+    night = write_tables(tmp_path / "night", **tables)
+    tables["stocks"][0] = stock(3, "NEW")
+    tables["price_bars"] += [bar("M", "2024-01-03", None, fetched=1), *history("SAME", [9], fetched=1)]
+    tables["macro_payloads"] = national_responses(73)
+    later = Inputs(spark, write_tables(tmp_path / "later", **tables))
+    prices, macro = setup.create_missing_tables(store)[-2:]
+    assert [run("catch-up", night), run("nightly", night, *AS_OF), run("catch-up", later.folder)] == [1, 0, 0]
+
+    assert_same_rows(prices.read(), price_facts(later.bars(DEFAULT_DATES), later.listings(), DEFAULT_DATES))
+    rewritten = prices.read_flagging_last_load("new").select("symbol_id", "new").distinct()
+    assert dict(rewritten.collect()) == {2: True, 3: True, 4: False}
+    assert macro.read().count() == 96 + 15
+    versions = prices.version(), macro.version()
+    assert run("catch-up", later.folder) == 0
+    assert run("catch-up", write_tables(tmp_path / "unlisted", **tables | {"stocks": [], "markets": []})) == 0
+    assert (prices.version(), macro.version()) == versions
+    assert run("catch-up", write_tables(tmp_path / "delisted", **tables | {"markets": []})) == 0
+    assert cli.main(["compact", "price_facts", "--store", store.path]) == 0
+    assert stored_ids(prices) == {3, 4}
+
+
+def test_a_top_up_of_one_day_leaves_the_older_bar_files_alone(spark, store, tables):
+    bars = store.create(BARS)
+    incremental.merge_deliveries(frame(spark, PRICE_BARS, tables["price_bars"]), bars, DEFAULT_DATES)
+    before = bars.version().parts
+    top_up = frame(spark, PRICE_BARS, [bar(symbol, "2024-01-05", 6) for symbol in "AM"])
+    assert incremental.merge_deliveries(top_up, bars, DEFAULT_DATES).n_rows == 2
+    assert (bars.version().kept, bars.version().withdrawn) == (before, {})
+
+
 def test_the_command_line_runs_a_query_for_a_given_date(spark, tmp_path, tables):
     output = str(tmp_path / "result")
     arguments = ["--inputs", write_tables(tmp_path, **tables), "--as-of", "2024-01-03"]
@@ -85,6 +124,13 @@ def test_the_catalogue_job_reports_what_it_leaves_out(spark, store, tmp_path, ta
     assert "rejected 1 responses as bad_json" in caplog.text
 
 
+def test_macro_facts_reach_the_load_in_date_order(spark, tmp_path, tables):
+    target = Mock()
+    target.replace = lambda rows, run_id: [row.date for row in rows.collect()]
+    days = nightly.refresh_macro(Inputs(spark, write_tables(tmp_path, **tables)), target, DEFAULT_DATES)
+    assert len(days) == 96 and days == sorted(days)
+
+
 def test_a_restart_finishes_only_the_branch_that_failed(spark, store, tmp_path, tables):
     setup.create_missing_tables(store)
     lacking = tables | {"macro_payloads": national_responses()[:2]}
@@ -188,3 +234,24 @@ def test_response_files_take_their_series_from_the_folder(spark, store, tmp_path
     assert cli.main(["ingest-responses", *arguments]) == 0
     report = sorted(tuple(row)[:4] for row in ingest.document_report(store).collect())
     assert report == [("CUT", "bad_json", 0, 0), ("a/b é+", "ok", 1, 0)]
+
+
+def test_a_repaired_bar_file_leaves_the_quarantine(store, tmp_path):
+    (tmp_path / "csv").mkdir()
+    for price, n_quarantined in [("much", 1), ("1", 0)]:
+        # The record, broken at first, is made up for the test.
+        record = f"1,B,2024-01-02,{price},1,1,1,1,2025-05-05T01:02:03Z"
+        (tmp_path / "csv" / "bars").write_text(f"{','.join(PRICE_BARS.columns)}\n{record}\n")
+        ingest.load_bar_files({"csv": str(tmp_path / "csv")}, store, DEFAULT_DATES, splittable=True)
+        assert store.table(ingest.RECORD_QUARANTINE.name).read().count() == n_quarantined
+
+
+def test_a_repaired_response_leaves_the_quarantine_and_the_newest_file_counts(store, tmp_path):
+    folder = tmp_path / "landing" / "series-A"
+    folder.mkdir(parents=True)
+    # The documents, the broken one included, are made up for the test.
+    steps = [("a", "{", "bad_json", 0), ("a", monthly_body([1]), "ok", 1), ("b", monthly_body([1, 2]), "ok", 2)]
+    for name, text, *outcome in steps:
+        (folder / name).write_text(text)
+        ingest.load_response_files(str(folder.parent), store)
+        assert [row[:3] for row in ingest.document_report(store).collect()] == [("A", *outcome)]

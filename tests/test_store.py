@@ -72,16 +72,35 @@ def test_creating_a_table_again_changes_nothing(store, table):
     assert contents(store.create(TableSpec(SPEC.name, {"other": "int"}))) == [(1, DAY, 1.0)]
 
 
-def test_upsert_rewrites_only_the_files_that_it_touches(table, rows):
+def test_an_upsert_writes_only_its_own_rows_though_it_touches_every_file(spark, table, rows):
+    table.replace(rows(*((i, DAY, 1.0) for i in range(40))).repartitionByRange(4, "id"))
+    before = set(table.read().inputFiles())
+    table.upsert(rows(*((i, DAY, 2.0) for i in range(5, 40, 10))), ["id"])
+    assert len(before) == 4 and before <= set(table.read().inputFiles())
+    assert spark.read.parquet(f"{table.path}/load-*").count() == 1 + 40 + 4
+    assert contents(table) == [(i, DAY, 1.0 + (i % 10 == 5)) for i in range(40)]
+
+
+def test_later_loads_win_and_compacting_changes_nothing(table, rows):
     later = DAY + timedelta(1)
-    first = rows((1, DAY, 1.0)).coalesce(1)
-    table.replace(first.union(rows((2, DAY, 2.0), (2, later, 2.5), (3, DAY, 3.0)).repartition(2)))
-    untouched = table.read().where("id = 1").select("_metadata.file_name").first()
+    table.upsert(rows((2, DAY, 2.0), (2, later, 2.5), (3, DAY, 3.0), (4, DAY, 0.0)), SPEC.key)
+    assert table.version().withdrawn == {}
     table.upsert(rows((4, DAY, 4.0)), SPEC.key)
-    table.upsert(rows((2, DAY, 9.0)), ["id"])
+    assert table.upsert(rows(), ["id"], dropping=rows((3, None, None))).outcome == "loaded"
+    table.upsert(rows((2, DAY, 9.0)), ["id"], "last")
     flagged = table.read_flagging_last_load("new").select("id", "value", "new").collect()
-    assert sorted(flagged) == [(1, 1.0, False), (2, 9.0, True), (3, 3.0, False), (4, 4.0, False)]
-    assert table.read().where("id = 1").select("_metadata.file_name").first() == untouched
+    assert sorted(flagged) == [(1, 1.0, False), (2, 9.0, True), (4, 4.0, False)]
+    expected = contents(table)
+    table.compact()
+    assert contents(table) == expected and table.was_loaded_by("last")
+    assert len(table.version().folders) == 1
+
+
+def test_many_small_loads_do_not_pile_up(table, rows, monkeypatch):
+    monkeypatch.setattr("tickloom.sinks.store.MAX_PARTS", 2)
+    for value in (2.0, 3.0):
+        table.upsert(rows((1, DAY, value)), ["id"])
+    assert len(table.version().parts) == 2 and contents(table) == [(1, DAY, 3.0)]
 
 
 def test_loads_that_could_repeat_a_stored_key_are_refused(table, rows):

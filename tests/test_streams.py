@@ -116,6 +116,21 @@ def test_feed_health(store, follow):
     ]
 
 
+def test_a_batch_rewrites_only_its_own_symbols_and_days(spark, store):
+    first = [bar(symbol, "2025-04-01", 1, fetched) for fetched, symbol in enumerate("ABCD")]
+    second = [bar("A", "2025-04-02", 2, fetched=0), bar("D", "2025-04-02", 2, fetched=3)]
+    board, health = BoardStream(store, DEFAULT_DATES), HealthStream(store)
+    for job, table, keys in [
+        (board, board.board, ["A", "D"]),
+        (health, health.health, [date(2025, 5, 5), date(2025, 5, 8)]),
+    ]:
+        for batch_id, rows in [("1", first), ("2", second), ("2", second), ("3", [])]:
+            job.apply(frame(spark, job.source, rows), batch_id)
+        flagged = table.read_flagging_last_load("new").collect()
+        assert len(flagged) == 4 and sorted(row[0] for row in flagged if row.new) == keys
+    assert [row.n_rows for row in health.result().orderBy("fetch_date").collect()] == [2, 1, 1, 2]
+
+
 def test_with_an_interval_a_stream_keeps_following_the_folder(spark, store, tmp_path):
     job, landing = HealthStream(store), tmp_path / "landing"
     landing.mkdir()

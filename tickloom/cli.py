@@ -16,10 +16,10 @@ from tickloom.dates import RunDates
 from tickloom.errors import ConfigurationError, TickloomError
 from tickloom.features import queries as feature_queries
 from tickloom.models import queries as model_queries
-from tickloom.plans import incremental, ingest, nightly, publish, setup
+from tickloom.plans import catch_up, ingest, nightly, publish, setup
 from tickloom.plans import queries as plan_queries
 from tickloom.quality import queries as quality_queries
-from tickloom.schemas import BARS, LIST_TABLES, MACRO_FACTS, PRICE_BARS, PRICE_FACTS, SERIES_FACTS
+from tickloom.schemas import LIST_TABLES, MACRO_FACTS, PRICE_FACTS, SERIES_FACTS
 from tickloom.sinks.database import Database
 from tickloom.sinks.loads import LoadResult
 from tickloom.sinks.store import Store
@@ -96,11 +96,19 @@ def _catalogue(spark: SparkSession, options: argparse.Namespace) -> Results:
 
 
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> Results:
-    """Merge delivered bars into STORE/as-of-DATE and recompute the symbols that they change."""
-    inputs, store = _inputs(spark, options), _incremental_store(spark, options)
-    bars, facts = store.create(BARS), store.create(PRICE_FACTS)
-    landed, listed = inputs.read(PRICE_BARS), inputs.listings()
-    return [incremental.refresh_changed(landed, listed, bars, facts, _dates(options))]
+    """Bring the last night's fact tables up to date with new deliveries and edited lists."""
+    return catch_up.catch_up(
+        _inputs(spark, options),
+        Store(spark, options.store),
+        price_table=options.price_table or PRICE_FACTS.name,
+        macro_table=options.macro_table,
+    )
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> Results:
+    """Rewrite a table that has taken many small loads into one folder."""
+    Store(spark, options.store).table(options.table).compact()
+    return []
 
 
 def _ingest_bars(spark: SparkSession, options: argparse.Namespace) -> Results:
@@ -109,7 +117,8 @@ def _ingest_bars(spark: SparkSession, options: argparse.Namespace) -> Results:
     folders = {file_format: folder for file_format, folder in given.items() if folder}
     if not folders:
         raise ConfigurationError("name a landing folder with --csv or --json")
-    return [ingest.load_bar_files(folders, Store(spark, options.store), _dates(options))]
+    store = Store(spark, options.store)
+    return [ingest.load_bar_files(folders, store, _dates(options), options.splittable)]
 
 
 def _ingest_responses(spark: SparkSession, options: argparse.Namespace) -> Results:
@@ -191,7 +200,7 @@ def _instant(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    inputs, store, dates, night = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    inputs, store, dates, tables = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     inputs.add_argument("--inputs", required=True, help="folder that holds TABLE.parquet")
     inputs.add_argument(
         "--source",
@@ -210,8 +219,9 @@ def _parser() -> argparse.ArgumentParser:
     dates.add_argument("--as-of", required=True, type=date.fromisoformat, help="the run date")
     dates.add_argument("--history-years", type=int, default=RunDates.history_years)
     dates.add_argument("--retention-years", type=int, default=RunDates.retention_years)
-    night.add_argument("--price-table", help="another name for the table of price facts")
-    night.add_argument("--macro-table", default=MACRO_FACTS.name, help="likewise for macro facts")
+    tables.add_argument("--price-table", help="another name for the table of price facts")
+    tables.add_argument("--macro-table", default=MACRO_FACTS.name, help="likewise for macro facts")
+    night = argparse.ArgumentParser(add_help=False, parents=[tables])
     night.add_argument(
         "--tolerate-unreadable-list", action="store_true", help="count one such list as empty"
     )
@@ -229,10 +239,13 @@ def _parser() -> argparse.ArgumentParser:
     option = command("nightly", _nightly, inputs, store, dates, night)
     option("--run-id", help="a restart under the same id skips the tables that are done")
     command("catalogue", _catalogue, inputs, store, dates)
-    command("catch-up", _catch_up, inputs, store, dates)
+    command("catch-up", _catch_up, inputs, store, tables)
+    option = command("compact", _compact, store)
+    option("table")
     option = command("ingest-bars", _ingest_bars, store, dates)
     option("--csv", help="folder of CSV files")
     option("--json", help="folder of JSON lines files")
+    option("--splittable", action="store_true", help="no CSV field spans lines: split large files")
     option = command("ingest-responses", _ingest_responses, store)
     option("--landing", required=True, help="folder that holds series-ID/FILE")
     command("create-database", _create_database, inputs)

@@ -9,9 +9,10 @@ from tickloom.dates import RunDates
 from tickloom.errors import KeyViolationError
 from tickloom.features.indicators import BAR_ATTRIBUTES
 from tickloom.features.prices import ALL_FEATURES, FeatureSet, feature_columns, feature_rows
+from tickloom.functions.calendar import date_literal
 from tickloom.functions.clauses import aggregate, extend
 from tickloom.operators.joins import fan_out_join
-from tickloom.schemas import PRICE_FACTS
+from tickloom.schemas import BAR_VALUES, PRICE_FACTS
 from tickloom.sources.bars import deliveries_in_history, retained
 from tickloom.sources.symbols import (
     listed_in,
@@ -52,6 +53,17 @@ def price_facts(
     return facts.select(*PRICE_FACTS.columns)
 
 
+def fact_basis(bars: DataFrame, listed: DataFrame, dates: RunDates) -> DataFrame:
+    """The listings that have facts, each with a digest of the bars and dates that decide them."""
+    values = ", ".join(f"{column}, {column} IS NULL" for column in BAR_VALUES)
+    cutoff = date_literal(dates.cutoff)
+    digests = aggregate(
+        bars, ["symbol"], digest=f"bit_xor(xxhash64({cutoff}, date, {values}))", last="max(date)"
+    )
+    joined = listed.join(digests.where(f"last >= {cutoff}"), "symbol")
+    return joined.select("source", *LISTING, "digest")
+
+
 def id_overlap(listed: DataFrame, deliveries: DataFrame, dates: RunDates) -> IdOverlap:
     """How far the facts of two listings that share an id would run into each other.
 
@@ -91,13 +103,17 @@ def feature_matrix(
     return wide.selectExpr("symbol_id", "date", *features.series, *bar_values)
 
 
+def feature_codes(features: FeatureSet = ALL_FEATURES) -> dict[str, tuple[int, int]]:
+    """The attribute_id and horizon of each value column of ``feature_matrix``."""
+    codes = {name: (indicator.attribute_id, h) for name, (indicator, h) in features.series.items()}
+    return codes | {column: (code, 0) for column, code in BAR_ATTRIBUTES.items()}
+
+
 def pivot_facts(facts: DataFrame, features: FeatureSet = ALL_FEATURES) -> DataFrame:
     """The same wide rows as ``feature_matrix``, from facts that are already stored."""
-    codes = {name: (indicator.attribute_id, h) for name, (indicator, h) in features.series.items()}
-    codes |= {column: (code, 0) for column, code in BAR_ATTRIBUTES.items()}
     cells = {
         name: f"max(value) FILTER (WHERE attribute_id = {code} AND horizon = {horizon})"
-        for name, (code, horizon) in codes.items()
+        for name, (code, horizon) in feature_codes(features).items()
     }
     return aggregate(facts, ["symbol_id", "date"], **cells)
 

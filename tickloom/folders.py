@@ -60,12 +60,22 @@ class Folder:
 
 
 class NewFolder(Folder):
-    """A folder under a fresh random name. Only folders made this way can be discarded."""
+    """A folder under a fresh random name. Only folders made this way can be discarded.
+
+    As a context manager, it is discarded if its block fails.
+    """
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
         self.name = f"{purpose}-{uuid.uuid4().hex}"
         super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
 
+    def __enter__(self) -> NewFolder:
+        return self
+
+    def __exit__(self, error_type: type | None, *details: object) -> None:
+        if error_type is not None:
+            self.discard()
+
     def fill(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` here as Parquet and return them as read back."""
         rows.write.parquet(self.path)

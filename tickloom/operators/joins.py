@@ -27,6 +27,11 @@ def hot_key_lookup(keys: DataFrame) -> DataFrame:
     return broadcast_if_few(materialized(keys))
 
 
+def within_span_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """``rows`` between the least and greatest ``column`` of ``others``, as a filter for their scan."""
+    return rows.where(F.col(column).between(*others.agg(F.min(column), F.max(column)).first()))
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, salt: str) -> DataFrame:
     """The inner join with a ``table`` of any size that has one row per ``key``.
 

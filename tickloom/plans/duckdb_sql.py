@@ -50,8 +50,8 @@ FROM ({for_run(BOTH_TABLES_AS_OF, "2025-06-02", _KNOWN_THEN)}) GROUP BY ALL
 """
 
 
-def _fetched_before(template: str, day: str) -> str:
-    return for_run(template, fetched=f"fetched_at < TIMESTAMPTZ '{day} 00:00:00+00'")
+def _fetched_before(template: str, day: str, as_of: str = "2025-06-27") -> str:
+    return for_run(template, as_of, f"fetched_at < TIMESTAMPTZ '{day} 00:00:00+00'")
 
 
 def _bars_compared_with(day: str) -> str:
@@ -78,3 +78,21 @@ UNION ALL
 SELECT *, false FROM ({_fetched_before(PRICE_FACTS_AS_OF, "2025-06-29")})
 WHERE NOT EXISTS (SELECT 1 FROM final)
 """
+
+_STAGES = " UNION ALL ".join(
+    f"""SELECT {number} AS loaded, table_name, symbol_id, count(*) AS n_rows, max(date) AS last_date,
+               avg(abs(value)) FILTER (isfinite(value)) AS mean_abs
+        FROM ({_fetched_before(BOTH_TABLES_AS_OF, deadline, as_of)}) GROUP BY table_name, symbol_id"""
+    for number, as_of, deadline in [
+        (1, "2025-05-30", "2025-06-01"),
+        (2, "2025-05-30", "2025-06-28"),
+        (3, "2025-06-27", "2025-06-29"),
+        (4, "2025-06-27", "9999-01-01"),
+    ]
+)
+
+TABLES_AFTER_EACH_STAGE = f"""
+SELECT * EXCLUDE (loaded)
+FROM (SELECT unnest([1, 2, 3, 4]) AS stage) JOIN ({_STAGES}) ON loaded <= stage
+QUALIFY loaded = max(loaded) OVER (PARTITION BY stage, table_name)
+"""

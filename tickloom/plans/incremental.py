@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tickloom.dates import RunDates
 from tickloom.features.price_facts import IdOverlap, id_overlap, price_facts
 from tickloom.folders import temporary
+from tickloom.operators.joins import within_span_of
 from tickloom.schemas import BAR_VALUES, BARS
 from tickloom.sinks.loads import LoadResult, skipped
 from tickloom.sinks.store import Table
@@ -43,11 +44,12 @@ def compared_with(bars: DataFrame, stored: DataFrame) -> DataFrame:
 def superseding(landed: DataFrame, stored: DataFrame, dates: RunDates) -> DataFrame:
     """The bars among the landed rows that beat the stored ones, with their ``action``.
 
-    The stored bars are first cut down to the delivered keys, so a small delivery doesn't shuffle
-    the whole table.
+    The stored bars are first cut down to the delivered dates and keys, so a small delivery neither
+    reads nor shuffles the whole table.
     """
     deliveries = deliveries_in_history(landed, dates)
-    rivals = stored.join(deliveries.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi")
+    keys = deliveries.select(*BAR_KEY)
+    rivals = within_span_of(stored, keys, "date").join(keys.distinct(), BAR_KEY, "left_semi")
     compared = compared_with(newest_deliveries(deliveries), rivals)
     return clustered(compared.where("is_newer").drop("is_newer"))
 

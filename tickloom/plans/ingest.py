@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from tickloom.dates import RunDates
 from tickloom.folders import temporary
 from tickloom.functions.clauses import aggregate
+from tickloom.operators.latest import latest_rows
 from tickloom.plans.incremental import merge_deliveries
 from tickloom.schemas import BARS, PRICE_BARS, TableSpec
 from tickloom.sinks.loads import LoadResult
 from tickloom.sinks.store import Store
 from tickloom.sources.landing import read_bar_files, read_response_files
-from tickloom.sources.responses import decode_responses
+from tickloom.sources.responses import SERIES, decode_responses
 
 FILE_BARS = TableSpec("file_bars", {**BARS.columns, "file_format": "string"}, BARS.key)
 RECORD_QUARANTINE = TableSpec(
@@ -33,36 +34,44 @@ DOCUMENT_QUARANTINE = TableSpec(
 )
 
 
-def load_bar_files(folders: Mapping[str, str], store: Store, dates: RunDates) -> LoadResult:
+def load_bar_files(
+    folders: Mapping[str, str], store: Store, dates: RunDates, splittable: bool = False
+) -> LoadResult:
     """Merge the files in ``folders``, given by format, into the table ``file_bars``.
 
-    Broken and undated records go to ``record_quarantine`` with the reason.
+    Broken and undated records go to ``record_quarantine`` with the reason. They replace what it held
+    for every file that was read, so a repaired file leaves it.
     """
-    parts = [read_bar_files(store.spark, folder, kind) for kind, folder in folders.items()]
+    parts = [read_bar_files(store.spark, path, kind, splittable) for kind, path in folders.items()]
     with temporary(reduce(DataFrame.unionByName, parts)) as records:
         fields = f"to_json(struct({', '.join(PRICE_BARS.columns)}), map('timeZone', 'UTC'))"
         rejects = records.where("reason IS NOT NULL").selectExpr(
             "file", f"coalesce(record, {fields}) AS record", "reason"
         )
-        store.create(RECORD_QUARANTINE).upsert(rejects.distinct(), ["file"])
+        quarantine = store.create(RECORD_QUARANTINE)
+        reread = quarantine.read().select("file").intersect(records.select("file"))
+        quarantine.upsert(rejects.distinct(), ["file"], dropping=reread)
         usable = records.where("reason IS NULL").select(*PRICE_BARS.columns, "file_format")
         return merge_deliveries(usable, store.create(FILE_BARS), dates)
 
 
 def load_response_files(folder: str, store: Store) -> LoadResult:
-    """Replace the table ``observations`` from a landing folder with one document per series.
+    """Replace the table ``observations`` from the newest file in each series' landing folder.
 
-    A flawed document contributes nothing and is noted in ``document_quarantine`` with its status.
+    A flawed document contributes nothing. ``document_quarantine`` then lists just the documents that
+    are flawed now, with their status.
     """
-    with temporary(decode_responses(read_response_files(store.spark, folder))) as documents:
+    newest = latest_rows(read_response_files(store.spark, folder), SERIES, ["modified", "file"])
+    with temporary(decode_responses(newest)) as documents:
         flawed = documents.where("status != 'ok'").select(*DOCUMENT_QUARANTINE.columns)
-        store.create(DOCUMENT_QUARANTINE).upsert(flawed, ["file"])
+        quarantine = store.create(DOCUMENT_QUARANTINE)
+        quarantine.upsert(flawed, ["file"], dropping=quarantine.read())
         sound = documents.where("status = 'ok'").selectExpr("series_id", "inline(observations)")
         return store.create(OBSERVATIONS).replace(sound)
 
 
 def document_report(store: Store) -> DataFrame:
-    """Per stored series and per quarantined document: its status and what is stored of it."""
+    """Per series: the status of its document, and what is stored of it if that is sound."""
     stored = aggregate(
         store.table(OBSERVATIONS.name).read(),
         ["series_id"],
@@ -74,4 +83,5 @@ def document_report(store: Store) -> DataFrame:
     )
     quarantined = store.table(DOCUMENT_QUARANTINE.name).read()
     flawed = quarantined.selectExpr("series_id", "status", "0L AS n_observations", "0L AS n_values")
-    return stored.unionByName(flawed, allowMissingColumns=True)
+    sound = stored.join(flawed, "series_id", "left_anti")
+    return sound.unionByName(flawed, allowMissingColumns=True)

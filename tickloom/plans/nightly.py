@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict
+from datetime import date
 from functools import partial
 
 from pyspark import inheritable_thread_target
@@ -13,11 +16,11 @@ from pyspark.sql import DataFrame
 from tickloom.dates import RunDates
 from tickloom.errors import SourceError
 from tickloom.features import macro
-from tickloom.features.price_facts import price_facts
-from tickloom.folders import temporary
+from tickloom.features.price_facts import fact_basis, price_facts
+from tickloom.folders import Folder, temporary
 from tickloom.schemas import MACRO_FACTS, MACRO_PAYLOADS, MACRO_SERIES, PRICE_FACTS
 from tickloom.sinks.loads import LoadResult, Target, attempt, skipped
-from tickloom.sinks.store import Store
+from tickloom.sinks.store import Store, Table
 from tickloom.sources.inputs import Inputs
 from tickloom.sources.responses import (
     decode_responses,
@@ -46,6 +49,7 @@ def run_nightly(
     a stopped run again under the same ``run_id`` skips the tables that it had already replaced.
     Unless ``side_by_side``, the macro branch waits for the price branch.
     """
+    _note_run(store, dates)
 
     def finish(name: str, refresh: Callable[..., LoadResult]) -> LoadResult:
         table = store.table(name)
@@ -67,21 +71,31 @@ def run_nightly(
     return [run.result() for run in runs]
 
 
+def last_run_dates(store: Store) -> RunDates:
+    """The dates of the store's most recent nightly run, however that ended."""
+    runs = _runs(store)
+    if (newest := runs.last("*.json")) is None:
+        raise SourceError(f"there has been no nightly run in {store.path}")
+    noted = json.loads(runs.read_text(newest))
+    return RunDates(**noted | {"as_of": date.fromisoformat(noted["as_of"])})
+
+
 def refresh_prices(
     inputs: Inputs,
-    target: Target,
+    target: Table,
     dates: RunDates,
     *,
     run_id: str | None = None,
     tolerate_unreadable_list: bool = False,
 ) -> LoadResult:
-    """Replace the price facts.
+    """Replace the price facts, and with them the basis that a catch-up compares its inputs with.
 
     With ``tolerate_unreadable_list``, the run goes on without a symbol list that can't be read, and
     that list's symbols lose their facts.
     """
     listed = inputs.readable_listings() if tolerate_unreadable_list else inputs.listings()
-    return target.replace(price_facts(inputs.bars(dates), listed, dates), run_id)
+    bars = inputs.bars(dates)
+    return target.replace(price_facts(bars, listed, dates), run_id, fact_basis(bars, listed, dates))
 
 
 def refresh_macro(
@@ -115,3 +129,13 @@ def refresh_catalogue(inputs: Inputs, target: Target, dates: RunDates) -> LoadRe
         report_rejections(decoded)
         observations = observations_of(newest_sound(decoded), dates)
         return target.replace(macro.series_facts(observations, catalogue, dates))
+
+
+def _runs(store: Store) -> Folder:
+    return Folder(store.spark, f"{store.path}/nightly-runs")
+
+
+def _note_run(store: Store, dates: RunDates) -> None:
+    runs = _runs(store)
+    number = int((runs.last("*.json") or "0").removesuffix(".json")) + 1
+    runs.publish_text(f"{number:010d}.json", json.dumps(asdict(dates), default=str))

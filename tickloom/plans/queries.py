@@ -7,7 +7,8 @@ afterwards. Production runs name their own store; see ``python -m tickloom --hel
 import logging
 from contextlib import suppress
 from dataclasses import replace
-from datetime import date, datetime, timezone
+from datetime import date, datetime, time, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from tickloom.dates import DEFAULT_DATES, RunDates
 from tickloom.errors import KeyViolationError, SourceError
 from tickloom.functions.calendar import instant_literal
 from tickloom.functions.clauses import extend
-from tickloom.plans import incremental, nightly, reports, setup
+from tickloom.plans import catch_up, incremental, nightly, reports, setup
 from tickloom.schemas import BARS, FACT_TABLES, MACRO_FACTS, PRICE_BARS, PRICE_FACTS, SERIES_FACTS
 from tickloom.sinks.store import Store
 from tickloom.sources.inputs import Inputs
@@ -135,6 +136,30 @@ def refresh_changed_symbols(
     return extend(facts.read(), recomputed="false")
 
 
+def catch_up_nightly_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Two nights, each followed by a catch-up, with what both tables hold per symbol after each.
+
+    The last catch-up is run twice, which changes nothing.
+    """
+    store = Store.scratch(spark, *FACT_TABLES)
+
+    def fetched_through(day: date) -> Inputs:
+        return Inputs(spark, folder, known_at=datetime.combine(day, time.max, timezone.utc))
+
+    stages = [
+        lambda: nightly.run_nightly(fetched_through(date(2025, 5, 31)), store, RunDates(date(2025, 5, 30))),
+        lambda: catch_up.catch_up(fetched_through(date(2025, 6, 27)), store),
+        lambda: nightly.run_nightly(fetched_through(date(2025, 6, 28)), store, DEFAULT_DATES),
+        lambda: [catch_up.catch_up(Inputs(spark, folder), store) for _ in range(2)],
+    ]
+    summaries = []
+    for number, stage in enumerate(stages, start=1):
+        stage()
+        held = {name: reports.symbol_summary(facts) for name, facts in _stored_facts(store).items()}
+        summaries.append(reports.by_table(held).selectExpr(f"{number} AS stage", "*"))
+    return reduce(DataFrame.union, summaries)
+
+
 def _stored_facts(store: Store) -> dict[str, DataFrame]:
     return {spec.name: store.table(spec.name).read() for spec in FACT_TABLES}
 

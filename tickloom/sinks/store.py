@@ -7,6 +7,10 @@ rows are. Readers follow the newest such list and never see unfinished work::
     STORE/TABLE/versions/0000000002.json
     STORE/TABLE/load-<random>/part-*.parquet
 
+An upsert costs what its change costs. It adds its rows and a small table of the keys that it
+withdraws, both stamped with its version's number, and readers leave out the older rows with those
+keys. ``compact`` folds all that into one folder again.
+
 A table takes one writer at a time. Published files are never changed or deleted.
 """
 
@@ -14,26 +18,33 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
-from functools import partial
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.errors import ConfigurationError, MissingTableError
-from tickloom.folders import Folder, NewFolder, scratch_folder, temporary
+from tickloom.folders import Folder, NewFolder, scratch_folder
 from tickloom.functions.clauses import extend
+from tickloom.operators.joins import MAX_BROADCAST_KEYS, within_span_of
 from tickloom.operators.keys import audit_keys
 from tickloom.schemas import TableSpec
 from tickloom.sinks.loads import LoadResult, bound_by_name, load_failures, loaded, skipped
 
+# A table that has piled up so many loads is compacted before it takes another.
+MAX_PARTS = 200
+
+_STAMP = "_load"
+
 
 @dataclass(frozen=True)
 class Version:
     """One state of a table.
 
-    ``written`` names the folder with the rows that its load supplied, and ``kept`` the folders and
-    single files with the other rows. A job can stamp a load with a ``run_id``, to recognise after a
-    restart that it is done.
+    ``written`` names the folder with the rows that its load supplied, and ``kept`` those with the
+    earlier rows. ``withdrawn`` gives the key columns of each folder of withdrawn keys. A job can
+    stamp a load with a ``run_id``, to recognise after a restart that it is done, and attach a
+    ``basis``: a table that tells what the rows were computed from.
     """
 
     number: int
@@ -42,11 +53,25 @@ class Version:
     written: list[str] = field(default_factory=list)
     kept: list[str] = field(default_factory=list)
     run_id: str | None = None
+    withdrawn: dict[str, list[str]] = field(default_factory=dict)
+    n_withdrawn: int = 0
+    basis: str | None = None
 
     @property
     def parts(self) -> list[str]:
         return self.written + self.kept
 
+    @property
+    def folders(self) -> set[str]:
+        named = [*self.parts, *self.withdrawn, self.basis]
+        return {name.partition("/")[0] for name in named if name}
+
+    def holding_only(self, folder: str) -> Version:
+        """The next version, with all its rows in ``folder``."""
+        return replace(
+            self, number=self.number + 1, written=[folder], kept=[], withdrawn={}, n_withdrawn=0
+        )
+
 
 class Table:
     """A stored table. A load raises ``LoadError`` and changes nothing if it can't finish."""
@@ -75,46 +100,75 @@ class Table:
     def read(self) -> DataFrame:
         """The rows as of this call; later loads don't change the DataFrame."""
         version = self.version()
-        return self._scan(version, version.parts)
+        return self._rows(version, version.parts)
 
     def read_flagging_last_load(self, flag: str) -> DataFrame:
         """Like ``read``, with a column that tells which rows the most recent load supplied."""
         version = self.version()
-        written = extend(self._scan(version, version.written), **{flag: "true"})
-        return written.union(extend(self._scan(version, version.kept), **{flag: "false"}))
+        written = extend(self._rows(version, version.written), **{flag: "true"})
+        return written.union(extend(self._rows(version, version.kept), **{flag: "false"}))
+
+    def basis(self) -> DataFrame | None:
+        """The table that the most recent load attached, if any."""
+        folder = self.version().basis
+        return self.spark.read.parquet(f"{self.path}/{folder}") if folder else None
 
     def was_loaded_by(self, run_id: str | None) -> bool:
         """Whether the most recent load carried this id; a load that repeats it is skipped."""
         return run_id is not None and self.version().run_id == run_id
 
-    def replace(self, rows: DataFrame, run_id: str | None = None) -> LoadResult:
+    def replace(
+        self, rows: DataFrame, run_id: str | None = None, basis: DataFrame | None = None
+    ) -> LoadResult:
         """Make ``rows`` the whole table. No rows at all leave the old ones in place."""
-        return self._load(rows, run_id, lambda base, staged, spare: [])
+        return self._load(rows, run_id, basis, adds=False)
 
     def append(self, rows: DataFrame, run_id: str | None = None) -> LoadResult:
         """Add ``rows`` to a table that has no key."""
         if self.version().key:
             raise ValueError(f"{self.name} has a key, which an append could repeat; use upsert")
-        return self._load(rows, run_id, lambda base, staged, spare: base.parts)
+        return self._load(rows, run_id, None, adds=True)
 
-    def upsert(self, rows: DataFrame, on: Sequence[str], run_id: str | None = None) -> LoadResult:
+    def upsert(
+        self,
+        rows: DataFrame,
+        on: Sequence[str],
+        run_id: str | None = None,
+        *,
+        dropping: DataFrame | None = None,
+        basis: DataFrame | None = None,
+    ) -> LoadResult:
         """Add ``rows``, dropping the stored rows that match one of them in the key columns ``on``.
 
-        Only the files that hold such a row are rewritten.
+        Those that match a row of ``dropping`` go too, even if nothing is added.
         """
         key = self.version().key
         if not on or not set(on) <= set(key):
             raise ValueError(f"an upsert matches on columns of the key {key}, not on {list(on)}")
-        return self._load(rows, run_id, partial(self._unmatched_parts, list(on)))
+
+        def keys_to_withdraw(staged: DataFrame) -> DataFrame:
+            keys = staged.select(*on)
+            if "date" in on:
+                # New days replace nothing, and would only lengthen what every reader looks up.
+                keys = within_span_of(self.read(), keys, "date").join(keys, list(on), "left_semi")
+            more = keys.limit(0) if dropping is None else dropping
+            return keys.select(*on).union(more.select(*on)).distinct()
+
+        return self._load(rows, run_id, basis, adds=True, keys_to_withdraw=keys_to_withdraw)
+
+    def compact(self) -> None:
+        """Rewrite the present rows into one folder, so that readers have nothing to leave out."""
+        base = self.version()
+        if base.kept:
+            with load_failures(self.name), NewFolder(self.spark, self.path, "load") as whole:
+                whole.fill(self._rows(base, base.parts))
+            self._publish(base.holding_only(whole.name))
 
     def superseded_folders(self, versions_kept: int = 2) -> list[str]:
         """The data folders that the newest versions don't use, for whoever expires old data."""
         if versions_kept < 1:
             raise ValueError("the current version is always kept")
-        used = [
-            {part.partition("/")[0] for part in self._read_version(name).parts}
-            for name in self._versions.names()
-        ]
+        used = [self._read_version(name).folders for name in self._versions.names()]
         unused = set().union(*used).difference(*used[-versions_kept:])
         return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
@@ -122,60 +176,59 @@ class Table:
         self,
         rows: DataFrame,
         run_id: str | None,
-        parts_to_keep: Callable[[Version, DataFrame, NewFolder], list[str]],
+        basis: DataFrame | None,
+        adds: bool,
+        keys_to_withdraw: Callable[[DataFrame], DataFrame] | None = None,
     ) -> LoadResult:
         with load_failures(self.name):
             if not self.exists() and rows.isEmpty():
                 return skipped(self.name)
-            base = self.version()
             if self.was_loaded_by(run_id):
                 return skipped(self.name, f"{run_id} is already in it")
-            supplied, survivors = (NewFolder(self.spark, self.path, p) for p in ("load", "kept"))
-            try:
-                staged = supplied.fill(bound_by_name(rows, base.columns))
+            if adds and len(self.version().parts) >= MAX_PARTS:
+                self.compact()
+            base, n_withdrawn = self.version(), 0
+            stamp = {_STAMP: str(base.number + 1)} if adds else {}
+            supplied, gone, noted = (
+                NewFolder(self.spark, self.path, kind) for kind in ("load", "withdrawn", "basis")
+            )
+            with supplied, gone, noted:
+                staged = supplied.fill(extend(bound_by_name(rows, base.columns), **stamp))
                 audit = audit_keys(staged, base.key)
                 audit.require_sound(self.name)
-                if audit.n_rows == 0:
+                if keys_to_withdraw and base.parts:
+                    keys = keys_to_withdraw(staged)
+                    n_withdrawn = gone.fill(extend(keys, **stamp)).count()
+                if not n_withdrawn:
+                    gone.discard()
+                if not n_withdrawn and not audit.n_rows:
                     supplied.discard()
                     return skipped(self.name)
-                kept = parts_to_keep(base, staged, survivors) if base.parts else []
-            except Exception:
-                supplied.discard()
-                survivors.discard()
-                raise
-            self._publish(
-                Version(base.number + 1, base.columns, base.key, [supplied.name], kept, run_id)
-            )
+                if basis is not None:
+                    noted.fill(basis)
+            changes = {"run_id": run_id, "basis": None if basis is None else noted.name}
+            if adds:
+                changes["kept"], changes["n_withdrawn"] = base.parts, base.n_withdrawn + n_withdrawn
+                changes["withdrawn"] = base.withdrawn | ({gone.name: keys.columns} if n_withdrawn else {})
+            self._publish(replace(base.holding_only(supplied.name), **changes))
             return loaded(self.name, audit.n_rows)
 
-    def _unmatched_parts(
-        self, on: list[str], base: Version, staged: DataFrame, survivors: NewFolder
-    ) -> list[str]:
-        """Folders and files that hold just the rows of ``base`` which no staged row matches."""
-        if set(on) == set(base.key):
-            return self._rewrite(base, staged.select(*on), survivors)
-        with temporary(staged.select(*on).distinct()) as matches:
-            return self._rewrite(base, matches, survivors)
-
-    def _rewrite(self, base: Version, matches: DataFrame, survivors: NewFolder) -> list[str]:
-        on = matches.columns
-        located = self._scan(base, base.parts).select(*on, "_metadata.file_path")
-        hits = located.join(matches, on, "left_semi").select("file_path").distinct()
-        touched = {"/".join(row.file_path.split("/")[-2:]) for row in hits.collect()}
-        if not touched:
-            return base.parts
-        remaining = self._scan(base, sorted(touched)).join(matches, on, "left_anti")
-        survivors.fill(remaining.select(*base.columns))
-        split_up = {file.partition("/")[0] for file in touched}.intersection(base.parts)
-        their_files = {
-            f"{folder}/{name}"
-            for folder in split_up
-            for name in Folder(self.spark, f"{self.path}/{folder}").names()
-        }
-        return sorted(({*base.parts, survivors.name} | their_files) - split_up - touched)
-
-    def _scan(self, version: Version, parts: Sequence[str]) -> DataFrame:
-        spec = TableSpec(self.name, version.columns)
+    def _rows(self, version: Version, parts: Sequence[str]) -> DataFrame:
+        """The rows of ``parts`` whose keys no later load has withdrawn."""
+        if not version.withdrawn:
+            return self._scan(version.columns, parts)
+        rows = self._scan(version.columns | {_STAMP: "int"}, parts)
+        for on in sorted(set(map(tuple, version.withdrawn.values()))):
+            folders = [name for name, columns in version.withdrawn.items() if tuple(columns) == on]
+            keys = self._scan({c: version.columns[c] for c in on} | {_STAMP: "int"}, folders)
+            if version.n_withdrawn <= MAX_BROADCAST_KEYS:
+                keys = F.broadcast(keys)
+            is_older = F.coalesce(rows[_STAMP], F.lit(0)) < keys[_STAMP]
+            rows = rows.join(keys, [*(rows[c] == keys[c] for c in on), is_older], "left_anti")
+        return rows.select(*version.columns)
+
+    def _scan(self, columns: dict[str, str], parts: Sequence[str]) -> DataFrame:
+        spec = TableSpec(self.name, columns)
         if not parts:
             return spec.empty(self.spark)
         return self.spark.read.schema(spec.ddl).parquet(*(f"{self.path}/{part}" for part in parts))

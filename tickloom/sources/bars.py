@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.dates import RunDates
 from tickloom.functions.calendar import date_literal, leading_date
@@ -56,8 +57,8 @@ def current_bars(landed: DataFrame, dates: RunDates) -> DataFrame:
 
 
 def clustered(bars: DataFrame) -> DataFrame:
-    """Lay bars out for storing, so that restating one symbol's history touches few files."""
-    return bars.repartition(*SYMBOL).sortWithinPartitions(*BARS.key)
+    """Lay bars out for storing by year and symbol, so that a top-up reads few files."""
+    return bars.repartitionByRange(F.year("date"), *SYMBOL).sortWithinPartitions(*BARS.key)
 
 
 def retained(rows: DataFrame, dates: RunDates) -> DataFrame:

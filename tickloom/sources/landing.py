@@ -22,19 +22,25 @@ BAR_FILE_OPTIONS = {
     "json": {"timeZone": "UTC"},
 }
 
-# Quoted fields may span lines. A null marker that never occurs keeps "" apart from an empty field.
-_CSV_READING = {"multiLine": "true", "nullValue": uuid.uuid4().hex}
+# A null marker that never occurs keeps "" apart from an empty field.
+_NULL_MARKER = uuid.uuid4().hex
 
 SERIES_FOLDER_PREFIX = "series-"
 
 
-def read_bar_files(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
+def read_bar_files(
+    spark: SparkSession, folder: str, file_format: str, splittable: bool = False
+) -> DataFrame:
     """Every record of a folder of ``csv`` or ``json`` files, with the columns of landed bars.
 
     Also file_format, file, and ``reason``, which is null for a usable record, ``broken_record`` for
     one that doesn't parse (its text is in ``record``) and ``no_date`` for one without a valid date.
+
+    Quoted CSV fields may span lines, which makes each file one task. If none does, ``splittable``
+    lets many tasks share a large file.
     """
-    options = BAR_FILE_OPTIONS[file_format] | (_CSV_READING if file_format == "csv" else {})
+    csv = {"multiLine": not splittable, "nullValue": _NULL_MARKER}
+    options = BAR_FILE_OPTIONS[file_format] | (csv if file_format == "csv" else {})
     records = (
         spark.read.format(file_format)
         .schema(f"{PRICE_BARS.ddl}, record string")
@@ -53,7 +59,7 @@ def read_bar_files(spark: SparkSession, folder: str, file_format: str) -> DataFr
 
 
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
-    """series_id, file and payload of each file ``folder/series-ID/NAME``, read as one document.
+    """series_id, file, modified and payload of each file ``folder/series-ID/NAME``, read whole.
 
     The id in a folder's name is percent-encoded, so that any text can be an id.
     """
@@ -64,9 +70,11 @@ def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
         .load(folder)
     )
     layout = f"/{SERIES_FOLDER_PREFIX}([^/]*)/[^/]+$"
-    files = documents.selectExpr("_metadata.file_path AS file", "payload")
+    files = documents.selectExpr(
+        "_metadata.file_path AS file", "_metadata.file_modification_time AS modified", "payload"
+    )
     # The path is itself a URI, which has escaped the percent signs once more.
     encoded = f"replace(replace(regexp_extract(file, '{layout}', 1), '%25', '%'), '+', '%2B')"
     return files.where(f"file RLIKE '{layout}'").selectExpr(
-        f"url_decode({encoded}) AS series_id", "file", "payload"
+        f"url_decode({encoded}) AS series_id", "*"
     )

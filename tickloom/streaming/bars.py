@@ -1,15 +1,16 @@
 """A clean bar table that follows the landing folder."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickloom.dates import RunDates
 from tickloom.folders import temporary
 from tickloom.functions.calendar import leading_date
 from tickloom.functions.clauses import aggregate, extend
+from tickloom.operators.joins import within_span_of
 from tickloom.schemas import BAR_VALUES, BARS, PRICE_BARS, TableSpec
 from tickloom.sinks.store import Store
 from tickloom.sources.bars import DELIVERY_ORDER, clustered, deliveries_in_history
+from tickloom.streaming.ledger import first_seen
 
 COUNTED_BARS = TableSpec("counted_bars", {**BARS.columns, "n_deliveries": "bigint"}, BARS.key)
 DELIVERY_LEDGER = TableSpec("delivery_ledger", {"batch_id": "string", "bar_id": "bigint"})
@@ -37,27 +38,16 @@ class BarStream:
         undated = batch.where(f"{leading_date('bar_time')} IS NULL")
         self.quarantine.upsert(undated.distinct(), UNDATED_BARS.key, batch_id)
         with temporary(deliveries_in_history(batch, self._dates).distinct()) as delivered:
-            fresh = self._unseen(delivered, batch_id)
-            keys = delivered.select(*BARS.key).distinct()
-            held = self.bars.read().join(keys, keys.columns, "left_semi")
+            fresh = first_seen(delivered, self.ledger, batch_id)
+            keys = delivered.select(*BARS.key)
+            stored = within_span_of(self.bars.read(), keys, "date")
+            held = stored.join(keys.distinct(), keys.columns, "left_semi")
             merged = _newest_with_count(extend(fresh, n_deliveries="1L").unionByName(held))
-            self.ledger.append(fresh.select(F.lit(batch_id).alias("batch_id"), "bar_id"), batch_id)
             self.bars.upsert(clustered(merged), BARS.key, batch_id)
 
     def result(self) -> DataFrame:
         return self.bars.read().drop("fetched_at")
 
-    def _unseen(self, delivered: DataFrame, batch_id: str) -> DataFrame:
-        """The deliveries that no other batch has brought.
-
-        Ids are given out on landing, so the batch's least one lets the scan skip most of the
-        ledger. After a crash, the ledger can already hold this batch's own entries.
-        """
-        least_id = delivered.selectExpr("min(bar_id)").first()[0]
-        others = (F.col("bar_id") >= least_id) & (F.col("batch_id") != batch_id)
-        copies = self.ledger.read().where(others).join(delivered, "bar_id", "left_semi")
-        return delivered.join(copies, "bar_id", "left_anti")
-
 
 def _newest_with_count(deliveries: DataFrame) -> DataFrame:
     newest = f"max(struct({', '.join([*DELIVERY_ORDER, *BAR_VALUES])}))"

@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame
 from tickloom.dates import RunDates
 from tickloom.features.indicators import MOVING_AVERAGE, RSI, TREND
 from tickloom.features.prices import FeatureSet, feature_columns
+from tickloom.folders import temporary
 from tickloom.operators.latest import latest_rows, top_rows
 from tickloom.schemas import BARS, PRICE_BARS, TableSpec
 from tickloom.sinks.store import Store
 from tickloom.sources.bars import DELIVERY_ORDER, SYMBOL, deliveries_in_history, newest_deliveries
+from tickloom.sources.symbols import listed_in
 
 BOARD_FEATURES = FeatureSet([MOVING_AVERAGE, TREND, RSI], [20])
 
@@ -18,6 +20,7 @@ BARS_NEEDED = max(BOARD_FEATURES.horizons) + 1
 RECENT_BARS = TableSpec(
     "recent_bars",
     {column: BARS.columns[column] for column in (*BARS.key, "open_price", *DELIVERY_ORDER)},
+    key=BARS.key,
 )
 BOARD = TableSpec(
     "board",
@@ -31,7 +34,7 @@ class BoardStream:
     """Keeps each symbol's last 21 bars, and the board that follows from them.
 
     That is all the state it needs: dates are only ever added, so a bar that has dropped out of the
-    last 21 can never matter again, however it is revised.
+    last 21 can never matter again, however it is revised. A batch touches only its own symbols.
     """
 
     source = PRICE_BARS
@@ -45,12 +48,12 @@ class BoardStream:
         if self.board.was_loaded_by(batch_id):
             return
         delivered = deliveries_in_history(batch, self._dates).select(*RECENT_BARS.columns)
-        bars = newest_deliveries(delivered.unionByName(self.recent.read()))
-        self.recent.replace(top_rows(bars, SYMBOL, "date DESC", BARS_NEEDED).drop("place"))
-        history = feature_columns(
-            self.recent.read(), self._dates, BOARD_FEATURES, carry=["open_price"]
-        )
-        self.board.replace(latest_rows(history, SYMBOL, ["date"]), batch_id)
+        held = listed_in(self.recent.read(), delivered.select("symbol").distinct())
+        bars = newest_deliveries(delivered.unionByName(held))
+        with temporary(top_rows(bars, SYMBOL, "date DESC", BARS_NEEDED).drop("place")) as recent:
+            self.recent.upsert(recent, SYMBOL)
+            history = feature_columns(recent, self._dates, BOARD_FEATURES, carry=["open_price"])
+            self.board.upsert(latest_rows(history, SYMBOL, ["date"]), SYMBOL, batch_id)
 
     def result(self) -> DataFrame:
         return self.board.read()

@@ -1,62 +1,66 @@
 """Exact daily figures on the health of the bar feed."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickloom.functions.calendar import date_literal, utc_day
+from tickloom.folders import temporary
+from tickloom.functions.calendar import utc_day
 from tickloom.functions.clauses import aggregate, extend
 from tickloom.schemas import PRICE_BARS, TableSpec
 from tickloom.sinks.store import Store
 from tickloom.sources.bars import typed_deliveries
+from tickloom.streaming.ledger import first_seen
 
 # A bar that is fetched more than this many days after its date counts as a backfill.
 BACKFILL_DAYS = 7
 
-_DELIVERY = {"fetch_date": "date", "symbol": "string", "bar_id": "bigint", "date": "date"}
-FEED_LEDGER = TableSpec("feed_ledger", {**_DELIVERY, "n_rows": "bigint"})
-FEED_HEALTH = TableSpec(
-    "feed_health",
-    {"fetch_date": "date"}
-    | dict.fromkeys(["n_rows", "n_deliveries", "n_symbols", "n_undated", "n_backfilled"], "bigint"),
-    key=("fetch_date",),
-)
+FIGURES = ["n_rows", "n_deliveries", "n_symbols", "n_undated", "n_backfilled"]
+
+_DAY = {"fetch_date": "date"}
+FEED_DELIVERIES = TableSpec("feed_deliveries", {"batch_id": "string", **_DAY, "bar_id": "bigint"})
+FEED_SYMBOLS = TableSpec("feed_symbols", {"batch_id": "string", **_DAY, "symbol": "string"})
+FEED_HEALTH = TableSpec("feed_health", _DAY | dict.fromkeys(FIGURES, "bigint"), key=tuple(_DAY))
 
 
 class HealthStream:
     """Counts rows, deliveries, symbols, undated rows and backfills per UTC day of fetching.
 
-    Distinct counts can't be added up, so each batch is filed in a ledger, exactly once, and the
-    days that it spans are recounted from there.
+    Two ledgers tell which of a batch's deliveries, and which of its symbols on a day, are new. Their
+    counts are added to those of the batch's own days, and nothing is ever recounted.
     """
 
     source = PRICE_BARS
 
     def __init__(self, store: Store) -> None:
-        self.ledger = store.create(FEED_LEDGER)
+        self.deliveries = store.create(FEED_DELIVERIES)
+        self.symbols = store.create(FEED_SYMBOLS)
         self.health = store.create(FEED_HEALTH)
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         if self.health.was_loaded_by(batch_id):
             return
         rows = extend(typed_deliveries(batch), fetch_date=utc_day("fetched_at"))
-        first, last = rows.selectExpr("min(fetch_date)", "max(fetch_date)").first()
-        if first is None:
-            return
-        self.ledger.append(aggregate(rows, list(_DELIVERY), n_rows="count(*)"), batch_id)
-        span = f"fetch_date BETWEEN {date_literal(first)} AND {date_literal(last)}"
-        recounted = _daily_figures(self.ledger.read().where(span))
-        self.health.replace(recounted.unionByName(self.result().where(f"NOT {span}")), batch_id)
+        counted = aggregate(rows, ["fetch_date", "bar_id", "symbol", "date"], n_rows="count(*)")
+        with temporary(counted) as delivered:
+            days = [day for (day,) in delivered.select("fetch_date").distinct().collect()]
+            on_its_days = F.col("fetch_date").isin(days)
+            symbols = delivered.select("fetch_date", "symbol").distinct()
+            parts = [
+                self.result().where(on_its_days),
+                delivered.select("fetch_date", "n_rows"),
+                extend(first_seen(symbols, self.symbols, batch_id, on_its_days), n_symbols="1"),
+                first_seen(delivered, self.deliveries, batch_id, on_its_days).selectExpr(
+                    "fetch_date",
+                    "1 AS n_deliveries",
+                    "int(date IS NULL) AS n_undated",
+                    f"int(datediff(fetch_date, date) > {BACKFILL_DAYS}) AS n_backfilled",
+                ),
+            ]
+            added = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+            totals = {figure: f"coalesce(sum({figure}), 0)" for figure in FIGURES}
+            self.health.upsert(aggregate(added, FEED_HEALTH.key, **totals), FEED_HEALTH.key, batch_id)
 
     def result(self) -> DataFrame:
         return self.health.read()
-
-
-def _daily_figures(ledger: DataFrame) -> DataFrame:
-    return aggregate(
-        aggregate(ledger, list(_DELIVERY), n_rows="sum(n_rows)"),
-        ["fetch_date"],
-        n_rows="sum(n_rows)",
-        n_deliveries="count(*)",
-        n_symbols="count(DISTINCT symbol)",
-        n_undated="count_if(date IS NULL)",
-        n_backfilled=f"count_if(datediff(fetch_date, date) > {BACKFILL_DAYS})",
-    )
