@@ -14,7 +14,12 @@ from tickloom.errors import ConfigurationError, KeyViolationError, LoadError
 from tickloom.features.price_facts import price_facts
 from tickloom.plans.publish import publish
 from tickloom.schemas import MACRO_FACTS, PRICE_FACTS, STOCKS
-from tickloom.sinks.database import CREDENTIAL_VARIABLES, URL_VARIABLE, Database
+from tickloom.sinks.database import (
+    CONNECTIONS_SETTING,
+    CREDENTIAL_VARIABLES,
+    URL_VARIABLE,
+    Database,
+)
 from tickloom.sources.inputs import Inputs
 
 
@@ -34,6 +39,27 @@ def stored_horizons(database) -> list[int]:
     return sorted(row.horizon for row in database.read(MACRO_FACTS).collect())
 
 
+def test_table_names_are_checked_and_matched_exactly(database):
+    database.create(replace(MACRO_FACTS, name="macroxfacts"))
+    assert not database.has(MACRO_FACTS)
+    for use in (database.create, database.read):
+        with pytest.raises(ConfigurationError):
+            use(replace(MACRO_FACTS, name="facts; DROP TABLE stocks"))
+
+
+def test_the_number_of_connections_is_a_setting(spark, database):
+    database.create(STOCKS)
+    database.replace(STOCKS, frame(spark, STOCKS, [stock(1, "A"), stock(99, "B")]))
+    try:
+        spark.conf.set(CONNECTIONS_SETTING, "7")
+        assert Database.configured(spark).read(STOCKS).rdd.getNumPartitions() == 7
+        spark.conf.set(CONNECTIONS_SETTING, "0")
+        with pytest.raises(ConfigurationError):
+            Database.configured(spark)
+    finally:
+        spark.conf.unset(CONNECTIONS_SETTING)
+
+
 def test_an_address_is_required(spark, monkeypatch):
     monkeypatch.delenv(URL_VARIABLE, raising=False)
     with pytest.raises(ConfigurationError, match=URL_VARIABLE):

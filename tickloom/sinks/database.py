@@ -8,6 +8,7 @@ application's own connection.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -24,6 +25,8 @@ from tickloom.sinks.loads import LoadResult, bound_by_name, load_failures, loade
 
 URL_SETTING = "spark.tickloom.database.url"
 URL_VARIABLE = "TICKLOOM_DATABASE_URL"
+CONNECTIONS_SETTING = "spark.tickloom.database.connections"
+DEFAULT_CONNECTIONS = 4
 
 # Credentials are kept out of the address, which error messages may repeat.
 CREDENTIAL_VARIABLES = {"user": "TICKLOOM_DATABASE_USER", "password": "TICKLOOM_DATABASE_PASSWORD"}
@@ -50,7 +53,7 @@ class Database:
         spark: SparkSession,
         url: str,
         properties: Mapping[str, str] | None = None,
-        max_connections: int = 4,
+        max_connections: int = DEFAULT_CONNECTIONS,
     ) -> None:
         self.spark = spark
         self._url = url
@@ -70,7 +73,10 @@ class Database:
             for name, variable in CREDENTIAL_VARIABLES.items()
             if variable in os.environ
         }
-        return cls(spark, url, credentials)
+        connections = spark.conf.get(CONNECTIONS_SETTING, str(DEFAULT_CONNECTIONS))
+        if not re.fullmatch("[1-9][0-9]*", connections):
+            raise ConfigurationError(f"{CONNECTIONS_SETTING} must be a positive whole number")
+        return cls(spark, url, credentials, int(connections))
 
     def create(self, spec: TableSpec) -> None:
         """Create the table with its primary key, unless it exists; Spark picks the column types."""
@@ -87,14 +93,21 @@ class Database:
             statement.executeUpdate(f"ALTER TABLE {spec.name} ADD PRIMARY KEY ({key})")
 
     def has(self, spec: TableSpec) -> bool:
+        _require_plain_name(spec)
         with self._transaction() as statement:
             connection = statement.getConnection()
             catalogue = connection.getMetaData()
             name = spec.name.upper() if catalogue.storesUpperCaseIdentifiers() else spec.name
-            return catalogue.getTables(None, connection.getSchema(), name, None).next()
+            # The name is taken as a pattern, in which an underscore matches any character.
+            matches = catalogue.getTables(None, connection.getSchema(), name, None)
+            while matches.next():
+                if matches.getString("TABLE_NAME") == name:
+                    return True
+            return False
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The table under the package's column names, read in ranges of its first numeric key."""
+        _require_plain_name(spec)
         names = _column_names(spec)
         split = next(f'"{names[c]}"' for c in spec.key if spec.columns[c] in ("int", "bigint"))
         with self._transaction() as statement:
@@ -174,5 +187,11 @@ class Database:
             connection.close()
 
 
+def _require_plain_name(spec: TableSpec) -> None:
+    """Table names go into SQL statements unquoted."""
+    if not re.fullmatch("[A-Za-z][A-Za-z0-9_]*", spec.name):
+        raise ConfigurationError(f"{spec.name!r} is no table name: use letters, digits and _")
+
+
 def _column_names(spec: TableSpec) -> dict[str, str]:
     return {c: "ID" if spec.key == (c,) else COLUMN_NAMES[c] for c in spec.columns}
