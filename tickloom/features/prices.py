@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 
 from tickloom.dates import RunDates
 from tickloom.features.indicators import BAR_ATTRIBUTES, HORIZONS, INDICATORS, Indicator
-from tickloom.functions.clauses import extend, named, over
+from tickloom.functions.calendar import date_literal
+from tickloom.functions.clauses import aggregate, extend, named, over
 from tickloom.functions.numbers import finite_or_null
 from tickloom.operators import trailing
 from tickloom.operators.trailing import Statistics, trailing_columns, trailing_rows
@@ -114,11 +115,10 @@ def feature_rows(
         values = f"if(horizon = 0, {_BAR_VALUES}, {values})"
         code = f"if(horizon = 0, {_BAR_CODE}, {code})"
     moves = with_moves(bars, keys, features.price)
-    windows = trailing_rows(moves, keys, features.statistics, horizons, needed)
+    windows = trailing_rows(moves, keys, features.statistics, horizons, needed, dates.cutoff)
     identity = [*keys, "date", *carry]
     return (
-        retained(windows, dates)
-        .selectExpr(*identity, "horizon", f"posexplode({values}) AS (slot, value)")
+        windows.selectExpr(*identity, "horizon", f"posexplode({values}) AS (slot, value)")
         .where("value IS NOT NULL OR horizon = 0")
         .selectExpr(*identity, f"{code} AS attribute_id", "horizon", "value")
     )
@@ -134,10 +134,10 @@ def feature_columns(
 ) -> DataFrame:
     """For each retained bar: ``keys``, date, ``carry`` and a column per series of ``features``."""
     moves = with_moves(bars, keys, features.price)
-    needed = [*carry, "price"]
-    windows = trailing_columns(moves, keys, features.statistics, features.horizons, needed)
+    horizons, needed = features.horizons, [*carry, "price"]
+    windows = trailing_columns(moves, keys, features.statistics, horizons, needed, dates.cutoff)
     values = {name: indicator.value(f"_{h}") for name, (indicator, h) in features.series.items()}
-    return retained(windows, dates).selectExpr(*keys, "date", *carry, *named(values))
+    return windows.selectExpr(*keys, "date", *carry, *named(values))
 
 
 def indicator_values(
@@ -162,13 +162,25 @@ def daily_returns(bars: DataFrame, dates: RunDates) -> DataFrame:
     return returns.selectExpr("symbol", "date", "bar_return AS value")
 
 
+def last_year_returns(bars: DataFrame, dates: RunDates) -> DataFrame:
+    """The last year of ``daily_returns``. Of older bars, only each symbol's last open is shuffled."""
+    is_recent = f"date > {date_literal(dates.year_ago)}"
+    needed = aggregate(
+        extend(bars.where(f"{is_recent} OR open_price IS NOT NULL"), day=f"if({is_recent}, date, NULL)"),
+        ["symbol", "day"],
+        open_price="max_by(open_price, date)",
+        date="max(date)",
+    )
+    return daily_returns(needed, dates).where(is_recent)
+
+
 def exponential_averages(
     bars: DataFrame, dates: RunDates, horizons: Sequence[int] = HORIZONS
 ) -> DataFrame:
     """symbol, date, horizon and value of the averages that the MACD histogram is made from."""
     average = {"value": trailing.exponential_mean("open_price")}
-    averages = trailing_rows(bars, SYMBOL, average, horizons)
-    return retained(averages, dates).where("value IS NOT NULL")
+    averages = trailing_rows(bars, SYMBOL, average, horizons, since=dates.cutoff)
+    return averages.where("value IS NOT NULL")
 
 
 def price_channels(
@@ -178,7 +190,7 @@ def price_channels(
     low, high = trailing.lowest("low_price"), trailing.highest("high_price")
     bounds = {"low": low, "high": high, "last_low": low.delayed(1), "last_high": high.delayed(1)}
     return (
-        retained(trailing_rows(bars, SYMBOL, bounds, horizons, ["open_price"]), dates)
+        trailing_rows(bars, SYMBOL, bounds, horizons, ["open_price"], dates.cutoff)
         .where("low IS NOT NULL OR high IS NOT NULL")
         .selectExpr(
             "symbol",

@@ -1,30 +1,45 @@
 """Each series' most correlated partners within its group, exactly.
 
-An exact answer has to look at every pair, but no pair ever becomes a row. A group is cut into
-blocks of series, and each pair of blocks is one task that does a few matrix products and emits only
-the best partners per series. A large group so becomes many bounded tasks.
+An exact answer has to look at every pair, but no pair ever becomes a row. A group's series are
+packed once, ordered by their date spans, and cut into sides that hold a bounded number of values.
+Each two sides that can share enough dates are one task. It multiplies them block by block and emits
+only the best partners per series, so a large group becomes many bounded tasks.
 """
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement, product
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from tickloom.functions.clauses import aggregate, extend
+from tickloom.folders import Storing, materialized, scratch_tables
+from tickloom.functions.clauses import aggregate, extend, so_far
+from tickloom.operators.joins import broadcast_if_few
 from tickloom.operators.latest import top_rows
 
+# A series is shuffled once per side that it meets. However short, it weighs as so many values.
+VALUES_PER_SIDE = 4_000_000
+LEAST_WEIGHT = 250
+
 BLOCK_SIZE = 500
 RANKING_DECIMALS = 9
 
 _DAYS_PER_STEP = 256
+_PAIRS_PER_STEP = 256
 
 # Below this share of the sum of squares, a variance from matrix products has lost too many digits.
 _TRUSTED_VARIANCE = 1e-4
 
 
 def strongest_partners(
-    values: DataFrame, members: DataFrame, count: int, min_shared: int, block_size: int = BLOCK_SIZE
+    values: DataFrame,
+    members: DataFrame,
+    count: int,
+    min_shared: int,
+    block_size: int = BLOCK_SIZE,
+    values_per_side: int = VALUES_PER_SIDE,
 ) -> DataFrame:
     """group_id, name, place, partner, n_shared and correlation of each member's best partners.
 
@@ -32,47 +47,70 @@ def strongest_partners(
     and name. A pair's Pearson correlation is taken over just the dates that both have, of which it
     needs ``min_shared``, with neither side constant. Ties go to the smaller partner.
     """
-    series = aggregate(
-        values, ["name"], points="collect_list(struct(unix_date(date) AS day, value))"
+    packed = aggregate(
+        extend(values, day="unix_date(date)"),
+        ["name"],
+        points="sort_array(collect_list(struct(day, value)))",
+        first="min(day)",
+        last="max(day)",
+        span="max(day) div 32 * 1000000 + min(day) div 32",
+        weight=f"greatest(count(*), {LEAST_WEIGHT})",
     ).where(f"size(points) >= {min_shared}")
-    sizes = aggregate(members, ["group_id"], n_blocks=f"ceil(count(*) / {block_size})")
-    blocked = extend(members.join(sizes, "group_id"), block="pmod(xxhash64(name), n_blocks)")
-    copies = extend(series.join(blocked, "name"), other="explode(sequence(0, n_blocks - 1))")
-    tiles = copies.selectExpr(
-        "group_id",
-        "least(block, other) AS first_block",
-        "greatest(block, other) AS second_block",
-        "block",
-        "name",
-        "points.day AS days",
-        "points.value AS numbers",
-    )
+    series = extend(packed, days="points.day", numbers="points.value").drop("points")
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        return _best_in_tile(tile, count, min_shared)
+        sides = [
+            [side[i : i + block_size].sort_values("name") for i in range(0, len(side), block_size)]
+            for _, side in tile.sort_values("span").groupby("side")
+        ]
+        pairs = product(*sides) if len(sides) == 2 else combinations_with_replacement(sides[0], 2)
+        found = pd.concat(_best_between(*pair, count, min_shared) for pair in pairs)
+        best = found.sort_values(["strength", "partner"], ascending=[False, True])
+        return best.groupby("name").head(count).assign(group_id=tile["group_id"].iloc[0])
 
     schema = (
         f"group_id {dict(members.dtypes)['group_id']}, name string, partner string,"
         " n_shared bigint, correlation double, strength double"
     )
-    best = tiles.groupBy("group_id", "first_block", "second_block").applyInPandas(compare, schema)
-    return top_rows(best, ["group_id", "name"], "strength DESC, partner", count).select(
-        "group_id", "name", "place", "partner", "n_shared", "correlation"
+    with scratch_tables() as stored:
+        tiles = _tiles(stored(series.join(members, "name")), values_per_side, min_shared, stored)
+        best = tiles.groupBy("group_id", "low", "high").applyInPandas(compare, schema)
+        ranked = top_rows(best, ["group_id", "name"], "strength DESC, partner", count)
+        return materialized(
+            ranked.select("group_id", "name", "place", "partner", "n_shared", "correlation")
+        )
+
+
+def _tiles(series: DataFrame, values_per_side: int, min_shared: int, stored: Storing) -> DataFrame:
+    """Each series with its side, once for every pair of sides ``low`` and ``high`` that needs it."""
+    spans = aggregate(series, ["group_id", "span"], total="sum(weight)")
+    starts = extend(spans, start=f"sum(total) {so_far(['group_id'], 'span')} - total")
+    sided = extend(
+        series.join(broadcast_if_few(stored(starts)), ["group_id", "span"]),
+        side=f"(start + pmod(xxhash64(name), total)) div {values_per_side}",
+    )
+    sides = aggregate(sided, ["group_id", "side"], first="min(first)", last="max(last)")
+    overlapping = sides.join(sides.toDF("group_id", "other", "since", "until"), "group_id").where(
+        f"least(last, until) - greatest(first, since) + 1 >= {min_shared}"
     )
+    pairs = overlapping.selectExpr(
+        "group_id", "side", "least(side, other) AS low", "greatest(side, other) AS high"
+    )
+    copies = sided.join(broadcast_if_few(stored(pairs)), ["group_id", "side"])
+    return copies.select("group_id", "low", "high", "side", "span", "name", "days", "numbers")
 
 
-def _best_in_tile(tile: pd.DataFrame, count: int, min_shared: int) -> pd.DataFrame:
-    tile = tile.sort_values("name")
-    names = tile["name"].to_numpy()
-    days, column = np.unique(np.concatenate(tile["days"].to_list()), return_inverse=True)
-    matrix = np.full((len(tile), len(days)), np.nan)
-    row = np.repeat(np.arange(len(tile)), tile["days"].map(len))
-    matrix[row, column] = np.concatenate(tile["numbers"].to_list())
+def _best_between(a: pd.DataFrame, b: pd.DataFrame, count: int, min_shared: int) -> pd.DataFrame:
+    both = a if a is b else pd.concat([a, b])
+    names = both["name"].to_numpy()
+    days, column = np.unique(np.concatenate(both["days"].to_list()), return_inverse=True)
+    matrix = np.full((len(both), len(days)), np.nan)
+    row = np.repeat(np.arange(len(both)), both["days"].map(len))
+    matrix[row, column] = np.concatenate(both["numbers"].to_list())
 
-    left = np.flatnonzero(tile["block"] == tile["first_block"])
-    right = np.flatnonzero(tile["block"] == tile["second_block"])
-    shared, correlation = _correlations(matrix[left], matrix[right], min_shared)
-    if np.array_equal(left, right):
+    left, right = np.arange(len(a)), np.arange(len(both) - len(b), len(both))
+    shared, correlation = _correlations(matrix[: len(a)], matrix[-len(b) :], min_shared)
+    if a is b:
         correlation = np.where(left[:, None] < right, correlation, correlation.T)
         np.fill_diagonal(correlation, np.nan)
         sides = [(left, right, shared, correlation)]
@@ -86,7 +124,7 @@ def _best_in_tile(tile: pd.DataFrame, count: int, min_shared: int) -> pd.DataFra
         i, j = np.repeat(np.arange(len(own)), best.shape[1]), best.ravel()
         pairs = {"name": names[own[i]], "partner": names[others[j]], "n_shared": n_shared[i, j]}
         found.append(pd.DataFrame(pairs).assign(correlation=values[i, j], strength=strength[i, j]))
-    return pd.concat(found).dropna().assign(group_id=tile["group_id"].iloc[0])
+    return pd.concat(found).dropna()
 
 
 def _correlations(a: np.ndarray, b: np.ndarray, min_shared: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,12 +135,22 @@ def _correlations(a: np.ndarray, b: np.ndarray, min_shared: int) -> tuple[np.nda
         correlation = (products - sum_x * sum_y / n) / np.sqrt(spread_x * spread_y)
     doubtful = spread_x < _TRUSTED_VARIANCE * squares_x
     doubtful |= spread_y < _TRUSTED_VARIANCE * squares_y
-    for i, j in np.argwhere(doubtful & (n >= min_shared)):
-        pair = np.stack([a[i], b[j]])[:, ~np.isnan(a[i] + b[j])]
-        correlation[i, j] = np.corrcoef(pair)[0, 1] if np.ptp(pair, axis=1).all() else np.nan
+    redone = np.argwhere(doubtful & (n >= min_shared))
+    for start in range(0, len(redone), _PAIRS_PER_STEP):
+        i, j = redone[start : start + _PAIRS_PER_STEP].T
+        correlation[i, j] = _centred_correlations(a[i], b[j])
     return n.astype(np.int64), np.where(n >= min_shared, correlation.clip(-1, 1), np.nan)
 
 
+def _centred_correlations(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The correlation of each row of ``a`` with the same row of ``b``; NaN if either is constant."""
+    pairs = np.where(np.isnan(a + b), np.nan, [a, b])
+    varies = (np.nanmin(pairs, axis=2) < np.nanmax(pairs, axis=2)).all(axis=0)
+    x, y = np.nan_to_num(pairs - np.nanmean(pairs, axis=2, keepdims=True))
+    scale = np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
+    return (x * y).sum(axis=1) / np.where(varies, scale, np.nan)
+
+
 def _shared_sums(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each pair of rows, the sums of 1, x, y, x*x, y*y and x*y over the days that both have.
 

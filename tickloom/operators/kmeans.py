@@ -1,26 +1,34 @@
-"""k-means that finds a good optimum in very few passes over the points.
+"""k-means with many restarts, all of which share each pass over the points.
 
-One run of k-means often ends in a poor optimum, and every restart on a cluster costs dozens of
-passes. So Spark first counts the points into a bounded grid, the restarts run on that summary, and
-Lloyd passes over all points finish the best of them.
+One run of k-means often ends in a poor optimum, and separate restarts would each cost dozens of
+passes. Here every pass advances all runs at once, from seeding (k-means++) to settling, and only
+their sums per cluster are collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tickloom.folders import temporary
 from tickloom.functions.clauses import aggregate, extend
 from tickloom.functions.numbers import double
+from tickloom.operators.arrays import summed, sums_by, vectors_of
 
-MAX_GRID_CELLS = 20_000
-RESTARTS = 25
-MAX_PASSES = 50
+log = logging.getLogger(__name__)
 
-# The passes end when at most this share of the points changes its cluster.
+RESTARTS = 32
+MAX_PASSES = 200
+
+# The best run has settled when at most this share of the points changes its cluster. It is chosen
+# once no other run still lowers its cost by more than the second share.
 SETTLED_SHARE = 0.001
+STALLED_GAIN = 0.05
 
 
 def standardized(rows: DataFrame, values: Sequence[str]) -> list[str]:
@@ -37,17 +45,16 @@ def standardized(rows: DataFrame, values: Sequence[str]) -> list[str]:
 def with_clusters(rows: DataFrame, coordinates: Sequence[str], k: int) -> DataFrame:
     """Add ``cluster``: one of ``k`` non-empty clusters, or one per distinct point if fewer.
 
-    ``coordinates`` are finite SQL expressions of about unit scale. ``rows`` is read several times.
+    ``coordinates`` are finite SQL expressions. If the passes don't settle, a warning is logged.
     """
-    axes = [f"x{axis}" for axis in range(len(coordinates))]
-    points = rows.selectExpr(*coordinates).toDF(*axes)
-    cells = _grid_summary(points, k)
-    if len(cells) == 0:
-        return extend(rows, cluster="0")
-    random = np.random.default_rng(0)
-    fits = [fit_centres(cells[:, 1:], cells[:, 0], k, random) for _ in range(RESTARTS)]
-    centres = min(fits, key=lambda fit: fit[1])[0]
-    return extend(rows, cluster=_nearest(coordinates, _refined(points, centres)))
+    located = rows.selectExpr(f"CAST(array({', '.join(coordinates)}) AS array<double>) AS vector")
+    counted = aggregate(located, ["vector"], weight="count(*)", draw="xxhash64(vector)")
+    with temporary(counted) as points:
+        runs = np.empty((RESTARTS, 0, len(coordinates)))
+        for _ in range(min(k, points.count())):
+            runs = np.concatenate([runs, _next_seeds(points, runs)[:, None]], axis=1)
+        cluster = _nearest(coordinates, _best_centres(points, runs)) if runs.size else "0"
+    return extend(rows, cluster=cluster)
 
 
 def numbered_by(clustered: DataFrame, measure: str, name: str) -> DataFrame:
@@ -58,72 +65,59 @@ def numbered_by(clustered: DataFrame, measure: str, name: str) -> DataFrame:
     return extend(clustered, **{name: number}).drop("cluster")
 
 
-def fit_centres(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator, passes: int = 100
-) -> tuple[np.ndarray, float]:
-    """Up to ``k`` centres for a bounded set of weighted points, and the total squared distance."""
-    chosen, gaps = [], np.full(len(points), np.inf)
-    while len(chosen) < k and gaps.any():
-        odds = weights * gaps if chosen else weights
-        chosen.append(points[random.choice(len(points), p=odds / odds.sum())])
-        gaps = np.minimum(gaps, ((points - chosen[-1]) ** 2).sum(axis=1))
-    centres, labels = np.array(chosen), None
-    for _ in range(passes):
-        previous, labels = labels, squared_distances(points, centres).argmin(axis=1)
-        if np.array_equal(previous, labels):
-            break
-        mass = np.bincount(labels, weights, len(centres))
-        sums = np.column_stack([np.bincount(labels, weights * x, len(centres)) for x in points.T])
-        centres[mass > 0] = sums[mass > 0] / mass[mass > 0, None]
-    return centres, float(weights @ ((points - centres[labels]) ** 2).sum(axis=1))
-
-
-def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    distances = a @ (-2 * b.T)
-    distances += (b * b).sum(axis=1)
-    distances += (a * a).sum(axis=1)[:, None]
-    return distances
-
-
-def _grid_summary(points: DataFrame, k: int) -> np.ndarray:
-    """Count and mean point of each occupied cell. Cells widen towards the outliers."""
-    axes = points.columns
-    totals = {"n_points": "count(*)"} | {f"mean_{axis}": f"avg({axis})" for axis in axes}
-
-    def summarize(cell: Sequence[str]) -> list:
-        located = extend(points, cell=f"array({', '.join(cell)})")
-        return aggregate(located, ["cell"], **totals).drop("cell").take(MAX_GRID_CELLS + 1)
-
-    resolution = 32.0
-    while True:
-        cells = summarize([f"rint(asinh({axis}) * {double(resolution)})" for axis in axes])
-        if len(cells) <= MAX_GRID_CELLS:
-            break
-        resolution /= 2
-    if len(cells) < k:
-        cells = summarize(axes)
-    return np.array(sorted(cells), float)
-
-
-def _refined(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    axes = points.columns
-    means = {f"mean_{axis}": f"avg({axis})" for axis in axes}
-    before = "-1"
+def _gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+
+def _next_seeds(points: DataFrame, runs: np.ndarray) -> np.ndarray:
+    """For each run, a point drawn with odds by its squared distance to the run's centres.
+
+    Each point waits a pseudo-random time at that rate, and the first to arrive is the draw.
+    """
+
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            vectors, firsts = vectors_of(batch), []
+            for run, centres in enumerate(runs):
+                bits = pd.util.hash_array(batch["draw"].to_numpy() + run + RESTARTS * len(centres))
+                gaps = _gaps(vectors, centres).min(axis=1) if len(centres) else 1
+                with np.errstate(divide="ignore"):
+                    waits = -np.log((bits + 1.0) / 2.0**64) / (batch["weight"].to_numpy() * gaps)
+                firsts.append({"run": run, "wait": waits.min(), "vector": vectors[waits.argmin()]})
+            yield pa.RecordBatch.from_pylist(firsts)
+
+    arrivals = points.mapInArrow(race, "run bigint, wait double, vector array<double>")
+    winners = aggregate(arrivals, ["run"], vector="min_by(vector, wait)").collect()
+    return np.array([vector for _, vector in sorted(winners)])
+
+
+def _best_centres(points: DataFrame, runs: np.ndarray) -> np.ndarray:
+    earlier, earlier_costs = runs, np.full(len(runs), np.inf)
     for _ in range(MAX_PASSES):
-        nearest = _nearest(axes, centres)
-        clusters = aggregate(
-            extend(points, cluster=nearest, before=before),
-            ["cluster"],
-            n_points="count(*)",
-            n_moved="count_if(cluster != before)",
-            **means,
-        ).collect()
-        if sum(c.n_moved for c in clusters) <= SETTLED_SHARE * sum(c.n_points for c in clusters):
-            break
-        for cluster in clusters:
-            centres[cluster.cluster] = [cluster[mean] for mean in means]
-        before = nearest
-    return centres
+        totals = _cluster_totals(points, runs, earlier)
+        sizes, moved, costs = totals[..., :3].sum(axis=1).T
+        best, stalled = costs.argmin(), costs >= (1 - STALLED_GAIN) * earlier_costs
+        if stalled.all() and moved[best] <= SETTLED_SHARE * sizes[best]:
+            return runs[best]
+        earlier, earlier_costs = runs, costs
+        runs = np.divide(totals[..., 3:], totals[..., :1], runs.copy(), where=totals[..., :1] > 0)
+    log.warning("k-means did not settle in %d passes; %d points still move", MAX_PASSES, moved[best])
+    return runs[best]
+
+
+def _cluster_totals(points: DataFrame, runs: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """Per run and cluster: its points, those new to it, its cost, and its coordinate sums."""
+
+    def measure(batch: pa.RecordBatch) -> np.ndarray:
+        vectors, weights, totals = vectors_of(batch), batch["weight"].to_numpy()[:, None], []
+        for centres, before in zip(runs, earlier):
+            gaps = _gaps(vectors, centres)
+            moved = gaps.argmin(axis=1) != _gaps(vectors, before).argmin(axis=1)
+            values = np.column_stack([np.ones(len(batch)), moved, gaps.min(axis=1), vectors])
+            totals.append(sums_by(gaps.argmin(axis=1), weights * values, len(centres)))
+        return np.array(totals)
+
+    return summed(points, measure, (*runs.shape[:2], runs.shape[2] + 3))
 
 
 def _nearest(coordinates: Sequence[str], centres: np.ndarray) -> str:

@@ -12,13 +12,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
+from tickloom.functions.calendar import date_literal
 from tickloom.functions.clauses import named, over, shifted
 from tickloom.operators import sliding
 from tickloom.operators.reshape import unfold
@@ -153,10 +156,12 @@ def trailing_rows(
     statistics: Statistics,
     horizons: Sequence[int],
     carry: Sequence[str] = (),
+    since: date = date.min,
 ) -> DataFrame:
     """``keys``, date, ``carry``, horizon and the statistics: one row per input row and horizon.
 
-    Horizon 0 stands for the row itself and has only null statistics.
+    Horizon 0 stands for the row itself and has only null statistics. Rows dated before ``since``
+    warm up the windows and are left out.
     """
     keep = list(dict.fromkeys([*keys, "date", *carry]))
     windows = [horizon for horizon in horizons if horizon]
@@ -165,7 +170,8 @@ def trailing_rows(
             {"horizon": str(h)} | {name: f"{name}_{h}" if h else "NULL" for name in statistics}
             for h in horizons
         ]
-        return unfold(trailing_columns(rows, keys, statistics, windows, carry), keep, records)
+        wide = trailing_columns(rows, keys, statistics, windows, carry, since)
+        return unfold(wide, keep, records)
 
     def lay_out(results: Results, size: int) -> Iterator[list[pa.Array]]:
         nothing = pa.nulls(size, pa.float64())
@@ -175,7 +181,7 @@ def trailing_rows(
 
     added = [StructField("horizon", IntegerType())]
     added += [StructField(name, DoubleType()) for name in statistics]
-    return _arrow_pass(rows, keys, keep, statistics, windows, lay_out, added)
+    return _arrow_pass(rows, keys, keep, statistics, windows, since, lay_out, added)
 
 
 def trailing_columns(
@@ -184,6 +190,7 @@ def trailing_columns(
     statistics: Statistics,
     horizons: Sequence[int],
     carry: Sequence[str] = (),
+    since: date = date.min,
 ) -> DataFrame:
     """``keys``, date, ``carry`` and a column ``NAME_H`` for each statistic and horizon."""
     keep = list(dict.fromkeys([*keys, "date", *carry]))
@@ -195,13 +202,14 @@ def trailing_columns(
             for name, statistic in statistics.items()
             for h in horizons
         }
-        return rows.selectExpr(*keep, *projected).selectExpr(*keep, *named(values))
+        wide = rows.selectExpr(*keep, *projected).selectExpr(*keep, *named(values))
+        return wide.where(f"date >= {date_literal(since)}")
 
     def lay_out(results: Results, size: int) -> Iterator[list[pa.Array]]:
         yield [results[cell] for cell in cells]
 
     added = [StructField(f"{name}_{horizon}", DoubleType()) for name, horizon in cells]
-    return _arrow_pass(rows, keys, keep, statistics, horizons, lay_out, added)
+    return _arrow_pass(rows, keys, keep, statistics, horizons, since, lay_out, added)
 
 
 def _fits_plain_frames(statistics: Statistics, horizons: Sequence[int]) -> bool:
@@ -223,6 +231,7 @@ def _arrow_pass(
     keep: Sequence[str],
     statistics: Statistics,
     horizons: Sequence[int],
+    since: date,
     lay_out: Callable[[Results, int], Iterator[list[pa.Array]]],
     added: Sequence[StructField],
 ) -> DataFrame:
@@ -236,8 +245,10 @@ def _arrow_pass(
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_series(batches):
-            for columns in lay_out(_evaluate(batch, statistics, inputs, horizons), len(batch)):
-                yield pa.record_batch([*batch.columns[: len(keep)], *columns], names=names)
+            wanted = pc.greater_equal(batch["date"], since).to_numpy(zero_copy_only=False)
+            own = batch.select(keep).filter(wanted)
+            for columns in lay_out(_evaluate(batch, statistics, inputs, horizons, wanted), len(own)):
+                yield pa.record_batch([*own.columns, *columns], names=names)
 
     return prepared.sortWithinPartitions(*keys, "date").mapInArrow(compute, schema)
 
@@ -247,6 +258,7 @@ def _evaluate(
     statistics: Statistics,
     inputs: dict[str, list[str]],
     horizons: Sequence[int],
+    wanted: np.ndarray,
 ) -> Results:
     """Statistics that differ only in their delay share one calculation."""
     position, undelayed, results = batch["_position"].to_numpy(), {}, {}
@@ -258,7 +270,7 @@ def _evaluate(
                 undelayed[base] = statistic.in_arrays(position, horizons, *arrays)
         for horizon, values in zip(horizons, undelayed[base]):
             delayed = sliding.shift(position, statistic.delay, values)
-            results[name, horizon] = pa.array(delayed, from_pandas=True)
+            results[name, horizon] = pa.array(delayed[wanted], from_pandas=True)
     return results
 
 
