@@ -48,6 +48,9 @@ def test_volatility_forecast_beats_carrying_the_present_forward(spark, medium_ta
     assert scored["date"].min() >= date(2025, 1, 1)
     assert np.isfinite(scored["forecast"]).all() and (scored["forecast"] >= 0).all()
     assert errors["forecast"] < errors["current_volatility"]
+    earlier = f"FROM ({duckdb_sql.VOLATILITY}) WHERE horizon = 20 AND date < DATE '2025-01-01'"
+    training_median = np.median(run_sql(earlier, medium_tables)["value"])
+    assert errors["forecast"] < (scored["target"] - training_median).abs().mean()
 
 
 @pytest.mark.parametrize(
@@ -163,6 +166,21 @@ def test_segments_are_stable_and_numbered_by_their_least_symbols(spark, folder):
     assert (nearest == segment).all()
 
 
+def test_segments_come_near_the_best_of_many_restarts(spark, large_tables):
+    found = queries.symbol_segments(spark, large_tables).toPandas().set_index("symbol")
+    segment = found.pop("segment")
+    points = (found - found.mean()) / found.std(ddof=0)
+    random, values, costs = np.random.default_rng(0), points.to_numpy(), []
+    for _ in range(500):
+        centres = random.choice(values, 5, replace=False)
+        for _ in range(30):
+            gaps = ((values[:, None] - centres) ** 2).sum(axis=2)
+            centres = [values[gaps.argmin(1) == k].mean(0) for k in set(gaps.argmin(1))]
+        costs.append(gaps.min(axis=1).sum())
+    cost = ((points - points.groupby(segment).transform("mean")) ** 2).to_numpy().sum()
+    assert len(points) >= 100 and cost <= 1.25 * min(costs)
+
+
 def test_regimes_recover_planted_calm_and_stress(spark):
     levels = np.repeat([0.003, 0.04, 0.011, 0.003, 0.04], 300)
     prices = 100 * np.exp((np.random.default_rng(0).normal(size=len(levels)) * levels).cumsum())
@@ -196,3 +214,19 @@ def test_planted_anomalies_get_the_highest_scores_and_the_right_verdicts(spark):
         ("S3", day[30]): "large_move",
         ("S4", day[100]): "bad_print",
     }
+
+
+def test_spikes_at_the_ends_and_in_a_row_blame_no_neighbour_and_are_no_splits(spark):
+    spikes = {"FIRST": [0], "SECOND": [1], "START": [0, 1], "PAIR": [40, 41], "LATE": [98]}
+    spikes |= {"LAST": [99], "END": [98, 99]}
+    rows, day = [], weekdays("2024-01-02", 100)
+    for seed, (symbol, places) in enumerate(spikes.items()):
+        walk = random_walk(seed, 100)
+        walk[places] *= 10
+        rows += history(symbol, walk)
+    scored = anomalies.anomaly_scores(bars_of(spark, rows), STOCKS.empty(spark)).collect()
+    assert {(row.symbol, row.date): row.verdict for row in scored if row.score >= 0.5} == {
+        (symbol, day[place]): "unconfirmed" if 99 in places else "bad_print"
+        for symbol, places in spikes.items()
+        for place in places
+    }

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tickloom.folders import materialized
 from tickloom.functions.clauses import aggregate, extend, named, over
 from tickloom.functions.numbers import double
+from tickloom.operators.joins import hot_key_lookup
 from tickloom.schemas import PRICES
 from tickloom.sources.bars import SYMBOL
 from tickloom.sources.symbols import sector_members
@@ -21,8 +22,12 @@ DEFAULT_SIZE, MIN_SIZE = double(0.01), double(0.001)
 # A sector has a common move on the days when at least this many of its members trade.
 MIN_MEMBERS = 3
 
+# A price is held against the medians of so many bars on either side. A side shows a lasting level
+# only if it has the second number of them.
+NEIGHBOURS, MIN_NEIGHBOURS = 5, 3
+
 # The usual ratios of splits and reverse splits, and how near one a jump must come, in log price.
-SPLIT_RATIOS = (1.5, 2, 3, 4, 5, 8, 10, 20)
+SPLIT_RATIOS = (1.5, 2, 3, 4, 5, 6, 8, 10, 15, 20, 25, 30, 50, 100)
 SPLIT_TOLERANCE = double(0.08)
 
 _MEASURES = ("jump", "spread")
@@ -32,17 +37,20 @@ def anomaly_scores(bars: DataFrame, stocks: DataFrame) -> DataFrame:
     """symbol, date, bar_id, a ``score`` from 0 to 1 and a ``verdict`` for every bar.
 
     Two measures are compared with their medians, which bad bars can't inflate: the jump of the
-    price beyond its sector's move that day, and the spread between the bar's own prices. They are
-    reported as jump_multiple and spread_multiple. A suspect bar is a ``bad_print`` if a price isn't
-    positive, its prices disagree, or the next bar undoes the jump; an ``unadjusted_split`` if the
-    jump lasts and has a split's ratio; and else a ``large_move``. Other bars are ``ordinary``.
+    price from the bars around it, beyond its sector's move that day, and the spread between the
+    bar's own prices. They are reported as jump_multiple and spread_multiple.
+
+    A suspect bar is a ``bad_print`` if a price isn't positive, its prices disagree, or the bars
+    after it don't keep its level. Otherwise it is ``unconfirmed`` until three more bars have come;
+    then it is an ``unadjusted_split`` if its step has a split's ratio, and else a ``large_move``.
+    Other bars are ``ordinary``.
     """
     home_sectors = aggregate(sector_members(stocks), SYMBOL, sector_id="min(sector_id)")
     measured = materialized(_measured(bars).join(home_sectors, "symbol", "left"))
     sector_moves = aggregate(
-        measured.where("sector_id IS NOT NULL AND jump IS NOT NULL"),
+        measured.where("sector_id IS NOT NULL AND step IS NOT NULL"),
         ["date", "sector_id"],
-        sector_move=f"if(count(*) >= {MIN_MEMBERS}, percentile_approx(jump, 0.5, 100), 0)",
+        sector_move=f"if(count(*) >= {MIN_MEMBERS}, percentile_approx(step, 0.5, 100), 0)",
     )
     compared = extend(
         measured.join(_typical_sizes(measured), "symbol").join(
@@ -52,7 +60,7 @@ def anomaly_scores(bars: DataFrame, stocks: DataFrame) -> DataFrame:
         spread_multiple="spread / typical_spread",
     )
     worst = "greatest(jump_multiple, spread_multiple, 0)"
-    misfit = ", ".join(f"abs(abs(jump) - ln({ratio}))" for ratio in SPLIT_RATIOS)
+    misfit = ", ".join(f"abs(abs(step) - ln({ratio}))" for ratio in SPLIT_RATIOS)
     return compared.selectExpr(
         "symbol",
         "date",
@@ -61,7 +69,8 @@ def anomaly_scores(bars: DataFrame, stocks: DataFrame) -> DataFrame:
         f"""CASE
             WHEN impossible OR spread_multiple >= {SUSPECT_MULTIPLE} THEN 'bad_print'
             WHEN {worst} < {SUSPECT_MULTIPLE} THEN 'ordinary'
-            WHEN abs(jump + next_jump) < abs(jump) / 2 THEN 'bad_print'
+            WHEN abs(from_after) > abs(jump) / 2 THEN 'bad_print'
+            WHEN NOT has_sequel THEN 'unconfirmed'
             WHEN least({misfit}) < {SPLIT_TOLERANCE} THEN 'unadjusted_split'
             ELSE 'large_move' END AS verdict""",
         "jump_multiple",
@@ -70,22 +79,42 @@ def anomaly_scores(bars: DataFrame, stocks: DataFrame) -> DataFrame:
 
 
 def _measured(bars: DataFrame) -> DataFrame:
-    """The jump is taken from the nearer of the last two bars, so a spike's successor has none."""
-    prices, window = ", ".join(PRICES), over(SYMBOL)
+    """A bar jumps if it leaves the level before it, and either starts a new one or stands alone.
+
+    So neither the bar after a spike nor those after a split do. Near the ends of a history, only
+    the side with enough bars counts.
+    """
+    prices, window = ", ".join(PRICES), over([*SYMBOL, "level IS NULL"])
     logs = ", ".join(f"ln({price})" for price in PRICES)
-    levels = extend(bars, level=f"coalesce({logs})")
-    steps = extend(
-        levels,
-        from_last=f"level - lag(level) IGNORE NULLS {window}",
-        from_second_last=f"level - lag(level, 2) IGNORE NULLS {window}",
-        next_jump=f"lead(level) IGNORE NULLS {window} - level",
+
+    def levels(shift: str) -> str:
+        shifted = (f"{shift}(level, {n + 1}) {window}" for n in range(NEIGHBOURS))
+        return f"array_compact(array({', '.join(shifted)}))"
+
+    def from_median(side: str) -> str:
+        middles = (f"get(sort_array({side}), int((size({side}) - {odd}) div 2))" for odd in (0, 1))
+        return f"level - ({' + '.join(middles)}) / 2"
+
+    around = extend(extend(bars, level=f"coalesce({logs})"), before=levels("lag"), after=levels("lead"))
+    compared = extend(
+        around,
+        step="level - get(before, 0)",
+        from_before=from_median("before"),
+        from_after=from_median("after"),
+        has_past=f"size(before) >= {MIN_NEIGHBOURS}",
+        has_sequel=f"size(after) >= {MIN_NEIGHBOURS}",
     )
-    return steps.selectExpr(
+    return compared.selectExpr(
         "symbol",
         "date",
         "bar_id",
-        "if(abs(from_second_last) < abs(from_last), from_second_last, from_last) AS jump",
-        "next_jump",
+        f"""CASE WHEN has_past AND has_sequel
+                THEN signum(from_before) * least(abs(from_before), greatest(abs(step), abs(from_after)))
+            WHEN has_past THEN from_before WHEN has_sequel THEN from_after
+            ELSE {from_median("concat(before, array(level), after)")} END AS jump""",
+        "step",
+        "from_after",
+        "has_sequel",
         f"greatest({logs}) - least({logs}) AS spread",
         f"least({prices}) <= 0 AS impossible",
     )
@@ -109,4 +138,5 @@ def _typical_sizes(measured: DataFrame) -> DataFrame:
         typical[f"typical_{m}"] = f"greatest({MIN_SIZE}, {blend})"
     symbols = aggregate(measured, ["symbol", "sector_id"], **own)
     sectors = aggregate(symbols.where("sector_id IS NOT NULL"), ["sector_id"], **sector)
-    return symbols.join(sectors, "sector_id", "left").selectExpr("symbol", *named(typical))
+    blended = symbols.join(hot_key_lookup(sectors), "sector_id", "left")
+    return blended.selectExpr("symbol", *named(typical))
