@@ -4,6 +4,7 @@ Everything here, the deliberately corrupted dates and responses included, is mad
 """
 
 import json
+from datetime import date, timedelta
 from math import inf, nan
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from tests.builders import (
     market,
     monthly_body,
     random_walk,
+    release,
     response,
     stock,
     weekdays,
@@ -41,6 +43,15 @@ def write(folder: Path) -> str:
         sectors=[{"sector_id": 1, "description": 'Tools, "heavy"'}, {"sector_id": 2}],
         attribute_codes=[{"attribute_id": i, "attribute_name": f"code {i}"} for i in range(1, 13)],
         macro_payloads=_responses(),
+        macro_releases=_releases(),
+        symbol_exchanges=[
+            {"symbol": symbol, "exchange_id": exchange_id}
+            for symbol, exchange_id in [("LATE", 1), ("EARLY", 2), ("late", 3), ("LONG", None)]
+        ],
+        exchange_holidays=[
+            {"holiday_id": i, "exchange_id": exchange_id, "holiday_date": day and date(2025, 1, day)}
+            for i, (exchange_id, day) in enumerate([(1, 6), (1, 9), (1, 9), (1, 11), (2, None), (None, 8)])
+        ],
         macro_series=[
             {"series_id": series_id, "indicator_kind": kind, "area": None if i == 5 else "Land"}
             for i, (series_id, kind) in enumerate(kinds.items())
@@ -121,3 +132,17 @@ def _responses() -> list[dict]:
         response("TWICE", '{"observations": [7, {"date": "2000-01-01", "value": 4}, {}]}', 1),
     ]
     return rows + rows[::4]
+
+
+def _releases() -> list[dict]:
+    """Figures that come late, early, twice on one day, without a date, or are revised to nothing."""
+    random, rows = np.random.default_rng(2), []
+    for series_id in ("FEDFUNDS", "CPIAUCNS", "UNRATE", "unrate"):
+        for month in range(20 if series_id == "UNRATE" else 70):
+            observed = date(2020 + month // 12, month % 12 + 1, 1)
+            for delay in random.choice([-20, 35, 35, 40, 100, 400], 2).tolist():
+                value = random.choice([None, nan, inf, 0.0, *random.uniform(1, 9, 12).tolist()])
+                rows.append(release(series_id, observed, observed + timedelta(delay), value))
+    rows += [release("UNRATE", date(2021, month, 1), date(2024, 5, 4), None) for month in range(1, 9)]
+    rows += [release("FEDFUNDS", None, date(2022, 2, 2), 1.0), release("UNRATE", date(2022, 2, 1), None, 1.0)]
+    return rows + rows[::9]

@@ -84,6 +84,11 @@ def national_responses(n_months: int = 72, first: str = "2000-01") -> list[dict]
     ]
 
 
+def release(series_id: str, observed: date | None, released: date | None, value: object) -> dict:
+    dates = {"observation_date": observed, "release_date": released}
+    return {"release_id": next(_ids), "series_id": series_id, **dates, "value": value}
+
+
 def stock(stock_id: int, symbol: str | None, sector_id: int | None = 1) -> dict:
     return {"stock_id": stock_id, "symbol": symbol, "sector_id": sector_id}
 
@@ -106,9 +111,10 @@ def bars_of(spark: SparkSession, rows: Sequence[dict], dates=DEFAULT_DATES) -> D
 
 
 def write_tables(folder: Path, **rows: Sequence[dict]) -> str:
-    """Write all seven input tables; those that aren't named are empty."""
+    """Write all ten input tables; those that aren't named are empty."""
     folder.mkdir(exist_ok=True)
-    landed = (schemas.PRICE_BARS, schemas.MACRO_PAYLOADS, schemas.MACRO_SERIES)
-    for spec in (*landed, *schemas.LIST_TABLES):
+    landed = (schemas.PRICE_BARS, schemas.MACRO_PAYLOADS, schemas.MACRO_RELEASES)
+    catalogues = (schemas.MACRO_SERIES, schemas.SYMBOL_EXCHANGES, schemas.EXCHANGE_HOLIDAYS)
+    for spec in (*landed, *catalogues, *schemas.LIST_TABLES):
         pq.write_table(arrow_table(spec, rows.get(spec.name, [])), folder / f"{spec.name}.parquet")
     return str(folder)

@@ -7,7 +7,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = "price_bars macro_payloads macro_series stocks markets sectors attribute_codes".split()
+TABLES = """
+    price_bars macro_payloads macro_series macro_releases stocks markets sectors attribute_codes
+    symbol_exchanges exchange_holidays
+""".split()
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:

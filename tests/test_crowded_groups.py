@@ -5,6 +5,7 @@ import pytest
 
 from tests.builders import bar, bars_of, frame, history, monthly_body, random_walk, response, stock
 from tests.comparison import assert_same_rows
+from tickloom.analytics.backtests import quintile_backtest
 from tickloom.analytics.market import daily_ranks
 from tickloom.analytics.sectors import sector_returns
 from tickloom.dates import DEFAULT_DATES
@@ -82,3 +83,11 @@ def test_partners_do_not_depend_on_the_block_size(bars):
     whole = strongest_partners(values, members, count=3, min_shared=5)
     assert whole.count() == 180
     assert_same_rows(strongest_partners(values, members, 3, 5, block_size=4), whole)
+    assert_same_rows(strongest_partners(values, members, 3, 5, 4, values_per_side=2500), whole)
+
+
+def test_quintiles(spark):
+    walks = (history(f"S{i}", random_walk(max(i, 9), 30)) for i in range(30))
+    stocks = frame(spark, STOCKS, [stock(i, f"S{i}") for i in range(30)])
+    inputs = bars_of(spark, sum(walks, [])), stocks, DEFAULT_DATES
+    assert_same_rows(quintile_backtest(*inputs, max_group_rows=20), quintile_backtest(*inputs))

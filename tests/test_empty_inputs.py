@@ -9,6 +9,7 @@ EAGER_QUERIES = """
     refresh_all refresh_changed_symbols macro_observations feature_matrix indicator_ranks
     correlation_clusters market_factor similar_symbols similar_price_patterns direction_model
     volatility_forecast walk_forward_returns symbol_segments market_regimes bar_anomaly_scores
+    catch_up_nightly_tables minimum_variance_portfolios feature_correlations indicator_backtest
 """.split()
 
 

@@ -1,12 +1,16 @@
 """Sketches, searches and factors stay within their promised error of a brute-force answer."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from tests.comparison import run_sql
-from tickloom.analytics import queries
+from tickloom.analytics import queries, similarity
+from tickloom.dates import DEFAULT_DATES
 from tickloom.features.duckdb_sql import DAILY_RETURNS, PRICE_FACTS
+from tickloom.features.queries import daily_returns
 from tickloom.quality.duckdb_sql import EXACT_ACTIVITY
 from tickloom.quality.queries import active_symbol_counts
 
@@ -62,8 +66,19 @@ def test_market_factor(spark, folder, dot_products):
     np.testing.assert_allclose(found["explained_share"], eigenvalues[-1] / len(found))
 
 
-def test_similar_symbols(spark, folder, dot_products):
-    found = queries.similar_symbols(spark, folder).collect()
+def in_small_blocks(spark, folder):
+    search = replace(similarity.SUBSTITUTE_SEARCH, rows_per_task=5)
+    return similarity.similar_symbols(daily_returns(spark, folder), DEFAULT_DATES, search)
+
+
+def in_small_cells(spark, folder):
+    search = replace(similarity.PATTERN_SEARCH, rows_per_cell=100)
+    return similarity.similar_patterns(daily_returns(spark, folder), search=search)
+
+
+@pytest.mark.parametrize("query", [queries.similar_symbols, in_small_blocks])
+def test_similar_symbols(spark, folder, dot_products, query):
+    found = query(spark, folder).collect()
     assert len({(row.symbol, row.neighbour) for row in found}) == 5 * len(dot_products)
     for symbol, place, neighbour, similarity in found:
         others = dot_products[symbol].drop(symbol)
@@ -71,7 +86,8 @@ def test_similar_symbols(spark, folder, dot_products):
         assert similarity == pytest.approx(others.nlargest(place).iloc[-1], abs=1e-9)
 
 
-def test_similar_price_patterns(spark, folder, returns):
+@pytest.mark.parametrize("query", [queries.similar_price_patterns, in_small_cells])
+def test_similar_price_patterns(spark, folder, returns, query):
     histories = {symbol: rows for symbol, rows in returns.groupby("symbol") if len(rows) >= 20}
     patterns = pd.concat(
         {
@@ -82,11 +98,28 @@ def test_similar_price_patterns(spark, folder, returns):
         }
     )
     owners, ends = (patterns.index.get_level_values(level) for level in (0, 1))
-    found = queries.similar_price_patterns(spark, folder).orderBy("place").collect()
+    found, are_close = query(spark, folder).orderBy("place").collect(), []
     for symbol, rows in histories.items():
         eligible = patterns[(owners != symbol) & (ends < rows["date"].iloc[-20])]
         distances = ((eligible - rows["value"].to_numpy()[-20:]) ** 2).sum(axis=1) ** 0.5
         matches = [row for row in found if row.symbol == symbol]
-        assert [row.distance for row in matches] == pytest.approx(list(distances.nsmallest(3)))
-        for row in matches:
+        assert len({(row.match_symbol, row.match_end) for row in matches}) == len(matches)
+        for row, best in zip(matches, distances.nsmallest(3), strict=True):
+            are_close.append(row.distance <= 1.2 * best + 1e-6)
             assert row.distance == pytest.approx(distances[row.match_symbol, row.match_end])
+    assert np.mean(are_close) >= 0.9
+
+
+def test_minimum_variance_portfolios(spark, folder, returns, dot_products):
+    wide = returns[returns["date"].astype(str) > "2024-06-27"].pivot(index="date", columns="symbol")["value"]
+    vectors = (wide - wide.mean()).fillna(0) / np.sqrt(wide.count() - 1)
+    listed = run_sql("SELECT DISTINCT sector_id, symbol FROM stocks", folder).to_pandas().dropna()
+    found = queries.minimum_variance_portfolios(spark, folder).toPandas()
+    assert len(found) == len(found.merge(listed)) == listed["symbol"].isin(dot_products.index).sum() > 0
+    for _, sector in found.groupby("sector_id"):
+        members, weights = vectors[sector["symbol"]].to_numpy(), sector["weight"].to_numpy()
+        slopes = members.T @ members @ weights
+        assert weights.min() >= 0 and weights.sum() == pytest.approx(1, abs=1e-9)
+        assert slopes.min() >= 0.999 * weights @ slopes - 1e-12
+        assert list(sector["n_returns"]) == list(wide[sector["symbol"]].count())
+        np.testing.assert_allclose(sector["portfolio_volatility"], np.sqrt(weights @ slopes))

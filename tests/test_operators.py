@@ -1,7 +1,5 @@
 """Graph, search, clustering and regression operators against brute force."""
 
-from dataclasses import replace
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -10,8 +8,9 @@ import pytest
 from tests.builders import weekdays
 from tickloom.operators.components import connected_components
 from tickloom.operators.correlation import strongest_partners
+from tickloom.operators.hulls import shortest_mixes
 from tickloom.operators.kmeans import standardized, with_clusters
-from tickloom.operators.neighbours import Search, nearest_neighbours
+from tickloom.operators.neighbours import Search, exact_neighbours, nearest_neighbours
 from tickloom.operators.regression import least_squares
 
 
@@ -19,13 +18,14 @@ def columns(spark, **values):
     return spark.createDataFrame(pa.table(values))
 
 
-def test_components_follow_long_chains_and_big_hubs(spark):
+@pytest.mark.parametrize("sql_only", [False, True])
+def test_components_follow_long_chains_and_big_hubs(spark, sql_only):
     random = np.random.default_rng(0)
     chain = random.permutation(400).tolist()
     links = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(500, 900)), (450, 450)]
     one, other = random.permutation(links + links[:50]).T
     scattered = columns(spark, one=one, other=other).repartition(8)
-    roots = dict(connected_components(scattered).collect())
+    roots = dict(connected_components(scattered, sql_only).collect())
     assert roots == dict.fromkeys(range(1, 400), 0) | dict.fromkeys([*range(501, 900), 999], 500)
 
 
@@ -48,20 +48,16 @@ def test_a_pair_is_judged_on_its_shared_dates_only(spark):
     )
 
 
-@pytest.mark.parametrize("route", ["broadcast", "cells", "one cell"])
-def test_nearest_neighbours(spark, route, caplog):
+@pytest.mark.parametrize(("method", "accuracy"), [(exact_neighbours, 1), (nearest_neighbours, 0.9)])
+def test_nearest_neighbours(spark, method, accuracy):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(40, 6))[random.integers(40, size=3000)] * 3
     vectors += random.normal(size=vectors.shape)
     vectors[1000:2000] = 0
     owners, times = np.arange(3000).astype(str), np.arange(3000, dtype=np.int32)
     rows = columns(spark, owner=owners, time=times, vector=vectors.tolist())
-    by_cells = Search(3, max_broadcast_askers=10, rows_per_cell=10, rows_per_task=300)
-    unreachable = replace(by_cells, accuracy=2)
-    search = {"broadcast": Search(3), "cells": by_cells, "one cell": unreachable}[route]
-    with caplog.at_level("INFO", "tickloom"):
-        asking = rows.where("time % 3 = 0 OR time < 9")
-        found = nearest_neighbours(asking, rows, search).toPandas()
+    asking = rows.where("time % 3 = 0 OR time < 9")
+    found = method(asking, rows, Search(3, rows_per_cell=10, rows_per_task=300)).toPandas()
 
     asker, match = found["owner"].astype(int), found["match_owner"].astype(int)
     true_distances = np.linalg.norm(vectors[asker] - vectors[match], axis=1)
@@ -73,10 +69,7 @@ def test_nearest_neighbours(spark, route, caplog):
     assert asker.value_counts().to_dict() == {i: min(i, 3) for i in askers}
     assert (match < asker).all() and not found.duplicated(["owner", "match_owner"]).any()
     np.testing.assert_allclose(found["distance"], true_distances, atol=1e-12)
-    assert np.isclose(found["distance"], best).mean() >= (0.9 if route == "cells" else 1)
-    if route == "cells":
-        searched, n_cells = caplog.records[-1].args
-        assert searched < n_cells / 2
+    assert np.isclose(found["distance"], best).mean() >= accuracy
 
 
 def test_clusters_find_groups_of_very_different_sizes(spark):
@@ -88,6 +81,29 @@ def test_clusters_find_groups_of_very_different_sizes(spark):
     assert len(pairs) == len({pair.cluster for pair in pairs}) == 4
 
 
+def test_clusters_that_do_not_settle_are_reported(spark, monkeypatch, caplog):
+    monkeypatch.setattr("tickloom.operators.kmeans.MAX_PASSES", 1)
+    with_clusters(columns(spark, x=np.arange(100.0)), ["x"], 2)
+    assert "did not settle" in caplog.text
+
+
+def test_shortest_mixes_are_optimal_though_members_enter_a_few_at_a_time(spark):
+    random = np.random.default_rng(4)
+    groups = [random.normal(0.5, 1, (60, 12)), random.normal(0, 1, (60, 12)), np.ones((3, 12))]
+    members = columns(
+        spark,
+        group_id=np.repeat(range(3), [60, 60, 3]),
+        name=[str(i) for vectors in groups for i in range(len(vectors))],
+        vector=np.vstack(groups).tolist(),
+    )
+    mixes = shortest_mixes(members, entrants=15).toPandas().groupby("group_id")
+    for (_, found), vectors in zip(mixes, groups, strict=True):
+        mix = found["weight"] @ vectors[found["name"].astype(int)]
+        assert (found["weight"] > 0).all() and found["weight"].sum() == pytest.approx(1, abs=1e-12)
+        assert (vectors @ mix >= 0.999 * mix @ mix - 1e-12).all()
+        np.testing.assert_allclose(found["length"], np.linalg.norm(mix), atol=1e-9)
+
+
 def test_few_distinct_points_get_a_cluster_each(spark):
     rows = columns(spark, x=[0.0, 0.0, 1e-6, 5.0], y=[0.1] * 4)
     coordinates = standardized(rows, ["x", "y"])

@@ -6,12 +6,14 @@ from tickloom.features.duckdb_sql import (
     MACRO_FACTS,
     MACRO_LEVELS,
     MOVING_AVERAGE,
+    PRICE_FACTS,
     PRICE_TO_MEAN,
+    PUBLISHED_MACRO_FACTS,
     RSI,
     TREND,
     VOLATILITY,
 )
-from tickloom.features.macro import FEATURES
+from tickloom.features.macro import FEATURES, LEVEL_ATTRIBUTES
 from tickloom.sources.duckdb_sql import CURRENT_BARS, MACRO_OBSERVATIONS
 
 _RETAINED_BARS = f"SELECT * FROM ({CURRENT_BARS}) WHERE date >= DATE '2005-06-27'"
@@ -210,3 +212,90 @@ reach AS (
     UNION SELECT symbol, there FROM reach JOIN links USING (here))
 SELECT symbol, min(here) AS cluster_symbol, count(*) AS cluster_size FROM reach GROUP BY symbol
 """
+
+_NEWEST_FEATURES = ", ".join(
+    f"arg_max_null(value, date) FILTER (attribute_id = {code} AND horizon = {horizon}) AS {name}"
+    for name, (code, horizon) in FEATURES.items()
+)
+_LAST_VINTAGES = " ".join(
+    f"""ASOF LEFT JOIN (FROM vintages WHERE indicator_kind = '{kind}') AS of_{kind}
+        ON of_{kind}.day <= bars.date"""
+    for kind in LEVEL_ATTRIBUTES
+)
+
+BARS_WITH_MACRO_AS_PUBLISHED = f"""
+WITH vintages AS MATERIALIZED (
+    SELECT indicator_kind, day, {_NEWEST_FEATURES} FROM ({PUBLISHED_MACRO_FACTS}) GROUP BY ALL)
+SELECT symbol, date, open_price, {", ".join(f"of_{n.partition('_')[0]}.{n}" for n in FEATURES)}
+FROM ({_RETAINED_BARS}) AS bars {_LAST_VINTAGES}
+"""
+
+MACRO_RELEASE_REACTIONS = f"""
+WITH returns AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY sector_id, symbol ORDER BY date) AS n
+    FROM ({_MEMBER_RETURNS})),
+events AS (
+    SELECT DISTINCT series_id, min(release_date) AS release_date FROM macro_releases
+    WHERE series_id IN ('FEDFUNDS', 'CPIAUCNS', 'UNRATE') AND observation_date IS NOT NULL
+    GROUP BY series_id, observation_date),
+starts AS (
+    SELECT series_id, release_date, sector_id, symbol, min(n) AS zero
+    FROM events JOIN returns ON date > release_date AND date <= release_date + 7 GROUP BY ALL),
+abnormal AS (
+    SELECT series_id, release_date, sector_id, (n - zero)::INT AS bar_offset,
+           value - avg(value) FILTER (n - zero <= -6) OVER member AS excess
+    FROM starts JOIN returns USING (sector_id, symbol) WHERE n - zero BETWEEN -65 AND 5
+    WINDOW member AS (PARTITION BY series_id, release_date, sector_id, symbol)
+    QUALIFY count(*) OVER member = 71 AND bar_offset >= -5)
+SELECT *, sum(mean_abnormal) OVER (
+    PARTITION BY series_id, release_date, sector_id ORDER BY bar_offset) AS cumulative_abnormal
+FROM (SELECT * EXCLUDE (excess), count(*) AS n_symbols, avg(excess) AS mean_abnormal,
+             stddev_samp(excess) AS sd_abnormal FROM abnormal GROUP BY ALL)
+"""
+
+VALUE_AT_RISK = f"""
+SELECT symbol, date, horizon, "percent", -tail[-1] AS value_at_risk,
+       -list_avg(tail) AS expected_shortfall, -value AS loss, loss - value_at_risk > 1e-9 AS breach
+FROM (SELECT *, list_sort(past[-horizon:])[:ceil(horizon * "percent" / 100)::INT] AS tail
+      FROM (SELECT *, list(value) OVER (
+                PARTITION BY symbol ORDER BY date ROWS BETWEEN 1000 PRECEDING AND 1 PRECEDING) AS past
+            FROM ({DAILY_RETURNS})),
+           (VALUES (250, 1), (250, 5), (1000, 1), (1000, 5)) AS settings (horizon, "percent")
+      WHERE len(past) >= horizon)
+"""
+
+FEATURE_CORRELATIONS = f"""
+WITH facts AS MATERIALIZED (FROM ({PRICE_FACTS}) WHERE isfinite(value))
+SELECT a.attribute_id, a.horizon, b.attribute_id AS other_attribute_id, b.horizon AS other_horizon,
+       count(*) AS n_pairs,
+       CASE WHEN least(stddev_samp(a.value), stddev_samp(b.value)) > 1e-6
+            THEN corr(a.value, b.value) END AS correlation
+FROM facts AS a JOIN facts AS b USING (symbol_id, date)
+WHERE a.attribute_id * 10000 + a.horizon < b.attribute_id * 10000 + b.horizon GROUP BY ALL
+"""
+
+INDICATOR_BACKTEST = f"""
+WITH signals AS (
+    SELECT symbol, attribute_id, horizon,
+           (date_trunc('month', date) + INTERVAL 1 MONTH)::DATE AS month_start,
+           round(arg_max(value, date), 6) AS signal
+    FROM ({FEATURES_KNOWN_AT_OPEN})
+    WHERE isfinite(value) AND date < DATE '2025-06-01' AND symbol IN (SELECT symbol FROM stocks)
+    GROUP BY ALL),
+holdings AS MATERIALIZED (
+    SELECT *, 1 / count(*) OVER (PARTITION BY attribute_id, horizon, quintile, month_start) AS weight
+    FROM (SELECT *, (5 * (row_number() OVER (month ORDER BY signal, symbol) - 1)
+                     // count(*) OVER month + 1)::INT AS quintile
+          FROM signals WINDOW month AS (PARTITION BY attribute_id, horizon, month_start)))
+SELECT *, product(1 + portfolio_return) OVER (
+    PARTITION BY attribute_id, horizon, quintile ORDER BY month_start) AS wealth
+FROM (SELECT attribute_id, horizon, quintile, month_start, count(weight) AS n_symbols,
+             sum(weight * if(isfinite(month_return), month_return, 0)) AS portfolio_return,
+             sum(abs(coalesce(weight, 0) - coalesce(was, 0))) / 2 AS turnover
+      FROM holdings
+      FULL JOIN (SELECT symbol, attribute_id, horizon, quintile, weight AS was,
+                        (month_start + INTERVAL 1 MONTH)::DATE AS month_start FROM holdings)
+      USING (symbol, attribute_id, horizon, quintile, month_start)
+      LEFT JOIN ({MONTHLY_BARS}) USING (symbol, month_start)
+      GROUP BY ALL HAVING n_symbols > 0)
+"""

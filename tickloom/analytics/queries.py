@@ -2,12 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.analytics import economy, market, sectors, signals, similarity
+from tickloom.analytics import (
+    backtests,
+    economy,
+    market,
+    releases,
+    risk,
+    sectors,
+    signals,
+    similarity,
+)
 from tickloom.dates import DEFAULT_DATES, RunDates
 from tickloom.features.macro import NATIONAL_PRICE_INDEX, current_macro_facts
-from tickloom.features.price_facts import loadable, price_facts
+from tickloom.features.price_facts import feature_matrix, loadable, price_facts
+from tickloom.features.prices import last_year_returns
 from tickloom.features.queries import daily_returns, macro_levels
-from tickloom.schemas import MACRO_PAYLOADS, MACRO_SERIES, PRICE_BARS, SECTORS, STOCKS
+from tickloom.schemas import (
+    MACRO_PAYLOADS,
+    MACRO_RELEASES,
+    MACRO_SERIES,
+    PRICE_BARS,
+    SECTORS,
+    STOCKS,
+)
 from tickloom.sources.bars import deliveries_in_history, retained
 from tickloom.sources.inputs import Inputs
 from tickloom.sources.responses import current_observations
@@ -42,6 +59,36 @@ def indicator_predictive_power(
     return signals.predictive_power(Inputs(spark, folder).bars(dates), dates)
 
 
+def indicator_backtest(
+    spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DATES
+) -> DataFrame:
+    """Monthly quintile portfolios by every indicator, with their returns, turnover and wealth."""
+    inputs = Inputs(spark, folder)
+    return backtests.quintile_backtest(inputs.bars(dates), inputs.read(STOCKS), dates)
+
+
+def feature_correlations(
+    spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DATES
+) -> DataFrame:
+    """How strongly every two price features correlate, which shows the redundant model inputs."""
+    inputs = Inputs(spark, folder)
+    listed = loadable(inputs.listings(), inputs.read(PRICE_BARS), dates)
+    return signals.feature_correlations(feature_matrix(inputs.bars(dates), listed, dates))
+
+
+def value_at_risk(spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DATES) -> DataFrame:
+    """Each symbol's daily value at risk and expected shortfall, and the days that breached it."""
+    return risk.value_at_risk(daily_returns(spark, folder, dates))
+
+
+def minimum_variance_portfolios(
+    spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DATES
+) -> DataFrame:
+    """For each sector, the long-only mix of its stocks that varied least over the last year."""
+    stocks = Inputs(spark, folder).read(STOCKS)
+    return risk.minimum_variance_portfolios(_last_year(spark, folder, dates), stocks, dates)
+
+
 def market_breadth(spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DATES) -> DataFrame:
     """Daily counts of rising and falling stocks, with the running advance-decline line."""
     inputs = Inputs(spark, folder)
@@ -100,6 +147,23 @@ def bars_with_macro(spark: SparkSession, folder: str, dates: RunDates = DEFAULT_
     return economy.with_macro_features(opens, facts, dates)
 
 
+def bars_with_macro_as_published(
+    spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DATES
+) -> DataFrame:
+    """Every daily open with the macro features as they had been published by then."""
+    inputs = Inputs(spark, folder)
+    opens = retained(inputs.bars(dates), dates).select("symbol", "date", "open_price")
+    return releases.with_published_macro(opens, inputs.read(MACRO_RELEASES), dates)
+
+
+def macro_release_reactions(
+    spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DATES
+) -> DataFrame:
+    """How each sector moves, beyond its usual return, in the bars around a national release."""
+    inputs, returns = Inputs(spark, folder), daily_returns(spark, folder, dates)
+    return releases.release_reactions(returns, inputs.read(STOCKS), inputs.read(MACRO_RELEASES))
+
+
 def real_prices(spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DATES) -> DataFrame:
     """Opening prices restated in today's money with the national price index."""
     inputs = Inputs(spark, folder)
@@ -133,12 +197,12 @@ def correlation_clusters(
 
 def market_factor(spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DATES) -> DataFrame:
     """Every symbol's loading on the dominant common factor of the last year's returns."""
-    return similarity.market_factor(daily_returns(spark, folder, dates), dates)
+    return similarity.market_factor(_last_year(spark, folder, dates), dates)
 
 
 def similar_symbols(spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DATES) -> DataFrame:
     """Each symbol's five closest substitutes in the whole market."""
-    return similarity.similar_symbols(daily_returns(spark, folder, dates), dates)
+    return similarity.similar_symbols(_last_year(spark, folder, dates), dates)
 
 
 def similar_price_patterns(
@@ -146,3 +210,7 @@ def similar_price_patterns(
 ) -> DataFrame:
     """For each symbol's latest 20 returns, the three closest earlier stretches of other symbols."""
     return similarity.similar_patterns(daily_returns(spark, folder, dates))
+
+
+def _last_year(spark: SparkSession, folder: str, dates: RunDates) -> DataFrame:
+    return last_year_returns(Inputs(spark, folder).bars(dates), dates)

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 
 from tickloom.dates import RunDates
 from tickloom.features.indicators import HORIZONS, MOVING_AVERAGE, RSI
+from tickloom.features.price_facts import feature_codes
 from tickloom.features.prices import FeatureSet, feature_columns, feature_rows, with_next_bar
 from tickloom.functions.clauses import across, aggregate, extend, named, over, so_far
-from tickloom.functions.numbers import double, is_finite
+from tickloom.functions.numbers import clip, double, is_finite
+from tickloom.operators.moments import pairwise_moments
 from tickloom.operators.reshape import unfold
 from tickloom.sources.bars import SYMBOL, retained
 
@@ -130,3 +132,21 @@ def predictive_power(bars: DataFrame, dates: RunDates) -> DataFrame:
         mean_correlation="avg(correlation)",
         sd_correlation="stddev_samp(correlation)",
     )
+
+
+def feature_correlations(matrix: DataFrame) -> DataFrame:
+    """The pooled correlation of every two columns of a feature matrix, where both are finite.
+
+    It is null if either side hardly varies over those rows.
+    """
+    codes = dict(sorted(feature_codes().items(), key=lambda item: item[1]))
+    attributes, horizons = (f"array{numbers}" for numbers in zip(*codes.values()))
+    varies = f"sqrt(try_divide(least(xx, yy), n - 1)) > {MIN_DEVIATION}"
+    return pairwise_moments(matrix, list(codes)).selectExpr(
+        f"{attributes}[one] AS attribute_id",
+        f"{horizons}[one] AS horizon",
+        f"{attributes}[other] AS other_attribute_id",
+        f"{horizons}[other] AS other_horizon",
+        "n AS n_pairs",
+        f"CASE WHEN {varies} THEN {clip('xy / sqrt(xx) / sqrt(yy)', 1)} END AS correlation",
+    )

@@ -263,3 +263,27 @@ SELECT series_id, attribute_id, horizon, date, value, CAST({_CUTOFF} - date AS I
 FROM ({_levels_and_changes(MACRO_LEVELS)}) WHERE date <= {_CUTOFF}
 QUALIFY date = max(date) OVER (PARTITION BY series_id, attribute_id, horizon)
 """)
+
+_VINTAGES = f"""
+SELECT DISTINCT series_id AS series, indicator_kind, greatest(observation_date, release_date) AS day
+FROM macro_releases JOIN {_NATIONAL_CATALOGUE} USING (series_id)
+"""
+
+_PUBLISHED = f"""
+SELECT {{'series': series, 'day': day}} AS series_id, observation_date AS date,
+       CASE WHEN isfinite(value) THEN value END AS value
+FROM ({_VINTAGES})
+JOIN macro_releases AS r ON r.series_id = series AND observation_date <= day AND release_date <= day
+QUALIFY row_number() OVER (
+    PARTITION BY series, day, observation_date ORDER BY release_date DESC, release_id DESC) = 1
+"""
+
+_VINTAGE_KINDS = f"""(
+    SELECT {{'series': series, 'day': day}} AS series_id, indicator_kind FROM ({_VINTAGES}))"""
+
+# Each series' facts as they stood on each day of a release, with an empty row where it had none.
+PUBLISHED_MACRO_FACTS = f"""
+SELECT indicator_kind, series_id.day AS day, date, attribute_id, horizon, value
+FROM {_VINTAGE_KINDS}
+LEFT JOIN ({_levels_and_changes(_levels(_PUBLISHED, _VINTAGE_KINDS))}) USING (series_id)
+"""

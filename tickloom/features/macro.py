@@ -108,6 +108,12 @@ def national(rows: DataFrame) -> DataFrame:
     return rows.where(f"series_id IN {tuple(NATIONAL_SERIES)}")
 
 
+def with_national_codes(rows: DataFrame) -> DataFrame:
+    """Add the level attribute_id of each row's national series."""
+    codes = {series_id: LEVEL_ATTRIBUTES[kind] for series_id, kind in NATIONAL_SERIES.items()}
+    return extend(rows, attribute_id=_lookup("series_id", codes))
+
+
 def macro_facts(responses: DataFrame, dates: RunDates) -> DataFrame:
     """date, attribute_id, horizon and value of the national series, from one response for each.
 
@@ -120,8 +126,7 @@ def macro_facts(responses: DataFrame, dates: RunDates) -> DataFrame:
         .where(f"size(responses) = {len(NATIONAL_SERIES)}")
         .selectExpr("inline(responses)")
     )
-    codes = {series_id: LEVEL_ATTRIBUTES[kind] for series_id, kind in NATIONAL_SERIES.items()}
-    observed = extend(observations_of(complete, dates), attribute_id=_lookup("series_id", codes))
+    observed = with_national_codes(observations_of(complete, dates))
     return retained_with_carry_in(levels_and_changes(levels(observed)), dates).drop("series_id")
 
 

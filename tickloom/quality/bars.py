@@ -10,6 +10,7 @@ from tickloom.features.indicators import HORIZONS, STOCHASTIC_BARS
 from tickloom.functions.calendar import date_literal, weekdays_between
 from tickloom.functions.clauses import aggregate, extend, over, so_far
 from tickloom.operators.groups import MAX_GROUP_ROWS, Groups, crowded_keys, per_group
+from tickloom.operators.joins import hot_key_lookup
 from tickloom.operators.keys import violations
 from tickloom.operators.versions import version_history
 from tickloom.schemas import BAR_VALUES, BARS, PRICES
@@ -73,6 +74,20 @@ def gaps(bars: DataFrame, min_weekdays: int = 3) -> DataFrame:
     return measured.where(f"missing_weekdays >= {min_weekdays}")
 
 
+def missed_sessions(bars: DataFrame, exchanges: DataFrame, holidays: DataFrame) -> DataFrame:
+    """The days between two consecutive bars of a symbol on which its exchange was open.
+
+    An exchange is open on every weekday but its holidays. If it has none, or the symbol has no
+    exchange, the calendar is unknown and nothing is reported.
+    """
+    closed = holidays.selectExpr("exchange_id", "holiday_date AS date").dropna()
+    calendars = hot_key_lookup(closed.select("exchange_id").distinct())
+    holes = gaps(bars, min_weekdays=1).join(exchanges.join(calendars, "exchange_id"), "symbol")
+    days = extend(holes, date="explode(sequence(date_add(last_before, 1), date_sub(first_after, 1)))")
+    missed = days.where("weekday(date) < 5").join(hot_key_lookup(closed), closed.columns, "left_anti")
+    return missed.select("symbol", "date", "exchange_id", "last_before", "first_after")
+
+
 def frozen_spells(bars: DataFrame, min_bars: int = 5) -> DataFrame:
     """The runs of at least ``min_bars`` consecutive bars whose four prices never change.
 
@@ -93,27 +108,42 @@ def frozen_spells(bars: DataFrame, min_bars: int = 5) -> DataFrame:
     return spells.where(f"n_bars >= {min_bars}")
 
 
-def rescaled_histories(landed: DataFrame, dates: RunDates, min_bars: int = 20) -> DataFrame:
+def rescaled_histories(
+    landed: DataFrame, dates: RunDates, min_bars: int = 20, tolerance: float = 0.02
+) -> DataFrame:
     """The stretches of history that the provider restated by one factor, as it does after a split.
 
-    ``factor`` is the open as first delivered over the open as it stands, so 2 for a two-for-one
-    split. n_exceptions counts the bars within the stretch that were not restated by that factor:
-    any of them may still be on the old scale, and would then show as a huge pair of returns.
+    A bar's ratio is its open as first delivered over its open as it stands, so 2 after a two-for-one
+    split. Rounded prices scatter the ratios, so those that follow each other within ``tolerance``,
+    as a logarithm, are one stretch, and ``factor`` is their median.
+
+    n_exceptions counts the bars within the stretch that were not restated by that factor, and
+    n_stale_before the earlier bars that were not restated at all. Any of them may still be on the
+    old scale, and would then show as a huge return.
     """
     order = f"struct({', '.join(DELIVERY_ORDER)})"
     ratio = f"try_divide(min_by(open_price, {order}), max_by(open_price, {order}))"
-    deliveries = deliveries_in_history(landed, dates)
-    factors = aggregate(deliveries, BARS.key, factor=f"round({ratio}, 2)")
-    numbered = extend(factors, position=f"row_number() {over(SYMBOL)}")
+    numbered = extend(
+        aggregate(deliveries_in_history(landed, dates), BARS.key, ratio=ratio),
+        position=f"row_number() {over(SYMBOL)}",
+        n_stale=f"count_if(abs(ln(ratio)) <= {tolerance}) {so_far(SYMBOL)}",
+    )
+    by_ratio = "ratio, date"
+    restated = extend(
+        numbered.where(f"abs(ln(ratio)) > {tolerance}"),
+        is_apart=f"ln(ratio / lag(ratio) {over(SYMBOL, by_ratio)}) > {tolerance}",
+    )
     stretches = aggregate(
-        numbered.where("factor > 0 AND factor != 1"),
-        ["symbol", "factor"],
+        extend(restated, stretch=f"count_if(is_apart) {so_far(SYMBOL, by_ratio)}"),
+        ["symbol", "stretch"],
+        factor="median(ratio)",
         first_date="min(date)",
         last_date="max(date)",
         n_bars="count(*)",
         n_exceptions="max(position) - min(position) + 1 - count(*)",
+        n_stale_before="min(n_stale)",
     )
-    return stretches.where(f"n_bars >= {min_bars}")
+    return stretches.where(f"n_bars >= {min_bars}").drop("stretch")
 
 
 def coverage(listed: DataFrame, landed: DataFrame, dates: RunDates) -> DataFrame:

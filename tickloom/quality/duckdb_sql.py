@@ -57,6 +57,20 @@ FROM (SELECT *, unnest(range(last_before + 1, first_after, INTERVAL 1 DAY)) AS d
 WHERE isodow(day) <= 5 GROUP BY ALL HAVING count(*) >= 3
 """
 
+MISSED_SESSIONS = f"""
+WITH bars AS MATERIALIZED (SELECT symbol, date FROM ({CURRENT_BARS})),
+days AS (
+    SELECT symbol, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+    FROM bars GROUP BY symbol)
+SELECT days.symbol, days.date, exchange_id, earlier.date AS last_before, later.date AS first_after
+FROM days JOIN symbol_exchanges AS home ON home.symbol = days.symbol
+ASOF JOIN bars AS earlier ON earlier.symbol = days.symbol AND earlier.date <= days.date
+ASOF JOIN bars AS later ON later.symbol = days.symbol AND later.date >= days.date
+WHERE earlier.date < later.date AND isodow(days.date) <= 5
+  AND (SELECT bool_and(holiday_date <> days.date) FROM exchange_holidays
+       WHERE exchange_id = home.exchange_id)
+"""
+
 FROZEN_PRICE_SPELLS = f"""
 SELECT symbol, min(date) AS start_date, max(date) AS end_date, count(*) AS n_bars, open_price,
        count(*) FILTER (volume > 0) AS n_traded
@@ -68,16 +82,27 @@ WHERE open_price IS NOT NULL GROUP BY symbol, prices, open_price, run HAVING cou
 """
 
 SPLIT_RESTATEMENTS = f"""
-WITH factors AS (
+WITH ratios AS MATERIALIZED (
     SELECT symbol, date,
-           round(first(open_price ORDER BY fetched_at, bar_id)
-                 / nullif(last(open_price ORDER BY fetched_at, bar_id), 0), 2) AS factor
-    FROM ({DELIVERIES}) WHERE date BETWEEN DATE '2001-06-27' AND DATE '2025-06-27' GROUP BY ALL)
-SELECT *, (SELECT count(*) - n_bars FROM factors
-           WHERE symbol = stretches.symbol AND date BETWEEN first_date AND last_date)
-          AS n_exceptions
-FROM (SELECT symbol, factor, min(date) AS first_date, max(date) AS last_date, count(*) AS n_bars
-      FROM factors WHERE factor > 0 AND factor <> 1 GROUP BY ALL HAVING n_bars >= 20) AS stretches
+           first(open_price ORDER BY fetched_at, bar_id)
+           / nullif(last(open_price ORDER BY fetched_at, bar_id), 0) AS ratio,
+           ln(CASE WHEN ratio > 0 THEN ratio END) AS shift
+    FROM ({DELIVERIES}) WHERE date BETWEEN DATE '2001-06-27' AND DATE '2025-06-27'
+    GROUP BY symbol, date),
+restated AS (SELECT * FROM ratios WHERE abs(shift) > 0.02),
+floors AS (
+    SELECT DISTINCT symbol, shift AS lowest FROM restated AS own
+    WHERE NOT EXISTS (SELECT 1 FROM restated
+                      WHERE symbol = own.symbol AND shift < own.shift AND shift >= own.shift - 0.02))
+SELECT *,
+       (SELECT count(*) - n_bars FROM ratios
+        WHERE symbol = stretches.symbol AND date BETWEEN first_date AND last_date) AS n_exceptions,
+       (SELECT count(*) FROM ratios
+        WHERE symbol = stretches.symbol AND date < first_date AND abs(shift) <= 0.02) AS n_stale_before
+FROM (SELECT restated.symbol, median(ratio) AS factor, min(date) AS first_date,
+             max(date) AS last_date, count(*) AS n_bars
+      FROM restated ASOF JOIN floors ON floors.symbol = restated.symbol AND shift >= lowest
+      GROUP BY restated.symbol, lowest HAVING n_bars >= 20) AS stretches
 """
 
 MACRO_SERIES_COVERAGE = f"""

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.dates import DEFAULT_DATES, RunDates
 from tickloom.quality import bars, macro
-from tickloom.schemas import MACRO_PAYLOADS, MACRO_SERIES, PRICE_BARS
+from tickloom.schemas import (
+    EXCHANGE_HOLIDAYS,
+    MACRO_PAYLOADS,
+    MACRO_SERIES,
+    PRICE_BARS,
+    SYMBOL_EXCHANGES,
+)
 from tickloom.sources.inputs import Inputs
 
 
@@ -24,6 +30,13 @@ def bar_gaps(spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DATES)
     return bars.gaps(Inputs(spark, folder).bars(dates))
 
 
+def missed_sessions(spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DATES) -> DataFrame:
+    """The days on which a symbol has no bar although its own exchange was open."""
+    inputs = Inputs(spark, folder)
+    calendar = inputs.read(SYMBOL_EXCHANGES), inputs.read(EXCHANGE_HOLIDAYS)
+    return bars.missed_sessions(inputs.bars(dates), *calendar)
+
+
 def frozen_price_spells(
     spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DATES
 ) -> DataFrame:

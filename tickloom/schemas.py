@@ -53,6 +53,29 @@ MACRO_SERIES = TableSpec(
     {"series_id": "string", "indicator_kind": "string", "area": "string", "title": "string"},
     key=("series_id",),
 )
+MACRO_RELEASES = TableSpec(
+    "macro_releases",
+    {
+        "release_id": "bigint",
+        "series_id": "string",
+        "observation_date": "date",
+        "release_date": "date",
+        "value": "double",
+    },
+)
+SYMBOL_EXCHANGES = TableSpec(
+    "symbol_exchanges", {"symbol": "string", "exchange_id": "bigint"}, key=("symbol",)
+)
+EXCHANGE_HOLIDAYS = TableSpec(
+    "exchange_holidays",
+    {
+        "holiday_id": "bigint",
+        "exchange_id": "bigint",
+        "holiday_date": "date",
+        "holiday_name": "string",
+    },
+    key=("holiday_id",),
+)
 
 STOCKS = TableSpec(
     "stocks",
