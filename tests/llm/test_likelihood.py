@@ -79,7 +79,8 @@ def test_scores_equal_plain_counting(spark, path, condition, is_held_out, max_fr
     scored = score_documents(documents(spark, ROWS), path, F.expr(condition), 1, max_frequent_words)
     found = sorted((tuple(row[:-1]) for row in scored.collect()), key=lambda row: str(row[:5]))
     expected = sorted(brute_force(ROWS, is_held_out, path), key=lambda row: str(row[:5]))
-    assert found == [pytest.approx(row, rel=1e-9) for row in expected]
+    assert [row[:5] for row in found] == [row[:5] for row in expected]
+    np.testing.assert_allclose([row[5:] for row in found], [row[5:] for row in expected], 1e-9)
 
 
 def test_unseen_text_like_the_training_text_is_likelier_than_noise(spark, path):
