@@ -97,22 +97,21 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _signed(lines: DataFrame) -> DataFrame:
     """Each line that has words, with the hash of its normal form as ``node``, and its SimHash.
 
-    Each sum holds two counters: how many word hashes have bit b set, and how many bit b + 32.
+    Each sum holds two counters: how many word hashes have bit b set, and how many bit b + 32. Taking
+    it from half the words decides both majorities at once, in the top bits of its two halves. That
+    also keeps the generated code small enough for the JVM to compile.
     """
     place = ["doc_id", "row_key", "line_number"]
     worded = extend_once(lines, words=_WORDS).selectExpr(
         *place, "xxhash64(words) AS node", "size(words) AS n_words", "words"
     )
-    line = [*place, "node", "n_words"]
-    hashes = extend(worded.selectExpr(*line, "explode(array_distinct(words)) AS word"), bits="xxhash64(word)")
-    votes = {f"votes{bit}": f"sum(shiftright(bits, {bit}) & {1 + (1 << 32)}L)" for bit in range(32)}
-    majorities = (
-        f"shiftleft(bigint(2 * ({count}) > n_votes), {bit + offset})"
-        for bit in range(32)
-        for offset, count in [(0, f"votes{bit} & {(1 << 32) - 1}L"), (32, f"shiftright(votes{bit}, 32)")]
-    )
-    counted = aggregate(hashes, line, n_votes="count(*)", **votes)
-    return counted.selectExpr(*line, f"{' | '.join(majorities)} AS signature")
+    line, both = [*place, "node", "n_words"], 1 + (1 << 32)
+    words = worded.selectExpr(*line, "explode(array_distinct(words)) AS word")
+    votes = {f"votes{bit}": f"sum(shiftright(bits, {bit}) & {both}L)" for bit in range(32)}
+    half = f"count(*) div 2 * {both}L + {1 << 31}L"
+    counted = aggregate(extend(words, bits="xxhash64(word)"), line, half=half, **votes)
+    tops = (f"shiftleft(shiftright(half - votes{bit}, 31) & {both}L, {bit})" for bit in range(32))
+    return counted.selectExpr(*line, f"({' | '.join(tops)}) ^ {(1 << 32) - 1}L AS signature")
 
 
 def _key_masks(blocks: int, max_distance: int) -> list[int]:
