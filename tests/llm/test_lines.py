@@ -8,7 +8,6 @@ import regex
 import xxhash
 
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents, edited, groups_of, prose, words
-from tickloom.llm import lines
 from tickloom.llm.lines import drop_repeated_lines, keep_new_lines
 
 VARIANTS = [edited(prose(1, 80), seed, seed % 3) for seed in range(60)]
@@ -17,7 +16,7 @@ REORDERED = [" ".join(order(words(2, 40))) for order in (list, sorted, reversed)
 REORDERED += [f"{line} {words(2, 1)[0]}" for line in REORDERED]
 HUGE = [prose(3, 2500), edited(prose(3, 2500), 1, 2), prose(3, 2500).partition(" ")[2]]
 ROWS = [
-    *(((7 * n) % 101, f"{prose(100 + n, 9)}\n{line}\n\n---\nShare this") for n, line in enumerate(VARIANTS)),
+    *((7 * n % 101, f"{prose(99 + n, 9)}\n{v}\n\n---\nShare this") for n, v in enumerate(VARIANTS)),
     *((200 + n, line) for n, line in enumerate(REORDERED + HUGE)),
     (300, "SHARE, this!\r\nfirst\nsecond\nFirst.\n"),
     (9500, "\n".join(f"{line}\nown {n}" for n, line in enumerate(LONG_TEXT.split("\n")[:100]))),
@@ -29,9 +28,18 @@ def normal_form(line: str) -> tuple[str, ...]:
     return tuple(regex.findall(r"[\p{L}\p{N}\p{M}]+", line.lower()))
 
 
-def simhash_bits(form: tuple[str, ...]) -> np.ndarray:
-    hashes = np.array([xxhash.xxh64_intdigest(word.encode(), 42) for word in set(form)], "<u8")
-    return np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64).mean(0) > 0.5
+def simhash_keys(form: tuple[str, ...], key_blocks: int) -> set[tuple]:
+    hashes = [xxhash.xxh64_intdigest(word.encode(), 42) for word in set(form)]
+    voters = [[bits >> 16 * b for bits in hashes if bits.bit_count() % 4 == b] for b in range(4)]
+    blocks = [
+        tuple(2 * sum(bits >> bit & 1 for bits in own) > len(own) for bit in range(16))
+        for own in voters
+    ]
+    return {
+        (chosen, *(blocks[block] for block in chosen))
+        for chosen in combinations(range(4), key_blocks)
+        if sum(len(voters[block]) for block in chosen) >= 5
+    }
 
 
 def edit_distance(one: tuple[str, ...], other: tuple[str, ...]) -> int:
@@ -43,16 +51,15 @@ def edit_distance(one: tuple[str, ...], other: tuple[str, ...]) -> int:
     return row[-1]
 
 
-def brute_force(rows, blocks: int, max_distance: int) -> list[tuple]:
+def brute_force(rows, key_blocks: int) -> list[tuple]:
     texts = sorted({row for row in rows if row[1]}, key=lambda row: (row[0] is not None, row[0]))
     forms = sorted({normal_form(line) for _, text in texts for line in text.split("\n")} - {()})
-    bits, links = np.array(list(map(simhash_bits, forms))), []
-    for i, one in enumerate(forms):
-        differing = bits[:i] != bits[i]
-        n_blocks = sum(differing[:, block::blocks].any(1) for block in range(blocks))
-        for j in np.flatnonzero((n_blocks <= max_distance) & (differing.sum(1) <= lines.CHANCE_DISTANCE)):
-            if 5 * edit_distance(one, forms[j]) <= max(len(one), len(forms[j])):
-                links.append((one, forms[j]))
+    keys = {form: simhash_keys(form, key_blocks) for form in forms}
+    links = [
+        (one, other)
+        for (one, own), (other, theirs) in combinations(keys.items(), 2)
+        if own & theirs and 5 * edit_distance(one, other) <= max(len(one), len(other))
+    ]
     groups, seen, results = groups_of(forms, links), set(), {}
     for row in texts:
         kept = []
@@ -64,10 +71,10 @@ def brute_force(rows, blocks: int, max_distance: int) -> list[tuple]:
     return [(row[0], *results.get(row, (row[1], int(row[1] is not None), 0))) for row in rows]
 
 
-@pytest.mark.parametrize("keys", [(lines.BLOCKS, lines.MAX_DISTANCE), (5, 4)])
-def test_one_occurrence_of_each_connected_group_stays(spark, keys):
-    found = drop_repeated_lines(documents(spark, ROWS), 0.8, *keys)
-    expected = brute_force(ROWS, *keys)
+@pytest.mark.parametrize("key_blocks", [2, 1])
+def test_one_occurrence_of_each_connected_group_stays(spark, key_blocks):
+    found = drop_repeated_lines(documents(spark, ROWS), 0.8, key_blocks)
+    expected = brute_force(ROWS, key_blocks)
     assert bag(found.select("doc_id", "text", "n_lines", "n_removed")) == bag(expected)
     remaining = {line for _, text, *_ in expected for line in (text or "").split("\n")}
     assert len(remaining.intersection(VARIANTS)) < len(set(VARIANTS)) / 3
@@ -87,7 +94,8 @@ def test_an_empty_table(spark):
     assert drop_repeated_lines(documents(spark, [])).collect() == []
 
 
-def test_hashes_within_the_distance_always_share_a_key():
-    masks = lines._key_masks(lines.BLOCKS, lines.MAX_DISTANCE)
-    for flipped in combinations(range(64), lines.MAX_DISTANCE):
-        assert any(mask & sum(1 << bit for bit in flipped) == 0 for mask in masks)
+def test_a_replaced_word_never_hides_a_line_of_twenty_words_or_of_very_many(spark):
+    originals = [prose(seed, 20 + seed) for seed in range(100)] + [prose(100, 140_000)]
+    copies = [edited(line, seed, 1) for seed, line in enumerate(originals)]
+    docs = documents(spark, [(1, "\n".join(originals)), (2, "\n".join(copies))])
+    assert dict(drop_repeated_lines(docs).select("doc_id", "n_removed").collect()) == {1: 0, 2: 101}

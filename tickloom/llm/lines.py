@@ -1,10 +1,14 @@
 """Removing repeated and nearly repeated lines from a corpus, in Spark SQL alone.
 
-A line is normalised to its lower-cased runs of letters and digits, and equal lines are one node from
-the start. Each gets a 64-bit SimHash of its distinct words. That is cut into blocks; two hashes
-within the allowed Hamming distance agree on all but that many blocks, so there is one join key for
-every choice of agreeing blocks (Manku et al., "Detecting Near-Duplicates for Web Crawling", 2007).
-Lines that share a key are linked if their edit distance, counted in words, is small enough.
+A line is normalised to its lower-cased runs of letters and digits, and equal lines are one node
+from the start. Each gets a 64-bit SimHash of its distinct words, cut into four blocks. Hashes that
+differ in at most two blocks agree on two others, so there is one join key for every two blocks
+(Manku et al., "Detecting Near-Duplicates for Web Crawling", 2007). Lines that share a key are
+linked if their edit distance, counted in words, is small enough.
+
+The projections are sparse: a word votes only on the bits of the one block that its hash picks.
+Lines are so short that one word would otherwise flip bits in most blocks. This way, replacing a
+word can't disturb more than two.
 """
 
 from itertools import combinations
@@ -13,45 +17,52 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.folders import Storing, materialized, scratch_tables
-from tickloom.functions.clauses import aggregate, extend
+from tickloom.functions.clauses import aggregate, extend, struct
 from tickloom.llm.corpus import ROW_KEY, is_same_row
 from tickloom.operators.components import connected_components
-from tickloom.operators.joins import broadcast_if_few, fan_out_join, salted_lookup, with_group_values
+from tickloom.operators.joins import (
+    broadcast_if_few,
+    fan_out_join,
+    salted_lookup,
+    with_group_values,
+)
 from tickloom.operators.reshape import extend_once
 
 MIN_SIMILARITY = 0.8
-BLOCKS = 4
-MAX_DISTANCE = 2
 
-# Lines that share a key but differ in more bits than this met by chance, and aren't verified.
-CHANCE_DISTANCE = 14
+BLOCKS, BLOCK_BITS = 4, 16
+KEY_BLOCKS = 2
+
+# Blocks on which fewer words voted than this would agree between countless unrelated lines.
+MIN_VOTERS = 5
 
 # Edit distance takes quadratic time, so longer lines are first compared in stretches of this size.
 STRETCH_WORDS = 1000
 
+# Votes are counted in 15 bits. In a line of more words than this, each votes only by a hashed lot.
+_MAX_VOTERS = 100_000
+
 _WORDS = r"regexp_extract_all(lower(line), '[\\p{L}\\p{N}\\p{M}]+', 0)"
 _PLACE = "xxhash64(row_key, line_number)"
+_BLOCK_MASK = (1 << BLOCK_BITS) - 1
+_LOW_BITS = sum(1 << BLOCK_BITS * block for block in range(BLOCKS))
 
 
 def drop_repeated_lines(
-    docs: DataFrame,
-    min_similarity: float = MIN_SIMILARITY,
-    blocks: int = BLOCKS,
-    max_distance: int = MAX_DISTANCE,
+    docs: DataFrame, min_similarity: float = MIN_SIMILARITY, key_blocks: int = KEY_BLOCKS
 ) -> DataFrame:
     """The documents with only the first line of each group left in text, n_lines and n_removed.
 
-    Lines end at line feeds. Two are linked if they normalise alike, or if they share a SimHash key
-    and 1 - edits / words of the longer is ``min_similarity`` or more. Hashes up to ``max_distance``
-    bits apart always share a key, and those further apart may. A group is all that links connect,
-    within and across documents. Its first line is that of the least doc_id, then the earliest.
+    Lines end at line feeds. Two are linked if they normalise alike. They are also linked if their
+    SimHashes agree on ``key_blocks`` blocks on which at least five words voted, and 1 - edits /
+    words of the longer is ``min_similarity`` or more. A group is all that links connect, within and
+    across documents. Its first line is that of the least doc_id, then the earliest.
 
     Lines without letters or digits always stay, and so does every row, even if all its lines go. A
     null text stays null and has no lines. A null id sorts first. Rows that are equal in id and text
     count as one document and get the same result; other ties in doc_id go by a hash of the text.
     """
-    removals = _find_removals(docs, min_similarity, blocks, max_distance)
-    text = docs["text"]
+    removals, text = _find_removals(docs, min_similarity, key_blocks), docs["text"]
     n_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     return _rewritten(
         docs,
@@ -62,77 +73,92 @@ def drop_repeated_lines(
 
 
 def keep_new_lines(
-    docs: DataFrame,
-    min_similarity: float = MIN_SIMILARITY,
-    blocks: int = BLOCKS,
-    max_distance: int = MAX_DISTANCE,
+    docs: DataFrame, min_similarity: float = MIN_SIMILARITY, key_blocks: int = KEY_BLOCKS
 ) -> DataFrame:
-    """``drop_repeated_lines`` as a filter: no counts, and a document that loses all its words goes."""
-    removals = _find_removals(docs, min_similarity, blocks, max_distance)
-    return _rewritten(docs, removals, keep_emptied=False)
+    """``drop_repeated_lines`` without its counts; a document that loses all its words goes."""
+    return _rewritten(docs, _find_removals(docs, min_similarity, key_blocks), keep_emptied=False)
 
 
-def _find_removals(docs: DataFrame, min_similarity: float, blocks: int, max_distance: int) -> DataFrame:
-    if not 0 <= max_distance < blocks <= 64:
-        raise ValueError("there must be more blocks than bits that may differ")
+def _find_removals(docs: DataFrame, min_similarity: float, key_blocks: int) -> DataFrame:
+    if not 1 <= key_blocks <= BLOCKS:
+        raise ValueError(f"a key has 1 to {BLOCKS} blocks")
     with scratch_tables() as stored:
         occurrences = stored(_signed(_lines(docs)))
         lines = stored(
             aggregate(
                 occurrences,
-                ["node", "signature", "n_words"],
+                ["node", "n_words", "voters", "signature"],
                 first="min(struct(doc_id, row_key, line_number))",
             )
         )
-        members = stored(_bucket_members(lines, _key_masks(blocks, max_distance), stored))
+        members = stored(_bucket_members(lines, key_blocks, stored))
         roots = connected_components(_links(docs, members, min_similarity, stored), sql_only=True)
         return materialized(_removals(occurrences, _first_occurrences(lines, roots)))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     keyed = docs.selectExpr("doc_id", f"{ROW_KEY} AS row_key", "text")
-    return keyed.selectExpr("doc_id", "row_key", r"posexplode(split(text, '\n')) AS (line_number, line)")
+    numbered = r"posexplode(split(text, '\n')) AS (line_number, line)"
+    return keyed.selectExpr("doc_id", "row_key", numbered)
 
 
 def _signed(lines: DataFrame) -> DataFrame:
-    """Each line that has words, with the hash of its normal form as ``node``, and its SimHash.
+    """Each line that has words: the hash of its normal form as ``node``, and its SimHash.
 
-    Each sum holds two counters: how many word hashes have bit b set, and how many bit b + 32. Taking
-    it from half the words decides both majorities at once, in the top bits of its two halves. That
-    also keeps the generated code small enough for the JVM to compile.
+    Every sum holds four counters, one per block: ``voters`` counts the words, and the others the
+    votes for one bit. Taking those from half the voters decides four majorities at once, in the
+    counters' top bits. That also keeps the generated code small enough for the JVM to compile.
     """
-    place = ["doc_id", "row_key", "line_number"]
+    place, top = ["doc_id", "row_key", "line_number"], BLOCK_BITS - 1
     worded = extend_once(lines, words=_WORDS).selectExpr(
         *place, "xxhash64(words) AS node", "size(words) AS n_words", "words"
     )
-    line, both = [*place, "node", "n_words"], 1 + (1 << 32)
+    line = [*place, "node", "n_words"]
     words = worded.selectExpr(*line, "explode(array_distinct(words)) AS word")
-    votes = {f"votes{bit}": f"sum(shiftright(bits, {bit}) & {both}L)" for bit in range(32)}
-    half = f"count(*) div 2 * {both}L + {1 << 31}L"
-    counted = aggregate(extend(words, bits="xxhash64(word)"), line, half=half, **votes)
-    tops = (f"shiftleft(shiftright(half - votes{bit}, 31) & {both}L, {bit})" for bit in range(32))
-    return counted.selectExpr(*line, f"({' | '.join(tops)}) ^ {(1 << 32) - 1}L AS signature")
+    ballots = extend(
+        extend(words, bits="xxhash64(word)"),
+        counter=f"""if(n_words < {_MAX_VOTERS} OR hash(bits) % (n_words div {_MAX_VOTERS} + 1) = 0,
+            shiftleft(1L, {BLOCK_BITS} * (bit_count(bits) % {BLOCKS})), 0)""",
+    )
+    votes = {f"votes{bit}": f"sum(shiftright(bits, {bit}) & counter)" for bit in range(BLOCK_BITS)}
+    # The lower counters borrow from a guard bit, so their majorities come out inverted.
+    lower = _LOW_BITS >> BLOCK_BITS
+    counted = extend(
+        aggregate(ballots, line, voters="sum(counter)", **votes),
+        half=f"(shiftright(voters, 1) & {_LOW_BITS * (_BLOCK_MASK >> 1)}L) | {lower << top}L",
+    )
+    majorities = " | ".join(
+        f"shiftleft(shiftright(half - {name}, {top}) & {_LOW_BITS}L, {bit})"
+        for bit, name in enumerate(votes)
+    )
+    signature = f"({majorities}) ^ {lower * _BLOCK_MASK}L AS signature"
+    return counted.selectExpr(*line, "voters", signature)
 
 
-def _key_masks(blocks: int, max_distance: int) -> list[int]:
-    """The bits of each join key, as signed 64-bit numbers. Block b holds every n-th bit from b."""
-    bits = [sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks)]
-    masks = map(sum, combinations(bits, blocks - max_distance))
-    return [mask - (mask >> 63 << 64) for mask in masks]
+def _bucket_members(lines: DataFrame, key_blocks: int, stored: Storing) -> DataFrame:
+    """The lines that share a key with others, each with the bucket's size and its least line."""
 
+    def parts(column: str, blocks: tuple[int, ...]) -> list[str]:
+        return [f"(shiftright({column}, {BLOCK_BITS * b}) & {_BLOCK_MASK})" for b in blocks]
 
-def _bucket_members(lines: DataFrame, masks: list[int], stored: Storing) -> DataFrame:
-    """The lines that share a key with others, each with the bucket's size and its least line."""
-    keys = ", ".join(f"xxhash64(signature & {mask}L, {n})" for n, mask in enumerate(masks))
-    keyed = lines.selectExpr("node", "signature", "n_words", "first.*").selectExpr(
-        "struct(node, signature, n_words) AS line", f"{_PLACE} AS place", f"explode(array({keys})) AS key"
+    keys = ", ".join(
+        f"""if({" + ".join(parts("voters", blocks))} >= {MIN_VOTERS},
+            xxhash64({number}, {", ".join(parts("signature", blocks))}), NULL)"""
+        for number, blocks in enumerate(combinations(range(BLOCKS), key_blocks))
+    )
+    line = struct({"node": "node", "n_words": "n_words", "place": _PLACE})
+    keyed = (
+        lines.select("*", "first.*")
+        .selectExpr(f"{line} AS line", "voters", "signature")
+        .selectExpr("line", f"explode(array({keys})) AS key")
+        .where("key IS NOT NULL")
     )
     shared = stored(aggregate(keyed, ["key"], n_lines="count(*)").where("n_lines > 1"))
     members = stored(keyed.join(broadcast_if_few(shared), "key"))
-    return with_group_values(members, ["key"], "place", leader=("min", "line"))
+    return with_group_values(members, ["key"], "line.node", leader=("min", "line"))
 
 
-def _links(docs: DataFrame, members: DataFrame, min_similarity: float, stored: Storing) -> DataFrame:
+def _links(docs: DataFrame, members: DataFrame, similarity: float, stored: Storing) -> DataFrame:
     """Verified links that connect the same lines as all similar pairs within the buckets would.
 
     Each line is compared with its bucket's leader. Two that both match it are connected already, so
@@ -140,14 +166,14 @@ def _links(docs: DataFrame, members: DataFrame, min_similarity: float, stored: S
     """
 
     def is_plausible(other: str) -> str:
-        lengths = f"line.n_words, {other}.n_words"
-        return f"""line.node != {other}.node
-            AND bit_count(line.signature ^ {other}.signature) <= {CHANCE_DISTANCE}
-            AND least({lengths}) >= {min_similarity} * greatest({lengths})"""
+        sizes = f"line.n_words, {other}.n_words"
+        return f"line.node != {other}.node AND least({sizes}) >= {similarity} * greatest({sizes})"
 
-    spellings = stored(_spellings(docs, stored(members.select("place").distinct())))
+    compared = members.where(f"n_lines > 2 OR {is_plausible('leader')}")
+    places = compared.selectExpr("explode(array(line.place, leader.place)) AS place").distinct()
+    spellings = stored(_spellings(docs, stored(places)))
     pairs = members.where(is_plausible("leader")).selectExpr("line.node", "leader.node AS other")
-    led = stored(_verified(pairs, spellings, min_similarity))
+    led = stored(_verified(pairs, spellings, similarity))
     followers = members.where("n_lines > 2 AND line.node != leader.node").selectExpr(
         "key", "line", "line.node", "leader.node AS other"
     )
@@ -156,7 +182,7 @@ def _links(docs: DataFrame, members: DataFrame, min_similarity: float, stored: S
     pairs = met.where(is_plausible("fellow")).selectExpr(
         "greatest(line.node, fellow.node) AS node", "least(line.node, fellow.node) AS other"
     )
-    return led.union(_verified(stored(pairs), spellings, min_similarity))
+    return led.union(_verified(stored(pairs), spellings, similarity))
 
 
 def _spellings(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -172,14 +198,14 @@ def _spellings(docs: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def _verified(pairs: DataFrame, spellings: DataFrame, min_similarity: float) -> DataFrame:
+def _verified(pairs: DataFrame, spellings: DataFrame, similarity: float) -> DataFrame:
     """Those pairs of node and other whose edit similarity is high enough."""
     theirs = spellings.selectExpr("node AS other", "spelling AS b")
     spelled = salted_lookup(pairs.distinct(), theirs, "other", "node").join(
         spellings.selectExpr("node", "spelling AS a"), "node"
     )
     longest = "greatest(length(a), length(b))"
-    allowed = f"int(floor((1 - {min_similarity}) * {longest}))"
+    allowed = f"int(floor((1 - {similarity}) * {longest}))"
     stretches = (f"substring({side}, start, {STRETCH_WORDS})" for side in "ab")
     at_most = f"""aggregate(sequence(1, {longest}, {STRETCH_WORDS}), 0,
         (edits, start) -> edits + levenshtein({", ".join(stretches)}))"""
@@ -198,16 +224,15 @@ def _first_occurrences(lines: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _removals(occurrences: DataFrame, kept: DataFrame) -> DataFrame:
     """Per document that loses lines: their count, and a bit mask for each page of 64 lines."""
-    page, bit = ["doc_id", "row_key", "int(line_number div 64) AS page"], "shiftleft(1L, line_number % 64)"
-    marks = occurrences.selectExpr(*page, f"{bit} AS seen", "0L AS kept").union(
-        kept.selectExpr(*page, "0L", bit)
-    )
-    pages = aggregate(
-        marks, ["doc_id", "row_key", "page"], mask="bit_or(seen) & ~bit_or(kept)", kept="bit_or(kept)"
+    doc = ["doc_id", "row_key"]
+    page, bit = "int(line_number div 64) AS page", "shiftleft(1L, line_number % 64)"
+    marks = occurrences.selectExpr(*doc, page, f"{bit} AS seen", "0L AS kept").union(
+        kept.selectExpr(*doc, page, "0L", bit)
     )
+    pages = aggregate(marks, [*doc, "page"], seen="bit_or(seen)", kept="bit_or(kept)")
     return aggregate(
-        pages,
-        ["doc_id", "row_key"],
+        extend(pages, mask="seen & ~kept"),
+        doc,
         n_removed="sum(bit_count(mask))",
         is_emptied="bool_and(kept = 0)",
         masks="map_from_entries(collect_list(struct(page, mask)))",
