@@ -26,8 +26,8 @@ def encoder(path) -> bpe.Encoder:
 
 @pytest.fixture(scope="module")
 def by_merging(path):
-    settings = {"pat_str": bpe.PIECES.pattern, "special_tokens": {}}
-    return tiktoken.Encoding("test", mergeable_ranks=bpe.read_ranks(path), **settings).encode_ordinary
+    settings = {"mergeable_ranks": bpe.read_ranks(path), "special_tokens": {}}
+    return tiktoken.Encoding("test", pat_str=bpe.PIECES.pattern, **settings).encode_ordinary
 
 
 @settings(deadline=None, max_examples=300)
@@ -55,7 +55,8 @@ def test_documents_encode_and_decode_whole(spark, path, by_merging):
     encoded = bpe.encode(documents(spark, ODD_ROWS), path, decoded=True)
     expected = bag((i, tuple(by_merging(t or "")), (t or "").encode()) for i, t in ODD_ROWS)
     for rows in (encoded, bpe.decode(encoded.drop("decoded"), path)):
-        assert bag((r.doc_id, tuple(r.token_ids), bytes(r.decoded)) for r in rows.collect()) == expected
+        found = ((row.doc_id, tuple(row.token_ids), bytes(row.decoded)) for row in rows.collect())
+        assert bag(found) == expected
 
 
 def test_stored_encodings_take_appends_and_edits(spark, path, by_merging):

@@ -2,8 +2,6 @@
 
 import re
 
-import pytest
-
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents, prose, words
 from tickloom.llm.decontamination import contamination, drop_contaminated
 from tickloom.llm.postings import PositionalIndex
@@ -58,7 +56,7 @@ def benchmark(spark, items):
 def test_the_report_equals_a_scan_of_every_position(spark):
     report = contamination(documents(spark, ROWS), benchmark(spark, ITEMS)).collect()
     found = [
-        (r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids), tuple(map(tuple, r.spans)), r.contaminated)
+        (r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids), tuple(r.spans), r.contaminated)
         for r in report
     ]
     assert bag(found) == bag((doc_id, *brute_force(text)) for doc_id, text in ROWS)
@@ -80,8 +78,8 @@ def test_empty_tables(spark):
 
 def test_a_written_index_answers_phrase_and_proximity_queries(spark, tmp_path):
     rows = [(n, " ".join(word[0] for word in words(n, 300))) for n in range(5)] + [(5, None)]
-    asked = {1: ("a", "b"), 2: ("q",), 3: ("e", "t", "e", "s"), 4: ("a", "absent"), 5: terms(rows[0][1])[:6]}
-    queries = spark.createDataFrame([(k, list(v)) for k, v in asked.items()], "query_id int, terms array<string>")
+    asked = dict(enumerate(map(terms, ["a b", "q", "e t e s", "a absent", rows[0][1][:11]])))
+    queries = spark.createDataFrame(asked.items(), "query_id int, terms array<string>")
     index = PositionalIndex.write(documents(spark, rows), str(tmp_path / "index"))
     places = [
         (query_id, doc_id, start, query, terms(text)[start : start + 8])
@@ -94,6 +92,6 @@ def test_a_written_index_answers_phrase_and_proximity_queries(spark, tmp_path):
         return bag(matches.join(index.documents(), "doc").select("query_id", "doc_id", "start"))
 
     phrases = [place for *place, query, near in places if near[: len(query)] == query]
-    nearby = [place for *place, query, near in places if near[0] in query and set(query) <= set(near)]
+    nearby = [place for *place, query, near in places if {near[0]} <= set(query) <= set(near)]
     assert located(index.phrase_matches(queries)) == bag(phrases)
     assert located(index.proximity_matches(queries, 8)) == bag(nearby)

@@ -24,7 +24,8 @@ def compared(spark, pairs):
 
 
 def test_peeling_recovers_the_differing_digests_and_retries_larger(spark):
-    pairs = [(text_of(range(n)), text_of(range(k, n + k // 2))) for n in (3, 20, 150) for k in range(0, n, 3)]
+    shifts = [(n, k) for n in (3, 20, 150) for k in range(0, n, 3)]
+    pairs = [(text_of(range(n)), text_of(range(k, n + k // 2))) for n, k in shifts]
     pairs += [(text, other) for _, text in ODD_ROWS for other in (None, text)]
     pairs.append((LONG_TEXT, LONG_TEXT.replace("\n", " ", 1)))
     rows = compared(spark, pairs)
@@ -32,8 +33,10 @@ def test_peeling_recovers_the_differing_digests_and_retries_larger(spark):
     for row in rows:
         before, after = set(row.before), set(row.after)
         assert row.retried.complete
-        assert (row.retried.removed, row.retried.added) == (sorted(before - after), sorted(after - before))
-        assert row.retried.likeness == pytest.approx(len(before & after) / len(before | after) if before | after else 1)
+        assert row.retried.removed == sorted(before - after)
+        assert row.retried.added == sorted(after - before)
+        likeness = len(before & after) / len(before | after) if before | after else 1
+        assert row.retried.likeness == pytest.approx(likeness)
         assert row.unaided.complete == (row.retried.width == WIDTHS[0])
         assert row.unaided == row.retried or row.unaided.likeness is None
         assert set(row.unaided.removed) <= before - after

@@ -34,7 +34,7 @@ def brute_force(rows, width: int, threshold: Fraction) -> Counter:
         if (shared := len(a & b)) and shared >= threshold * (len(a) + len(b) - shared)
     ]
     groups, degrees = groups_of(range(len(rows)), links), Counter(sum(links, ()))
-    least = {i: min({rows[j][0] for j in group} - {None}, default=None) for i, group in groups.items()}
+    least = [min({rows[j][0] for j in group} - {None}, default=None) for group in groups.values()]
     return bag((row[0], len(sets[i]), least[i], degrees[i]) for i, row in enumerate(rows))
 
 

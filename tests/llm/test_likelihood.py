@@ -52,14 +52,19 @@ def brute_force(rows, is_held_out, path: str) -> list[tuple]:
     words = sorted(set().union(*tokens) - {None})
     pieces, prior = read_pieces(path)
     first = Lattice(pieces, prior * PRIOR_PIECES / (PRIOR_PIECES + 1))
-    uses = first.expected_uses(pa.array(words), np.array([counts[w] for w in words])) + prior * PRIOR_PIECES
+    uses = first.expected_uses(pa.array(words), np.array([counts[word] for word in words]))
+    uses += prior * PRIOR_PIECES
     total = uses.sum() + counts[None] + 1
     logs = dict(zip(words, Lattice(pieces, uses / total).log_marginals(pa.array(words))))
     logs[None] = math.log((counts[None] + 1) / total)
     smoothed = counts.total() + 0.1 * (len(counts) + 1)
     return [
         (
-            *(doc_id, is_held_out(doc_id), len(own), sum(counts[t] > 0 for t in own), counts.total()),
+            doc_id,
+            is_held_out(doc_id),
+            len(own),
+            sum(counts[t] > 0 for t in own),
+            counts.total(),
             sum(math.log10((counts[t] + 0.1) / smoothed) for t in own),
             sum(logs[t] for t in own) / math.log(10),
         )

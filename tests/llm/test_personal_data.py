@@ -70,12 +70,14 @@ def test_specific_contexts_discover_values_step_by_step(spark, rounds, distant):
     seeds = [(row.doc_id, *(s[:3] for s in row.spans if s.is_seed)) for row in found]
     assert bag(seeds) == bag((doc_id, *plain_seeds(text or "")) for doc_id, text in ROWS)
     added = [(TEXTS[row.doc_id], s) for row in found for s in row.spans if not s.is_seed]
-    assert {text[s.start : s.end] for text, s in added} == {f"handle_{n}" for n in range(6)} | distant
+    handles = {f"handle_{n}" for n in range(6)}
+    assert {text[s.start : s.end] for text, s in added} == handles | distant
     assert all(s.kind == "email" and 0.5 < s.confidence < 1 for _, s in added)
 
 
 def test_redaction_masks_overlapping_spans_once_and_leaves_the_rest(spark):
-    docs = documents(spark, [(1, "é +4111111111111111@example.org or +1 (555) 010-0199."), *ODD_ROWS])
+    text = "é +4111111111111111@example.org or +1 (555) 010-0199."
+    docs = documents(spark, [(1, text), *ODD_ROWS])
     masked = redact(docs)
     assert masked.columns == docs.columns
     assert bag(masked.select("doc_id", "text")) == bag([(1, "é <email> or <phone>."), *ODD_ROWS])

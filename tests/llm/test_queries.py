@@ -22,7 +22,8 @@ def test_reports_agree_with_sql(spark, medium_tables, name):
 
 def test_toxicity_is_found_in_held_out_documents(spark, medium_tables):
     scored = queries.toxicity_scores(spark, medium_tables).where("held_out")
-    outcomes = bag(scored.join(read_table(spark, medium_tables, "labels"), "doc_id").select("toxic", "predicted"))
+    labelled = scored.join(read_table(spark, medium_tables, "labels"), "doc_id")
+    outcomes = bag(labelled.select("toxic", "predicted"))
     assert outcomes[1, 1] >= 0.8 * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[0, 1] <= 0.01 * outcomes[0, 0]
 
@@ -51,14 +52,16 @@ def test_each_stage_of_the_pipeline_removes_what_is_planted_for_it(spark, tmp_pa
     # The insult is made up for the test.
     toxic = [(n, f"{prose(n, 20)} grumbaz") for n in range(60, 80)]
     rewrapped = "\n".join(" ".join(words(2, 40)[start : start + 10]) for start in range(0, 40, 10))
-    planted = [(100, prose(0, 40)), (101, f"{prose(1, 40)}\nnew"), (102, rewrapped), (103, prose(500, 30))]
+    planted = enumerate([prose(0, 40), f"{prose(1, 40)}\nnew", rewrapped, prose(500, 30)], 100)
+    rows = [*clean, *toxic, *planted, *ODD_ROWS]
     labels = [(doc_id, int(doc_id >= 60)) for doc_id in range(78)]
-    folder = write_corpus(spark, tmp_path, clean + toxic + planted + ODD_ROWS, labels, [(1, prose(500, 20))])
+    folder = write_corpus(spark, tmp_path, rows, labels, [(1, prose(500, 20))])
     ranks = bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
-    decoder = tiktoken.Encoding("test", pat_str=bpe.PIECES.pattern, mergeable_ranks=ranks, special_tokens={})
+    decoder = tiktoken.Encoding("test", pat_str=".", mergeable_ranks=ranks, special_tokens={})
     found = corpus_pipeline.run(spark, folder).collect()
     kept = bag((row.doc_id, decoder.decode(row.token_ids)) for row in found)
-    assert kept == bag([*clean, (101, "new"), *((doc_id, text or "") for doc_id, text in set(ODD_ROWS))])
+    odd = [(doc_id, text or "") for doc_id, text in set(ODD_ROWS)]
+    assert kept == bag([*clean, (101, "new"), *odd])
 
 
 def test_the_pipeline_on_empty_tables(spark, tmp_path):

@@ -30,7 +30,7 @@ def whole_count(path: str):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_small_chunks_count_like_the_whole_text(spark, name):
     path = tokenizer_file(name)
-    counted = count_tokens(documents(spark, ROWS), path, chunk_chars=200, overlap_chars=100).collect()
+    counted = count_tokens(documents(spark, ROWS), path, 200, 100).collect()
     count = whole_count(path)
     expected = [(doc_id, len((text or "").encode()), count(text or "")) for doc_id, text in ROWS]
     assert bag(row[:3] for row in counted) == bag(expected)

@@ -8,7 +8,7 @@ Later bytes never change an entry, which makes appends exact and keeps edits loc
 
 import base64
 from array import array
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 from os.path import commonprefix
 from pathlib import Path
@@ -165,7 +165,7 @@ def encode(docs: DataFrame, ranks_path: str, decoded: bool = False) -> DataFrame
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """Add decoded: the bytes of token_ids. A null list has none; a null or unknown id gives null."""
+    """Add decoded: the bytes of token_ids. A null list has none; an unusable id gives null."""
     encoder = _encoder(encoded, ranks_path)
 
     @F.arrow_udf("binary")

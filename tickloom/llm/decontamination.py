@@ -21,19 +21,20 @@ def contamination(
 ) -> DataFrame:
     """doc_id, row_key, n_words, n_hit, item_ids, spans and contaminated for every document.
 
-    ``benchmark`` has item_id and text. A window is ``window_words`` consecutive words of an item, or
-    the whole of a shorter item. A document's word is hit if it lies in an occurrence of a window;
-    ``spans`` are the runs of such words, as word positions from 0 with the end excluded, and
-    ``item_ids`` the quoted items in order. A document is contaminated if it has hits, and they make
-    up ``min_hit_percent`` of its words or more.
+    ``benchmark`` has item_id and text. A window is ``window_words`` consecutive words of an item,
+    or the whole of a shorter item. A document's word is hit if it lies in an occurrence of a
+    window; ``spans`` are the runs of such words, as word positions from 0 with the end excluded,
+    and ``item_ids`` the quoted items in order. A document is contaminated if it has hits, and they
+    make up ``min_hit_percent`` of its words or more.
 
-    Only the terms that the benchmark uses are indexed. Null and empty texts have no words, on either
-    side. Repeated documents each get a row, repeated items count once, and an item with a null id
-    hits words without being listed.
+    Only the terms that the benchmark uses are indexed. Null and empty texts have no words, on
+    either side. Repeated documents each get a row, repeated items count once, and an item with a
+    null id hits words without being listed.
     """
     with scratch_tables() as stored:
         windows = stored(_windows(benchmark, window_words))
-        index = PositionalIndex(stored(postings(docs, windows.selectExpr("explode(terms) AS term"))))
+        terms = windows.selectExpr("explode(terms) AS term")
+        index = PositionalIndex(stored(postings(docs, terms)))
         matches = index.phrase_matches(windows.select("query_id", "terms").distinct())
         quoted = matches.join(broadcast_if_few(windows.drop("terms")), "query_id")
         items = aggregate(quoted, ["doc"], item_ids="sort_array(collect_set(item_id))")
@@ -76,6 +77,5 @@ def _spans(matches: DataFrame) -> DataFrame:
     opening = extend(reached, opens=f"int(start > lag(reach, 1, -1) {over(['doc'], 'start')})")
     numbered = extend(opening, run=f"sum(opens) {so_far(['doc'], 'start')}")
     runs = aggregate(numbered, ["doc", "run"], start="min(start)", end="max(end)")
-    return aggregate(
-        runs, ["doc"], n_hit="sum(end - start)", spans="sort_array(collect_list(struct(start, end)))"
-    )
+    listed = "sort_array(collect_list(struct(start, end)))"
+    return aggregate(runs, ["doc"], n_hit="sum(end - start)", spans=listed)

@@ -1,4 +1,4 @@
-"""Corpus reports stated in DuckDB SQL, by brute force, as an independent check of the Spark code."""
+"""Corpus reports in DuckDB SQL, by brute force, as an independent check of the Spark code."""
 
 from string import ascii_lowercase, ascii_uppercase
 
@@ -6,12 +6,14 @@ _LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercas
 
 NEAR_DUPLICATE_GROUPS = rf"""
 WITH RECURSIVE shingles AS MATERIALIZED (
-    SELECT doc_id, unnest(list_distinct([
-               array_to_string(words[i:i + 2], ' ')
-               FOR i IN generate_series(1, greatest(len(words) - 2, least(len(words), 1)))])) AS shingle
-    FROM (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents)),
+    SELECT DISTINCT doc_id, unnest([
+        array_to_string(words[i:i + 2], ' ')
+        FOR i IN generate_series(1, greatest(len(words) - 2, least(len(words), 1)))]) AS shingle
+    FROM (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words
+          FROM documents)),
 sizes AS (
-    SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+    SELECT doc_id, count(shingle) AS n
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 links AS MATERIALIZED (
     SELECT one, other
     FROM (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared

@@ -88,8 +88,8 @@ def _parsed(written: str) -> str:
 
 def _entries(digests: str, sign: int, width: str) -> str:
     """One cell per digest and row. Places depend on the width, so a retry is a fresh draw."""
-    places = [f"int({row} * {width} + pmod(xxhash64(d, {width}, {row}), {width}))" for row in range(ROWS)]
-    cells = ", ".join(_cell(place, str(sign), "d", "xxhash64(d)") for place in places)
+    places = (f"{r} * {width} + pmod(xxhash64(d, {width}, {r}), {width})" for r in range(ROWS))
+    cells = ", ".join(_cell(f"int({place})", str(sign), "d", "xxhash64(d)") for place in places)
     return f"flatten(transform({digests}, d -> array({cells})))"
 
 
@@ -102,7 +102,8 @@ def _summed(*sketches: str) -> str:
     sums = f"""transform(
         slice(bounds, 2, size(bounds)),
         (stop, k) -> aggregate(
-            slice(cells, bounds[k] + 1, stop - bounds[k] - 1), cells[stop - 1], (a, b) -> {both}))"""
+            slice(cells, bounds[k] + 1, stop - bounds[k] - 1), cells[stop - 1],
+            (a, b) -> {both}))"""
     filled = f"filter({sums}, c -> c.n != 0 OR c.digest != 0 OR c.checksum != 0)"
     ordered = f"sort_array(concat({', '.join(sketches)}))"
     return _let("cells", ordered, _let("bounds", bounds, filled))

@@ -48,8 +48,8 @@ def jaccard_groups(
     each component. No link is missed; shingles are compared by their 64-bit hashes.
 
     A text shorter than one shingle is a single shingle. A null or blank one has none and links with
-    nothing. Repeated rows link like any copies. A null id is never a component_id unless there is no
-    other; it sorts first for is_first, and ties in doc_id go by row_key.
+    nothing. Repeated rows link like any copies. A null id is never a component_id unless there is
+    no other; it sorts first for is_first, and ties in doc_id go by row_key.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word or more, and the threshold must be in (0, 1]")
@@ -87,7 +87,8 @@ def jaccard_groups(
         filled = salted_lookup(profiles.where("n_shingles > 0"), groups, "digest", "row_key")
         empty = profiles.where("n_shingles = 0").selectExpr(*own, "doc_id", "0L", "true")
         is_first = "doc_id <=> first.doc_id AND row_key = first.row_key AS is_first"
-        return materialized(filled.selectExpr(*own, "component_id", "n_links", is_first).union(empty))
+        grouped = filled.selectExpr(*own, "component_id", "n_links", is_first)
+        return materialized(grouped.union(empty))
 
 
 def drop_near_duplicates(
@@ -128,7 +129,9 @@ def _profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     return map_texts(docs, describe, columns, ["doc_id", f"{ROW_KEY} AS row_key"])
 
 
-def _hopeful_classes(docs: DataFrame, classes: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def _hopeful_classes(
+    docs: DataFrame, classes: DataFrame, width: int, threshold: Fraction
+) -> DataFrame:
     """Number the sets that, in some band, have no more blocks of their own than may differ.
 
     Sketching the texts a second time is cheaper than storing a key for every few words.
@@ -145,16 +148,20 @@ def _hopeful_classes(docs: DataFrame, classes: DataFrame, width: int, threshold:
                 lists = lists_of(np.concatenate(list(keys.values())), list(map(len, keys.values())))
                 yield pa.record_batch([pa.array(keys.keys(), pa.int64()), lists], ["entry", "keys"])
 
-    sketches = docs.selectExpr(f"{TEXT} AS text").mapInArrow(sketch, "entry bigint, keys array<bigint>")
+    texts = docs.selectExpr(f"{TEXT} AS text")
+    sketches = texts.mapInArrow(sketch, "entry bigint, keys array<bigint>")
     blocks = sketches.selectExpr("entry", "explode(keys) AS key")
     holders = aggregate(blocks, ["key"], entry="min(entry)", is_own="min(entry) = max(entry)")
     own = aggregate(holders.where("is_own"), ["entry"], n_own="count(*)")
     entries = classes.selectExpr("digest", "inline(entries)")
     hopeful = entries.join(own, "entry", "left").where("coalesce(n_own, 0) <= allowed")
-    return extend(classes.join(hopeful, "digest", "left_semi"), node="monotonically_increasing_id()")
+    chosen = classes.join(hopeful, "digest", "left_semi")
+    return extend(chosen, node="monotonically_increasing_id()")
 
 
-def _shingle_sets(docs: DataFrame, hopeful: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def _shingle_sets(
+    docs: DataFrame, hopeful: DataFrame, width: int, threshold: Fraction
+) -> DataFrame:
     """The shingles of each hopeful set and its block keys per band, from its first document."""
 
     def describe(texts: pa.Array) -> list[pa.Array]:
@@ -170,22 +177,27 @@ def _shingle_sets(docs: DataFrame, hopeful: DataFrame, width: int, threshold: Fr
         ]
 
     texts = only(docs, hopeful.select("first.*")).select("text").distinct()
-    sets = map_texts(texts, describe, "digest binary, shingles binary, keys array<array<bigint>>", [])
-    return sets.join(hopeful.select("digest", "node", "entries.allowed", "copies"), "digest").drop("digest")
+    columns = "digest binary, shingles binary, keys array<array<bigint>>"
+    nodes = hopeful.select("digest", "node", "entries.allowed", "copies")
+    return map_texts(texts, describe, columns, keep=[]).join(nodes, "digest").drop("digest")
 
 
 def _leaders(sets: DataFrame) -> DataFrame:
-    """node, n_shingles and leaders: the least holders of the shared ones among its rarest blocks."""
+    """node, n_shingles and leaders: the least holder of each shared block among its rarest."""
     bands = sets.selectExpr("node", "allowed", "posexplode(keys) AS (band, keys)")
     blocks = bands.selectExpr("node", "band", "allowed[band] AS allowed", "explode(keys) AS key")
-    counted = with_group_values(blocks, ["key"], "node", holders=("sum", "1"), leader=("min", "node"))
+    counted = with_group_values(
+        blocks, ["key"], "node", holders=("sum", "1"), leader=("min", "node")
+    )
     ranked = extend(counted, rarity=f"row_number() {over(['node', 'band'], 'holders, key')}")
     joining = ranked.where("rarity <= allowed + 1 AND holders > 1").select("node", "leader")
     lists = aggregate(joining.distinct(), ["node"], leaders="collect_list(leader)")
     return lists.join(sets.selectExpr("node", "length(shingles) div 8 AS n_shingles"), "node")
 
 
-def _verified(sets: DataFrame, leaders: DataFrame, threshold: Fraction, sets_per_side: int) -> DataFrame:
+def _verified(
+    sets: DataFrame, leaders: DataFrame, threshold: Fraction, sets_per_side: int
+) -> DataFrame:
     """Per tile, each linked node with its root there and the documents that it links with there."""
     members = with_group_values(
         leaders.selectExpr("node", "n_shingles", "explode(leaders) AS leader"),
@@ -194,9 +206,11 @@ def _verified(sets: DataFrame, leaders: DataFrame, threshold: Fraction, sets_per
         n_sets=("sum", "1"),
         total=("sum", "n_shingles"),
     ).where("n_sets > 1")
-    n_sides = f"ceil(least(n_sets, greatest(n_sets / {sets_per_side}, total / {SHINGLES_PER_SIDE})))"
+    needed = f"greatest(n_sets / {sets_per_side}, total / {SHINGLES_PER_SIDE})"
     sided = extend(
-        members, side=f"pmod(xxhash64(node), {n_sides})", other=f"explode(sequence(0, {n_sides} - 1))"
+        extend(members, n_sides=f"ceil(least(n_sets, {needed}))"),
+        side="pmod(xxhash64(node), n_sides)",
+        other="explode(sequence(0, n_sides - 1))",
     )
     places = sided.selectExpr(
         "node", "leader", "side", "least(side, other) AS low", "greatest(side, other) AS high"

@@ -75,8 +75,11 @@ class Lattice:
     def expected_uses(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, on average, to spell each word ``counts`` times."""
         edges = self._edges(words)
-        mirrored = _Edges(
-            edges.targets, edges.sources, edges.pieces, edges.words, edges.last_nodes, edges.first_nodes
+        mirrored = edges._replace(
+            sources=edges.targets,
+            targets=edges.sources,
+            first_nodes=edges.last_nodes,
+            last_nodes=edges.first_nodes,
         )
         before, after = self._forward(edges), self._forward(mirrored)
         through = before[edges.sources] + self._log_weights[edges.pieces] + after[edges.targets]
@@ -98,7 +101,8 @@ class Lattice:
         sources, targets, pieces = map(np.concatenate, zip(*found))
         owners = np.repeat(np.arange(len(words)), lengths)[sources]
         bounds = offsets_of(lengths + 1)
-        return _Edges(sources + owners, targets + owners, pieces, owners, bounds[:-1], bounds[1:] - 1)
+        ends = bounds[:-1], bounds[1:] - 1
+        return _Edges(sources + owners, targets + owners, pieces, owners, *ends)
 
     def _forward(self, edges: _Edges) -> np.ndarray:
         """The log weight of all paths to each node from its word's first node.

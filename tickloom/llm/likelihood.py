@@ -50,8 +50,8 @@ def score_documents(
     Each distinct word's lattice is summed once. Frequent words are then looked up in place and only
     rare ones are joined, so no join key is hot; where the line falls doesn't affect the result.
 
-    A null or empty text is just the end. Repeated rows are each scored and each learnt from. Without
-    training rows, the vocabulary's own scores apply.
+    A null or empty text is just the end. Repeated rows are each scored and each learnt from.
+    Without training rows, the vocabulary's own scores apply.
     """
     is_held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     texts = docs.select("doc_id", F.expr(TEXT).alias("text"), is_held_out.alias("held_out"))
@@ -94,14 +94,17 @@ def _word_counts(texts: DataFrame) -> DataFrame:
         for rows in slices(batches, "text", COUNTING_SLICE_BYTES):
             words = split_words(rows["text"])
             learnt = ~rows["held_out"].to_numpy(zero_copy_only=False)[words.owners]
-            counts = [np.bincount(codes, None, len(words.distinct)) for codes in (words.codes, words.codes[learnt])]
-            yield pa.record_batch([words.distinct, *counts], ["word", "uses", "n"])
+            uses = np.bincount(words.codes, minlength=len(words.distinct))
+            n = np.bincount(words.codes[learnt], minlength=len(words.distinct))
+            yield pa.record_batch({"word": words.distinct, "uses": uses, "n": n})
 
-    counted = texts.select("text", "held_out").mapInArrow(count, "word string, uses bigint, n bigint")
+    counted = texts.drop("doc_id").mapInArrow(count, "word string, uses bigint, n bigint")
     return aggregate(counted, ["word"], uses="sum(uses)", n="sum(n)")
 
 
-def _fitted(words: DataFrame, n_ends: int, path: str, passes: int) -> tuple[list[bytes], np.ndarray]:
+def _fitted(
+    words: DataFrame, n_ends: int, path: str, passes: int
+) -> tuple[list[bytes], np.ndarray]:
     """The pieces and their probabilities. What these leave of 1 is the probability of the end."""
     pieces, prior = read_pieces(path)
     probabilities = prior * PRIOR_PIECES / (PRIOR_PIECES + 1)
@@ -137,9 +140,8 @@ def _with_scores(words: DataFrame, pieces: list[bytes], probabilities: np.ndarra
 
 def _least_frequent_use(table: DataFrame, max_words: int) -> int:
     """The least power of two such that the words used at least that often fit the bounds."""
-    levels = aggregate(
-        extend(table, level="length(bin(uses))"), ["level"], n="count(*)", size="sum(octet_length(word))"
-    )
+    graded = extend(table, level="length(bin(uses))")
+    levels = aggregate(graded, ["level"], n="count(*)", size="sum(octet_length(word))")
     n_words = n_bytes = 0
     for level, n, size in sorted(levels.collect(), reverse=True):
         n_words, n_bytes = n_words + n, n_bytes + size

@@ -61,7 +61,7 @@ def mentions(text: str) -> list[dict]:
 
 
 def _seeds(text: str) -> Iterator[tuple[int, int, str]]:
-    """Per kind, the leftmost matches that don't overlap. One that fails its check is just dropped."""
+    """Per kind, the leftmost matches that don't overlap. One that fails its check is dropped."""
     for kind, form in _FORMS.items():
         if kind != "email" or "@" in text:
             for match in form.finditer(text):

@@ -2,8 +2,8 @@
 
 Well-formed e-mail addresses, IP addresses, card numbers and phone numbers are the seeds. A pattern
 is the one or two words before a mention, or the two after it. Patterns and the distinct values that
-fill them form a graph, in which confidence flows back and forth: a pattern is as good as its values,
-and a good pattern vouches for its other values (Agichtein and Gravano, "Snowball", 2000).
+fill them form a graph, in which confidence flows back and forth: a pattern is as good as its
+values, and a good pattern vouches for its other values (Agichtein and Gravano, "Snowball", 2000).
 """
 
 import pyarrow as pa
@@ -25,8 +25,8 @@ ROUNDS = 3
 MIN_SUPPORT = 3
 MIN_CONFIDENCE = 0.6
 
-# Of all uses of a pattern's words in the corpus, this share must stand next to a mention. That rules
-# out contexts such as "of the", which say nothing about what follows.
+# Of all uses of a pattern's words in the corpus, this share must stand next to a mention. That
+# rules out contexts such as "of the", which say nothing about what follows.
 MIN_SPECIFICITY = 0.25
 
 # A value that isn't trusted yet counts this much against a pattern, as it may well be personal too.
@@ -36,7 +36,8 @@ DOUBT = 0.25
 DECAY = 0.9
 
 _MENTION_DDL = (
-    "struct<kind: string, start: int, end: int, value: string, before: array<string>, after: array<string>>"
+    "struct<kind: string, start: int, end: int, value: string,"
+    " before: array<string>, after: array<string>>"
 )
 _MENTION = pa.struct(
     {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "value": pa.string()}
@@ -48,31 +49,35 @@ def find_personal_data(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """doc_id, row_key and spans for every document, after up to ``rounds`` steps from the seeds.
 
     A span has a kind, start and end in code points with the end excluded, is_seed, and a confidence
-    that is 1 for seeds. Spans are ordered by kind as in ``KINDS``, then by start. Seeds always stay,
-    and those of different kinds may overlap. A discovered value takes the kind that its patterns
-    mostly introduce, and is marked wherever it occurs, but never inside a seed.
+    that is 1 for seeds. Spans are ordered by kind as in ``KINDS``, then by start. Seeds always
+    stay, and those of different kinds may overlap. A discovered value takes the kind that its
+    patterns mostly introduce, and is marked wherever it occurs, but never inside a seed.
 
-    A null or empty text has no spans. Repeated rows each get theirs; since the graph counts distinct
-    values, copies lend a pattern no support. Ties between kinds go to the later name.
+    A null or empty text has no spans. Repeated rows each get theirs; since the graph counts
+    distinct values, copies lend a pattern no support. Ties between kinds go to the later name.
     """
     with scratch_tables() as stored:
         keep = ["monotonically_increasing_id() AS number", "doc_id", f"{ROW_KEY} AS row_key"]
         scanned = stored(map_texts(docs, _mentions, f"mentions array<{_MENTION_DDL}>", keep))
         found = extend(scanned.selectExpr("number", "inline(mentions)"), instance="xxhash64(value)")
-        seeds = aggregate(found.where("kind IS NOT NULL"), ["instance"], kind="max(kind)")
+        formed = found.where("kind IS NOT NULL")
+        seeds = aggregate(formed, ["instance"], kind="max(kind)")
         edges = stored(_edges(found, docs, stored))
         trusted = _bootstrapped(edges, extend(seeds, confidence="1D"), rounds, stored)
         candidates = found.where("kind IS NULL").select("number", "start", "end", "instance")
+        discovered = salted_lookup(candidates, trusted, "instance", "number")
         span = ["number", "kind", "start", "end"]
-        spans = found.where("kind IS NOT NULL").selectExpr(*span, "true AS is_seed", "1D AS confidence")
-        spans = spans.union(
-            salted_lookup(candidates, trusted, "instance", "number").selectExpr(*span, "false", "confidence")
+        spans = formed.selectExpr(*span, "true AS is_seed", "1D AS confidence").union(
+            discovered.selectExpr(*span, "false", "confidence")
         )
-        order = f"find_in_set(kind, '{','.join(KINDS)}')"
-        listed = f"collect_list(struct({order}, struct(kind, start, end, is_seed, confidence) AS span))"
-        lists = aggregate(spans, ["number"], spans=f"sort_array({listed}).span")
-        joined = scanned.join(lists, "number", "left")
-        return materialized(joined.selectExpr("doc_id", "row_key", "coalesce(spans, array()) AS spans"))
+        ordered = extend(
+            spans,
+            order=f"find_in_set(kind, '{','.join(KINDS)}')",
+            span="struct(kind, start, end, is_seed, confidence)",
+        )
+        lists = aggregate(ordered, ["number"], own="sort_array(collect_list(struct(order, span)))")
+        joined = extend(scanned.join(lists, "number", "left"), spans="coalesce(own.span, array())")
+        return materialized(joined.select("doc_id", "row_key", "spans"))
 
 
 def redact(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -111,7 +116,7 @@ def _edges(found: DataFrame, docs: DataFrame, stored: Storing) -> DataFrame:
     """The distinct pairs of pattern and instance, for the patterns that are specific enough."""
 
     def cue(*words: str) -> str:
-        return f"if(coalesce({' || '.join(words)}, '') != '', xxhash64({', '.join(words)}), NULL)"
+        return f"if(isnull({' || '.join(words)}), NULL, xxhash64({', '.join(words)}))"
 
     last, earlier = (f"lower(try_element_at(before, {place}))" for place in (-1, -2))
     contexts = [
@@ -133,10 +138,13 @@ def _edges(found: DataFrame, docs: DataFrame, stored: Storing) -> DataFrame:
 
 def _cue_counts(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     """How often the words of each pattern occur in the whole corpus."""
-    worded = extend_once(docs.select("text"), words=f"regexp_extract_all(lower(text), r'{CUE_WORD}', 0)")
+    spelled = f"regexp_extract_all(lower(text), r'{CUE_WORD}', 0)"
+    worded = extend_once(docs.select("text"), words=spelled)
     words = worded.selectExpr("words", "posexplode(words) AS (position, word)")
-    pairs = words.selectExpr("xxhash64(word) AS single", "xxhash64(word, coalesce(get(words, position + 1), '')) AS pair")
-    cues = pairs.unpivot([], ["single", "pair"], "length", "cue")
+    hashes = words.selectExpr(
+        "xxhash64(word) AS single", "xxhash64(word, coalesce(get(words, position + 1), '')) AS pair"
+    )
+    cues = hashes.unpivot([], ["single", "pair"], "length", "cue")
     wanted = cues.join(broadcast_if_few(patterns.select("cue")), "cue", "left_semi")
     return aggregate(wanted, ["cue"], n_uses="count(*)")
 
@@ -164,7 +172,9 @@ def _good_patterns(edges: DataFrame, trusted: DataFrame) -> DataFrame:
     """pattern, kind and confidence of those that their trusted values bear out."""
     backed = salted_lookup(edges, trusted, "instance", "pattern")
     kinds = aggregate(backed, ["pattern", "kind"], n="count(*)", mass="round(sum(confidence), 6)")
-    support = aggregate(kinds, ["pattern"], kind="max(struct(mass, kind)).kind", n="sum(n)", mass="sum(mass)")
+    support = aggregate(
+        kinds, ["pattern"], kind="max(struct(mass, kind)).kind", n="sum(n)", mass="sum(mass)"
+    )
     sizes = aggregate(edges, ["pattern"], n_values="count(*)")
     rated = extend(
         support.join(sizes, "pattern"), confidence=f"mass / (n + {DOUBT}D * (n_values - n) + 1)"

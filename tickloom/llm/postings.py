@@ -28,7 +28,7 @@ TERMS = f"transform({_WORDS}, word -> {_TERM})"
 
 
 def postings(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
-    """term, doc and position from 0 of every word, or only of those in the column term of ``terms``.
+    """term, doc and position from 0 of every word, or only of those that ``terms`` has as term.
 
     ``doc`` numbers the input rows, and holds only once the postings are written. Each document ends
     with the empty term, whose row also has its doc_id and row_key.
@@ -47,7 +47,7 @@ def postings(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """Searches over written ``postings``. Queries have a query_id and a non-empty array of terms."""
+    """Searches written ``postings``. A query has a unique query_id and an array ``terms``."""
 
     postings: DataFrame
 
@@ -68,23 +68,16 @@ class PositionalIndex:
 
     def phrase_matches(self, queries: DataFrame) -> DataFrame:
         """query_id, doc, start and length of every occurrence of a query's terms in a row."""
-        match = ["query_id", "doc", "start"]
         with scratch_tables() as stored:
             probes = self._probes(queries, stored)
-            rarest = broadcast_if_few(probes.where("rarity = 1"))
-            found = self.postings.join(rarest, "term").selectExpr(
-                "query_id", "doc", "position - offset AS start", "length"
-            )
-            for step, keep in [("rarity = 2", stored), ("rarity > 2", materialized)]:
-                due = found.join(broadcast_if_few(probes.where(step)), "query_id").selectExpr(
-                    *match, "term", "start + offset AS position"
-                )
-                # Rare terms narrow the postings best by themselves, frequent ones by the documents left.
-                narrow = probes.where(step).select("term") if keep is stored else found.select("doc")
-                lists = self._restricted(narrow, stored)
-                missing = due.join(lists, ["doc", "position", "term"], "left_anti")
-                found = keep(found.join(missing, match, "left_anti"))
-            return found
+            anchors = self._anchors(probes, stored)
+            candidates = anchors.selectExpr("query_id", "doc", "anchor - offset AS start", "length")
+            second, rest = probes.where("rarity = 2"), probes.where("rarity > 2")
+            # A rare term narrows the postings by itself. The others are read in the documents left.
+            lists = self._restricted(second.select("term"), stored)
+            candidates = stored(_confirmed(candidates, second, lists))
+            lists = self._restricted(candidates.select("doc"), stored)
+            return materialized(_confirmed(candidates, rest, lists))
 
     def proximity_matches(self, queries: DataFrame, width: int) -> DataFrame:
         """query_id, doc and start wherever a query term begins ``width`` words that hold them all.
@@ -94,28 +87,49 @@ class PositionalIndex:
         unordered = queries.selectExpr("query_id", "array_distinct(terms) AS terms")
         with scratch_tables() as stored:
             probes = self._probes(unordered, stored)
-            rarest = self.postings.join(broadcast_if_few(probes.where("rarity = 1")), "term")
-            anchors = stored(rarest.selectExpr("query_id", "doc", "position AS anchor"))
+            anchors = self._anchors(probes, stored).select("query_id", "doc", "anchor")
             blocks = f"explode(sequence(anchor div {width} - 1, anchor div {width} + 1))"
             due = extend(anchors.join(broadcast_if_few(probes), "query_id"), block=blocks)
-            lists = extend(self._restricted(anchors.select("doc"), stored), block=f"position div {width}")
-            near = due.join(lists, ["doc", "block", "term"]).where(f"abs(position - anchor) < {width}")
+            lists = self._restricted(anchors.select("doc"), stored)
+            near = due.join(extend(lists, block=f"position div {width}"), ["doc", "block", "term"])
             hits = aggregate(
-                near, ["query_id", "doc", "anchor", "length"], hits="collect_list(struct(position, offset))"
+                near.where(f"abs(position - anchor) < {width}"),
+                ["query_id", "doc", "anchor", "length"],
+                hits="collect_list(struct(position, offset))",
             )
             inside = f"filter(hits, h -> h.position - first.position BETWEEN 0 AND {width - 1})"
-            starts = f"filter(hits, first -> size(array_distinct({inside}.offset)) = length).position"
-            found = hits.selectExpr("query_id", "doc", f"explode({starts}) AS start")
+            starts = f"filter(hits, first -> size(array_distinct({inside}.offset)) = length)"
+            found = hits.selectExpr("query_id", "doc", f"explode({starts}.position) AS start")
             return materialized(found.distinct())
 
     def _probes(self, queries: DataFrame, stored: Storing) -> DataFrame:
         """One row per term of a query: its offset, and its rarity in the corpus from 1."""
-        terms = queries.selectExpr("query_id", "size(terms) AS length", "posexplode(terms) AS (offset, term)")
+        terms = queries.selectExpr(
+            "query_id", "size(terms) AS length", "posexplode(terms) AS (offset, term)"
+        )
         counts = aggregate(self._restricted(terms.select("term"), stored), ["term"], n="count(*)")
+        counted = terms.join(broadcast_if_few(stored(counts)), "term", "left")
         rarity = f"row_number() {over(['query_id'], 'n NULLS FIRST, offset')}"
-        return stored(extend(terms.join(counts, "term", "left"), rarity=rarity).drop("n"))
+        return stored(extend(counted, rarity=rarity).drop("n"))
+
+    def _anchors(self, probes: DataFrame, stored: Storing) -> DataFrame:
+        """The postings of each query's rarest term, with their position as ``anchor``."""
+        rarest = probes.where("rarity = 1")
+        lists = self._restricted(rarest.select("term"), stored)
+        found = lists.join(broadcast_if_few(rarest), "term")
+        return stored(found.selectExpr("query_id", "doc", "position AS anchor", "offset", "length"))
 
     def _restricted(self, values: DataFrame, stored: Storing) -> DataFrame:
         """The postings that agree with some row of ``values`` in its one column."""
         wanted = broadcast_if_few(stored(values.distinct()))
         return self.postings.join(wanted, values.columns, "left_semi")
+
+
+def _confirmed(candidates: DataFrame, probes: DataFrame, lists: DataFrame) -> DataFrame:
+    """The candidates for which the postings ``lists`` hold each of ``probes`` at its offset."""
+    match = ["query_id", "doc", "start"]
+    due = candidates.join(broadcast_if_few(probes), "query_id").selectExpr(
+        *match, "term", "start + offset AS position"
+    )
+    missing = due.join(lists, ["doc", "position", "term"], "left_anti")
+    return candidates.join(missing, match, "left_anti")

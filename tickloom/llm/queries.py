@@ -24,7 +24,10 @@ TOKEN_LIMIT = 1024
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's size, checksum, shard and slot, and its shard if there were one more."""
     docs = _documents(spark, folder).selectExpr(
-        "doc_id", f"octet_length({TEXT}) + 1L AS size", f"crc32({TEXT}) AS text_crc32", "'key' AS law"
+        "doc_id",
+        f"octet_length({TEXT}) + 1L AS size",
+        f"crc32({TEXT}) AS text_crc32",
+        "'key' AS law",
     )
     grown = docs.withColumn("grown_shard", shard_of("doc_id", N_SHARDS + 1))
     return assign_shards(grown, N_SHARDS).select(*docs.columns, "shard", "slot", "grown_shard")
@@ -81,10 +84,11 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
+    seeds = "filter(spans, s -> s.is_seed)"
     return find_personal_data(_documents(spark, folder)).selectExpr(
         "doc_id",
-        *(f"bigint(size(filter(spans, s -> s.is_seed AND s.kind = '{k}'))) AS n_{k}" for k in KINDS),
-        f"sha2({listed('filter(spans, s -> s.is_seed)')}, 256) AS base_sha256",
+        *(f"bigint(size(filter({seeds}, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in KINDS),
+        f"sha2({listed(seeds)}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
     )
 

@@ -63,7 +63,7 @@ def assign_shards(
         F.struct(F.xxhash64(*identity).alias("draw"), *identity).alias("order"),
     )
     counts = aggregate(placed, ["shard", "range"], n="count(*)")
-    starts = counts.selectExpr("shard", "range", f"sum(n) {so_far(['shard'], 'range')} - n AS start")
+    starts = extend(counts, start=f"sum(n) {so_far(['shard'], 'range')} - n")
     return placed.join(starts, ["shard", "range"]).selectExpr(
         "row.*", "shard", f"start + row_number() {over(['shard', 'range'], 'order')} - 1 AS slot"
     )

@@ -40,13 +40,14 @@ GUARD_CHARS = 32
 MAX_FAST_CHARS = 1 << 17
 
 _CHUNK = "number bigint, doc_id bigint, part int, is_last boolean, text string"
-_SEAM_SIDE = pa.map_(pa.int32(), pa.int32())
+_SEAM = pa.map_(pa.int32(), pa.int32())
 
 
 class JsonTokenizer:
     """A BPE file of the tokenizers library, with special strings handled as that library does.
 
-    A plain byte-level vocabulary runs on tiktoken, which gives the same tokens several times faster.
+    A plain byte-level vocabulary runs on tiktoken, which gives the same tokens several times
+    faster.
     """
 
     def __init__(self, file: bytes) -> None:
@@ -133,8 +134,8 @@ def _chunks(texts: DataFrame, step: int, overlap: int) -> DataFrame:
             for row in rows.to_pylist():
                 starts = range(0, max(len(row["text"]) - overlap, 1), step)
                 for part, start in enumerate(starts):
-                    text = row["text"][start : start + step + overlap]
-                    chunks.append(row | {"part": part, "is_last": start == starts[-1], "text": text})
+                    text, is_last = row["text"][start : start + step + overlap], start == starts[-1]
+                    chunks.append(row | {"part": part, "is_last": is_last, "text": text})
             yield pa.RecordBatch.from_pylist(chunks, schema)
 
     return texts.mapInArrow(cut, _CHUNK)
@@ -159,11 +160,12 @@ def _encoded(chunks: DataFrame, tokenizer: Callable, overlap: int) -> DataFrame:
         return len(text[:-overlap].encode()), len(starts), head, tail
 
     keys = ["number", "doc_id", "part"]
-    results = {"n_bytes": pa.int64(), "n_tokens": pa.int64(), "head": _SEAM_SIDE, "tail": _SEAM_SIDE}
+    results = {"n_bytes": pa.int64(), "n_tokens": pa.int64(), "head": _SEAM, "tail": _SEAM}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "text"):
-            found = zip(*map(measured, *rows.select(["text", "part", "is_last"]).to_pydict().values()))
+            inputs = rows.select(["text", "part", "is_last"]).to_pydict()
+            found = zip(*map(measured, *inputs.values()))
             arrays = map(pa.array, found, results.values())
             yield pa.record_batch([*rows.select(keys).columns, *arrays], [*keys, *results])
 
@@ -201,13 +203,15 @@ def _as_tiktoken(spec: dict) -> tiktoken.Encoding | None:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     options = [spec["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex")]
     options += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-    options += [t[option] for t in spec["added_tokens"] for option in ("single_word", "lstrip", "rstrip")]
+    for token in spec["added_tokens"]:
+        options += map(token.get, ("single_word", "lstrip", "rstrip"))
     if splitter.get("type") != "ByteLevel" or any(options):
         return None
     merged = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
     if any(first >= second for first, second in pairwise(merged)):
         return None
-    # The file spells a visible byte as that character, and the others as the characters from 256 on.
+    # The file spells a visible byte as that character, and the others as the characters from 256
+    # on.
     hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
     to_bytes = dict(enumerate(hidden, 256))
     special = {token["content"]: token["id"] for token in spec["added_tokens"]}
@@ -216,4 +220,6 @@ def _as_tiktoken(spec: dict) -> tiktoken.Encoding | None:
         for token, rank in model["vocab"].items()
         if token not in special
     }
-    return tiktoken.Encoding("file", pat_str=PIECES.pattern, mergeable_ranks=ranks, special_tokens=special)
+    return tiktoken.Encoding(
+        "file", pat_str=PIECES.pattern, mergeable_ranks=ranks, special_tokens=special
+    )

@@ -57,7 +57,7 @@ class _Sentences(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weight of each feature, and ``leak``: the hazard of a toxic label that nothing explains."""
+    """The weight of each feature, and ``leak``: the hazard of a toxic label without a cause."""
 
     weights: dict[str, float]
     leak: float
@@ -73,8 +73,8 @@ class ToxicityModel:
         """doc_id, row_key, score from 0 to 1, and the ``offending`` sentences of every document.
 
         Those are the sentences that score 0.5 or more: start and end in code points, and score. A
-        sentence without weighted words scores 0, so length alone never makes a text toxic. A null or
-        empty text gets the leak alone. Every row is scored by its text only, without a shuffle.
+        sentence without weighted words scores 0, so length alone never makes a text toxic. A null
+        or empty text gets the leak alone. Every row is scored by its text only, without a shuffle.
         """
         weights, leak = self.weights, self.leak
 
@@ -111,7 +111,8 @@ def train(
     picks the features that lean towards toxic ones and reduces each text to its hits on those.
 
     Null ids and null labels are ignored. Copies of a text count once, an id with several texts is
-    its greatest, and where labels disagree, toxic wins. Without toxic examples, all scores are near 0.
+    its greatest, and where labels disagree, toxic wins. Without toxic examples, all scores are near
+    0.
     """
     known = labels.where("toxic IN (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi")
     drawn = extend(aggregate(known, ["doc_id"], toxic="max(toxic) = 1"), draw="xxhash64(doc_id)")
@@ -146,11 +147,11 @@ def _sentences(texts: pa.Array) -> _Sentences:
 
 def _hits(sentences: _Sentences, features: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The sentence and the place in ``features`` of every use of one of them."""
-    places = pc.index_in(sentences.features, pa.array(features, pa.string())).fill_null(-1).to_numpy()
-    words, known = sentences.words, sentences.feature_words[places >= 0]
-    by_word = lists_of(
-        places[places >= 0][np.argsort(known, kind="stable")], np.bincount(known, None, len(words.distinct))
-    )
+    found = pc.index_in(sentences.features, pa.array(features, pa.string()))
+    words, places = sentences.words, found.fill_null(-1).to_numpy()
+    known = sentences.feature_words[places >= 0]
+    ordered = places[places >= 0][np.argsort(known, kind="stable")]
+    by_word = lists_of(ordered, np.bincount(known, minlength=len(words.distinct)))
     used = by_word.take(words.codes)
     return words.owners[pc.list_parent_indices(used).to_numpy()], used.flatten().to_numpy()
 
@@ -167,10 +168,11 @@ def _feature_counts(examples: DataFrame) -> DataFrame:
         for rows in slices(batches, "text"):
             sentences = _sentences(rows["text"])
             words, features = sentences.words, sentences.features.dictionary_encode()
-            pairs = pc.unique(words.codes.astype(np.int64) * len(rows) + sentences.owners[words.owners])
+            owners = sentences.owners[words.owners]
+            pairs = pc.unique(words.codes.astype(np.int64) * len(rows) + owners)
             codes, texts = np.divmod(pairs.to_numpy(), len(rows))
             toxic = rows["toxic"].to_numpy(zero_copy_only=False)[texts]
-            by_word = (np.bincount(used, None, len(words.distinct)) for used in (codes, codes[toxic]))
+            by_word = np.bincount(codes), np.bincount(codes, toxic)
             sums = (np.bincount(features.indices, n[sentences.feature_words]) for n in by_word)
             columns = [features.dictionary, *(total.astype(np.int64) for total in sums)]
             yield pa.record_batch(columns, ["feature", "n", "n_toxic"])
@@ -212,7 +214,8 @@ def _bags(examples: DataFrame, features: list[str]) -> DataFrame:
 def _fit(bags: pa.Table, n_features: int) -> tuple[np.ndarray, float]:
     """Non-negative weights by projected Adam, and the leak by expectation-maximisation."""
     toxic = bags["toxic"].to_numpy()
-    numbers, features = (pc.list_flatten(bags[name]).to_numpy() for name in ("sentences", "features"))
+    numbers = pc.list_flatten(bags["sentences"]).to_numpy()
+    features = pc.list_flatten(bags["features"]).to_numpy()
     owners = np.repeat(np.arange(len(bags)), pc.list_value_length(bags["features"]).to_numpy())
     keys, sentences = np.unique(owners << 32 | numbers, return_inverse=True)
     bag_of = keys >> 32
