@@ -48,10 +48,7 @@ def write(folder: Path) -> str:
             {"symbol": symbol, "exchange_id": exchange_id}
             for symbol, exchange_id in [("LATE", 1), ("EARLY", 2), ("late", 3), ("LONG", None)]
         ],
-        exchange_holidays=[
-            {"holiday_id": i, "exchange_id": exchange_id, "holiday_date": day and date(2025, 1, day)}
-            for i, (exchange_id, day) in enumerate([(1, 6), (1, 9), (1, 9), (1, 11), (2, None), (None, 8)])
-        ],
+        exchange_holidays=_holidays(),
         macro_series=[
             {"series_id": series_id, "indicator_kind": kind, "area": None if i == 5 else "Land"}
             for i, (series_id, kind) in enumerate(kinds.items())
@@ -135,7 +132,7 @@ def _responses() -> list[dict]:
 
 
 def _releases() -> list[dict]:
-    """Figures that come late, early, twice on one day, without a date, or are revised to nothing."""
+    """Figures that come late, early, twice on one day or undated, or are revised to nothing."""
     random, rows = np.random.default_rng(2), []
     for series_id in ("FEDFUNDS", "CPIAUCNS", "UNRATE", "unrate"):
         for month in range(20 if series_id == "UNRATE" else 70):
@@ -143,6 +140,15 @@ def _releases() -> list[dict]:
             for delay in random.choice([-20, 35, 35, 40, 100, 400], 2).tolist():
                 value = random.choice([None, nan, inf, 0.0, *random.uniform(1, 9, 12).tolist()])
                 rows.append(release(series_id, observed, observed + timedelta(delay), value))
-    rows += [release("UNRATE", date(2021, month, 1), date(2024, 5, 4), None) for month in range(1, 9)]
-    rows += [release("FEDFUNDS", None, date(2022, 2, 2), 1.0), release("UNRATE", date(2022, 2, 1), None, 1.0)]
+    rows += [release("UNRATE", date(2021, m, 1), date(2024, 5, 4), None) for m in range(1, 9)]
+    rows.append(release("FEDFUNDS", None, date(2022, 2, 2), 1.0))
+    rows.append(release("UNRATE", date(2022, 2, 1), None, 1.0))
     return rows + rows[::9]
+
+
+def _holidays() -> list[dict]:
+    entries = [(1, 6), (1, 9), (1, 9), (1, 11), (2, None), (None, 8)]
+    return [
+        {"holiday_id": i, "exchange_id": exchange_id, "holiday_date": day and date(2025, 1, day)}
+        for i, (exchange_id, day) in enumerate(entries)
+    ]

@@ -111,11 +111,13 @@ def test_similar_price_patterns(spark, folder, returns, query):
 
 
 def test_minimum_variance_portfolios(spark, folder, returns, dot_products):
-    wide = returns[returns["date"].astype(str) > "2024-06-27"].pivot(index="date", columns="symbol")["value"]
+    recent = returns[returns["date"].astype(str) > "2024-06-27"]
+    wide = recent.pivot(index="date", columns="symbol", values="value")
     vectors = (wide - wide.mean()).fillna(0) / np.sqrt(wide.count() - 1)
     listed = run_sql("SELECT DISTINCT sector_id, symbol FROM stocks", folder).to_pandas().dropna()
     found = queries.minimum_variance_portfolios(spark, folder).toPandas()
-    assert len(found) == len(found.merge(listed)) == listed["symbol"].isin(dot_products.index).sum() > 0
+    n_members = listed["symbol"].isin(dot_products.index).sum()
+    assert len(found) == len(found.merge(listed)) == n_members > 0
     for _, sector in found.groupby("sector_id"):
         members, weights = vectors[sector["symbol"]].to_numpy(), sector["weight"].to_numpy()
         slopes = members.T @ members @ weights

@@ -78,19 +78,23 @@ def test_a_catch_up_carries_deliveries_and_list_edits_into_the_nightly_tables(
     tables["stocks"].append(stock(4, "SAME"))
     night = write_tables(tmp_path / "night", **tables)
     tables["stocks"][0] = stock(3, "NEW")
-    tables["price_bars"] += [bar("M", "2024-01-03", None, fetched=1), *history("SAME", [9], fetched=1)]
+    tables["price_bars"] += [bar("M", "2024-01-03", None, 1), bar("SAME", "2024-01-02", 9, 1)]
     tables["macro_payloads"] = national_responses(73)
     later = Inputs(spark, write_tables(tmp_path / "later", **tables))
     prices, macro = setup.create_missing_tables(store)[-2:]
-    assert [run("catch-up", night), run("nightly", night, *AS_OF), run("catch-up", later.folder)] == [1, 0, 0]
+    assert run("catch-up", night) == 1
+    assert run("nightly", night, *AS_OF) == 0
+    assert run("catch-up", later.folder) == 0
 
-    assert_same_rows(prices.read(), price_facts(later.bars(DEFAULT_DATES), later.listings(), DEFAULT_DATES))
+    expected = price_facts(later.bars(DEFAULT_DATES), later.listings(), DEFAULT_DATES)
+    assert_same_rows(prices.read(), expected)
     rewritten = prices.read_flagging_last_load("new").select("symbol_id", "new").distinct()
     assert dict(rewritten.collect()) == {2: True, 3: True, 4: False}
     assert macro.read().count() == 96 + 15
     versions = prices.version(), macro.version()
     assert run("catch-up", later.folder) == 0
-    assert run("catch-up", write_tables(tmp_path / "unlisted", **tables | {"stocks": [], "markets": []})) == 0
+    unlisted = tables | {"stocks": [], "markets": []}
+    assert run("catch-up", write_tables(tmp_path / "unlisted", **unlisted)) == 0
     assert (prices.version(), macro.version()) == versions
     assert run("catch-up", write_tables(tmp_path / "delisted", **tables | {"markets": []})) == 0
     assert cli.main(["compact", "price_facts", "--store", store.path]) == 0
@@ -99,7 +103,8 @@ def test_a_catch_up_carries_deliveries_and_list_edits_into_the_nightly_tables(
 
 def test_a_top_up_of_one_day_leaves_the_older_bar_files_alone(spark, store, tables):
     bars = store.create(BARS)
-    incremental.merge_deliveries(frame(spark, PRICE_BARS, tables["price_bars"]), bars, DEFAULT_DATES)
+    landed = frame(spark, PRICE_BARS, tables["price_bars"])
+    incremental.merge_deliveries(landed, bars, DEFAULT_DATES)
     before = bars.version().parts
     top_up = frame(spark, PRICE_BARS, [bar(symbol, "2024-01-05", 6) for symbol in "AM"])
     assert incremental.merge_deliveries(top_up, bars, DEFAULT_DATES).n_rows == 2
@@ -127,7 +132,8 @@ def test_the_catalogue_job_reports_what_it_leaves_out(spark, store, tmp_path, ta
 def test_macro_facts_reach_the_load_in_date_order(spark, tmp_path, tables):
     target = Mock()
     target.replace = lambda rows, run_id: [row.date for row in rows.collect()]
-    days = nightly.refresh_macro(Inputs(spark, write_tables(tmp_path, **tables)), target, DEFAULT_DATES)
+    inputs = Inputs(spark, write_tables(tmp_path, **tables))
+    days = nightly.refresh_macro(inputs, target, DEFAULT_DATES)
     assert len(days) == 96 and days == sorted(days)
 
 
@@ -250,8 +256,11 @@ def test_a_repaired_response_leaves_the_quarantine_and_the_newest_file_counts(st
     folder = tmp_path / "landing" / "series-A"
     folder.mkdir(parents=True)
     # The documents, the broken one included, are made up for the test.
-    steps = [("a", "{", "bad_json", 0), ("a", monthly_body([1]), "ok", 1), ("b", monthly_body([1, 2]), "ok", 2)]
-    for name, text, *outcome in steps:
+    for name, text, *outcome in [
+        ("a", "{", "bad_json", 0),
+        ("a", monthly_body([1]), "ok", 1),
+        ("b", monthly_body([1, 2]), "ok", 2),
+    ]:
         (folder / name).write_text(text)
         ingest.load_response_files(str(folder.parent), store)
         assert [row[:3] for row in ingest.document_report(store).collect()] == [("A", *outcome)]

@@ -69,10 +69,12 @@ def test_a_frozen_spell_needs_five_equal_bars_with_an_open(spark):
 
 def test_each_macro_series_gets_the_first_status_that_applies(spark):
     kinds = dict.fromkeys(["ok", "outdated", "all_flawed", "no_response"], "interest")
-    catalogue = [{"series_id": s, "indicator_kind": k} for s, k in (kinds | {"unknown_kind": None}).items()]
+    kinds["unknown_kind"] = None
+    catalogue = [{"series_id": name, "indicator_kind": kind} for name, kind in kinds.items()]
     sound = [response(name, monthly_body([1, 2]), 1) for name in ("ok", "outdated", "uncatalogued")]
     flawed = [response("ok", None, 0), response("outdated", None, 2), response("all_flawed", None)]
-    found = macro.coverage(frame(spark, MACRO_SERIES, catalogue), frame(spark, MACRO_PAYLOADS, sound * 2 + flawed))
+    payloads = frame(spark, MACRO_PAYLOADS, sound * 2 + flawed)
+    found = macro.coverage(frame(spark, MACRO_SERIES, catalogue), payloads)
     assert found.where("series_id != status").isEmpty()
     assert rows_of(found.select("status", "n_responses", "n_sound", "last_date")) == [
         ("all_flawed", 1, 0, None),
@@ -92,8 +94,8 @@ def test_any_split_of_rounded_prices_is_one_stretch_and_stale_bars_show(spark):
         rows += history(symbol, (walk * factor).round(2)) + restated[40 * (symbol == "partly") :]
     found = bars.rescaled_histories(frame(spark, PRICE_BARS, rows), DEFAULT_DATES)
     assert rows_of(found) == [
-        (symbol, pytest.approx(factors[symbol], rel=0.005), DAY[stale], DAY[99], 100 - stale, 0, stale)
-        for symbol, stale in zip(sorted(factors), [0, 0, 0, 0, 0, 40])
+        (symbol, pytest.approx(factor, rel=0.005), DAY[stale], DAY[99], 100 - stale, 0, stale)
+        for (symbol, factor), stale in zip(sorted(factors.items()), [0, 0, 0, 0, 0, 40])
     ]
 
 
@@ -109,7 +111,8 @@ def test_a_bar_sees_a_figure_and_its_revision_only_once_they_are_out(spark):
     november, december = date(2023, 11, 1), date(2023, 12, 1)
     figures = [(november, december, 5.0), (december, DAY[1], 5.5), (december, DAY[2], 5.25)]
     published = frame(spark, MACRO_RELEASES, [release("FEDFUNDS", *figure) for figure in figures])
-    found = releases.with_published_macro(bars_of(spark, history("A", [1] * 3)), published, DEFAULT_DATES)
+    prices = bars_of(spark, history("A", [1] * 3))
+    found = releases.with_published_macro(prices, published, DEFAULT_DATES)
     assert rows_of(found.select("date", "interest", "interest_change_1")) == [
         (DAY[0], 5.0, None),
         (DAY[1], 5.5, 0.5),
@@ -122,4 +125,5 @@ def test_the_tail_holds_only_earlier_returns(spark):
     returns = daily_returns(bars_of(spark, history("A", prices)), DEFAULT_DATES)
     found = rows_of(risk.value_at_risk(returns, horizons=[3], percents=[50]))
     assert [row[1] for row in found] == DAY[4:6]
-    assert [row[4:] for row in found] == [pytest.approx(r) for r in [(0.1, 0.3, 0.2, True), (0.1, 0.15, 0, False)]]
+    assert found[0][4:] == pytest.approx((0.1, 0.3, 0.2, True))
+    assert found[1][4:] == pytest.approx((0.1, 0.15, 0, False))

@@ -71,4 +71,5 @@ def quintile_backtest(
 
 def _month_before(value: str, keys: list[str]) -> str:
     window = over(keys, "month_start")
-    return f"if(lag(month_start) {window} = add_months(month_start, -1), lag({value}) {window}, NULL)"
+    follows = f"lag(month_start) {window} = add_months(month_start, -1)"
+    return f"CASE WHEN {follows} THEN lag({value}) {window} END"

@@ -258,7 +258,8 @@ SELECT symbol, date, horizon, "percent", -tail[-1] AS value_at_risk,
        -list_avg(tail) AS expected_shortfall, -value AS loss, loss - value_at_risk > 1e-9 AS breach
 FROM (SELECT *, list_sort(past[-horizon:])[:ceil(horizon * "percent" / 100)::INT] AS tail
       FROM (SELECT *, list(value) OVER (
-                PARTITION BY symbol ORDER BY date ROWS BETWEEN 1000 PRECEDING AND 1 PRECEDING) AS past
+                PARTITION BY symbol ORDER BY date
+                ROWS BETWEEN 1000 PRECEDING AND 1 PRECEDING) AS past
             FROM ({DAILY_RETURNS})),
            (VALUES (250, 1), (250, 5), (1000, 1), (1000, 5)) AS settings (horizon, "percent")
       WHERE len(past) >= horizon)
@@ -283,7 +284,8 @@ WITH signals AS (
     WHERE isfinite(value) AND date < DATE '2025-06-01' AND symbol IN (SELECT symbol FROM stocks)
     GROUP BY ALL),
 holdings AS MATERIALIZED (
-    SELECT *, 1 / count(*) OVER (PARTITION BY attribute_id, horizon, quintile, month_start) AS weight
+    SELECT *,
+           1 / count(*) OVER (PARTITION BY attribute_id, horizon, quintile, month_start) AS weight
     FROM (SELECT *, (5 * (row_number() OVER (month ORDER BY signal, symbol) - 1)
                      // count(*) OVER month + 1)::INT AS quintile
           FROM signals WINDOW month AS (PARTITION BY attribute_id, horizon, month_start)))

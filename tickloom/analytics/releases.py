@@ -14,7 +14,7 @@ from tickloom.sources.bars import SYMBOL
 from tickloom.sources.responses import SERIES
 from tickloom.sources.symbols import sector_members
 
-# An event is studied for so many bars on either side, against the mean of so many bars before those.
+# An event is studied for so many bars on either side, against the mean of so many before those.
 EVENT_BARS = 5
 BASELINE_BARS = 60
 
@@ -66,9 +66,8 @@ def release_reactions(returns: DataFrame, stocks: DataFrame, releases: DataFrame
     Bar 0 is a stock's first after the release day, and a return is abnormal by how far it exceeds
     the stock's mean over the baseline. Stocks that lack some of these bars take no part.
     """
-    firsts = aggregate(
-        macro.national(releases), ["series_id", "observation_date"], release_date="min(release_date)"
-    )
+    figure = ["series_id", "observation_date"]
+    firsts = aggregate(macro.national(releases), figure, release_date="min(release_date)")
     events = firsts.dropna().select("series_id", "release_date").distinct()
     window, reach = over(SYMBOL), BASELINE_BARS + EVENT_BARS
     offsets = range(-EVENT_BARS, EVENT_BARS + 1)

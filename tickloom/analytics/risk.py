@@ -61,7 +61,9 @@ def value_at_risk(
     return extend(estimates, breach=f"loss - value_at_risk > {BREACH_MARGIN}")
 
 
-def minimum_variance_portfolios(returns: DataFrame, stocks: DataFrame, dates: RunDates) -> DataFrame:
+def minimum_variance_portfolios(
+    returns: DataFrame, stocks: DataFrame, dates: RunDates
+) -> DataFrame:
     """Per sector, the long-only weights of its stocks that varied least over the last year.
 
     A day without a return counts as an average one. Stocks with under 60 returns, or with only

@@ -163,10 +163,11 @@ def daily_returns(bars: DataFrame, dates: RunDates) -> DataFrame:
 
 
 def last_year_returns(bars: DataFrame, dates: RunDates) -> DataFrame:
-    """The last year of ``daily_returns``. Of older bars, only each symbol's last open is shuffled."""
+    """The last year of ``daily_returns``. Of older bars, only a symbol's last open is shuffled."""
     is_recent = f"date > {date_literal(dates.year_ago)}"
+    usable = bars.where(f"{is_recent} OR open_price IS NOT NULL")
     needed = aggregate(
-        extend(bars.where(f"{is_recent} OR open_price IS NOT NULL"), day=f"if({is_recent}, date, NULL)"),
+        extend(usable, day=f"if({is_recent}, date, NULL)"),
         ["symbol", "day"],
         open_price="max_by(open_price, date)",
         date="max(date)",

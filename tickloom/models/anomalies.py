@@ -95,7 +95,8 @@ def _measured(bars: DataFrame) -> DataFrame:
         middles = (f"get(sort_array({side}), int((size({side}) - {odd}) div 2))" for odd in (0, 1))
         return f"level - ({' + '.join(middles)}) / 2"
 
-    around = extend(extend(bars, level=f"coalesce({logs})"), before=levels("lag"), after=levels("lead"))
+    priced = extend(bars, level=f"coalesce({logs})")
+    around = extend(priced, before=levels("lag"), after=levels("lead"))
     compared = extend(
         around,
         step="level - get(before, 0)",
@@ -108,8 +109,8 @@ def _measured(bars: DataFrame) -> DataFrame:
         "symbol",
         "date",
         "bar_id",
-        f"""CASE WHEN has_past AND has_sequel
-                THEN signum(from_before) * least(abs(from_before), greatest(abs(step), abs(from_after)))
+        f"""CASE WHEN has_past AND has_sequel THEN
+                signum(from_before) * least(abs(from_before), greatest(abs(step), abs(from_after)))
             WHEN has_past THEN from_before WHEN has_sequel THEN from_after
             ELSE {from_median("concat(before, array(level), after)")} END AS jump""",
         "step",

@@ -82,7 +82,7 @@ def strongest_partners(
 
 
 def _tiles(series: DataFrame, values_per_side: int, min_shared: int, stored: Storing) -> DataFrame:
-    """Each series with its side, once for every pair of sides ``low`` and ``high`` that needs it."""
+    """Each series with its side, once per pair of sides ``low`` and ``high`` that needs it."""
     spans = aggregate(series, ["group_id", "span"], total="sum(weight)")
     starts = extend(spans, start=f"sum(total) {so_far(['group_id'], 'span')} - total")
     sided = extend(
@@ -143,7 +143,7 @@ def _correlations(a: np.ndarray, b: np.ndarray, min_shared: int) -> tuple[np.nda
 
 
 def _centred_correlations(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The correlation of each row of ``a`` with the same row of ``b``; NaN if either is constant."""
+    """The correlation of each row of ``a`` with the same row of ``b``; NaN if one is constant."""
     pairs = np.where(np.isnan(a + b), np.nan, [a, b])
     varies = (np.nanmin(pairs, axis=2) < np.nanmax(pairs, axis=2)).all(axis=0)
     x, y = np.nan_to_num(pairs - np.nanmean(pairs, axis=2, keepdims=True))

@@ -36,7 +36,8 @@ def shortest_mixes(members: DataFrame, entrants: int = ENTRANTS_PER_PASS) -> Dat
         hopeful = extend(members, product=_dot("vector", "vector"))
         mixes = members.sparkSession.createDataFrame([], schema)
         while True:
-            entering = stored(top_rows(hopeful, ["group_id"], "product, name", entrants).select(identity))
+            best = top_rows(hopeful, ["group_id"], "product, name", entrants)
+            entering = stored(best.select(identity))
             if entering.isEmpty():
                 return materialized(mixes.drop("vector", "mix"))
             working = mixes.join(entering, "group_id", "left_semi").select(identity).union(entering)
@@ -52,7 +53,8 @@ def shortest_mixes(members: DataFrame, entrants: int = ENTRANTS_PER_PASS) -> Dat
 
 
 def _dot(one: str, other: str) -> str:
-    return f"aggregate(zip_with({one}, {other}, (a, b) -> a * b), 0D, (total, term) -> total + term)"
+    terms = f"zip_with({one}, {other}, (a, b) -> a * b)"
+    return f"aggregate({terms}, 0D, (total, term) -> total + term)"
 
 
 def _solved(group: pd.DataFrame) -> pd.DataFrame:
@@ -82,5 +84,6 @@ def _nearest_point(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
                 weights = target
                 break
             room = np.divide(weights, weights - target, np.ones(len(active)), where=target < 0)
-            weights = np.where(target <= 0, room > room.min(), 1) * (weights + room.min() * (target - weights))
+            weights = weights + room.min() * (target - weights)
+            weights[(target <= 0) & (room == room.min())] = 0
             active, weights = active[weights > 0], weights[weights > 0]

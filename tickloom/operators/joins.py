@@ -28,7 +28,7 @@ def hot_key_lookup(keys: DataFrame) -> DataFrame:
 
 
 def within_span_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    """``rows`` between the least and greatest ``column`` of ``others``, as a filter for their scan."""
+    """``rows`` within the span of ``column`` in ``others``, by a filter that a scan can use."""
     return rows.where(F.col(column).between(*others.agg(F.min(column), F.max(column)).first()))
 
 

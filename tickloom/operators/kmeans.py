@@ -101,7 +101,7 @@ def _best_centres(points: DataFrame, runs: np.ndarray) -> np.ndarray:
             return runs[best]
         earlier, earlier_costs = runs, costs
         runs = np.divide(totals[..., 3:], totals[..., :1], runs.copy(), where=totals[..., :1] > 0)
-    log.warning("k-means did not settle in %d passes; %d points still move", MAX_PASSES, moved[best])
+    log.warning("k-means did not settle: %d of %d points still move", moved[best], sizes[best])
     return runs[best]
 
 

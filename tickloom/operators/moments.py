@@ -1,4 +1,4 @@
-"""Correlations between all columns of a wide table, each pair over the rows where both are finite."""
+"""Moments of every two columns of a wide table, over the rows where both are finite."""
 
 from collections.abc import Iterator, Sequence
 

@@ -247,7 +247,8 @@ def _arrow_pass(
         for batch in _whole_series(batches):
             wanted = pc.greater_equal(batch["date"], since).to_numpy(zero_copy_only=False)
             own = batch.select(keep).filter(wanted)
-            for columns in lay_out(_evaluate(batch, statistics, inputs, horizons, wanted), len(own)):
+            results = _evaluate(batch, statistics, inputs, horizons, wanted)
+            for columns in lay_out(results, len(own)):
                 yield pa.record_batch([*own.columns, *columns], names=names)
 
     return prepared.sortWithinPartitions(*keys, "date").mapInArrow(compute, schema)

@@ -80,9 +80,10 @@ WHERE NOT EXISTS (SELECT 1 FROM final)
 """
 
 _STAGES = " UNION ALL ".join(
-    f"""SELECT {number} AS loaded, table_name, symbol_id, count(*) AS n_rows, max(date) AS last_date,
-               avg(abs(value)) FILTER (isfinite(value)) AS mean_abs
-        FROM ({_fetched_before(BOTH_TABLES_AS_OF, deadline, as_of)}) GROUP BY table_name, symbol_id"""
+    f"""SELECT {number} AS loaded, table_name, symbol_id, count(*) AS n_rows,
+               max(date) AS last_date, avg(abs(value)) FILTER (isfinite(value)) AS mean_abs
+        FROM ({_fetched_before(BOTH_TABLES_AS_OF, deadline, as_of)})
+        GROUP BY table_name, symbol_id"""
     for number, as_of, deadline in [
         (1, "2025-05-30", "2025-06-01"),
         (2, "2025-05-30", "2025-06-28"),

@@ -39,8 +39,8 @@ def load_bar_files(
 ) -> LoadResult:
     """Merge the files in ``folders``, given by format, into the table ``file_bars``.
 
-    Broken and undated records go to ``record_quarantine`` with the reason. They replace what it held
-    for every file that was read, so a repaired file leaves it.
+    Broken and undated records go to ``record_quarantine`` with the reason. They replace what it
+    held for every file that was read, so a repaired file leaves it.
     """
     parts = [read_bar_files(store.spark, path, kind, splittable) for kind, path in folders.items()]
     with temporary(reduce(DataFrame.unionByName, parts)) as records:
@@ -58,8 +58,8 @@ def load_bar_files(
 def load_response_files(folder: str, store: Store) -> LoadResult:
     """Replace the table ``observations`` from the newest file in each series' landing folder.
 
-    A flawed document contributes nothing. ``document_quarantine`` then lists just the documents that
-    are flawed now, with their status.
+    A flawed document contributes nothing. ``document_quarantine`` then lists just the documents
+    that are flawed now, with their status.
     """
     newest = latest_rows(read_response_files(store.spark, folder), SERIES, ["modified", "file"])
     with temporary(decode_responses(newest)) as documents:

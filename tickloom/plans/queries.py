@@ -23,6 +23,14 @@ from tickloom.sources.inputs import Inputs
 
 log = logging.getLogger(__name__)
 
+# Per stage: the last day whose fetches it sees, and its run date if it is a nightly run.
+_CATCH_UP_STAGES = [
+    (date(2025, 5, 31), date(2025, 5, 30)),
+    (date(2025, 6, 27), None),
+    (date(2025, 6, 28), date(2025, 6, 27)),
+    (None, None),
+]
+
 
 def create_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Set up a store, load its lists, set it up once more, and list what it then holds."""
@@ -139,22 +147,18 @@ def refresh_changed_symbols(
 def catch_up_nightly_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Two nights, each followed by a catch-up, with what both tables hold per symbol after each.
 
-    The last catch-up is run twice, which changes nothing.
+    Each catch-up is run twice, which changes nothing.
     """
     store = Store.scratch(spark, *FACT_TABLES)
-
-    def fetched_through(day: date) -> Inputs:
-        return Inputs(spark, folder, known_at=datetime.combine(day, time.max, timezone.utc))
-
-    stages = [
-        lambda: nightly.run_nightly(fetched_through(date(2025, 5, 31)), store, RunDates(date(2025, 5, 30))),
-        lambda: catch_up.catch_up(fetched_through(date(2025, 6, 27)), store),
-        lambda: nightly.run_nightly(fetched_through(date(2025, 6, 28)), store, DEFAULT_DATES),
-        lambda: [catch_up.catch_up(Inputs(spark, folder), store) for _ in range(2)],
-    ]
     summaries = []
-    for number, stage in enumerate(stages, start=1):
-        stage()
+    for number, (last_fetch, night) in enumerate(_CATCH_UP_STAGES, start=1):
+        known_at = last_fetch and datetime.combine(last_fetch, time.max, timezone.utc)
+        inputs = Inputs(spark, folder, known_at=known_at)
+        if night:
+            nightly.run_nightly(inputs, store, RunDates(night))
+        else:
+            catch_up.catch_up(inputs, store)
+            catch_up.catch_up(inputs, store)
         held = {name: reports.symbol_summary(facts) for name, facts in _stored_facts(store).items()}
         summaries.append(reports.by_table(held).selectExpr(f"{number} AS stage", "*"))
     return reduce(DataFrame.union, summaries)

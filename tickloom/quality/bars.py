@@ -83,8 +83,9 @@ def missed_sessions(bars: DataFrame, exchanges: DataFrame, holidays: DataFrame)
     closed = holidays.selectExpr("exchange_id", "holiday_date AS date").dropna()
     calendars = hot_key_lookup(closed.select("exchange_id").distinct())
     holes = gaps(bars, min_weekdays=1).join(exchanges.join(calendars, "exchange_id"), "symbol")
-    days = extend(holes, date="explode(sequence(date_add(last_before, 1), date_sub(first_after, 1)))")
-    missed = days.where("weekday(date) < 5").join(hot_key_lookup(closed), closed.columns, "left_anti")
+    between = "explode(sequence(date_add(last_before, 1), date_sub(first_after, 1)))"
+    weekdays = extend(holes, date=between).where("weekday(date) < 5")
+    missed = weekdays.join(hot_key_lookup(closed), closed.columns, "left_anti")
     return missed.select("symbol", "date", "exchange_id", "last_before", "first_after")
 
 
@@ -113,9 +114,9 @@ def rescaled_histories(
 ) -> DataFrame:
     """The stretches of history that the provider restated by one factor, as it does after a split.
 
-    A bar's ratio is its open as first delivered over its open as it stands, so 2 after a two-for-one
-    split. Rounded prices scatter the ratios, so those that follow each other within ``tolerance``,
-    as a logarithm, are one stretch, and ``factor`` is their median.
+    A bar's ratio is its open as first delivered over its open as it stands, so 2 after a
+    two-for-one split. Rounded prices scatter the ratios, so those that follow each other within
+    ``tolerance``, as a logarithm, are one stretch, and ``factor`` is their median.
 
     n_exceptions counts the bars within the stretch that were not restated by that factor, and
     n_stale_before the earlier bars that were not restated at all. Any of them may still be on the

@@ -92,13 +92,13 @@ WITH ratios AS MATERIALIZED (
 restated AS (SELECT * FROM ratios WHERE abs(shift) > 0.02),
 floors AS (
     SELECT DISTINCT symbol, shift AS lowest FROM restated AS own
-    WHERE NOT EXISTS (SELECT 1 FROM restated
-                      WHERE symbol = own.symbol AND shift < own.shift AND shift >= own.shift - 0.02))
+    WHERE NOT EXISTS (SELECT 1 FROM restated WHERE symbol = own.symbol
+                        AND shift < own.shift AND shift >= own.shift - 0.02))
 SELECT *,
        (SELECT count(*) - n_bars FROM ratios
         WHERE symbol = stretches.symbol AND date BETWEEN first_date AND last_date) AS n_exceptions,
-       (SELECT count(*) FROM ratios
-        WHERE symbol = stretches.symbol AND date < first_date AND abs(shift) <= 0.02) AS n_stale_before
+       (SELECT count(*) FROM ratios WHERE symbol = stretches.symbol
+          AND date < first_date AND abs(shift) <= 0.02) AS n_stale_before
 FROM (SELECT restated.symbol, median(ratio) AS factor, min(date) AS first_date,
              max(date) AS last_date, count(*) AS n_bars
       FROM restated ASOF JOIN floors ON floors.symbol = restated.symbol AND shift >= lowest

@@ -208,8 +208,12 @@ class Table:
                     noted.fill(basis)
             changes = {"run_id": run_id, "basis": None if basis is None else noted.name}
             if adds:
-                changes["kept"], changes["n_withdrawn"] = base.parts, base.n_withdrawn + n_withdrawn
-                changes["withdrawn"] = base.withdrawn | ({gone.name: keys.columns} if n_withdrawn else {})
+                more = {gone.name: keys.columns} if n_withdrawn else {}
+                changes |= {
+                    "kept": base.parts,
+                    "withdrawn": base.withdrawn | more,
+                    "n_withdrawn": base.n_withdrawn + n_withdrawn,
+                }
             self._publish(replace(base.holding_only(supplied.name), **changes))
             return loaded(self.name, audit.n_rows)
 

@@ -27,8 +27,8 @@ FEED_HEALTH = TableSpec("feed_health", _DAY | dict.fromkeys(FIGURES, "bigint"),
 class HealthStream:
     """Counts rows, deliveries, symbols, undated rows and backfills per UTC day of fetching.
 
-    Two ledgers tell which of a batch's deliveries, and which of its symbols on a day, are new. Their
-    counts are added to those of the batch's own days, and nothing is ever recounted.
+    Two ledgers tell which of a batch's deliveries, and which of its symbols on a day, are new.
+    Their counts are added to those of the batch's own days, and nothing is ever recounted.
     """
 
     source = PRICE_BARS
@@ -60,7 +60,8 @@ class HealthStream:
             ]
             added = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
             totals = {figure: f"coalesce(sum({figure}), 0)" for figure in FIGURES}
-            self.health.upsert(aggregate(added, FEED_HEALTH.key, **totals), FEED_HEALTH.key, batch_id)
+            updated = aggregate(added, FEED_HEALTH.key, **totals)
+            self.health.upsert(updated, FEED_HEALTH.key, batch_id)
 
     def result(self) -> DataFrame:
         return self.health.read()
