@@ -44,6 +44,11 @@ def test_peeling_recovers_the_differing_digests_and_retries_larger(spark):
     assert max(row.retried.width for row in rows) > 1000
 
 
+def test_tens_of_thousands_of_differences_are_recovered(spark):
+    (row,) = compared(spark, [("\n".join(map(str, range(20_000))), "0")])
+    assert (len(row.retried.removed), row.retried.added) == (19_999, [])
+
+
 def test_paragraphs_are_trimmed_lines_that_count_once(spark):
     same, blank = compared(spark, [("a b\nc", " c\r\n\n\ta b \nc\n"), (None, " \n")])
     assert same.old == same.state and len(same.before) == 2

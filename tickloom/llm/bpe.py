@@ -37,14 +37,16 @@ _NO_TOKEN = -1
 
 
 class _Memo(dict):
-    """The results of a function by argument, forgotten all at once when there are too many."""
+    """The results of a function by argument, forgotten all at once when they weigh too much."""
 
-    def __init__(self, function: Callable) -> None:
-        self._function = function
+    def __init__(self, function: Callable, weigh: Callable[..., int] = lambda _: 1) -> None:
+        self._function, self._weigh, self._weight = function, weigh, 0
 
     def __missing__(self, argument: object) -> object:
-        if len(self) >= MEMO_ENTRIES:
+        if self._weight >= MEMO_ENTRIES:
             self.clear()
+            self._weight = 0
+        self._weight += self._weigh(argument)
         result = self[argument] = self._function(argument)
         return result
 
@@ -57,7 +59,7 @@ class Encoder:
         self._bytes = {rank: token for token, rank in ranks.items()}
         self._by_rank = pa.array(map(self._bytes.get, range(max(self._bytes) + 1)), pa.binary())
         self._can_follow = _Memo(lambda pair: self._stay_apart(*divmod(pair, 1 << 32)))
-        self._packed_ids = _Memo(self._encode_piece).__getitem__
+        self._packed_ids = _Memo(self._encode_piece, lambda piece: 1 + len(piece) // 32).__getitem__
 
     def last_tokens(self, piece: bytes, known: Sequence[int] = ()) -> list[int]:
         """The last token of each non-empty prefix, continuing from the ``known`` first entries."""

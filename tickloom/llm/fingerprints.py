@@ -98,12 +98,17 @@ def _summed(*sketches: str) -> str:
     bounds = """filter(
         sequence(0, size(cells)),
         i -> i = 0 OR i = size(cells) OR cells[i].place != cells[i - 1].place)"""
-    both = _cell("a.place", "a.n + b.n", "a.digest ^ b.digest", "a.checksum ^ b.checksum")
+    both = _cell(
+        "a.place",
+        "a.n + cells[i].n",
+        "a.digest ^ cells[i].digest",
+        "a.checksum ^ cells[i].checksum",
+    )
+    # Runs are walked by index, because slice() would copy all cells for each of them.
     sums = f"""transform(
         slice(bounds, 2, size(bounds)),
-        (stop, k) -> aggregate(
-            slice(cells, bounds[k] + 1, stop - bounds[k] - 1), cells[stop - 1],
-            (a, b) -> {both}))"""
+        (stop, k) -> if(stop = bounds[k] + 1, cells[stop - 1],
+            aggregate(sequence(bounds[k], stop - 2), cells[stop - 1], (a, i) -> {both})))"""
     filled = f"filter({sums}, c -> c.n != 0 OR c.digest != 0 OR c.checksum != 0)"
     ordered = f"sort_array(concat({', '.join(sketches)}))"
     return _let("cells", ordered, _let("bounds", bounds, filled))
@@ -125,11 +130,12 @@ def _peeled(old: str, new: str, width: str) -> str:
 
     negated = f"transform({new}, c -> {_cell('c.place', '-c.n', 'c.digest', 'c.checksum')})"
     taken_out = [_entries("pure.removed", -1, width), _entries("pure.added", 1, width)]
+    is_stuck = "size(pure.removed) + size(pure.added) = 0"
     following = state(
-        _summed("state.rest", *taken_out),
+        f"if({is_stuck}, state.rest, {_summed('state.rest', *taken_out)})",
         "concat(state.removed, pure.removed)",
         "concat(state.added, pure.added)",
-        "size(pure.removed) + size(pure.added) = 0",
+        is_stuck,
     )
     peel = _let("pure", struct({"removed": alone(1), "added": alone(-1)}), following)
     outcome = {
