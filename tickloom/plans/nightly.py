@@ -5,12 +5,10 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
 from datetime import date
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from tickloom.dates import RunDates
@@ -28,6 +26,7 @@ from tickloom.sources.responses import (
     observations_of,
     report_rejections,
 )
+from tickloom.threads import run_together
 
 log = logging.getLogger(__name__)
 
@@ -61,14 +60,8 @@ def run_nightly(
         (price_table, partial(refresh_prices, tolerate_unreadable_list=tolerate_unreadable_list)),
         (macro_table, refresh_macro),
     ]
-    with ThreadPoolExecutor(len(branches) if side_by_side else 1) as pool:
-        runs = [
-            pool.submit(
-                inheritable_thread_target(inputs.spark)(attempt), name, partial(finish, name, job)
-            )
-            for name, job in branches
-        ]
-    return [run.result() for run in runs]
+    jobs = [partial(attempt, name, partial(finish, name, refresh)) for name, refresh in branches]
+    return run_together(inputs.spark, jobs) if side_by_side else [job() for job in jobs]
 
 
 def last_run_dates(store: Store) -> RunDates:

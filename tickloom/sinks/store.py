@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from tickloom.operators.joins import MAX_BROADCAST_KEYS, within_span_of
 from tickloom.operators.keys import audit_keys
 from tickloom.schemas import TableSpec
 from tickloom.sinks.loads import LoadResult, bound_by_name, load_failures, loaded, skipped
+from tickloom.threads import run_together
 
 # A table that has piled up so many loads is compacted before it takes another.
 MAX_PARTS = 200
@@ -193,7 +195,11 @@ class Table:
                 NewFolder(self.spark, self.path, kind) for kind in ("load", "withdrawn", "basis")
             )
             with supplied, gone, noted:
-                staged = supplied.fill(extend(bound_by_name(rows, base.columns), **stamp))
+                stamped = extend(bound_by_name(rows, base.columns), **stamp)
+                writes = [partial(supplied.fill, stamped)]
+                if basis is not None:
+                    writes.append(partial(noted.fill, basis))
+                staged, *_ = run_together(self.spark, writes)
                 audit = audit_keys(staged, base.key)
                 audit.require_sound(self.name)
                 if keys_to_withdraw and base.parts:
@@ -203,9 +209,8 @@ class Table:
                     gone.discard()
                 if not n_withdrawn and not audit.n_rows:
                     supplied.discard()
+                    noted.discard()
                     return skipped(self.name)
-                if basis is not None:
-                    noted.fill(basis)
             changes = {"run_id": run_id, "basis": None if basis is None else noted.name}
             if adds:
                 more = {gone.name: keys.columns} if n_withdrawn else {}
