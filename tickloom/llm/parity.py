@@ -19,6 +19,9 @@ from tickloom.llm.batches import offsets_of, split_words
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# Keys that collide by chance only add candidates, and shorter ones compress better in a shuffle.
+KEY_BITS = 48
+
 WORDS_PER_STEP = 1 << 18
 
 _HALF = np.uint64(32)
@@ -64,11 +67,11 @@ def block_keys(shingles: np.ndarray, band: int, threshold: Fraction) -> np.ndarr
     bits wide and never laid out: its key is the XOR of a random word for each bit that is set.
     """
     most = allowed_difference(1 << band, threshold)
-    n_blocks = most + most // 4 + 4 * math.isqrt(most) + 8
+    n_blocks = most + most // 8 + 2 * math.isqrt(most) + 4
     blocks = (shingles >> _HALF) * np.uint64(n_blocks) >> _HALF
     keys = _mixed(np.arange(n_blocks, dtype=np.uint64) * np.uint64(64) + np.uint64(band))
     np.bitwise_xor.at(keys, blocks.astype(np.intp), _mixed(shingles << _HALF))
-    return keys.view(np.int64)
+    return (keys << np.uint64(64 - KEY_BITS)).view(np.int64)
 
 
 def linked_pairs(
