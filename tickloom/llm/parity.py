@@ -82,7 +82,7 @@ def linked_pairs(
     Pairs are weeded by size, then by the Hamming distance of folded sketches, then counted exactly.
     """
     sizes = np.array(list(map(len, sets)))
-    slack, scale = threshold.denominator - threshold.numerator, threshold.denominator + threshold.numerator
+    slack, scale = ((1 - threshold) / (1 + threshold)).as_integer_ratio()
     left, right = np.nonzero(wanted)
 
     def within(differences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +101,8 @@ def linked_pairs(
     _, codes, counts = np.unique(shingles, return_inverse=True, return_counts=True)
     shared = counts[codes] > 1
     members = _bit_rows(owners[shared], np.cumsum(counts > 1)[codes[shared]], len(sets))
-    return within(sizes[left] + sizes[right] - 2 * _bit_counts(np.bitwise_and, members, left, right))
+    overlaps = _bit_counts(np.bitwise_and, members, left, right)
+    return within(sizes[left] + sizes[right] - 2 * overlaps)
 
 
 def least_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -136,7 +137,9 @@ def _bit_rows(rows: np.ndarray, bits: np.ndarray, n_rows: int) -> np.ndarray:
     return words
 
 
-def _bit_counts(combine: Callable, rows: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _bit_counts(
+    combine: Callable, rows: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
     step = max(WORDS_PER_STEP // rows.shape[1], 1)
     parts = (slice(start, start + step) for start in range(0, len(left), step))
     combined = (combine(rows[left[part]], rows[right[part]]) for part in parts)
