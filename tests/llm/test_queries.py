@@ -1,5 +1,8 @@
 """The ready-made corpus jobs against SQL, held-out labels and planted documents."""
 
+import zlib
+from hashlib import sha256
+
 import duckdb
 import pytest
 import tiktoken
@@ -8,6 +11,7 @@ import corpus_pipeline
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, words
 from tickloom.llm import bpe, duckdb_sql, queries
+from tickloom.llm.__main__ import main
 from tickloom.llm.corpus import read_table, tokenizer_file
 
 
@@ -35,6 +39,27 @@ def test_counted_tokens_are_the_encoded_ones_and_decode_to_the_text(spark, mediu
     assert bag(encoded.drop("ids_sha256")) == bag(counted.join(digests, "doc_id"))
 
 
+def test_the_command_line_writes_the_shard_report(spark, tmp_path):
+    folder = write_corpus(spark, tmp_path, ODD_ROWS, [], [])
+    main(["document_shards", "--inputs", folder, "--output", f"{folder}/shards"])
+    report = spark.read.parquet(f"{folder}/shards")
+    texts = [(doc_id, (text or "").encode()) for doc_id, text in ODD_ROWS]
+    expected = [(doc_id, len(text) + 1, zlib.crc32(text), "key") for doc_id, text in texts]
+    assert bag(row[:4] for row in report.collect()) == bag(expected)
+    assert report.where("grown_shard NOT IN (shard, 16)").isEmpty()
+
+
+def test_personal_data_is_listed_by_kind_and_then_by_place(spark, tmp_path):
+    # The addresses are made up for the test.
+    text = "é 10.0.0.1 a@example.org 10.0.0.256 b@example.org"
+    folder = write_corpus(spark, tmp_path, [(1, text), (2, None)], [], [])
+    spans = "email:11:24,email:36:49,ip:2:10"
+    assert sorted(queries.personal_data_spans(spark, folder).collect()) == [
+        (1, 2, 1, 0, 0, sha256(spans.encode()).hexdigest(), spans),
+        (2, 0, 0, 0, 0, sha256(b"").hexdigest(), ""),
+    ]
+
+
 def write_corpus(spark, folder, rows, labels, items) -> str:
     docs = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
     tables = {
