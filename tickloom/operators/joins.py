@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.folders import materialized
-from tickloom.functions.clauses import across, aggregate, extend
+from tickloom.functions.clauses import aggregate, extend
 
 MAX_BROADCAST_KEYS = 500_000
 PARTNERS_PER_SHARE = 1000
 SHARES_PER_KEY = 1024
 
+_SHARES = "collect_set(_share)"
+
 
 def broadcast_if_few(stored: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Mark a written table of narrow rows for broadcast, if its count allows."""
@@ -39,8 +41,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, salt: str) -> Dat
     copied only to the shares that occur.
     """
     dealt = _in_shares(rows, salt)
-    copies = dealt.select(key, "_share").distinct().join(table, key)
-    return dealt.join(copies, [key, "_share"]).drop("_share")
+    return _by_share(dealt, aggregate(dealt, [key], _shares=_SHARES).join(table, key), [key])
 
 
 def with_group_values(
@@ -48,13 +49,12 @@ def with_group_values(
 ) -> DataFrame:
     """Add aggregates over all rows with the same non-null ``keys``, without gathering those rows.
 
-    Each value is a function (min, max or sum) and its argument. Unlike a window, this splits a
-    group of any size: the expression ``salt`` deals its rows into shares.
+    Each value is an aggregate function and its argument. Unlike a window, this splits a group of
+    any size: the expression ``salt`` deals its rows into shares.
     """
-    dealt, share = _in_shares(rows, salt), [*keys, "_share"]
-    parts = aggregate(dealt, share, **{name: f"{how}({of})" for name, (how, of) in values.items()})
-    wholes = [f"{how}({name}) {across(keys)} AS {name}" for name, (how, _) in values.items()]
-    return dealt.join(parts.selectExpr(*share, *wholes), share).drop("_share")
+    dealt = _in_shares(rows, salt)
+    wholes = {name: f"{function}({argument})" for name, (function, argument) in values.items()}
+    return _by_share(dealt, aggregate(dealt, keys, _shares=_SHARES, **wholes), keys)
 
 
 def fan_out_join(
@@ -80,3 +80,8 @@ def fan_out_join(
 
 def _in_shares(rows: DataFrame, salt: str) -> DataFrame:
     return extend(rows, _share=f"pmod(xxhash64({salt}), {SHARES_PER_KEY})")
+
+
+def _by_share(dealt: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    copies = table.selectExpr("* EXCEPT (_shares)", "explode(_shares) AS _share")
+    return dealt.join(copies, [*keys, "_share"]).drop("_share")
