@@ -14,6 +14,9 @@ from tickloom.llm.corpus import TEXT
 
 SLICE_BYTES = 1 << 20
 
+# Spark's default batch of texts takes hundreds of megabytes outside the heap of an executor.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 Built = TypeVar("Built")
 
 
@@ -55,6 +58,22 @@ def slices(
             yield batch.slice(start, stop - start)
 
 
+def map_slices(
+    rows: DataFrame,
+    column: str,
+    function: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: StructType | str,
+    n_bytes: int = SLICE_BYTES,
+) -> DataFrame:
+    """Apply ``function`` to each of the ``slices`` of ``rows``.
+
+    Unless the session has its own limit on the bytes of an Arrow batch, this gives it one.
+    """
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return rows.mapInArrow(lambda batches: map(function, slices(batches, column, n_bytes)), schema)
+
+
 def map_texts(
     docs: DataFrame,
     function: Callable[[pa.Array], Sequence[pa.Array | np.ndarray]],
@@ -69,11 +88,10 @@ def map_texts(
     schema = StructType([*rows.schema.fields[:-1], *StructType.fromDDL(columns)])
     names = schema.names
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "_text"):
-            yield pa.record_batch([*part.columns[:-1], *function(part["_text"])], names)
+    def run(part: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch([*part.columns[:-1], *function(part["_text"])], names)
 
-    return rows.mapInArrow(run, schema)
+    return map_slices(rows, "_text", run, schema)
 
 
 def per_worker(spark: SparkSession, build: Callable[..., Built], *parts) -> Callable[[], Built]:

@@ -9,7 +9,6 @@
 5. Tiles give back link counts and spanning trees, never pairs, and the trees are connected.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame
 from tickloom.folders import materialized, scratch_tables
 from tickloom.functions.clauses import aggregate, extend, over
 from tickloom.llm import parity
-from tickloom.llm.batches import lists_of, map_texts, slices
+from tickloom.llm.batches import map_slices, map_texts
 from tickloom.llm.corpus import ROW_KEY, TEXT, only, without
 from tickloom.operators.components import connected_components
 from tickloom.operators.joins import salted_lookup, with_group_values
@@ -137,19 +136,17 @@ def _hopeful_classes(
     Sketching the texts a second time is cheaper than storing a key for every few words.
     """
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, "text"):
-            keys = {
-                _entry(shingles, band): parity.block_keys(shingles, band, threshold)
-                for shingles in parity.shingle_sets(rows["text"], width)
-                for band in parity.size_bands(len(shingles), threshold)
-            }
-            if keys:
-                lists = lists_of(np.concatenate(list(keys.values())), list(map(len, keys.values())))
-                yield pa.record_batch([pa.array(keys.keys(), pa.int64()), lists], ["entry", "keys"])
+    def sketch(rows: pa.RecordBatch) -> pa.RecordBatch:
+        keys = {
+            _entry(shingles, band): parity.block_keys(shingles, band, threshold)
+            for shingles in parity.shingle_sets(rows["text"], width)
+            for band in parity.size_bands(len(shingles), threshold)
+        }
+        lists = pa.array(keys.values(), pa.list_(pa.int64()))
+        return pa.record_batch({"entry": pa.array(keys.keys(), pa.int64()), "keys": lists})
 
     texts = docs.selectExpr(f"{TEXT} AS text")
-    sketches = texts.mapInArrow(sketch, "entry bigint, keys array<bigint>")
+    sketches = map_slices(texts, "text", sketch, "entry bigint, keys array<bigint>")
     blocks = sketches.selectExpr("entry", "explode(keys) AS key")
     holders = aggregate(blocks, ["key"], entry="min(entry)", is_own="min(entry) = max(entry)")
     own = aggregate(holders.where("is_own"), ["entry"], n_own="count(*)")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickloom.folders import materialized, scratch_tables
 from tickloom.functions.clauses import aggregate, extend
-from tickloom.llm.batches import lists_of, map_texts, per_worker, slices, split_words
+from tickloom.llm.batches import lists_of, map_slices, map_texts, per_worker, slices, split_words
 from tickloom.llm.corpus import TEXT
 from tickloom.llm.lattice import Lattice, read_pieces
 
@@ -28,7 +28,7 @@ PRIOR_PIECES = 1000
 MAX_FREQUENT_WORDS = 200_000
 MAX_FREQUENT_BYTES = 4 << 20
 
-COUNTING_SLICE_BYTES = 4 << 20
+COUNTING_SLICE_BYTES = 8 << 20
 LATTICE_SLICE_BYTES = 1 << 17
 
 
@@ -90,15 +90,15 @@ def score_documents(
 def _word_counts(texts: DataFrame) -> DataFrame:
     """Each word with its ``uses`` in all texts, and ``n`` in the training texts."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, "text", COUNTING_SLICE_BYTES):
-            words = split_words(rows["text"])
-            learnt = ~rows["held_out"].to_numpy(zero_copy_only=False)[words.owners]
-            uses = np.bincount(words.codes, minlength=len(words.distinct))
-            n = np.bincount(words.codes[learnt], minlength=len(words.distinct))
-            yield pa.record_batch({"word": words.distinct, "uses": uses, "n": n})
+    def count(rows: pa.RecordBatch) -> pa.RecordBatch:
+        words = split_words(rows["text"])
+        learnt = ~rows["held_out"].to_numpy(zero_copy_only=False)[words.owners]
+        uses = np.bincount(words.codes, minlength=len(words.distinct))
+        n = np.bincount(words.codes[learnt], minlength=len(words.distinct))
+        return pa.record_batch({"word": words.distinct, "uses": uses, "n": n})
 
-    counted = texts.drop("doc_id").mapInArrow(count, "word string, uses bigint, n bigint")
+    columns = "word string, uses bigint, n bigint"
+    counted = map_slices(texts.drop("doc_id"), "text", count, columns, COUNTING_SLICE_BYTES)
     return aggregate(counted, ["word"], uses="sum(uses)", n="sum(n)")
 
 
@@ -131,11 +131,11 @@ def _expected_uses(words: DataFrame, pieces: list[bytes], probabilities: np.ndar
 def _with_scores(words: DataFrame, pieces: list[bytes], probabilities: np.ndarray) -> DataFrame:
     lattice = per_worker(words.sparkSession, Lattice, pieces, probabilities)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, "word", LATTICE_SLICE_BYTES):
-            yield rows.append_column("score", lattice().log_marginals(rows["word"]) / math.log(10))
+    def score(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return rows.append_column("score", lattice().log_marginals(rows["word"]) / math.log(10))
 
-    return words.mapInArrow(score, "word string, uses bigint, n bigint, score double")
+    columns = "word string, uses bigint, n bigint, score double"
+    return map_slices(words, "word", score, columns, LATTICE_SLICE_BYTES)
 
 
 def _least_frequent_use(table: DataFrame, max_words: int) -> int:

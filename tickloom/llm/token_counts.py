@@ -9,7 +9,7 @@ A document with a seam that has no such proof is cut again, with a wider overlap
 """
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import cached_property, reduce
 from itertools import pairwise
 from pathlib import Path
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.folders import materialized, scratch_tables
 from tickloom.functions.clauses import aggregate, extend
-from tickloom.llm.batches import offsets_of, per_worker, slices
+from tickloom.llm.batches import map_slices, offsets_of, per_worker
 from tickloom.llm.bpe import PIECES
 from tickloom.llm.corpus import TEXT
 from tickloom.operators.joins import broadcast_if_few
@@ -128,17 +128,16 @@ def _chunks(texts: DataFrame, step: int, overlap: int) -> DataFrame:
     types = [pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.string()]
     schema = pa.schema(zip(["number", "doc_id", "part", "is_last", "text"], types))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, "text"):
-            chunks = []
-            for row in rows.to_pylist():
-                starts = range(0, max(len(row["text"]) - overlap, 1), step)
-                for part, start in enumerate(starts):
-                    text, is_last = row["text"][start : start + step + overlap], start == starts[-1]
-                    chunks.append(row | {"part": part, "is_last": is_last, "text": text})
-            yield pa.RecordBatch.from_pylist(chunks, schema)
+    def cut(rows: pa.RecordBatch) -> pa.RecordBatch:
+        chunks = []
+        for row in rows.to_pylist():
+            starts = range(0, max(len(row["text"]) - overlap, 1), step)
+            for part, start in enumerate(starts):
+                text, is_last = row["text"][start : start + step + overlap], start == starts[-1]
+                chunks.append(row | {"part": part, "is_last": is_last, "text": text})
+        return pa.RecordBatch.from_pylist(chunks, schema)
 
-    return texts.mapInArrow(cut, _CHUNK)
+    return map_slices(texts, "text", cut, _CHUNK)
 
 
 def _encoded(chunks: DataFrame, tokenizer: Callable, overlap: int) -> DataFrame:
@@ -162,14 +161,14 @@ def _encoded(chunks: DataFrame, tokenizer: Callable, overlap: int) -> DataFrame:
     keys = ["number", "doc_id", "part"]
     results = {"n_bytes": pa.int64(), "n_tokens": pa.int64(), "head": _SEAM, "tail": _SEAM}
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, "text"):
-            inputs = rows.select(["text", "part", "is_last"]).to_pydict()
-            found = zip(*map(measured, *inputs.values()))
-            arrays = map(pa.array, found, results.values())
-            yield pa.record_batch([*rows.select(keys).columns, *arrays], [*keys, *results])
+    def run(rows: pa.RecordBatch) -> pa.RecordBatch:
+        inputs = rows.select(["text", "part", "is_last"]).to_pydict()
+        arrays = map(pa.array, zip(*map(measured, *inputs.values())), results.values())
+        return pa.record_batch([*rows.select(keys).columns, *arrays], [*keys, *results])
 
-    return chunks.mapInArrow(
+    return map_slices(
+        chunks,
+        "text",
         run,
         "number bigint, doc_id bigint, part int, n_bytes bigint, n_tokens bigint,"
         " head map<int, int>, tail map<int, int>",

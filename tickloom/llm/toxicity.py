@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from itertools import chain
 from typing import NamedTuple
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.folders import scratch_tables
 from tickloom.functions.clauses import aggregate, extend
-from tickloom.llm.batches import Words, lists_of, map_texts, offsets_of, slices, split_words
+from tickloom.llm.batches import Words, lists_of, map_slices, map_texts, offsets_of, split_words
 from tickloom.llm.corpus import ROW_KEY, TEXT, without
 from tickloom.operators.joins import broadcast_if_few
 
@@ -164,20 +163,18 @@ def _hazard(evidence: np.ndarray) -> np.ndarray:
 def _feature_counts(examples: DataFrame) -> DataFrame:
     """Per feature, its uses in all and in toxic examples; a word counts once per example."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, "text"):
-            sentences = _sentences(rows["text"])
-            words, features = sentences.words, sentences.features.dictionary_encode()
-            owners = sentences.owners[words.owners]
-            pairs = pc.unique(words.codes.astype(np.int64) * len(rows) + owners)
-            codes, texts = np.divmod(pairs.to_numpy(), len(rows))
-            toxic = rows["toxic"].to_numpy(zero_copy_only=False)[texts]
-            by_word = np.bincount(codes), np.bincount(codes, toxic)
-            sums = (np.bincount(features.indices, n[sentences.feature_words]) for n in by_word)
-            columns = [features.dictionary, *(total.astype(np.int64) for total in sums)]
-            yield pa.record_batch(columns, ["feature", "n", "n_toxic"])
-
-    counted = examples.mapInArrow(count, "feature string, n bigint, n_toxic bigint")
+    def count(rows: pa.RecordBatch) -> pa.RecordBatch:
+        sentences = _sentences(rows["text"])
+        words, features = sentences.words, sentences.features.dictionary_encode()
+        pairs = pc.unique(words.codes.astype(np.int64) * len(rows) + sentences.owners[words.owners])
+        codes, texts = np.divmod(pairs.to_numpy(), len(rows))
+        toxic = rows["toxic"].to_numpy(zero_copy_only=False)[texts]
+        by_word = np.bincount(codes), np.bincount(codes, toxic)
+        sums = (np.bincount(features.indices, n[sentences.feature_words]) for n in by_word)
+        columns = [features.dictionary, *(total.astype(np.int64) for total in sums)]
+        return pa.record_batch(columns, ["feature", "n", "n_toxic"])
+
+    counted = map_slices(examples, "text", count, "feature string, n bigint, n_toxic bigint")
     return aggregate(counted, ["feature"], n="sum(n)", n_toxic="sum(n_toxic)")
 
 
