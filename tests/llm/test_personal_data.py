@@ -64,9 +64,9 @@ def test_long_runs_that_lead_nowhere_are_passed_quickly(run):
     assert not any(mention["kind"] for mention in mentions(f"{run * 200_000}x @"))
 
 
-@pytest.mark.parametrize(("rounds", "distant"), [(1, set()), (3, {"distant_7"})])
-def test_specific_contexts_discover_values_step_by_step(spark, rounds, distant):
-    found = find_personal_data(documents(spark, ROWS), rounds).collect()
+@pytest.mark.parametrize(("steps", "distant"), [(1, set()), (3, {"distant_7"})])
+def test_specific_contexts_discover_values_step_by_step(spark, steps, distant):
+    found = find_personal_data(documents(spark, ROWS), steps).collect()
     seeds = [(row.doc_id, *(s[:3] for s in row.spans if s.is_seed)) for row in found]
     assert bag(seeds) == bag((doc_id, *plain_seeds(text or "")) for doc_id, text in ROWS)
     added = [(TEXTS[row.doc_id], s) for row in found for s in row.spans if not s.is_seed]

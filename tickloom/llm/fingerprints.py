@@ -20,8 +20,8 @@ ROWS = 3
 # Cells per row: first in a fingerprint, which reveals about a dozen differences, then in retries.
 WIDTHS = [8 * 4**retry for retry in range(13)]
 
-# Peeling that hasn't ended after so many rounds counts as failed, and is retried larger.
-ROUNDS = 16
+# Peeling that hasn't ended after so many sweeps counts as failed, and is retried larger.
+SWEEPS = 16
 
 _NO_DIGESTS = "cast(array() AS array<bigint>)"
 
@@ -119,7 +119,7 @@ def _sketch(digests: str, width: str) -> str:
 
 
 def _peeled(old: str, new: str, width: str) -> str:
-    """Subtract two sketches, and in each round take out every digest that is alone in a cell."""
+    """Subtract two sketches, and in each sweep take out every digest that is alone in a cell."""
 
     def alone(sign: int) -> str:
         pure = f"filter(state.rest, c -> c.n = {sign} AND c.checksum = xxhash64(c.digest))"
@@ -145,7 +145,7 @@ def _peeled(old: str, new: str, width: str) -> str:
         "width": width,
     }
     return f"""aggregate(
-        sequence(1, {ROUNDS}),
+        sequence(1, {SWEEPS}),
         {state(_summed(old, negated), _NO_DIGESTS, _NO_DIGESTS, "false")},
         (state, turn) -> if(state.stuck OR size(state.rest) = 0, state, {peel}),
         state -> {struct(outcome)})"""

@@ -43,7 +43,7 @@ def score_documents(
 
     Tokens are the words between ASCII white space, with A to Z lowered, and one end. Both models
     learn from all rows for which ``held_out`` isn't true; n_known counts the tokens that occur in
-    them. ``score`` is the log10 probability under the subword model after ``passes`` rounds of
+    them. ``score`` is the log10 probability under the subword model after ``passes`` steps of
     expectation-maximisation, ``perplexity`` its inverse per token, and ``base_score`` the log10
     probability under word counts smoothed by 0.1.
 

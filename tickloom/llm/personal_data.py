@@ -19,7 +19,7 @@ from tickloom.llm.mentions import CUE_WORD, KINDS, MARKS, mentions
 from tickloom.operators.joins import broadcast_if_few, salted_lookup
 from tickloom.operators.reshape import extend_once, unfold
 
-ROUNDS = 3
+STEPS = 3
 
 # A pattern needs so many distinct trusted values, and this confidence.
 MIN_SUPPORT = 3
@@ -45,8 +45,8 @@ _MENTION = pa.struct(
 )
 
 
-def find_personal_data(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """doc_id, row_key and spans for every document, after up to ``rounds`` steps from the seeds.
+def find_personal_data(docs: DataFrame, steps: int = STEPS) -> DataFrame:
+    """doc_id, row_key and spans for every document, after up to ``steps`` hops from the seeds.
 
     A span has a kind, start and end in code points with the end excluded, is_seed, and a confidence
     that is 1 for seeds. Spans are ordered by kind as in ``KINDS``, then by start. Seeds always
@@ -63,7 +63,7 @@ def find_personal_data(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
         formed = found.where("kind IS NOT NULL")
         seeds = aggregate(formed, ["instance"], kind="max(kind)")
         edges = stored(_edges(found, docs, stored))
-        trusted = _bootstrapped(edges, extend(seeds, confidence="1D"), rounds, stored)
+        trusted = _bootstrapped(edges, extend(seeds, confidence="1D"), steps, stored)
         candidates = found.where("kind IS NULL").select("number", "start", "end", "instance")
         discovered = salted_lookup(candidates, trusted, "instance", "number")
         span = ["number", "kind", "start", "end"]
@@ -80,12 +80,12 @@ def find_personal_data(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
         return materialized(joined.select("doc_id", "row_key", "spans"))
 
 
-def redact(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def redact(docs: DataFrame, steps: int = STEPS) -> DataFrame:
     """The documents, with each span in text replaced by its kind in angle brackets.
 
     Spans that overlap become one, of the first one's kind. A null text stays null.
     """
-    found = find_personal_data(docs, rounds).where("size(spans) > 0").distinct()
+    found = find_personal_data(docs, steps).where("size(spans) > 0").distinct()
 
     @F.arrow_udf("string")
     def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -149,11 +149,11 @@ def _cue_counts(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     return aggregate(wanted, ["cue"], n_uses="count(*)")
 
 
-def _bootstrapped(edges: DataFrame, seeds: DataFrame, rounds: int, stored: Storing) -> DataFrame:
+def _bootstrapped(edges: DataFrame, seeds: DataFrame, steps: int, stored: Storing) -> DataFrame:
     """instance, kind and confidence of the seeds and of all that their patterns lead to."""
     trusted = seeds = stored(seeds)
     n_trusted = seeds.count()
-    for _ in range(rounds):
+    for _ in range(steps):
         vouched = salted_lookup(edges, _good_patterns(edges, trusted), "pattern", "instance")
         discovered = aggregate(
             vouched,
