@@ -42,6 +42,7 @@ def stored_horizons(database) -> list[int]:
 def test_table_names_are_checked_and_matched_exactly(database):
     database.create(replace(MACRO_FACTS, name="macroxfacts"))
     assert not database.has(MACRO_FACTS)
+    # The hostile name is made up for the test.
     for use in (database.create, database.read):
         with pytest.raises(ConfigurationError):
             use(replace(MACRO_FACTS, name="facts; DROP TABLE stocks"))
