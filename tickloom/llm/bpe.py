@@ -152,7 +152,8 @@ def encode(docs: DataFrame, ranks_path: str, decoded: bool = False) -> DataFrame
 
     With ``decoded``, a column of that name holds the bytes that the ids decode to. The strings of
     special tokens are ordinary text. A null or empty text has no tokens. Each row is encoded on its
-    own, whatever its id, and nothing is shuffled; time is linear even in one unbroken piece.
+    own, whatever its id, and nothing is shuffled; time is linear even in one unbroken piece. Texts
+    of any length are taken whole, other columns are ignored, and an empty table gives no rows.
     """
     encoder = _encoder(docs, ranks_path)
 

@@ -29,7 +29,8 @@ def contamination(
 
     Only the terms that the benchmark uses are indexed. Null and empty texts have no words, on
     either side. Repeated documents each get a row, repeated items count once, and an item with a
-    null id hits words without being listed.
+    null id hits words without being listed. Texts of any length are taken whole, other columns are
+    ignored, and an empty table gives no rows. An empty benchmark hits nothing.
     """
     with scratch_tables() as stored:
         windows = stored(_windows(benchmark, window_words))

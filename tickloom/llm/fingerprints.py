@@ -7,7 +7,8 @@ left with one digest reveals it, and taking that digest out of its other cells r
 (Eppstein et al., "What's the Difference?", 2011).
 
 Everything here is one SQL expression per row, so nothing is shuffled and no Python runs. Ids,
-repeated rows and other columns play no part. Only the filled cells of a sketch are stored.
+repeated rows and other columns play no part, and an empty table stays empty. Only the filled cells
+of a sketch are stored.
 """
 
 from pyspark.sql import Column

@@ -48,7 +48,8 @@ def jaccard_groups(
 
     A text shorter than one shingle is a single shingle. A null or blank one has none and links with
     nothing. Repeated rows link like any copies. A null id is never a component_id unless there is
-    no other; it sorts first for is_first, and ties in doc_id go by row_key.
+    no other; it sorts first for is_first, and ties in doc_id go by row_key. Texts of any length are
+    taken whole, other columns are ignored, and an empty table gives no rows.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word or more, and the threshold must be in (0, 1]")

@@ -51,7 +51,8 @@ def score_documents(
     rare ones are joined, so no join key is hot; where the line falls doesn't affect the result.
 
     A null or empty text is just the end. Repeated rows are each scored and each learnt from.
-    Without training rows, the vocabulary's own scores apply.
+    Without training rows, the vocabulary's own scores apply. Texts of any length are taken whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     is_held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     texts = docs.select("doc_id", F.expr(TEXT).alias("text"), is_held_out.alias("held_out"))

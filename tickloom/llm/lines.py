@@ -61,6 +61,8 @@ def drop_repeated_lines(
     Lines without letters or digits always stay, and so does every row, even if all its lines go. A
     null text stays null and has no lines. A null id sorts first. Rows that are equal in id and text
     count as one document and get the same result; other ties in doc_id go by a hash of the text.
+    Lines of any length are compared whole, and an empty table gives no rows. Other columns are
+    kept, unless they are named n_lines or n_removed.
     """
     removals, text = _find_removals(docs, min_similarity, key_blocks), docs["text"]
     n_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))

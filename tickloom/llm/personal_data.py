@@ -55,6 +55,8 @@ def find_personal_data(docs: DataFrame, steps: int = STEPS) -> DataFrame:
 
     A null or empty text has no spans. Repeated rows each get theirs; since the graph counts
     distinct values, copies lend a pattern no support. Ties between kinds go to the later name.
+    Texts of any length are taken whole, other columns are ignored, and an empty table gives no
+    rows.
     """
     with scratch_tables() as stored:
         keep = ["monotonically_increasing_id() AS number", "doc_id", f"{ROW_KEY} AS row_key"]

@@ -54,7 +54,8 @@ def assign_shards(
     are counted in ranges of that hash, so neither a shard nor a frequent key is one task's work.
 
     Null keys share one shard. Rows that tie in ``identity``, such as repeated rows, all stay and
-    take neighbouring slots in either order. Input columns named shard or slot are replaced.
+    take neighbouring slots in either order. Input columns named shard or slot are replaced. Texts
+    are only carried along, and an empty table gives no rows.
     """
     placed = rows.drop("shard", "slot").select(
         F.struct("*").alias("row"),

@@ -96,7 +96,8 @@ def count_tokens(
 
     No begin or end token is added and nothing is truncated. A text of one chunk is encoded where it
     is read; the chunks of longer ones are spread over the cluster. A null or empty text has no
-    tokens, and every row is counted on its own, whatever its id.
+    tokens, and every row is counted on its own, whatever its id. Texts of any length are taken
+    whole, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("the overlap must be positive and no longer than a chunk")

@@ -74,6 +74,8 @@ class ToxicityModel:
         Those are the sentences that score 0.5 or more: start and end in code points, and score. A
         sentence without weighted words scores 0, so length alone never makes a text toxic. A null
         or empty text gets the leak alone. Every row is scored by its text only, without a shuffle.
+        Texts of any length are taken whole, other columns are ignored, and an empty table gives no
+        rows.
         """
         weights, leak = self.weights, self.leak
 
