@@ -63,7 +63,7 @@ def test_the_report_equals_a_scan_of_every_position(spark):
     assert {r.doc_id for r in report if r.contaminated} == {1, 3, 4, 6, 9005, None}
 
 
-def test_only_contaminated_documents_are_dropped(spark):
+def test_only_contaminated_documents_are_dropped(spark, in_sql_alone):
     docs = documents(spark, ROWS)
     kept = drop_contaminated(docs, benchmark(spark, ITEMS))
     assert kept.columns == docs.columns

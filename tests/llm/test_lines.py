@@ -82,7 +82,7 @@ def test_one_occurrence_of_each_connected_group_stays(spark, key_blocks):
     assert len(remaining.intersection(HUGE)) == 1
 
 
-def test_as_a_filter_it_drops_only_the_documents_that_lose_all_their_words(spark):
+def test_as_a_filter_it_drops_only_the_documents_that_lose_all_their_words(spark, in_sql_alone):
     rows = [(1, "one\ntwo"), (2, "One\n***\ntwo!"), (3, "two\nthree"), (4, None), (5, "***")]
     docs = documents(spark, rows)
     kept = keep_new_lines(docs)
