@@ -54,13 +54,18 @@ def difference(old: str, new: str, texts: tuple[str, str] | None = None) -> Colu
     """
     inputs = {"old": _parsed(f"`{old}`"), "new": _parsed(f"`{new}`")}
     found = _peeled("given.old", "given.new", str(WIDTHS[0]))
+    n_old, n_new = (
+        f"aggregate(given.{side}, 0L, (total, c) -> total + c.n) div {ROWS}" for side in inputs
+    )
     if texts:
-        inputs |= {"old_text": f"`{texts[0]}`", "new_text": f"`{texts[1]}`"}
-        larger = [_sketch(_digests(f"given.{side}_text"), "width") for side in ("old", "new")]
+        inputs |= {f"{side}_digests": _digests(f"`{text}`") for side, text in zip(inputs, texts)}
+        larger = [_sketch(f"given.{side}_digests", "width") for side in ("old", "new")]
+        # A cell reveals one digest at most, and the counts tell how many differ at least.
+        is_hopeless = f"{ROWS} * width < abs({n_old} - {n_new})"
         found = f"""aggregate(
             array({", ".join(map(str, WIDTHS[1:]))}), {found},
-            (tried, width) -> if(tried.complete, tried, {_peeled(*larger, "width")}))"""
-    n_old = f"aggregate(given.old, 0L, (total, c) -> total + c.n) div {ROWS}"
+            (tried, width) ->
+                if(tried.complete OR {is_hopeless}, tried, {_peeled(*larger, "width")}))"""
     share = f"try_divide({n_old} - size(found.removed), {n_old} + size(found.added))"
     fields = {name: f"found.{name}" for name in ("removed", "added", "complete", "width")}
     result = struct(fields | {"likeness": f"if(found.complete, coalesce({share}, 1D), NULL)"})
