@@ -49,7 +49,8 @@ def document_likelihoods(
 ) -> DataFrame:
     """How likely each text is under models that learn from nine tenths of the documents."""
     pieces = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
-    return score_documents(_documents(spark, folder), pieces, held_out=in_fold(0, 10))
+    scored = score_documents(_documents(spark, folder), pieces, held_out=in_fold(0, 10))
+    return scored.drop("perplexity")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
