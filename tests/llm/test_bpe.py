@@ -36,6 +36,15 @@ def test_any_text_encodes_as_by_merging(encoder, by_merging, text):
     assert encoder.encode(text)[0].tolist() == by_merging(text)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", max_size=40))
+def test_ranks_in_any_order_and_unreachable_tokens_encode_as_by_merging(tokens, text):
+    listed = [*(bytes([byte]) for byte in range(256)), *map(str.encode, tokens)]
+    ranks = {token: rank for rank, token in enumerate(listed)}
+    merging = tiktoken.Encoding("test", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
+    assert bpe.Encoder(ranks).encode(text)[0].tolist() == merging.encode_ordinary(text)
+
+
 def test_the_table_holds_the_last_token_of_every_prefix(encoder, by_merging):
     word = "antidisestablishmentarianismaaaaaaaaa"
     expected = [by_merging(word[: end + 1])[-1] for end in range(len(word))]

@@ -7,6 +7,7 @@ Later bytes never change an entry, which makes appends exact and keeps edits loc
 """
 
 import base64
+import math
 from array import array
 from collections.abc import Callable, Sequence
 from itertools import pairwise
@@ -58,6 +59,7 @@ class Encoder:
         self._ranks = ranks
         self._bytes = {rank: token for token, rank in ranks.items()}
         self._by_rank = pa.array(map(self._bytes.get, range(max(self._bytes) + 1)), pa.binary())
+        self._merges = _Memo(self._merge_history)
         self._can_follow = _Memo(lambda pair: self._stay_apart(*divmod(pair, 1 << 32)))
         self._packed_ids = _Memo(self._encode_piece, lambda piece: 1 + len(piece) // 32).__getitem__
 
@@ -125,17 +127,37 @@ class Encoder:
         return ids.tobytes()
 
     def _stay_apart(self, left: int, right: int) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank first, gives those tokens back."""
-        tokens = [self._bytes[token] for token in (left, right) if token != _NO_TOKEN]
-        parts = [bytes([byte]) for token in tokens for byte in token]
-        while merges := [
-            (self._ranks[a + b], place)
-            for place, (a, b) in enumerate(pairwise(parts))
-            if a + b in self._ranks
-        ]:
-            _, place = min(merges)
+        """Whether merging the bytes of two tokens, lowest rank first, gives those tokens back.
+
+        Each side merges as it would alone, so only the pair at the seam needs watching.
+        """
+        if left == _NO_TOKEN or not self._merges[right]:
+            return bool(self._merges[right])
+        lefts, rights = iter(self._merges[left]), iter(self._merges[right])
+        (left_rank, _, last), (right_rank, first, _) = next(lefts), next(rights)
+        while (seam := self._ranks.get(last + first, math.inf)) >= left_rank or seam > right_rank:
+            if right_rank < left_rank:
+                right_rank, first, _ = next(rights)
+            elif left_rank < math.inf:
+                left_rank, _, last = next(lefts)
+            else:
+                return True
+        return False
+
+    def _merge_history(self, token: int) -> list[tuple[float, bytes, bytes]]:
+        """Per step from a token's bytes to itself: the next merge's rank, and the two outer parts.
+
+        It is empty for a token that merging never produces.
+        """
+        parts, history = [bytes([byte]) for byte in self._bytes[token]], []
+        while len(parts) > 1:
+            ranks = [self._ranks.get(a + b, math.inf) for a, b in pairwise(parts)]
+            if (rank := min(ranks)) == math.inf:
+                return []
+            history.append((rank, parts[0], parts[-1]))
+            place = ranks.index(rank)
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return parts == tokens
+        return [*history, (math.inf, parts[0], parts[0])]
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
