@@ -10,7 +10,7 @@ from tests.llm.corpora import ODD_ROWS, bag, documents
 from tickloom.llm import bpe
 from tickloom.llm.corpus import tokenizer_file
 
-FRAGMENTS = [*"aaeinst  \n\t'.!1é漢😀\x1c\x85 ", "'ll", "ing", " the", "\n\n", "00"]
+FRAGMENTS = [*"aaeinst  \n\t'.!1é漢😀\u0558\x1c\x85 ", "'ll", "ing", " the", "\n\n", "00"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
 
 
@@ -31,7 +31,7 @@ def by_merging(path):
 
 
 @settings(deadline=None, max_examples=300)
-@given(TEXTS | st.text(st.characters(exclude_categories=["Cs", "Cn"])))
+@given(TEXTS | st.text(st.characters(exclude_categories=["Cs"])))
 def test_any_text_encodes_as_by_merging(encoder, by_merging, text):
     assert encoder.encode(text)[0].tolist() == by_merging(text)
 
@@ -45,6 +45,12 @@ def test_ranks_in_any_order_and_unreachable_tokens_encode_as_by_merging(tokens,
     assert bpe.Encoder(ranks).encode(text)[0].tolist() == merging.encode_ordinary(text)
 
 
+def test_recently_assigned_characters_split_as_by_merging(encoder, by_merging):
+    codes = [*range(0x500, 0x900), *range(0x10900, 0x12000), *range(0x32000, 0x40000, 50)]
+    text = "".join(f"{chr(code)}'s " for code in codes)
+    assert encoder.encode(text)[0].tolist() == by_merging(text)
+
+
 def test_the_table_holds_the_last_token_of_every_prefix(encoder, by_merging):
     word = "antidisestablishmentarianismaaaaaaaaa"
     expected = [by_merging(word[: end + 1])[-1] for end in range(len(word))]

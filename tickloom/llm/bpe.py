@@ -8,8 +8,10 @@ Later bytes never change an entry, which makes appends exact and keeps edits loc
 
 import base64
 import math
+import sys
 from array import array
 from collections.abc import Callable, Sequence
+from functools import cache
 from itertools import pairwise
 from os.path import commonprefix
 from pathlib import Path
@@ -18,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,7 +81,7 @@ class Encoder:
 
     def encode(self, text: str) -> tuple[np.ndarray, list[int]]:
         """The token ids of a text, and the prefix table of its last piece."""
-        pieces = PIECES.findall(text)
+        pieces = split_pieces(text)
         ids = np.frombuffer(b"".join(map(self._packed_ids, pieces)), np.int32)
         return ids, self.last_tokens(pieces[-1].encode()) if pieces else []
 
@@ -103,7 +106,7 @@ class Encoder:
         right = after.start() + 1 if after else len(text)
         cuts = [len(text[:left].encode()), len(text[:right].encode())]
         first, last = np.searchsorted(offsets_of(list(map(len, tokens))), cuts)
-        pieces = PIECES.findall(text[left:start] + inserted + text[end:right])
+        pieces = split_pieces(text[left:start] + inserted + text[end:right])
         closing = b""
         if not after:
             final = pieces.pop() if pieces else ""
@@ -160,6 +163,15 @@ class Encoder:
         return [*history, (math.inf, parts[0], parts[0])]
 
 
+def split_pieces(text: str) -> list[str]:
+    """The matches of ``PIECES``, with letters and numbers as the tiktoken library knows them."""
+    newer = _newer_characters()
+    if text.isascii() or newer.isdisjoint(text):
+        return PIECES.findall(text)
+    as_symbols = text.translate(dict.fromkeys(map(ord, newer.intersection(text)), "?"))
+    return [text[match.start() : match.end()] for match in PIECES.finditer(as_symbols)]
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """A .tiktoken file: per line, a token's bytes in Base64 and its rank."""
     lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
@@ -227,5 +239,16 @@ def append(encoded: DataFrame, ranks_path: str, text: Column) -> DataFrame:
     return edit(encoded, ranks_path, at_end, at_end, text)
 
 
+@cache
+def _newer_characters() -> frozenset[str]:
+    """The letters and numbers that Unicode has added since the tables that tiktoken splits by."""
+    alphanumeric = r"[\p{L}\p{N}]"
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    known = "".join(regex.findall(f"{alphanumeric}+", everything))
+    as_bytes = {bytes([byte]): byte for byte in range(256)}
+    probe = tiktoken.Encoding("", pat_str=alphanumeric, mergeable_ranks=as_bytes, special_tokens={})
+    return frozenset(known).difference(bytes(probe.encode_ordinary(known)).decode())
+
+
 def _encoder(rows: DataFrame, ranks_path: str) -> Callable[[], Encoder]:
     return per_worker(rows.sparkSession, Encoder, read_ranks(ranks_path))
