@@ -45,6 +45,11 @@ def test_the_layout_of_the_input_does_not_matter(spark):
     assert bag(assign_shards(docs, 5)) == bag(assign_shards(docs.repartition(11), 5))
 
 
+def test_frequent_and_missing_ids_get_the_same_slots_when_counted_in_shares(spark):
+    docs = documents(spark, ROWS + [(7, "again"), (None, None)] * 1500).select("doc_id")
+    assert bag(assign_shards(docs, 5, rows_per_task=100)) == bag(assign_shards(docs, 5))
+
+
 def test_one_more_shard_takes_its_share_and_moves_nothing_else(spark):
     moved = moved_rows(documents(spark, ROWS), 9, 10).collect()
     assert {row.grown_shard for row in moved} == {9}

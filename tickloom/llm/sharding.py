@@ -11,12 +11,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.folders import materialized
 from tickloom.functions.clauses import aggregate, extend, over, so_far
+from tickloom.operators.joins import broadcast_if_few
 
 # The multiplier of the 64-bit linear congruential generator that the method prescribes.
 MULTIPLIER = np.uint64(2862933555777941757)
 
 RANGES_PER_SHARD = 4096
+ROWS_PER_TASK = 2_000_000
+
+_RANGE = ["shard", "range"]
 
 
 def jump_hash(keys: np.ndarray, n_shards: int) -> np.ndarray:
@@ -46,12 +51,17 @@ def shard_of(key: str, n_shards: int) -> Column:
 
 
 def assign_shards(
-    rows: DataFrame, n_shards: int, key: str = "doc_id", identity: Sequence[str] = ("doc_id",)
+    rows: DataFrame,
+    n_shards: int,
+    key: str = "doc_id",
+    identity: Sequence[str] = ("doc_id",),
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """``rows`` with their shard, and their slot in it: 0, 1, 2 and so on without gaps.
 
     Slots follow a hash of the ``identity`` columns, which shuffles each shard reproducibly. They
-    are counted in ranges of that hash, so neither a shard nor a frequent key is one task's work.
+    are counted in ranges of that hash, so neither a shard nor a frequent key is one task's work. A
+    range of over ``rows_per_task`` rows, as a frequent identity makes it, is counted in shares.
 
     Null keys share one shard. Rows that tie in ``identity``, such as repeated rows, all stay and
     take neighbouring slots in either order. Input columns named shard or slot are replaced. Texts
@@ -63,11 +73,14 @@ def assign_shards(
         F.pmod(F.xxhash64(*identity), F.lit(RANGES_PER_SHARD)).alias("range"),
         F.struct(F.xxhash64(*identity).alias("draw"), *identity).alias("order"),
     )
-    counts = aggregate(placed, ["shard", "range"], n="count(*)")
-    starts = extend(counts, start=f"sum(n) {so_far(['shard'], 'range')} - n")
-    return placed.join(starts, ["shard", "range"]).selectExpr(
-        "row.*", "shard", f"start + row_number() {over(['shard', 'range'], 'order')} - 1 AS slot"
-    )
+    counts = aggregate(placed, _RANGE, n="count(*)")
+    starts = materialized(extend(counts, start=f"sum(n) {so_far(['shard'], 'range')} - n"))
+    crowded = starts.where(f"n > {rows_per_task}").drop("n")
+    if crowded.isEmpty():
+        return _numbered(placed, broadcast_if_few(starts), _RANGE)
+    crowded = broadcast_if_few(crowded)
+    others = _numbered(placed.join(crowded, _RANGE, "left_anti"), broadcast_if_few(starts), _RANGE)
+    return others.union(_numbered_in_shares(placed.join(crowded, _RANGE), rows_per_task))
 
 
 def moved_rows(rows: DataFrame, n_shards: int, n_grown: int, key: str = "doc_id") -> DataFrame:
@@ -83,3 +96,19 @@ def write_shards(rows: DataFrame, path: str, n_shards: int, key: str = "doc_id")
     """
     placed = rows.withColumn("shard", shard_of(key, n_shards))
     placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+
+
+def _numbered(placed: DataFrame, starts: DataFrame, group: list[str]) -> DataFrame:
+    slot = f"start + row_number() {over(group, 'order')} - 1 AS slot"
+    return placed.join(starts, group).selectExpr("row.*", "shard", slot)
+
+
+def _numbered_in_shares(placed: DataFrame, rows_per_share: int) -> DataFrame:
+    """Only their place in the input tells tied rows apart, so it is written down for retries."""
+    place = "monotonically_increasing_id()"
+    dealt = materialized(extend(placed, share=f"{place} div {rows_per_share}"))
+    share = [*_RANGE, "order", "share"]
+    starts = aggregate(dealt, [*share, "start"], n="count(*)").selectExpr(
+        *share, f"start + sum(n) {so_far(_RANGE, 'order, share')} - n AS start"
+    )
+    return _numbered(dealt.drop("start"), starts, share)
