@@ -8,6 +8,7 @@ import regex
 import xxhash
 
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents, edited, groups_of, prose, words
+from tickloom.llm import lines
 from tickloom.llm.lines import drop_repeated_lines, keep_new_lines
 
 VARIANTS = [edited(prose(1, 80), seed, seed % 3) for seed in range(60)]
@@ -71,8 +72,15 @@ def brute_force(rows, key_blocks: int) -> list[tuple]:
     return [(row[0], *results.get(row, (row[1], int(row[1] is not None), 0))) for row in rows]
 
 
-@pytest.mark.parametrize("key_blocks", [2, 1])
-def test_one_occurrence_of_each_connected_group_stays(spark, key_blocks):
+def voters(seed: int, count: int, blocks: tuple[int, ...]) -> list[str]:
+    """Words that vote only in the given blocks of a SimHash."""
+    hashes = {word: xxhash.xxh64_intdigest(word.encode(), 42) for word in words(seed, 10 * count)}
+    return [word for word, bits in hashes.items() if bits.bit_count() % 4 in blocks][:count]
+
+
+@pytest.mark.parametrize("key_blocks, max_strays", [(2, 32), (1, 32), (2, 0)])
+def test_one_occurrence_of_each_connected_group_stays(spark, monkeypatch, key_blocks, max_strays):
+    monkeypatch.setattr(lines, "MAX_STRAYS", max_strays)
     found = drop_repeated_lines(documents(spark, ROWS), 0.8, key_blocks)
     expected = brute_force(ROWS, key_blocks)
     assert bag(found.select("doc_id", "text", "n_lines", "n_removed")) == bag(expected)
@@ -82,6 +90,24 @@ def test_one_occurrence_of_each_connected_group_stays(spark, key_blocks):
     assert len(remaining.intersection(HUGE)) == 1
 
 
+def test_lines_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch, in_sql_alone):
+    template = voters(0, 10, (0, 1))
+    filled = [template + voters(seed, 10, (2, 3)) for seed in range(1, 601)]
+    just_similar = [line[:16] + voters(1000 + n, 4, (2, 3)) for n, line in enumerate(filled[:20])]
+    just_not = [line[:15] + voters(2000 + n, 5, (2, 3)) for n, line in enumerate(filled[20:40])]
+    texts = ["\n".join(map(" ".join, part)) for part in (filled, just_similar, just_not)]
+    verified, n_compared = lines._verified, []
+
+    def counting(pairs, *others):
+        n_compared.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(lines, "_verified", counting)
+    found = drop_repeated_lines(documents(spark, [*enumerate(texts)] * 3))
+    assert bag(found.select("doc_id", "n_removed")) == bag([(0, 0), (1, 20), (2, 0)] * 3)
+    assert sum(n_compared) < 2 * len(filled)
+
+
 def test_as_a_filter_it_drops_only_the_documents_that_lose_all_their_words(spark, in_sql_alone):
     rows = [(1, "one\ntwo"), (2, "One\n***\ntwo!"), (3, "two\nthree"), (4, None), (5, "***")]
     docs = documents(spark, rows)

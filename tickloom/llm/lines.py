@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.folders import Storing, materialized, scratch_tables
-from tickloom.functions.clauses import aggregate, extend, struct
+from tickloom.functions.clauses import aggregate, extend, over, struct
 from tickloom.llm.corpus import ROW_KEY, is_same_row
 from tickloom.operators.components import connected_components
 from tickloom.operators.joins import (
@@ -36,6 +36,9 @@ KEY_BLOCKS = 2
 # Blocks on which fewer words voted than this would agree between countless unrelated lines.
 MIN_VOTERS = 5
 
+# So many lines that don't match their leader may meet their whole bucket. More meet by rare words.
+MAX_STRAYS = 32
+
 # Edit distance takes quadratic time, so longer lines are first compared in stretches of this size.
 STRETCH_WORDS = 1000
 
@@ -84,6 +87,8 @@ def keep_new_lines(
 def _find_removals(docs: DataFrame, min_similarity: float, key_blocks: int) -> DataFrame:
     if not 1 <= key_blocks <= BLOCKS:
         raise ValueError(f"a key has 1 to {BLOCKS} blocks")
+    if not 0 < min_similarity <= 1:
+        raise ValueError("the similarity must be in (0, 1]")
     with scratch_tables() as stored:
         occurrences = stored(_signed(_lines(docs)))
         lines = stored(
@@ -164,7 +169,8 @@ def _links(docs: DataFrame, members: DataFrame, similarity: float, stored: Stori
     """Verified links that connect the same lines as all similar pairs within the buckets would.
 
     Each line is compared with its bucket's leader. Two that both match it are connected already, so
-    only a line that doesn't is compared with the rest of the bucket.
+    only a line that doesn't is compared with the rest of the bucket. A bucket with many such strays
+    is first split by rare words, which loses no link.
     """
 
     def is_plausible(other: str) -> str:
@@ -173,20 +179,42 @@ def _links(docs: DataFrame, members: DataFrame, similarity: float, stored: Stori
 
     compared = members.where(f"n_lines > 2 OR {is_plausible('leader')}")
     places = compared.selectExpr("explode(array(line.place, leader.place)) AS place").distinct()
-    spellings = stored(_spellings(docs, stored(places)))
+    spellings = stored(_spellings(docs, stored(places)).distinct())
     pairs = members.where(is_plausible("leader")).selectExpr("line.node", "leader.node AS other")
     led = stored(_verified(pairs, spellings, similarity))
     followers = members.where("n_lines > 2 AND line.node != leader.node").selectExpr(
         "key", "line", "line.node", "leader.node AS other"
     )
-    strays = followers.join(led, ["node", "other"], "left_anti").select("key", "line")
-    met = fan_out_join(strays, followers.selectExpr("key", "line AS fellow"), "key")
+    strays = stored(followers.join(led, ["node", "other"], "left_anti"))
+    crowds = stored(aggregate(strays, ["key"], n="count(*)").where(f"n > {MAX_STRAYS}"))
+    crowded = followers.join(broadcast_if_few(crowds), "key", "left_semi")
+    rare_keys = stored(_rare_word_keys(stored(crowded.join(spellings, "node")), similarity))
+
+    def keyed(lines: DataFrame, name: str) -> DataFrame:
+        narrowed = lines.join(rare_keys, ["key", "node"], "left")
+        return narrowed.selectExpr("coalesce(rare_key, key) AS key", f"line AS {name}")
+
+    met = fan_out_join(keyed(strays, "line"), keyed(followers, "fellow"), "key")
     pairs = met.where(is_plausible("fellow")).selectExpr(
         "greatest(line.node, fellow.node) AS node", "least(line.node, fellow.node) AS other"
     )
     return led.union(_verified(stored(pairs), spellings, similarity))
 
 
+def _rare_word_keys(spelled: DataFrame, similarity: float) -> DataFrame:
+    """key, node and a rare_key for each of the line's words that are rarest in that bucket.
+
+    They are one more than a similar line can lack, so any two similar lines share a rare_key. Lines
+    that only fill in the same template don't.
+    """
+    letters = "explode(regexp_extract_all(spelling, '.', 0)) AS letter"
+    words = spelled.selectExpr("key", "node", "line.n_words", letters)
+    counted = with_group_values(words, ["key", "letter"], "node", uses=("sum", "1"))
+    ranked = extend(counted, rarity=f"row_number() {over(['key', 'node'], 'uses, letter')}")
+    rarest = ranked.where(f"rarity <= floor((1 - {similarity}) * n_words) + 1")
+    return rarest.selectExpr("key", "node", "xxhash64(key, letter) AS rare_key").distinct()
+
+
 def _spellings(docs: DataFrame, places: DataFrame) -> DataFrame:
     """The lines at ``places`` with each word as one character, hashed from about a million.
 
