@@ -45,7 +45,9 @@ STRETCH_WORDS = 1000
 # Votes are counted in 15 bits. In a line of more words than this, each votes only by a hashed lot.
 _MAX_VOTERS = 100_000
 
-_WORDS = r"regexp_extract_all(lower(line), '[\\p{L}\\p{N}\\p{M}]+', 0)"
+# The hashes of a line's words. Naming a to z first spares most characters a Unicode lookup.
+_WORDS = r"""transform(
+    regexp_extract_all(lower(line), '[a-z\\p{L}\\p{N}\\p{M}]+', 0), word -> xxhash64(word))"""
 _PLACE = "xxhash64(row_key, line_number)"
 _BLOCK_MASK = (1 << BLOCK_BITS) - 1
 _LOW_BITS = sum(1 << BLOCK_BITS * block for block in range(BLOCKS))
@@ -121,9 +123,9 @@ def _signed(lines: DataFrame) -> DataFrame:
         *place, "xxhash64(words) AS node", "size(words) AS n_words", "words"
     )
     line = [*place, "node", "n_words"]
-    words = worded.selectExpr(*line, "explode(array_distinct(words)) AS word")
+    words = worded.selectExpr(*line, "explode(array_distinct(words)) AS bits")
     ballots = extend(
-        extend(words, bits="xxhash64(word)"),
+        words,
         counter=f"""if(n_words < {_MAX_VOTERS} OR hash(bits) % (n_words div {_MAX_VOTERS} + 1) = 0,
             shiftleft(1L, {BLOCK_BITS} * (bit_count(bits) % {BLOCKS})), 0)""",
     )
@@ -187,14 +189,17 @@ def _links(docs: DataFrame, members: DataFrame, similarity: float, stored: Stori
     )
     strays = stored(followers.join(led, ["node", "other"], "left_anti"))
     crowds = stored(aggregate(strays, ["key"], n="count(*)").where(f"n > {MAX_STRAYS}"))
-    crowded = followers.join(broadcast_if_few(crowds), "key", "left_semi")
-    rare_keys = stored(_rare_word_keys(stored(crowded.join(spellings, "node")), similarity))
-
-    def keyed(lines: DataFrame, name: str) -> DataFrame:
-        narrowed = lines.join(rare_keys, ["key", "node"], "left")
-        return narrowed.selectExpr("coalesce(rare_key, key) AS key", f"line AS {name}")
-
-    met = fan_out_join(keyed(strays, "line"), keyed(followers, "fellow"), "key")
+    if not crowds.isEmpty():
+        crowded = followers.join(broadcast_if_few(crowds), "key", "left_semi")
+        spelled = stored(crowded.join(spellings, "node"))
+        rare_keys = broadcast_if_few(stored(_rare_word_keys(spelled, similarity)))
+        narrowest = F.coalesce("rare_key", "key")
+        strays, followers = (
+            side.join(rare_keys, ["key", "node"], "left").withColumn("key", narrowest)
+            for side in (strays, followers)
+        )
+    fellows = followers.selectExpr("key", "line AS fellow")
+    met = fan_out_join(strays.select("key", "line"), fellows, "key")
     pairs = met.where(is_plausible("fellow")).selectExpr(
         "greatest(line.node, fellow.node) AS node", "least(line.node, fellow.node) AS other"
     )
@@ -221,7 +226,7 @@ def _spellings(docs: DataFrame, places: DataFrame) -> DataFrame:
     That lets ``levenshtein`` count edits of whole words.
     """
     lines = extend(_lines(docs), place=_PLACE).join(broadcast_if_few(places), "place", "left_semi")
-    letter = f"lpad(hex({1 << 16} + pmod(xxhash64(word), {1 << 20})), 8, '0')"
+    letter = f"lpad(hex({1 << 16} + pmod(word, {1 << 20})), 8, '0')"
     return extend_once(lines, words=_WORDS).selectExpr(
         "xxhash64(words) AS node",
         f"decode(unhex(array_join(transform(words, word -> {letter}), '')), 'UTF-32') AS spelling",
