@@ -82,8 +82,10 @@ def brute_force(rows, is_held_out, path: str) -> list[tuple]:
 )
 def test_scores_equal_plain_counting(spark, path, condition, is_held_out, max_frequent_words):
     scored = score_documents(documents(spark, ROWS), path, F.expr(condition), 1, max_frequent_words)
-    found = sorted((tuple(row[:-1]) for row in scored.collect()), key=lambda row: str(row[:5]))
-    expected = sorted(brute_force(ROWS, is_held_out, path), key=lambda row: str(row[:5]))
+    found, expected = (
+        sorted(rows, key=lambda row: (str(row[:5]), row[-1]))
+        for rows in ([row[:-1] for row in scored.collect()], brute_force(ROWS, is_held_out, path))
+    )
     assert [row[:5] for row in found] == [row[:5] for row in expected]
     np.testing.assert_allclose([row[5:] for row in found], [row[5:] for row in expected], 1e-9)
 
