@@ -70,11 +70,12 @@ class Encoder:
         """The last token of each non-empty prefix, continuing from the ``known`` first entries."""
         rank_of, can_follow = self._ranks.get, self._can_follow
         table = [_NO_TOKEN, *known]
+        start = len(known)
         for end in range(len(table), len(piece) + 1):
-            start = end - 1
-            token = rank_of(piece[start:end])
+            # Only one token is valid, so the likeliest goes first: the last one, a byte longer.
+            token, untried = rank_of(piece[start:end]), end
             while token is None or not can_follow[table[start] << 32 | token]:
-                start -= 1
+                start = untried = untried - 1
                 token = rank_of(piece[start:end])
             table.append(token)
         return table[1:]
@@ -167,7 +168,7 @@ def split_pieces(text: str) -> list[str]:
     """The matches of ``PIECES``, with letters and numbers as the tiktoken library knows them."""
     newer = _newer_characters()
     if text.isascii() or newer.isdisjoint(text):
-        return PIECES.findall(text)
+        return PIECES.findall(text, concurrent=False)
     as_symbols = text.translate(dict.fromkeys(map(ord, newer.intersection(text)), "?"))
     return [text[match.start() : match.end()] for match in PIECES.finditer(as_symbols)]
 
