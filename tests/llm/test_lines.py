@@ -1,18 +1,19 @@
 """Fuzzy line removal against a comparison of all pairs of lines."""
 
+from fractions import Fraction
 from itertools import combinations
+from random import Random
 
 import numpy as np
 import pytest
 import regex
-import xxhash
 
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents, edited, groups_of, prose, words
 from tickloom.llm import lines
 from tickloom.llm.lines import drop_repeated_lines, keep_new_lines
 
 VARIANTS = [edited(prose(1, 80), seed, seed % 3) for seed in range(60)]
-# The same words in other orders have one SimHash, but aren't similar by edits.
+# The same words in other orders aren't similar by edits.
 REORDERED = [" ".join(order(words(2, 40))) for order in (list, sorted, reversed)]
 REORDERED += [f"{line} {words(2, 1)[0]}" for line in REORDERED]
 HUGE = [prose(3, 2500), edited(prose(3, 2500), 1, 2), prose(3, 2500).partition(" ")[2]]
@@ -29,20 +30,6 @@ def normal_form(line: str) -> tuple[str, ...]:
     return tuple(regex.findall(r"[\p{L}\p{N}\p{M}]+", line.lower()))
 
 
-def simhash_keys(form: tuple[str, ...], key_blocks: int) -> set[tuple]:
-    hashes = [xxhash.xxh64_intdigest(word.encode(), 42) for word in set(form)]
-    voters = [[bits >> 16 * b for bits in hashes if bits.bit_count() % 4 == b] for b in range(4)]
-    blocks = [
-        tuple(2 * sum(bits >> bit & 1 for bits in own) > len(own) for bit in range(16))
-        for own in voters
-    ]
-    return {
-        (chosen, *(blocks[block] for block in chosen))
-        for chosen in combinations(range(4), key_blocks)
-        if sum(len(voters[block]) for block in chosen) >= 5
-    }
-
-
 def edit_distance(one: tuple[str, ...], other: tuple[str, ...]) -> int:
     steps, targets = np.arange(len(other) + 1), np.array(other)
     row = steps
@@ -52,14 +39,16 @@ def edit_distance(one: tuple[str, ...], other: tuple[str, ...]) -> int:
     return row[-1]
 
 
-def brute_force(rows, key_blocks: int) -> list[tuple]:
+def brute_force(rows, similarity: float = 0.8) -> list[tuple]:
     texts = sorted({row for row in rows if row[1]}, key=lambda row: (row[0] is not None, row[0]))
     forms = sorted({normal_form(line) for _, text in texts for line in text.split("\n")} - {()})
-    keys = {form: simhash_keys(form, key_blocks) for form in forms}
+    share, whole = (1 - Fraction(str(similarity))).as_integer_ratio()
+    # Without a word in common, two lines have the similarity 0.
     links = [
         (one, other)
-        for (one, own), (other, theirs) in combinations(keys.items(), 2)
-        if own & theirs and 5 * edit_distance(one, other) <= max(len(one), len(other))
+        for (one, own), (other, theirs) in combinations([(form, set(form)) for form in forms], 2)
+        if not own.isdisjoint(theirs)
+        and whole * edit_distance(one, other) <= share * max(len(one), len(other))
     ]
     groups, seen, results = groups_of(forms, links), set(), {}
     for row in texts:
@@ -72,17 +61,27 @@ def brute_force(rows, key_blocks: int) -> list[tuple]:
     return [(row[0], *results.get(row, (row[1], int(row[1] is not None), 0))) for row in rows]
 
 
-def voters(seed: int, count: int, blocks: tuple[int, ...]) -> list[str]:
-    """Words that vote only in the given blocks of a SimHash."""
-    hashes = {word: xxhash.xxh64_intdigest(word.encode(), 42) for word in words(seed, 10 * count)}
-    return [word for word, bits in hashes.items() if bits.bit_count() % 4 in blocks][:count]
+def mutated(line: list[str], n_edits: int, vocabulary: list[str], random: Random) -> list[str]:
+    """``line`` with words replaced, inserted or deleted."""
+    line = list(line)
+    for _ in range(n_edits):
+        place = random.randrange(len(line) + 1)
+        n_out, n_in = random.choice([(1, 1), (0, 1), (1, 0)])
+        line[place : place + n_out] = random.choices(vocabulary, k=n_in)
+    return line
+
 
+def removed_from(spark, *texts: list[str]) -> list[int]:
+    docs = documents(spark, [*enumerate(map("\n".join, texts))])
+    return [row.n_removed for row in sorted(drop_repeated_lines(docs).drop("text").collect())]
 
-@pytest.mark.parametrize("key_blocks, max_strays", [(2, 32), (1, 32), (2, 0)])
-def test_one_occurrence_of_each_connected_group_stays(spark, monkeypatch, key_blocks, max_strays):
+
+@pytest.mark.parametrize("max_bucket, max_strays", [(128, 32), (1, 32), (1, 0)])
+def test_one_occurrence_of_each_connected_group_stays(spark, monkeypatch, max_bucket, max_strays):
+    monkeypatch.setattr(lines, "MAX_BUCKET", max_bucket)
     monkeypatch.setattr(lines, "MAX_STRAYS", max_strays)
-    found = drop_repeated_lines(documents(spark, ROWS), 0.8, key_blocks)
-    expected = brute_force(ROWS, key_blocks)
+    found = drop_repeated_lines(documents(spark, ROWS), 0.8)
+    expected = brute_force(ROWS)
     assert bag(found.select("doc_id", "text", "n_lines", "n_removed")) == bag(expected)
     remaining = {line for _, text, *_ in expected for line in (text or "").split("\n")}
     assert len(remaining.intersection(VARIANTS)) < len(set(VARIANTS)) / 3
@@ -90,11 +89,25 @@ def test_one_occurrence_of_each_connected_group_stays(spark, monkeypatch, key_bl
     assert len(remaining.intersection(HUGE)) == 1
 
 
+@pytest.mark.parametrize("similarity", [0.8, 0.5, 0.4])
+def test_every_link_is_found_whatever_the_edits(spark, similarity):
+    random, texts = Random(0), []
+    for seed in range(70):
+        vocabulary = words(seed, random.choice([2, 6, 300]))
+        line = random.choices(vocabulary, k=random.randint(2, 70))
+        n_edits = int((1 - similarity) * len(line))
+        texts += [line, *(mutated(line, n_edits + more, vocabulary, random) for more in range(3))]
+    rows = [*enumerate(map(" ".join, texts))]
+    found = drop_repeated_lines(documents(spark, rows), similarity)
+    expected = brute_force(rows, similarity)
+    assert bag(found.select("doc_id", "text", "n_lines", "n_removed")) == bag(expected)
+
+
 def test_lines_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch, in_sql_alone):
-    template = voters(0, 10, (0, 1))
-    filled = [template + voters(seed, 10, (2, 3)) for seed in range(1, 601)]
-    just_similar = [line[:16] + voters(1000 + n, 4, (2, 3)) for n, line in enumerate(filled[:20])]
-    just_not = [line[:15] + voters(2000 + n, 5, (2, 3)) for n, line in enumerate(filled[20:40])]
+    template = words(0, 10)
+    filled = [template + words(seed, 10) for seed in range(1, 601)]
+    just_similar = [line[:16] + words(1000 + n, 4) for n, line in enumerate(filled[:20])]
+    just_not = [line[:15] + words(2000 + n, 5) for n, line in enumerate(filled[20:40])]
     texts = ["\n".join(map(" ".join, part)) for part in (filled, just_similar, just_not)]
     verified, n_compared = lines._verified, []
 
