@@ -138,3 +138,15 @@ def test_a_replaced_word_never_hides_a_line_of_twenty_words_or_of_very_many(spar
     copies = [edited(line, seed, 1) for seed, line in enumerate(originals)]
     docs = documents(spark, [(1, "\n".join(originals)), (2, "\n".join(copies))])
     assert dict(drop_repeated_lines(docs).select("doc_id", "n_removed").collect()) == {1: 0, 2: 101}
+
+
+def test_one_edit_never_hides_a_short_line(spark):
+    originals, copies = [], []
+    for n_words in range(5, 20):
+        for place in range(n_words):
+            for n_out, new in [(1, ["new0"]), (0, ["new0"]), (1, [])]:
+                line = words(len(originals), n_words)
+                originals.append(" ".join(line))
+                copies.append(" ".join(line[:place] + new + line[place + n_out :]))
+    too_short = [prose(9000, 4), edited(prose(9000, 4), 1, 1)]
+    assert removed_from(spark, originals, copies, too_short) == [0, len(copies), 0]
