@@ -150,3 +150,9 @@ def test_one_edit_never_hides_a_short_line(spark):
                 copies.append(" ".join(line[:place] + new + line[place + n_out :]))
     too_short = [prose(9000, 4), edited(prose(9000, 4), 1, 1)]
     assert removed_from(spark, originals, copies, too_short) == [0, len(copies), 0]
+
+
+def test_an_inserted_word_never_hides_a_very_long_line(spark):
+    line = words(0, 99_999)
+    longer = [*line[:70_000], "new0", *line[70_000:]]
+    assert removed_from(spark, [" ".join(line)], [" ".join(longer)]) == [0, 1]
