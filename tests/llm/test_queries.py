@@ -9,7 +9,7 @@ import tiktoken
 
 import corpus_pipeline
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import ODD_ROWS, bag, documents, prose, words
+from tests.llm.corpora import ODD_ROWS, bag, documents, edited, prose, words
 from tickloom.llm import bpe, duckdb_sql, queries
 from tickloom.llm.__main__ import main
 from tickloom.llm.corpus import read_table, tokenizer_file
@@ -89,5 +89,14 @@ def test_each_stage_of_the_pipeline_removes_what_is_planted_for_it(spark, tmp_pa
     assert kept == bag([*clean, (101, "new"), *odd])
 
 
+def test_a_near_copy_leaves_no_remnant_in_the_pipeline(spark, tmp_path):
+    starts = [(n, prose(100 + n, 400)) for n in range(10)]
+    originals = [(n, f"{start}\n{prose(n, 150)}") for n, start in starts]
+    copies = [(10 + n, f"{start}\n{edited(prose(n, 150), n, 8)}") for n, start in starts]
+    folder = write_corpus(spark, tmp_path, originals + copies, [], [])
+    found = corpus_pipeline.run(spark, folder).collect()
+    assert sorted(row.doc_id for row in found) == list(range(10))
+
+
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).collect() == []
