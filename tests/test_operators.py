@@ -1,11 +1,14 @@
 """Graph, search, clustering and regression operators against brute force."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 
 from tests.builders import weekdays
+from tickloom.analytics.similarity import PATTERN_SEARCH
 from tickloom.operators.components import connected_components
 from tickloom.operators.correlation import strongest_partners
 from tickloom.operators.hulls import shortest_mixes
@@ -72,6 +75,21 @@ def test_nearest_neighbours(spark, method, accuracy):
     assert np.isclose(found["distance"], best).mean() >= accuracy
 
 
+def test_the_true_neighbours_are_found_among_patterns_of_noise(spark):
+    vectors = np.random.default_rng(3).normal(size=(6200, 20))
+    times = np.arange(6200, dtype=np.int32)
+    rows = columns(spark, owner=times.astype(str), time=times, vector=vectors.tolist())
+    search = replace(PATTERN_SEARCH, rows_per_cell=20)
+    found = nearest_neighbours(rows.where("time >= 6000"), rows.where("time < 6000"), search)
+    best = {
+        (str(i), match)
+        for i in range(6000, 6200)
+        for match in np.linalg.norm(vectors[:6000] - vectors[i], axis=1).argsort()[:3]
+    }
+    recall = len(best & {(row.owner, row.match_time) for row in found.collect()}) / len(best)
+    assert recall >= 0.9
+
+
 def test_clusters_find_groups_of_very_different_sizes(spark):
     truth = np.repeat(range(4), [2000, 300, 20, 1])
     points = np.array([[0, 0], [9, 0], [0, 30], [200, 200]])[truth]
