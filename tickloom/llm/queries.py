@@ -1,4 +1,4 @@
-"""Ready-made jobs over a folder with the tables documents, labels and benchmark.
+"""Ready-made jobs over a folder with the tables documents, labels, benchmark and embeddings.
 
 Vocabulary files come from ``tokenizer_dir``, which defaults to TOKENIZER_DIR.
 """
@@ -6,7 +6,9 @@ Vocabulary files come from ``tokenizer_dir``, which defaults to TOKENIZER_DIR.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import bpe, toxicity
+from tickloom.folders import materialized
+from tickloom.functions.clauses import extend
+from tickloom.llm import bpe, quantization, toxicity
 from tickloom.llm.corpus import TEXT, in_fold, read_table, tokenizer_file
 from tickloom.llm.decontamination import contamination
 from tickloom.llm.jaccard import jaccard_groups
@@ -14,8 +16,11 @@ from tickloom.llm.likelihood import score_documents
 from tickloom.llm.lines import drop_repeated_lines
 from tickloom.llm.mentions import KINDS
 from tickloom.llm.personal_data import find_personal_data
+from tickloom.llm.resampling import resample
 from tickloom.llm.sharding import assign_shards, shard_of
+from tickloom.llm.simhash import simhash_groups
 from tickloom.llm.token_counts import count_tokens
+from tickloom.operators.joins import with_group_values
 
 N_SHARDS = 16
 TOKEN_LIMIT = 1024
@@ -115,5 +120,33 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeness to the benchmark's words, and its rank in a tenth drawn by that."""
+    drawn = resample(_documents(spark, folder), read_table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash of three-word shingles, and its group by links of up to two bits."""
+    groups = simhash_groups(_documents(spark, folder), shingle_words=3, radius=2)
+    digits = "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint"
+    return groups.selectExpr("doc_id", digits, "component_id")
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding as eight bytes, with what that loses of it and of all with the same label."""
+    vectors = read_table(spark, folder, "embeddings")
+    books = quantization.train(vectors)
+    # Inside a struct, null labels are equal to each other.
+    codes = extend(materialized(books.encode(vectors, ["vec_id", "label"])), kind="struct(label)")
+    return with_group_values(codes, ["kind"], "vec_id", label_error=("sum", "error")).selectExpr(
+        "vec_id",
+        "lower(hex(code)) AS code",
+        "error",
+        "label_error",
+        f"'{books.digest}' AS codebooks_sha256",
+    )
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
