@@ -30,6 +30,9 @@ JOBS = {
     "merge_bar_deliveries": plans_sql.MERGED_BARS,
     "refresh_changed_symbols": plans_sql.FACTS_AFTER_CHANGES,
     "catch_up_nightly_tables": plans_sql.TABLES_AFTER_EACH_STAGE,
+    "resume_price_facts": plans_sql.RESUMED_FACTS,
+    "read_facts_by_sql": plans_sql.FACTS_BY_PERIOD,
+    "stored_bar_indicators": features_sql.INDICATOR_MATRIX,
 }
 
 STATEMENTS = REPORTS | JOBS

@@ -17,7 +17,7 @@ from tickloom.operators.joins import fan_out_join
 from tickloom.quality.bars import revisions
 from tickloom.quality.macro import vintages
 from tickloom.schemas import MACRO_PAYLOADS, PRICE_BARS, SECTORS, STOCKS
-from tickloom.sources.symbols import MAX_FILTERED_SYMBOLS, listed_in, narrowed_to
+from tickloom.sources.symbols import listed_in, narrowed_to
 
 
 @pytest.fixture
@@ -35,10 +35,9 @@ def test_a_crowded_group_is_found_and_spread_over_slices(spark):
     assert max(row["count"] for row in slices.collect()) < 200
 
 
-def test_only_a_few_symbols_become_a_filter(spark, bars):
-    symbols = spark.range(50, 50 + MAX_FILTERED_SYMBOLS + 1).selectExpr("'S' || id AS symbol")
-    assert narrowed_to(bars, symbols) is bars
-    assert_same_rows(narrowed_to(bars, symbols.limit(3)), listed_in(bars, symbols.limit(3)))
+def test_a_few_symbols_become_an_exact_filter(spark, bars):
+    symbols = spark.range(50, 53).selectExpr("'S' || id AS symbol")
+    assert_same_rows(narrowed_to(bars, symbols), listed_in(bars, symbols))
 
 
 def test_a_symbol_with_many_listings_meets_each_of_them_once(spark, bars):

@@ -6,14 +6,16 @@ from datetime import date
 
 import pytest
 
-from tests.builders import frame, history, market, national_responses, stock, write_tables
+from tests.builders import bar, frame, history, market, national_responses, stock, write_tables
 from tests.comparison import assert_same_rows
 from tickloom import cli
 from tickloom.dates import DEFAULT_DATES
 from tickloom.errors import ConfigurationError, KeyViolationError, LoadError
 from tickloom.features.price_facts import price_facts
-from tickloom.plans.publish import publish
-from tickloom.schemas import MACRO_FACTS, PRICE_FACTS, STOCKS
+from tickloom.operators.changes import row_changes
+from tickloom.plans import mirror, nightly, setup
+from tickloom.plans.publish import FactTable, publish, storable
+from tickloom.schemas import FACT_TABLES, MACRO_FACTS, PRICE_FACTS, STOCKS
 from tickloom.sinks.database import (
     CONNECTIONS_SETTING,
     CREDENTIAL_VARIABLES,
@@ -130,3 +132,57 @@ def test_a_missing_list_is_tolerated_and_a_missing_series_is_a_failure(spark, da
     )
     assert (prices.outcome, macro.outcome) == ("loaded", "failed")
     assert database.read(screen).count() == 16
+
+
+def test_changes_are_made_together_and_only_if_they_still_fit(spark, database, monkeypatch):
+    database.create(MACRO_FACTS)
+    database.replace(MACRO_FACTS, facts(spark, 1, 3, 12))
+    after = facts(spark, 3).fillna(7.0).union(facts(spark, 12, 48))
+    changes = row_changes(facts(spark, 1, 3, 12), after, MACRO_FACTS.key)
+    unknown = row_changes(facts(spark, 5), facts(spark), MACRO_FACTS.key)
+    with pytest.raises(LoadError, match="instead of"):
+        database.apply([(MACRO_FACTS, changes), (MACRO_FACTS, unknown)])
+    assert stored_horizons(database) == [1, 3, 12]
+
+    write = database._write
+    monkeypatch.setattr(database, "_write", lambda rows, *target: write(rows.union(rows), *target))
+    assert database.apply([(MACRO_FACTS, changes)]) == [3]
+    stored = database.read(MACRO_FACTS).select("horizon", "value").collect()
+    assert dict(stored) == {3: 7.0, 12: None, 48: None}
+
+
+def test_a_catch_up_touches_only_the_facts_that_changed(spark, store, database, tmp_path):
+    bars = history("A", [1, 2]) + history("B", [0, 6, 7]) + history("GONE", [3])
+    tables = {"stocks": [stock(1, "A"), stock(2, "B")], "macro_payloads": national_responses()}
+    night = write_tables(tmp_path / "night", price_bars=bars, markets=[market(3, "GONE")], **tables)
+    revised = [*bars, bar("A", "2024-01-03", 2, fetched=1, close_price=-99)]
+    later = Inputs(spark, write_tables(tmp_path / "later", price_bars=revised, **tables))
+    prices = setup.create_missing_tables(store)[-2]
+    nightly.run_nightly(Inputs(spark, night), store, DEFAULT_DATES)
+    for spec in FACT_TABLES:
+        database.create(spec)
+    assert cli.main(["catch-up", "--inputs", night, "--store", store.path, "--database"]) == 0
+    first = storable(prices.read())
+
+    def run(*statements: str) -> None:
+        with database._transaction() as statement:
+            for sql in statements:
+                statement.executeUpdate(sql)
+
+    run('ALTER TABLE price_facts ADD CONSTRAINT picky CHECK ("Value" <> -99)')
+    results = mirror.catch_up_database(later, store, database)
+    assert [result.outcome for result in results] == ["loaded", "skipped", "failed", "skipped"]
+    assert_same_rows(database.read(PRICE_FACTS), first)
+
+    # A mark on the unchanged symbol's rows shows that they are neither compared nor written.
+    mark = 'UPDATE price_facts SET "Value" = 42 WHERE "SymbolID" = 2'
+    run("ALTER TABLE price_facts DROP CONSTRAINT picky", mark)
+    target = FactTable(database, PRICE_FACTS)
+    # A lone bar has its five values, five histograms and six relative strengths.
+    assert sorted(mirror.mirror(prices, target).changes.collect()) == [(1, 0, 1, 0), (3, 0, 0, 16)]
+    assert mirror.mirror(prices, target).outcome == "skipped"
+    assert database.read(PRICE_FACTS).where("symbol_id = 2 AND value != 42").isEmpty()
+
+    target.replace(first)
+    mirror.mirror(prices, target)
+    assert_same_rows(database.read(PRICE_FACTS), storable(prices.read()))

@@ -11,7 +11,7 @@ from tickloom.errors import ConfigurationError, KeyViolationError, LoadError, Mi
 from tickloom.folders import Folder, scratch_root, temporary
 from tickloom.operators.keys import KeyAudit, audit_keys
 from tickloom.schemas import TableSpec
-from tickloom.sinks.store import Store
+from tickloom.sinks.store import FROM_DATE, Store
 
 SPEC = TableSpec("facts", {"id": "bigint", "date": "date", "value": "double"}, ("id", "date"))
 DAY = date(2024, 1, 2)
@@ -96,11 +96,39 @@ def test_later_loads_win_and_compacting_changes_nothing(table, rows):
     assert len(table.version().folders) == 1
 
 
-def test_many_small_loads_do_not_pile_up(table, rows, monkeypatch):
-    monkeypatch.setattr("tickloom.sinks.store.MAX_PARTS", 2)
-    for value in (2.0, 3.0):
-        table.upsert(rows((1, DAY, value)), ["id"])
-    assert len(table.version().parts) == 2 and contents(table) == [(1, DAY, 3.0)]
+def test_many_small_loads_are_merged_without_rewriting_the_first(table, rows, monkeypatch):
+    monkeypatch.setattr("tickloom.sinks.store.MAX_PARTS", 3)
+    (first,) = table.version().parts
+    for row in [(1, DAY, 2.0), (2, DAY, 3.0), (2, DAY, 4.0)]:
+        table.upsert(rows(row), ["id"])
+    assert table.version().parts[2:] == [first] and len(table.version().withdrawn) == 2
+    assert contents(table) == [(1, DAY, 2.0), (2, DAY, 4.0)]
+
+
+def test_a_transaction_publishes_rows_and_companions_together_or_not_at_all(table, rows):
+    side, later = TableSpec("side", SPEC.columns), DAY + timedelta(1)
+    before = sorted(Path(table.path).rglob("*"))
+    for commits in (False, True):
+        assert sorted(Path(table.path).rglob("*")) == before
+        with table.begin() as transaction:
+            transaction.replace(rows((2, DAY, 2.0), (2, later, 2.0), (3, later, 3.0)))
+            from_later = rows((2, later, None)).selectExpr("id", f"date AS {FROM_DATE}")
+            transaction.patch(rows((2, later + timedelta(1), 4.0)), from_later)
+            transaction.companion(side).replace(rows((9, DAY, 9.0)))
+            assert contents(table) == [(1, DAY, 1.0)]
+            if commits:
+                transaction.commit()
+    table.compact()
+    assert [row[2] for row in contents(table)] == [2.0, 4.0, 3.0]
+    assert contents(table.begin().companion(side)) == [(9, DAY, 9.0)]
+    assert not any("side" in Path(path).name for path in table.superseded_folders(1))
+
+
+def test_a_transaction_does_not_overwrite_a_load_that_it_has_not_seen(table, rows):
+    with table.begin() as transaction, pytest.raises(LoadError, match="meantime"):
+        table.replace(rows((2, DAY, 2.0)))
+        transaction.commit()
+    assert contents(table) == [(2, DAY, 2.0)]
 
 
 def test_loads_that_could_repeat_a_stored_key_are_refused(table, rows):

@@ -1,6 +1,7 @@
 """Streams must end where a batch run over all rows ends, wherever they crash on the way."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,12 +20,12 @@ from tests.builders import (
 )
 from tests.comparison import assert_same_rows
 from tickloom.dates import DEFAULT_DATES
-from tickloom.errors import LoadError
+from tickloom.errors import KeyViolationError, LoadError
 from tickloom.features.macro import current_macro_facts
 from tickloom.features.price_facts import price_facts
 from tickloom.features.prices import feature_columns
 from tickloom.operators.latest import latest_rows
-from tickloom.schemas import MACRO_PAYLOADS, MARKETS, STOCKS
+from tickloom.schemas import MACRO_PAYLOADS, MARKETS, PRICE_BARS, STOCKS
 from tickloom.sinks.store import Table
 from tickloom.sources.symbols import listings
 from tickloom.streaming import runner
@@ -70,12 +71,39 @@ def follow(spark, tmp_path, monkeypatch):
 
 def test_price_facts(spark, store, follow):
     listed = listings(frame(spark, STOCKS, [stock(1, "A"), stock(2, "B")]), MARKETS.empty(spark))
-    job = PriceFactStream(store, listed, DEFAULT_DATES)
+    job = PriceFactStream(store, lambda: listed, DEFAULT_DATES)
     after_first = follow(job, job.facts, FIRST, SECOND)
     for facts, rows in [(after_first, FIRST), (job.result(), FIRST + SECOND)]:
         assert_same_rows(facts, price_facts(bars_of(spark, rows), listed, DEFAULT_DATES))
 
 
+def test_price_facts_follow_the_lists_whether_or_not_a_bar_arrives(spark, store, tmp_path):
+    def run(rows: list[dict], *symbols: tuple[str, int, str]):
+        if rows:
+            pq.write_table(arrow_table(PRICE_BARS, rows), landing / f"{len(rows)}.parquet")
+        listed = spark.createDataFrame(symbols, "source string, symbol_id bigint, symbol string")
+        job = PriceFactStream(store, lambda: listed.coalesce(1), DEFAULT_DATES)
+        runner.run(spark, job, str(landing), str(tmp_path / "progress"))
+        return job.result(), listed
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    first, _ = run(FIRST, ("stocks", 1, "A"), ("stocks", 3, "A"))
+    assert_same_rows(run(SECOND)[0], first)
+    with pytest.raises(KeyViolationError):
+        run([], ("stocks", 1, "A"), ("markets", 1, "A"))
+    facts, listed = run([], ("stocks", 1, "A"), ("markets", 2, "B"))
+    assert_same_rows(facts, price_facts(bars_of(spark, FIRST + SECOND), listed, DEFAULT_DATES))
+
+
+def test_a_running_stream_lets_its_job_look_around_while_nothing_lands(spark, tmp_path):
+    job = Mock(source=PRICE_BARS, idle=Mock(side_effect=[None, LoadError("refused")]))
+    paths = str(tmp_path), str(tmp_path / "_progress")
+    with pytest.raises(LoadError):
+        runner.run(spark, job, *paths, interval="1 second", idle_seconds=0.5)
+    assert not job.apply.called and spark.streams.active == []
+
+
 def test_macro_facts(spark, store, follow):
     interest, inflation, unemployment = national_responses()
     shorter = response("FEDFUNDS", monthly_body([1, 2], "2020-01"), fetched=1)

@@ -7,6 +7,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,14 @@ from tickloom.dates import RunDates
 from tickloom.errors import ConfigurationError, TickloomError
 from tickloom.features import queries as feature_queries
 from tickloom.models import queries as model_queries
-from tickloom.plans import catch_up, ingest, nightly, publish, setup
+from tickloom.plans import catch_up, ingest, mirror, nightly, publish, setup
 from tickloom.plans import queries as plan_queries
 from tickloom.quality import queries as quality_queries
 from tickloom.schemas import LIST_TABLES, MACRO_FACTS, PRICE_FACTS, SERIES_FACTS
 from tickloom.sinks.database import Database
 from tickloom.sinks.loads import LoadResult
 from tickloom.sinks.store import Store
+from tickloom.sinks.views import Views
 from tickloom.sources import queries as source_queries
 from tickloom.sources.inputs import Inputs
 from tickloom.streaming import runner
@@ -79,12 +81,13 @@ def _create_tables(spark: SparkSession, options: argparse.Namespace) -> Results:
 def _nightly(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Recompute every feature and replace both fact tables."""
     return nightly.run_nightly(
-        _inputs(spark, options),
+        replace(_inputs(spark, options), adjust_splits=options.adjust_splits),
         Store(spark, options.store),
         _dates(options),
         price_table=options.price_table or PRICE_FACTS.name,
         macro_table=options.macro_table,
         run_id=options.run_id,
+        with_checkpoints=options.checkpoints,
         tolerate_unreadable_list=options.tolerate_unreadable_list,
     )
 
@@ -97,12 +100,14 @@ def _catalogue(spark: SparkSession, options: argparse.Namespace) -> Results:
 
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Bring the last night's fact tables up to date with new deliveries and edited lists."""
-    return catch_up.catch_up(
-        _inputs(spark, options),
-        Store(spark, options.store),
-        price_table=options.price_table or PRICE_FACTS.name,
-        macro_table=options.macro_table,
-    )
+    inputs, store = _inputs(spark, options), Store(spark, options.store)
+    tables = {
+        "price_table": options.price_table or PRICE_FACTS.name,
+        "macro_table": options.macro_table,
+    }
+    if options.database:
+        return mirror.catch_up_database(inputs, store, Database.configured(spark), **tables)
+    return catch_up.catch_up(inputs, store, **tables)
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> Results:
@@ -151,7 +156,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> Results:
     store, dates = _incremental_store(spark, options), _dates(options)
     lists = Store(spark, options.store)
     jobs = {
-        "price-facts": lambda: PriceFactStream(store, setup.stored_listings(lists), dates),
+        "price-facts": lambda: PriceFactStream(store, lambda: setup.stored_listings(lists), dates),
         "macro-facts": lambda: MacroFactStream(store, dates),
         "bars": lambda: BarStream(store, dates),
         "board": lambda: BoardStream(store, dates),
@@ -173,7 +178,16 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> Results:
     query = ready_made_queries()[options.name]
     takes_dates = "dates" in inspect.signature(query).parameters
     dates = {"dates": RunDates(options.as_of)} if takes_dates and options.as_of else {}
-    rows = query(spark, options.inputs, **dates)
+    return _deliver(query(spark, options.inputs, **dates), options)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> Results:
+    """Run an SQL query that names the store's tables, and show its first rows or write them all."""
+    with Views(Store(spark, options.store), poll_seconds=None):
+        return _deliver(spark.sql(options.statement), options)
+
+
+def _deliver(rows: DataFrame, options: argparse.Namespace) -> Results:
     if options.output:
         rows.write.parquet(options.output)
     else:
@@ -238,8 +252,14 @@ def _parser() -> argparse.ArgumentParser:
     command("create-tables", _create_tables, inputs, store)
     option = command("nightly", _nightly, inputs, store, dates, night)
     option("--run-id", help="a restart under the same id skips the tables that are done")
+    option("--adjust-splits", action="store_true", help="put all bars on the newest share basis")
+    option("--checkpoints", action="store_true", help="save the averages that a catch-up resumes")
     command("catalogue", _catalogue, inputs, store, dates)
-    command("catch-up", _catch_up, inputs, store, tables)
+    option = command("catch-up", _catch_up, inputs, store, tables)
+    option("--database", action="store_true", help="carry the changes into the configured database")
+    option = command("sql", _sql, store)
+    option("statement")
+    option("--output", help="a new folder for the result as Parquet")
     option = command("compact", _compact, store)
     option("table")
     option = command("ingest-bars", _ingest_bars, store, dates)

@@ -169,7 +169,7 @@ _BAR_VALUES = " UNION ALL ".join(
         FROM steps"""
     for column, code in _BAR_CODES.items()
 )
-_SYMBOL_FACTS = _retained(f"{_ALL_INDICATORS} UNION ALL {_BAR_VALUES}")
+SYMBOL_FACTS_AS_OF = _retained(f"{_ALL_INDICATORS} UNION ALL {_BAR_VALUES}")
 
 MOVING_AVERAGE = _indicator(1)
 PRICE_TO_MEAN = _indicator(2)
@@ -209,12 +209,12 @@ FEATURES_KNOWN_AT_OPEN = for_run(
 PRICE_FACTS_AS_OF = f"""
 WITH offered AS MATERIALIZED (
     SELECT date, symbol_id, attribute_id, horizon, value
-    FROM ({_SYMBOL_FACTS}) JOIN ({LISTINGS}) USING (symbol))
+    FROM ({SYMBOL_FACTS_AS_OF}) JOIN ({LISTINGS}) USING (symbol))
 SELECT * FROM offered WHERE NOT EXISTS (
     SELECT 1 FROM offered GROUP BY date, symbol_id, attribute_id, horizon HAVING count(*) > 1)
 """
 
-SYMBOL_FACTS = for_run(_SYMBOL_FACTS)
+SYMBOL_FACTS = for_run(SYMBOL_FACTS_AS_OF)
 PRICE_FACTS = for_run(PRICE_FACTS_AS_OF)
 
 _CELLS = {
@@ -229,6 +229,13 @@ SELECT symbol_id, date,
 FROM ({PRICE_FACTS}) GROUP BY symbol_id, date
 """
 
+INDICATOR_MATRIX = f"""
+SELECT * EXCLUDE ({", ".join(_BAR_CODES)}) FROM (
+    SELECT symbol, date,
+           {", ".join(f"max(value) FILTER ({cell}) AS {name}" for name, cell in _CELLS.items())}
+    FROM ({SYMBOL_FACTS}) GROUP BY symbol, date)
+"""
+
 LATEST_FACTS = f"""
 SELECT source, symbol_id, symbol, sector, newest.attribute_id, attribute_name, horizon, date, value
 FROM (SELECT * FROM ({SYMBOL_FACTS})

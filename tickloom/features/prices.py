@@ -102,10 +102,12 @@ def feature_rows(
     keys: Sequence[str] = SYMBOL,
     carry: Sequence[str] = (),
     with_bar_values: bool = False,
+    since: str | None = None,
 ) -> DataFrame:
     """``keys``, date, ``carry``, attribute_id, horizon and value of each defined, retained feature.
 
     ``with_bar_values`` adds the bar's own five numbers at horizon 0, missing ones included.
+    ``since`` names a column with each series' own first date, to be used instead of the cutoff.
     """
     horizons, needed = features.horizons, [*carry, "price"]
     values = f"array({', '.join(indicator.value() for indicator in features.indicators)})"
@@ -115,7 +117,8 @@ def feature_rows(
         values = f"if(horizon = 0, {_BAR_VALUES}, {values})"
         code = f"if(horizon = 0, {_BAR_CODE}, {code})"
     moves = with_moves(bars, keys, features.price)
-    windows = trailing_rows(moves, keys, features.statistics, horizons, needed, dates.cutoff)
+    first = since or dates.cutoff
+    windows = trailing_rows(moves, keys, features.statistics, horizons, needed, first)
     identity = [*keys, "date", *carry]
     return (
         windows.selectExpr(*identity, "horizon", f"posexplode({values}) AS (slot, value)")

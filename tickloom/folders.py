@@ -24,6 +24,16 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system, the same however it was written."""
+        return self._files.makeQualified(self._root).toString()
+
+    def size(self) -> int:
+        """The bytes of all files under the path, which may be a glob pattern."""
+        matches = self._files.globStatus(self._root) or []
+        return sum(self._files.getContentSummary(each.getPath()).getLength() for each in matches)
+
     def names(self) -> list[str]:
         """The visible entries in name order; none if the folder doesn't exist."""
         if not self._files.exists(self._root):

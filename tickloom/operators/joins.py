@@ -1,6 +1,8 @@
 """Joins that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from tickloom.functions.clauses import aggregate, extend
 MAX_BROADCAST_KEYS = 500_000
 PARTNERS_PER_SHARE = 1000
 SHARES_PER_KEY = 1024
+MAX_SPANS = 32
 
 _SHARES = "collect_set(_share)"
 
@@ -30,8 +33,13 @@ def hot_key_lookup(keys: DataFrame) -> DataFrame:
 
 
 def within_span_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    """``rows`` within the span of ``column`` in ``others``, by a filter that a scan can use."""
-    return rows.where(F.col(column).between(*others.agg(F.min(column), F.max(column)).first()))
+    """``rows`` within the span of ``column`` in ``others``, by a filter that a scan can use.
+
+    Dates have a span per year, so that one very old date doesn't bring in all the years since.
+    """
+    groups = [F.year(column) % MAX_SPANS] if dict(others.dtypes)[column] == "date" else []
+    spans = others.groupBy(*groups).agg(F.min(column), F.max(column)).collect()
+    return rows.where(reduce(or_, (F.col(column).between(*s[-2:]) for s in spans), F.lit(False)))
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, salt: str) -> DataFrame:

@@ -17,7 +17,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
@@ -156,12 +155,12 @@ def trailing_rows(
     statistics: Statistics,
     horizons: Sequence[int],
     carry: Sequence[str] = (),
-    since: date = date.min,
+    since: date | str = date.min,
 ) -> DataFrame:
     """``keys``, date, ``carry``, horizon and the statistics: one row per input row and horizon.
 
-    Horizon 0 stands for the row itself and has only null statistics. Rows dated before ``since``
-    warm up the windows and are left out.
+    Horizon 0 stands for the row itself and has only null statistics. Rows dated before ``since``,
+    a date or a column, warm up the windows and are left out.
     """
     keep = list(dict.fromkeys([*keys, "date", *carry]))
     windows = [horizon for horizon in horizons if horizon]
@@ -190,7 +189,7 @@ def trailing_columns(
     statistics: Statistics,
     horizons: Sequence[int],
     carry: Sequence[str] = (),
-    since: date = date.min,
+    since: date | str = date.min,
 ) -> DataFrame:
     """``keys``, date, ``carry`` and a column ``NAME_H`` for each statistic and horizon."""
     keep = list(dict.fromkeys([*keys, "date", *carry]))
@@ -202,8 +201,9 @@ def trailing_columns(
             for name, statistic in statistics.items()
             for h in horizons
         }
-        wide = rows.selectExpr(*keep, *projected).selectExpr(*keep, *named(values))
-        return wide.where(f"date >= {date_literal(since)}")
+        prepared = rows.selectExpr(*keep, *projected, _is_wanted(since))
+        wide = prepared.selectExpr(*keep, *named(values), "_is_wanted")
+        return wide.where("_is_wanted").drop("_is_wanted")
 
     def lay_out(results: Results, size: int) -> Iterator[list[pa.Array]]:
         yield [results[cell] for cell in cells]
@@ -217,6 +217,10 @@ def _fits_plain_frames(statistics: Statistics, horizons: Sequence[int]) -> bool:
     return all(s.in_sql is not None and (short or not s.slides) for s in statistics.values())
 
 
+def _is_wanted(since: date | str) -> str:
+    return f"date >= {since if isinstance(since, str) else date_literal(since)} AS _is_wanted"
+
+
 def _inputs(statistics: Statistics) -> tuple[list[str], dict[str, list[str]]]:
     """A projection of each distinct input, and the columns of it that each statistic reads."""
     expressions = dict.fromkeys(value for s in statistics.values() for value in s.inputs)
@@ -231,21 +235,22 @@ def _arrow_pass(
     keep: Sequence[str],
     statistics: Statistics,
     horizons: Sequence[int],
-    since: date,
+    since: date | str,
     lay_out: Callable[[Results, int], Iterator[list[pa.Array]]],
     added: Sequence[StructField],
 ) -> DataFrame:
     projected, inputs = _inputs(statistics)
     # Numbering the rows obliges Spark to keep each series in one partition. A plain repartition
     # would not: adaptive execution may drop it after a join on the same keys.
-    prepared = rows.selectExpr(*keep, *projected, f"row_number() {over(keys)} - 1 AS _position")
+    position = f"row_number() {over(keys)} - 1 AS _position"
+    prepared = rows.selectExpr(*keep, *projected, _is_wanted(since), position)
     kept = [StructField(field.name, field.dataType) for field in prepared.schema[: len(keep)]]
     schema = StructType([*kept, *added])
     names = schema.names
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_series(batches):
-            wanted = pc.greater_equal(batch["date"], since).to_numpy(zero_copy_only=False)
+            wanted = batch["_is_wanted"].to_numpy(zero_copy_only=False)
             own = batch.select(keep).filter(wanted)
             results = _evaluate(batch, statistics, inputs, horizons, wanted)
             for columns in lay_out(results, len(own)):

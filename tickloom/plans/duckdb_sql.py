@@ -97,3 +97,51 @@ SELECT * EXCLUDE (loaded)
 FROM (SELECT unnest([1, 2, 3, 4]) AS stage) JOIN ({_STAGES}) ON loaded <= stage
 QUALIFY loaded = max(loaded) OVER (PARTITION BY stage, table_name)
 """
+
+
+def _resume_dates(earlier: str, later: str) -> str:
+    """Per symbol, the bar before the first that differs between the fetches before two days."""
+    return f"""
+    SELECT symbol, min(coalesce(previous, date)) AS since
+    FROM (SELECT *, lag(date) OVER (PARTITION BY symbol ORDER BY date) AS previous
+          FROM ({_fetched_before(BARS_AS_OF, later)}))
+    LEFT JOIN (SELECT symbol, date, {_BAR_VALUES} AS held, true AS was
+               FROM ({_fetched_before(BARS_AS_OF, earlier)})) USING (symbol, date)
+    WHERE was IS NULL OR held IS DISTINCT FROM {_BAR_VALUES} GROUP BY symbol"""
+
+
+_DEADLINES = ["2025-06-27", "2025-06-29", "9999-01-01"]
+_RESUMED_LOADS = " UNION ALL ".join(
+    f"SELECT {number} AS loaded, * FROM ({_fetched_before(PRICE_FACTS_AS_OF, deadline)})"
+    for number, deadline in enumerate(_DEADLINES, start=1)
+)
+_REWRITTEN_DAYS = " UNION ALL ".join(
+    f"""SELECT {number} AS writer, symbol_id, date FROM ({_fetched_before(BARS_AS_OF, later)})
+        JOIN ({_resume_dates(earlier, later)}) USING (symbol) JOIN ({LISTINGS}) USING (symbol)
+        WHERE date >= since"""
+    for number, earlier, later in zip([2, 3], _DEADLINES, _DEADLINES[1:])
+)
+
+RESUMED_FACTS = f"""
+SELECT date, symbol_id, attribute_id, horizon, value,
+       coalesce(max(writer) FILTER (writer <= loaded), 1) AS stage
+FROM (FROM ({_RESUMED_LOADS}) QUALIFY loaded = max(loaded) OVER ())
+LEFT JOIN ({_REWRITTEN_DAYS}) USING (symbol_id, date)
+GROUP BY 1, 2, 3, 4, 5
+"""
+
+_PERIODS = " UNION ALL ".join(
+    f"""SELECT {number} AS loaded, table_name, period, attribute_id, count(*) AS n_rows,
+               max(date) AS last_date, avg(abs(value)) FILTER (isfinite(value)) AS mean_abs
+        FROM (SELECT *, unnest([strftime(date, '%Y'), 'recent']) AS period
+              FROM ({_fetched_before(BOTH_TABLES_AS_OF, deadline)}))
+        WHERE period <> 'recent' OR date > DATE '2024-06-27' GROUP BY 2, 3, 4"""
+    for number, deadline in [(1, "2025-06-01"), (2, "9999-01-01")]
+)
+
+FACTS_BY_PERIOD = f"""
+SELECT stage, table_name, period, periods.attribute_id, attribute_name, n_rows, last_date, mean_abs
+FROM (SELECT unnest([1, 2]) AS stage) JOIN ({_PERIODS}) AS periods ON loaded <= stage
+LEFT JOIN attribute_codes ON attribute_codes.attribute_id = periods.attribute_id
+QUALIFY loaded = max(loaded) OVER (PARTITION BY stage, table_name)
+"""

@@ -51,12 +51,12 @@ def superseding(landed: DataFrame, stored: DataFrame, dates: RunDates) -> DataFr
     keys = deliveries.select(*BAR_KEY)
     rivals = within_span_of(stored, keys, "date").join(keys.distinct(), BAR_KEY, "left_semi")
     compared = compared_with(newest_deliveries(deliveries), rivals)
-    return clustered(compared.where("is_newer").drop("is_newer"))
+    return compared.where("is_newer").drop("is_newer")
 
 
 def merge_deliveries(landed: DataFrame, bars: Table, dates: RunDates) -> LoadResult:
     """Upsert landed rows into a bar table. An older delivery never overwrites a newer one."""
-    return bars.upsert(superseding(landed, bars.read(), dates).drop("action"), BAR_KEY)
+    return bars.upsert(clustered(superseding(landed, bars.read(), dates).drop("action")), BAR_KEY)
 
 
 def refresh_changed(
@@ -74,7 +74,7 @@ def refresh_changed(
     between, a rerun finds the same changes again. Returns how the load of the facts ended.
     """
     stored = bars.read()
-    with temporary(superseding(landed, stored, dates)) as winners:
+    with temporary(clustered(superseding(landed, stored, dates))) as winners:
         changed = winners.where("action != 'unchanged'")
         if changed.isEmpty():
             result = skipped(facts.name, "no symbol has changed")

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from tickloom.dates import RunDates
 from tickloom.errors import SourceError
 from tickloom.features import macro
-from tickloom.features.price_facts import fact_basis, price_facts
 from tickloom.folders import Folder, temporary
+from tickloom.plans.price_state import price_state
 from tickloom.schemas import MACRO_FACTS, MACRO_PAYLOADS, MACRO_SERIES, PRICE_FACTS
 from tickloom.sinks.loads import LoadResult, Target, attempt, skipped
 from tickloom.sinks.store import Store, Table
@@ -40,6 +40,7 @@ def run_nightly(
     macro_table: str = MACRO_FACTS.name,
     run_id: str | None = None,
     tolerate_unreadable_list: bool = False,
+    with_checkpoints: bool = False,
     side_by_side: bool = True,
 ) -> list[LoadResult]:
     """Run the price branch and the macro branch, and return how each ended.
@@ -48,7 +49,7 @@ def run_nightly(
     a stopped run again under the same ``run_id`` skips the tables that it had already replaced.
     Unless ``side_by_side``, the macro branch waits for the price branch.
     """
-    _note_run(store, dates)
+    _note_run(store, dates, inputs.adjust_splits)
 
     def finish(name: str, refresh: Callable[..., LoadResult]) -> LoadResult:
         table = store.table(name)
@@ -56,21 +57,24 @@ def run_nightly(
             return skipped(name, f"run {run_id} has already replaced it")
         return refresh(inputs, table, dates, run_id=run_id)
 
-    branches = [
-        (price_table, partial(refresh_prices, tolerate_unreadable_list=tolerate_unreadable_list)),
-        (macro_table, refresh_macro),
-    ]
+    prices = partial(
+        refresh_prices,
+        tolerate_unreadable_list=tolerate_unreadable_list,
+        with_checkpoints=with_checkpoints,
+    )
+    branches = [(price_table, prices), (macro_table, refresh_macro)]
     jobs = [partial(attempt, name, partial(finish, name, refresh)) for name, refresh in branches]
     return run_together(inputs.spark, jobs) if side_by_side else [job() for job in jobs]
 
 
-def last_run_dates(store: Store) -> RunDates:
-    """The dates of the store's most recent nightly run, however that ended."""
+def last_run(store: Store) -> tuple[RunDates, bool]:
+    """The dates of the most recent nightly run, however it ended, and if it adjusted for splits."""
     runs = _runs(store)
     if (newest := runs.last("*.json")) is None:
         raise SourceError(f"there has been no nightly run in {store.path}")
     noted = json.loads(runs.read_text(newest))
-    return RunDates(**noted | {"as_of": date.fromisoformat(noted["as_of"])})
+    adjust_splits = noted.pop("adjust_splits", False)
+    return RunDates(**noted | {"as_of": date.fromisoformat(noted["as_of"])}), adjust_splits
 
 
 def refresh_prices(
@@ -80,15 +84,22 @@ def refresh_prices(
     *,
     run_id: str | None = None,
     tolerate_unreadable_list: bool = False,
+    with_checkpoints: bool = False,
 ) -> LoadResult:
-    """Replace the price facts, and with them the basis that a catch-up compares its inputs with.
+    """Replace the price facts, and with them the state that a catch-up continues from.
 
     With ``tolerate_unreadable_list``, the run goes on without a symbol list that can't be read, and
-    that list's symbols lose their facts.
+    that list's symbols lose their facts. ``with_checkpoints`` takes one more pass over the stored
+    bars, and spares the first catch-up of each symbol its whole history.
     """
+    if target.was_loaded_by(run_id):
+        return skipped(target.name, f"{run_id} is already in it")
     listed = inputs.readable_listings() if tolerate_unreadable_list else inputs.listings()
-    bars = inputs.bars(dates)
-    return target.replace(price_facts(bars, listed, dates), run_id, fact_basis(bars, listed, dates))
+    with price_state(target, dates, inputs.adjust_splits) as state:
+        result = state.rebuild(inputs, listed, with_checkpoints)
+        if result.outcome == "loaded":
+            state.commit(run_id)
+        return result
 
 
 def refresh_macro(
@@ -128,7 +139,8 @@ def _runs(store: Store) -> Folder:
     return Folder(store.spark, f"{store.path}/nightly-runs")
 
 
-def _note_run(store: Store, dates: RunDates) -> None:
+def _note_run(store: Store, dates: RunDates, adjust_splits: bool) -> None:
     runs = _runs(store)
     number = int((runs.last("*.json") or "0").removesuffix(".json")) + 1
-    runs.publish_text(f"{number:010d}.json", json.dumps(asdict(dates), default=str))
+    noted = asdict(dates) | {"adjust_splits": adjust_splits}
+    runs.publish_text(f"{number:010d}.json", json.dumps(noted, default=str))

@@ -5,6 +5,7 @@ afterwards. Production runs name their own store; see ``python -m tickloom --hel
 """
 
 import logging
+from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import replace
 from datetime import date, datetime, time, timezone
@@ -14,11 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.dates import DEFAULT_DATES, RunDates
 from tickloom.errors import KeyViolationError, SourceError
+from tickloom.features.prices import feature_columns
+from tickloom.folders import scratch_folder
 from tickloom.functions.calendar import instant_literal
 from tickloom.functions.clauses import extend
 from tickloom.plans import catch_up, incremental, nightly, reports, setup
 from tickloom.schemas import BARS, FACT_TABLES, MACRO_FACTS, PRICE_BARS, PRICE_FACTS, SERIES_FACTS
+from tickloom.sinks.layouts import bucket_count
 from tickloom.sinks.store import Store
+from tickloom.sinks.views import Views
 from tickloom.sources.inputs import Inputs
 
 log = logging.getLogger(__name__)
@@ -152,8 +157,7 @@ def catch_up_nightly_tables(spark: SparkSession, folder: str) -> DataFrame:
     store = Store.scratch(spark, *FACT_TABLES)
     summaries = []
     for number, (last_fetch, night) in enumerate(_CATCH_UP_STAGES, start=1):
-        known_at = last_fetch and datetime.combine(last_fetch, time.max, timezone.utc)
-        inputs = Inputs(spark, folder, known_at=known_at)
+        inputs = Inputs(spark, folder, known_at=_end_of(last_fetch))
         if night:
             nightly.run_nightly(inputs, store, RunDates(night))
         else:
@@ -164,6 +168,74 @@ def catch_up_nightly_tables(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.union, summaries)
 
 
+def resume_price_facts(
+    spark: SparkSession,
+    folder: str,
+    dates: RunDates = DEFAULT_DATES,
+    last_fetches: Sequence[date] = (date(2025, 6, 26), date(2025, 6, 28)),
+) -> DataFrame:
+    """The price facts after resuming them in stages, each with the last ``stage`` that wrote it.
+
+    A stage sees what was fetched through its day, and a final one everything. That one is run
+    twice, which changes nothing.
+    """
+    path, versions = Store.scratch(spark, PRICE_FACTS).path, []
+    for last_fetch in (*last_fetches, None, None):
+        table = Store(spark, path).table(PRICE_FACTS.name)
+        inputs = Inputs(spark, folder, known_at=_end_of(last_fetch))
+        with suppress(KeyViolationError):
+            catch_up.catch_up_prices(inputs, table, dates)
+        versions.append(table.version().number)
+    stage = " + ".join(["1", *(f"int(version > {number})" for number in versions)])
+    return extend(table.read_numbering_loads("version"), stage=stage).drop("version")
+
+
+def read_facts_by_sql(
+    spark: SparkSession,
+    folder: str,
+    dates: RunDates = DEFAULT_DATES,
+    night_sees: date = date(2025, 5, 31),
+) -> DataFrame:
+    """What an analyst's SQL finds under the tables' names after a night, and after a catch-up.
+
+    The analyst has a session of their own, which opens the store once, while it is still empty.
+    """
+    inputs, store, analyst = Inputs(spark, folder), Store.scratch(spark), spark.newSession()
+    setup.create_missing_tables(store)
+    statement = reports.facts_by_period(dates.year_ago)
+    with Views(Store(analyst, store.path)):
+        setup.load_lists(inputs, store)
+        nightly.run_nightly(replace(inputs, known_at=_end_of(night_sees)), store, dates)
+        first = analyst.sql(statement).selectExpr("1 AS stage", "*")
+        catch_up.catch_up(inputs, store)
+        second = analyst.sql(statement).selectExpr("2 AS stage", "*")
+    answers = scratch_folder(spark, "answers")
+    return spark.read.schema(answers.fill(first.union(second)).schema).parquet(answers.path)
+
+
+def refresh_adjusted_price_facts(
+    spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DATES
+) -> DataFrame:
+    """The price facts as the price branch stores them from split-adjusted bars."""
+    table = Store.scratch(spark).create(PRICE_FACTS)
+    with suppress(KeyViolationError):
+        nightly.refresh_prices(Inputs(spark, folder, adjust_splits=True), table, dates)
+    return table.read()
+
+
+def stored_bar_indicators(
+    spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DATES
+) -> DataFrame:
+    """One row of all 53 indicators per symbol and day, from bucketed bars and with no shuffle."""
+    inputs, table = Inputs(spark, folder), Store.scratch(spark).create(BARS)
+    table.replace(inputs.bars(dates), n_buckets=bucket_count(spark, inputs.estimated_bars()))
+    return feature_columns(table.read(), dates)
+
+
+def _end_of(day: date | None) -> datetime | None:
+    return day and datetime.combine(day, time.max, timezone.utc)
+
+
 def _stored_facts(store: Store) -> dict[str, DataFrame]:
     return {spec.name: store.table(spec.name).read() for spec in FACT_TABLES}
 

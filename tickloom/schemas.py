@@ -10,11 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns with their Spark SQL types, and the columns of its key."""
+    """A table's name, its columns with their Spark SQL types, and the columns of its key.
+
+    A stored table that is ``by_year`` keeps each year of its ``date`` in files of its own.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
+    by_year: bool = False
 
     @property
     def ddl(self) -> str:
@@ -104,6 +108,7 @@ PRICE_FACTS = TableSpec(
     "price_facts",
     {"date": "date", "symbol_id": "bigint", **FEATURE_COLUMNS},
     key=("date", "symbol_id", "attribute_id", "horizon"),
+    by_year=True,
 )
 MACRO_FACTS = TableSpec(
     "macro_facts",

@@ -1,8 +1,8 @@
 """Tables in an SQL database, reached through JDBC.
 
 Executors write a staging table in parallel. One transaction then swaps the target's rows for the
-staged ones, so readers see all old or all new rows, and only SQL statements pass through the
-application's own connection.
+staged ones, or merges staged changes into it. So readers see all old or all new rows, and only SQL
+statements pass through the application's own connection.
 """
 
 from __future__ import annotations
@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -42,8 +43,12 @@ COLUMN_NAMES = {
     "attribute_id": "AttributeID",
     "horizon": "Horizon",
     "value": "Value",
+    "revision": "Revision",
 }
 
+# What a change can do to a row, and the number by which a staging table says so.
+ACTIONS = {"inserted": 1, "updated": 2, "deleted": 3}
+
 
 class Database:
     """``properties`` go to every connection, and at most ``max_connections`` are open at a time."""
@@ -105,6 +110,10 @@ class Database:
                     return True
             return False
 
+    def require(self, spec: TableSpec) -> None:
+        if not self.has(spec):
+            raise MissingTableError(f"the database has no table {spec.name}")
+
     def read(self, spec: TableSpec) -> DataFrame:
         """The table under the package's column names, read in ranges of its first numeric key."""
         _require_plain_name(spec)
@@ -123,10 +132,9 @@ class Database:
     def replace(self, spec: TableSpec, rows: DataFrame) -> LoadResult:
         """Make ``rows`` the whole existing table. No rows at all leave the old ones in place."""
         with load_failures(spec.name):
-            if not self.has(spec):
-                if rows.isEmpty():
-                    return skipped(spec.name)
-                raise MissingTableError(f"the database has no table {spec.name}")
+            if not self.has(spec) and rows.isEmpty():
+                return skipped(spec.name)
+            self.require(spec)
             target = self.spark.read.jdbc(self._url, spec.name, properties=self._properties)
             names = _column_names(spec)
             bound = bound_by_name(rows.withColumnsRenamed(names), dict(target.dtypes))
@@ -139,6 +147,48 @@ class Database:
                     self._swap(spec.name, staging, offered.columns, audit.n_rows)
             return loaded(spec.name, audit.n_rows)
 
+    def clear(self, spec: TableSpec) -> None:
+        self.require(spec)
+        with self._transaction() as statement:
+            statement.executeLargeUpdate(f"DELETE FROM {spec.name}")
+
+    def apply(self, changes: Sequence[tuple[TableSpec, DataFrame]]) -> list[int]:
+        """Carry out written tables of ``row_changes``, all in one transaction, and count each.
+
+        No other row is touched. If a row to update or delete is gone, or one to insert is there,
+        the changes were worked out for other contents, and none of them is made.
+        """
+        totals, steps = [], []
+        with ExitStack() as stagings:
+            for spec, rows in changes:
+                self.require(spec)
+                counts = Counter(dict(rows.groupBy("action").count().collect()))
+                totals.append(counts.total())
+                if counts:
+                    staging = self._staged_once(_coded(spec, rows), counts.total(), stagings)
+                    steps += _merge_steps(spec, staging, counts)
+            with self._transaction() as statement:
+                for sql, n_expected in steps:
+                    self._change(statement, sql, n_expected)
+        return totals
+
+    def _change(self, statement: JavaObject, sql: str, n_expected: int) -> None:
+        if n_expected and (n_changed := statement.executeLargeUpdate(sql)) != n_expected:
+            raise LoadError(f"{n_changed} rows would have changed instead of {n_expected}")
+
+    def _staged_once(self, rows: DataFrame, n_rows: int, stagings: ExitStack) -> str:
+        """A task lost just after its commit stages its rows twice, which a merge refuses."""
+        staging = stagings.enter_context(self._staged(rows))
+        with self._transaction() as statement:
+            staged = statement.executeQuery(f"SELECT COUNT(*) FROM {staging}")
+            staged.next()
+            if staged.getLong(1) == n_rows:
+                return staging
+        distinct = stagings.enter_context(self._staged(rows.limit(0)))
+        with self._transaction() as statement:
+            statement.executeLargeUpdate(f"INSERT INTO {distinct} SELECT DISTINCT * FROM {staging}")
+        return distinct
+
     def _swap(self, target: str, staging: str, columns: list[str], n_rows: int) -> None:
         listed = ", ".join(f'"{column}"' for column in columns)
         with self._transaction() as statement:
@@ -187,6 +237,27 @@ class Database:
             connection.close()
 
 
+def _coded(spec: TableSpec, changes: DataFrame) -> DataFrame:
+    """Changes under the database's names, in key order so that its index fills evenly."""
+    columns = (f"{column} AS `{name}`" for column, name in _column_names(spec).items())
+    codes = ", ".join(f"'{action}', {code}" for action, code in ACTIONS.items())
+    return changes.orderBy(*spec.key).selectExpr(*columns, f"map({codes})[action] AS Action")
+
+
+def _merge_steps(spec: TableSpec, staging: str, counts: Counter) -> list[tuple[str, int]]:
+    """Standard statements that carry out staged changes, with the rows that each must change."""
+    names = {column: f'"{name}"' for column, name in _column_names(spec).items()}
+    same_key = " AND ".join(f"t.{names[c]} = s.{names[c]}" for c in spec.key)
+    values = ", ".join(f"{name} = s.{name}" for c, name in names.items() if c not in spec.key)
+    listed = ", ".join(names.values())
+    merge = f"""MERGE INTO {spec.name} t USING {staging} s ON {same_key}
+        WHEN MATCHED AND s."Action" = {ACTIONS["deleted"]} THEN DELETE
+        WHEN MATCHED AND s."Action" = {ACTIONS["updated"]} THEN UPDATE SET {values}"""
+    insert = f"""INSERT INTO {spec.name} ({listed})
+        SELECT {listed} FROM {staging} WHERE "Action" = {ACTIONS["inserted"]}"""
+    return [(merge, counts["deleted"] + counts["updated"]), (insert, counts["inserted"])]
+
+
 def _require_plain_name(spec: TableSpec) -> None:
     """Table names go into SQL statements unquoted."""
     if not re.fullmatch("[A-Za-z][A-Za-z0-9_]*", spec.name):

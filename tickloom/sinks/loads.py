@@ -17,12 +17,16 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadResult:
-    """Only ``loaded`` changes the table. ``n_rows`` counts the rows that the load supplied."""
+    """Only ``loaded`` changes the table. ``n_rows`` counts the rows that the load supplied.
+
+    A load that compares before it writes can break them down in ``changes``.
+    """
 
     table_name: str
     outcome: Literal["loaded", "skipped", "failed"]
     n_rows: int = 0
     error: Exception | None = None
+    changes: DataFrame | None = None
 
 
 class Target(Protocol):

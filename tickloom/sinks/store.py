@@ -18,24 +18,33 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from functools import partial
+from contextlib import ExitStack
+from dataclasses import asdict, dataclass, field, fields, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.errors import ConfigurationError, MissingTableError
+from tickloom.errors import ConfigurationError, LoadError, MissingTableError
 from tickloom.folders import Folder, NewFolder, scratch_folder
-from tickloom.functions.clauses import extend
+from tickloom.functions.calendar import date_literal
+from tickloom.functions.clauses import aggregate, extend
 from tickloom.operators.joins import MAX_BROADCAST_KEYS, within_span_of
 from tickloom.operators.keys import audit_keys
 from tickloom.schemas import TableSpec
+from tickloom.sinks import layouts
+from tickloom.sinks.layouts import YEAR
 from tickloom.sinks.loads import LoadResult, bound_by_name, load_failures, loaded, skipped
-from tickloom.threads import run_together
 
-# A table that has piled up so many loads is compacted before it takes another.
+# A table that has piled up so many loads merges all but the first before it takes another.
 MAX_PARTS = 200
 
+# In a table of withdrawn keys, this column stands for that date and all later ones.
+FROM_DATE = "from_date"
+
+# Called after this process has published a version of any table. They must not raise.
+publication_listeners: list[Callable[[Table], None]] = []
+
 _STAMP = "_load"
 
 
@@ -44,9 +53,10 @@ class Version:
     """One state of a table.
 
     ``written`` names the folder with the rows that its load supplied, and ``kept`` those with the
-    earlier rows. ``withdrawn`` gives the key columns of each folder of withdrawn keys. A job can
-    stamp a load with a ``run_id``, to recognise after a restart that it is done, and attach a
-    ``basis``: a table that tells what the rows were computed from.
+    earlier rows. ``withdrawn`` gives the key columns of each folder of withdrawn keys. ``years`` is
+    None unless the rows are laid out by year, and ``n_buckets`` unless the oldest folder has
+    buckets. A job can stamp a load with a ``run_id``, to recognise after a restart that it is done.
+    For ``companions`` and ``notes``, see ``Table.begin``.
     """
 
     number: int
@@ -57,22 +67,34 @@ class Version:
     run_id: str | None = None
     withdrawn: dict[str, list[str]] = field(default_factory=dict)
     n_withdrawn: int = 0
-    basis: str | None = None
+    years: list[int] | None = None
+    n_buckets: int | None = None
+    companions: dict[str, Version] = field(default_factory=dict)
+    notes: dict[str, str | None] = field(default_factory=dict)
+
+    @classmethod
+    def empty(cls, spec: TableSpec) -> Version:
+        return cls(0, dict(spec.columns), list(spec.key), years=[] if spec.by_year else None)
+
+    @classmethod
+    def parse(cls, saved: dict) -> Version:
+        known = {item.name: saved[item.name] for item in fields(cls) if item.name in saved}
+        companions = {name: cls.parse(own) for name, own in saved.get("companions", {}).items()}
+        return cls(**known | {"companions": companions})
 
     @property
     def parts(self) -> list[str]:
+        """The folders with rows, newest first."""
         return self.written + self.kept
 
     @property
     def folders(self) -> set[str]:
-        named = [*self.parts, *self.withdrawn, self.basis]
-        return {name.partition("/")[0] for name in named if name}
+        own = {*self.parts, *self.withdrawn}
+        return own.union(*(companion.folders for companion in self.companions.values()))
 
-    def holding_only(self, folder: str) -> Version:
-        """The next version, with all its rows in ``folder``."""
-        return replace(
-            self, number=self.number + 1, written=[folder], kept=[], withdrawn={}, n_withdrawn=0
-        )
+    def emptied(self) -> Version:
+        years = None if self.years is None else []
+        return Version(self.number, self.columns, self.key, run_id=self.run_id, years=years)
 
 
 class Table:
@@ -90,7 +112,7 @@ class Table:
     def create(self, spec: TableSpec) -> Table:
         """Create the table, empty, unless it exists; then nothing about it changes."""
         if not self.exists():
-            self._publish(Version(0, dict(spec.columns), list(spec.key)))
+            self._publish(Version.empty(spec))
         return self
 
     def version(self) -> Version:
@@ -99,37 +121,55 @@ class Table:
             raise MissingTableError(f"there is no table {self.name} at {self.path}")
         return self._read_version(newest)
 
-    def read(self) -> DataFrame:
-        """The rows as of this call; later loads don't change the DataFrame."""
+    def read(self, since: date | None = None, until: date | None = None) -> DataFrame:
+        """The rows as of this call; later loads don't change the DataFrame.
+
+        ``since`` and ``until`` bound their date, inclusively. If the table is laid out by year, no
+        file of another year is opened.
+        """
+        rows = self.read_with_year()
+        for comparison, day in ((">=", since), ("<=", until)):
+            if day is not None:
+                in_year = f"{YEAR} {comparison} {day.year}" if YEAR in rows.columns else "true"
+                rows = rows.where(f"date {comparison} {date_literal(day)} AND {in_year}")
+        return rows.drop(YEAR)
+
+    def read_with_year(self) -> DataFrame:
+        """Like ``read``, with the partition column if the table is laid out by year."""
+        version = self.version()
+        return self._rows(version, version.parts).drop(_STAMP)
+
+    def read_numbering_loads(self, column: str) -> DataFrame:
+        """Like ``read``, with the version that added each row, or 0 if it replaced the table."""
         version = self.version()
-        return self._rows(version, version.parts)
+        number = f"coalesce({_STAMP}, 0) AS {column}"
+        return self._rows(version, version.parts).selectExpr(*version.columns, number)
 
     def read_flagging_last_load(self, flag: str) -> DataFrame:
         """Like ``read``, with a column that tells which rows the most recent load supplied."""
         version = self.version()
         written = extend(self._rows(version, version.written), **{flag: "true"})
-        return written.union(extend(self._rows(version, version.kept), **{flag: "false"}))
-
-    def basis(self) -> DataFrame | None:
-        """The table that the most recent load attached, if any."""
-        folder = self.version().basis
-        return self.spark.read.parquet(f"{self.path}/{folder}") if folder else None
+        kept = extend(self._rows(version, version.kept), **{flag: "false"})
+        return written.union(kept).select(*version.columns, flag)
 
     def was_loaded_by(self, run_id: str | None) -> bool:
         """Whether the most recent load carried this id; a load that repeats it is skipped."""
         return run_id is not None and self.version().run_id == run_id
 
     def replace(
-        self, rows: DataFrame, run_id: str | None = None, basis: DataFrame | None = None
+        self, rows: DataFrame, run_id: str | None = None, n_buckets: int | None = None
     ) -> LoadResult:
-        """Make ``rows`` the whole table. No rows at all leave the old ones in place."""
-        return self._load(rows, run_id, basis, adds=False)
+        """Make ``rows`` the whole table. No rows at all leave the old ones in place.
+
+        With ``n_buckets``, they are stored ready for windows and joins on the key's first column.
+        """
+        return self._load(rows, run_id, adds=False, n_buckets=n_buckets)
 
     def append(self, rows: DataFrame, run_id: str | None = None) -> LoadResult:
         """Add ``rows`` to a table that has no key."""
         if self.version().key:
             raise ValueError(f"{self.name} has a key, which an append could repeat; use upsert")
-        return self._load(rows, run_id, None, adds=True)
+        return self._load(rows, run_id, adds=True)
 
     def upsert(
         self,
@@ -138,7 +178,6 @@ class Table:
         run_id: str | None = None,
         *,
         dropping: DataFrame | None = None,
-        basis: DataFrame | None = None,
     ) -> LoadResult:
         """Add ``rows``, dropping the stored rows that match one of them in the key columns ``on``.
 
@@ -148,23 +187,30 @@ class Table:
         if not on or not set(on) <= set(key):
             raise ValueError(f"an upsert matches on columns of the key {key}, not on {list(on)}")
 
-        def keys_to_withdraw(staged: DataFrame) -> DataFrame:
+        def keys_to_withdraw(staged: DataFrame) -> list[DataFrame]:
             keys = staged.select(*on)
             if "date" in on:
                 # New days replace nothing, and would only lengthen what every reader looks up.
                 keys = within_span_of(self.read(), keys, "date").join(keys, list(on), "left_semi")
             more = keys.limit(0) if dropping is None else dropping
-            return keys.select(*on).union(more.select(*on)).distinct()
+            return [keys.select(*on).union(more.select(*on)).distinct()]
+
+        return self._load(rows, run_id, adds=True, keys_to_withdraw=keys_to_withdraw)
 
-        return self._load(rows, run_id, basis, adds=True, keys_to_withdraw=keys_to_withdraw)
+    def begin(self) -> Transaction:
+        """Gather several loads into one version.
+
+        That version can have companions, further tables that tell what the rows were computed from,
+        and notes. A load outside a transaction leaves both behind, as they would no longer be true.
+        """
+        return Transaction(self)
 
     def compact(self) -> None:
         """Rewrite the present rows into one folder, so that readers have nothing to leave out."""
-        base = self.version()
-        if base.kept:
-            with load_failures(self.name), NewFolder(self.spark, self.path, "load") as whole:
-                whole.fill(self._rows(base, base.parts))
-            self._publish(base.holding_only(whole.name))
+        with self.begin() as transaction, load_failures(self.name):
+            drafts = [transaction, *transaction.companions.values()]
+            if any([draft.fold() for draft in drafts]):
+                transaction.commit()
 
     def superseded_folders(self, versions_kept: int = 2) -> list[str]:
         """The data folders that the newest versions don't use, for whoever expires old data."""
@@ -178,75 +224,206 @@ class Table:
         self,
         rows: DataFrame,
         run_id: str | None,
-        basis: DataFrame | None,
         adds: bool,
-        keys_to_withdraw: Callable[[DataFrame], DataFrame] | None = None,
+        keys_to_withdraw: Callable[[DataFrame], Sequence[DataFrame]] = lambda staged: (),
+        n_buckets: int | None = None,
     ) -> LoadResult:
         with load_failures(self.name):
             if not self.exists() and rows.isEmpty():
                 return skipped(self.name)
             if self.was_loaded_by(run_id):
                 return skipped(self.name, f"{run_id} is already in it")
-            if adds and len(self.version().parts) >= MAX_PARTS:
-                self.compact()
-            base, n_withdrawn = self.version(), 0
-            stamp = {_STAMP: str(base.number + 1)} if adds else {}
-            supplied, gone, noted = (
-                NewFolder(self.spark, self.path, kind) for kind in ("load", "withdrawn", "basis")
-            )
-            with supplied, gone, noted:
+            with ExitStack() as unless_published:
+                base = self.version() if adds else self.version().emptied()
+                if len(base.parts) >= MAX_PARTS:
+                    base = self._with_small_loads_merged(base, unless_published)
+                stamp = {_STAMP: str(base.number + 1)} if adds else {}
                 stamped = extend(bound_by_name(rows, base.columns), **stamp)
-                writes = [partial(supplied.fill, stamped)]
-                if basis is not None:
-                    writes.append(partial(noted.fill, basis))
-                staged, *_ = run_together(self.spark, writes)
-                audit = audit_keys(staged, base.key)
-                audit.require_sound(self.name)
-                if keys_to_withdraw and base.parts:
-                    keys = keys_to_withdraw(staged)
-                    n_withdrawn = gone.fill(extend(keys, **stamp)).count()
-                if not n_withdrawn:
-                    gone.discard()
-                if not n_withdrawn and not audit.n_rows:
-                    supplied.discard()
-                    noted.discard()
+                version = self._with_rows(base, stamped, unless_published, n_buckets)
+                staged = self._scan(replace(version, n_buckets=None), version.written)
+                n_rows = self._audited_count(staged, base.key)
+                for keys in keys_to_withdraw(staged) if base.parts else ():
+                    version = self._without(version, extend(keys, **stamp), unless_published)
+                if n_rows == 0 and version.n_withdrawn == base.n_withdrawn:
                     return skipped(self.name)
-            changes = {"run_id": run_id, "basis": None if basis is None else noted.name}
-            if adds:
-                more = {gone.name: keys.columns} if n_withdrawn else {}
-                changes |= {
-                    "kept": base.parts,
-                    "withdrawn": base.withdrawn | more,
-                    "n_withdrawn": base.n_withdrawn + n_withdrawn,
-                }
-            self._publish(replace(base.holding_only(supplied.name), **changes))
-            return loaded(self.name, audit.n_rows)
+                unless_published.pop_all()
+            number = base.number + 1
+            self._publish(replace(version, number=number, run_id=run_id, companions={}, notes={}))
+            return LoadResult(self.name, "loaded") if n_rows is None else loaded(self.name, n_rows)
+
+    def _audited_count(self, staged: DataFrame, key: Sequence[str]) -> int | None:
+        audit = audit_keys(staged, key)
+        audit.require_sound(self.name)
+        return audit.n_rows
+
+    def _new_folder(self, purpose: str, unless_published: ExitStack) -> NewFolder:
+        folder = NewFolder(self.spark, self.path, purpose)
+        unless_published.callback(folder.discard)
+        return folder
+
+    def _with_rows(
+        self, base: Version, rows: DataFrame, cleanup: ExitStack, n_buckets: int | None = None
+    ) -> Version:
+        folder, layout = self._new_folder("load", cleanup), {}
+        if base.years is not None:
+            layout["years"] = sorted({*base.years, *layouts.write_by_year(rows, folder)})
+        elif n_buckets:
+            layouts.write_bucketed(rows, folder, base.key, n_buckets)
+            layout["n_buckets"] = n_buckets
+        else:
+            rows.write.parquet(folder.path)
+        return replace(base, written=[folder.name], kept=base.parts, **layout)
+
+    def _without(self, base: Version, keys: DataFrame, cleanup: ExitStack) -> Version:
+        folder = self._new_folder("withdrawn", cleanup)
+        if not (n_keys := folder.fill(keys).count()):
+            folder.discard()
+            return base
+        withdrawn = base.withdrawn | {folder.name: keys.drop(_STAMP).columns}
+        return replace(base, withdrawn=withdrawn, n_withdrawn=base.n_withdrawn + n_keys)
+
+    def _with_small_loads_merged(self, base: Version, cleanup: ExitStack) -> Version:
+        *added, first = base.parts
+        merged = replace(base, written=[first], kept=[], withdrawn={}, n_withdrawn=0)
+        for keys in self._withdrawn_keys(base):
+            latest = aggregate(keys, keys.drop(_STAMP).columns, **{_STAMP: f"max({_STAMP})"})
+            merged = self._without(merged, latest, cleanup)
+        return self._with_rows(merged, self._rows(base, added).drop(YEAR), cleanup)
 
     def _rows(self, version: Version, parts: Sequence[str]) -> DataFrame:
-        """The rows of ``parts`` whose keys no later load has withdrawn."""
-        if not version.withdrawn:
-            return self._scan(version.columns, parts)
-        rows = self._scan(version.columns | {_STAMP: "int"}, parts)
-        for on in sorted(set(map(tuple, version.withdrawn.values()))):
-            folders = [name for name, columns in version.withdrawn.items() if tuple(columns) == on]
-            keys = self._scan({c: version.columns[c] for c in on} | {_STAMP: "int"}, folders)
+        """The stamped rows of ``parts`` whose keys no later load has withdrawn."""
+        rows = self._scan(version, parts)
+        for keys in self._withdrawn_keys(version):
             if version.n_withdrawn <= MAX_BROADCAST_KEYS:
                 keys = F.broadcast(keys)
+            matches = [
+                rows["date"] >= keys[c] if c == FROM_DATE else rows[c] == keys[c]
+                for c in keys.drop(_STAMP).columns
+            ]
             is_older = F.coalesce(rows[_STAMP], F.lit(0)) < keys[_STAMP]
-            rows = rows.join(keys, [*(rows[c] == keys[c] for c in on), is_older], "left_anti")
-        return rows.select(*version.columns)
-
-    def _scan(self, columns: dict[str, str], parts: Sequence[str]) -> DataFrame:
-        spec = TableSpec(self.name, columns)
+            rows = rows.join(keys, [*matches, is_older], "left_anti")
+        return rows
+
+    def _withdrawn_keys(self, version: Version) -> list[DataFrame]:
+        """One table for each set of columns by which rows have been withdrawn."""
+        kinds, paths = version.columns | {FROM_DATE: "date", _STAMP: "int"}, {}
+        for folder, on in version.withdrawn.items():
+            ddl = TableSpec(folder, {column: kinds[column] for column in (*on, _STAMP)}).ddl
+            paths.setdefault(ddl, []).append(f"{self.path}/{folder}")
+        return [self.spark.read.schema(ddl).parquet(*own) for ddl, own in paths.items()]
+
+    def _scan(self, version: Version, parts: Sequence[str]) -> DataFrame:
+        spec = TableSpec(self.name, version.columns | {_STAMP: "int"})
+        paths = [f"{self.path}/{part}" for part in parts]
         if not parts:
-            return spec.empty(self.spark)
-        return self.spark.read.schema(spec.ddl).parquet(*(f"{self.path}/{part}" for part in parts))
+            return extend(spec.empty(self.spark), **({} if version.years is None else {YEAR: "0"}))
+        if version.years is not None:
+            return layouts.read_by_year(self.spark, spec.ddl, paths)
+        if not version.n_buckets or parts[-1] != version.parts[-1]:
+            return self.spark.read.schema(spec.ddl).parquet(*paths)
+        first = Folder(self.spark, paths[-1])
+        rows = layouts.read_bucketed(self.spark, spec.ddl, first, version.key, version.n_buckets)
+        if len(parts) == 1:
+            return rows
+        # A union keeps the partitioning that all its sides share, so only the additions move.
+        added = self._scan(version, parts[:-1])
+        return rows.union(added.repartition(version.n_buckets, version.key[0]))
 
     def _read_version(self, name: str) -> Version:
-        return Version(**json.loads(self._versions.read_text(name)))
+        return Version.parse(json.loads(self._versions.read_text(name)))
 
     def _publish(self, version: Version) -> None:
         self._versions.publish_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        for listener in list(publication_listeners):
+            listener(self)
+
+
+class Draft(Table):
+    """A table whose loads nobody else sees until their transaction is committed."""
+
+    def __init__(self, owner: Table, name: str, version: Version, made: list[NewFolder]) -> None:
+        self.spark, self.name, self.path = owner.spark, name, owner.path
+        self._version, self._made = version, made
+
+    def exists(self) -> bool:
+        return True
+
+    def version(self) -> Version:
+        return self._version
+
+    def patch(self, rows: DataFrame, *dropping: DataFrame) -> LoadResult:
+        """Add ``rows``, and drop the stored ones that match a row of a ``dropping`` table.
+
+        Unlike an upsert, this reads no stored row, so the caller must name all that are replaced.
+        """
+        return self._load(rows, None, adds=True, keys_to_withdraw=lambda staged: dropping)
+
+    def fold(self) -> bool:
+        """Rewrite the rows into one folder, and say whether there had been several."""
+        base = self._version
+        if base.kept:
+            whole = self._with_rows(base.emptied(), self.read(), ExitStack(), base.n_buckets)
+            self._publish(replace(whole, number=base.number + 1))
+        return bool(base.kept)
+
+    def _new_folder(self, purpose: str, unless_published: ExitStack) -> NewFolder:
+        folder = super()._new_folder(purpose, unless_published)
+        self._made.append(folder)
+        return folder
+
+    def _publish(self, version: Version) -> None:
+        self._version = version
+
+
+class Companion(Draft):
+    """A job derives these rows itself, so their keys aren't audited, and there may be none."""
+
+    def _audited_count(self, staged: DataFrame, key: Sequence[str]) -> None:
+        return None
+
+    def _new_folder(self, purpose: str, unless_published: ExitStack) -> NewFolder:
+        return super()._new_folder(f"{self.name}-{purpose}", unless_published)
+
+
+class Transaction(Draft):
+    """A table and its companions as of one version. Unless committed, its loads are discarded."""
+
+    def __init__(self, owner: Table) -> None:
+        self._owner, self._base = owner, owner.version()
+        super().__init__(owner, owner.name, self._base, [])
+        self.notes = dict(self._base.notes)
+        self.companions = {
+            name: Companion(owner, name, version, self._made)
+            for name, version in self._base.companions.items()
+        }
+
+    def __enter__(self) -> Transaction:
+        return self
+
+    def __exit__(self, *details: object) -> None:
+        for folder in self._made:
+            folder.discard()
+
+    def companion(self, spec: TableSpec) -> Companion:
+        """The companion of this name, which starts empty if there is none yet."""
+        new = Companion(self._owner, spec.name, Version.empty(spec), self._made)
+        return self.companions.setdefault(spec.name, new)
+
+    def commit(self, run_id: str | None = None) -> None:
+        """Publish all loads at once. Without a ``run_id``, the last one stays in force."""
+        version = replace(
+            self._version,
+            number=max(self._version.number, self._base.number + 1),
+            run_id=run_id or self._base.run_id,
+            companions={name: draft.version() for name, draft in self.companions.items()},
+            notes=self.notes,
+        )
+        with load_failures(self.name):
+            if self._owner.version().number != self._base.number:
+                raise LoadError(f"another job has changed {self.name} in the meantime")
+            # From here on the version may be out, even if an error is reported.
+            self._made.clear()
+            self._owner._publish(version)
 
 
 class Store:
@@ -269,5 +446,9 @@ class Store:
     def table(self, name: str) -> Table:
         return Table(self.spark, self.path, name)
 
+    def tables(self) -> list[Table]:
+        found = map(self.table, Folder(self.spark, self.path).names())
+        return [table for table in found if table.exists()]
+
     def create(self, spec: TableSpec) -> Table:
         return self.table(spec.name).create(spec)

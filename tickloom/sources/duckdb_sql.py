@@ -89,3 +89,8 @@ def for_run(template: str, as_of: str = "2025-06-27", fetched: str = "true") ->
 
 CURRENT_BARS = for_run(BARS_AS_OF)
 MACRO_OBSERVATIONS = for_run(OBSERVATIONS_AS_OF)
+
+REFETCHED_SYMBOL_BARS = f"""
+SELECT * FROM ({CURRENT_BARS}) WHERE symbol IN (
+    SELECT symbol FROM price_bars WHERE fetched_at >= TIMESTAMPTZ '2025-06-29 00:00:00+00')
+"""

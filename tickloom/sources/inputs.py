@@ -13,15 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.dates import RunDates
 from tickloom.errors import SourceError, headline
-from tickloom.folders import materialized
+from tickloom.folders import Folder, materialized
 from tickloom.functions.calendar import instant_literal
 from tickloom.schemas import LIST_TABLES, MACRO_PAYLOADS, MARKETS, PRICE_BARS, STOCKS, TableSpec
 from tickloom.sources.bars import current_bars
+from tickloom.sources.manifest import listed_files
 from tickloom.sources.responses import current_observations
-from tickloom.sources.symbols import listings
+from tickloom.sources.splits import adjusted_bars
+from tickloom.sources.symbols import listed_in, listings, narrowed_to
 
 log = logging.getLogger(__name__)
 
+BYTES_PER_LANDED_BAR = 30
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -29,6 +33,7 @@ class Inputs:
 
     With ``known_at``, deliveries fetched after that instant don't exist, so that a past night can
     be reproduced. A ``list_reader``, such as a database's, supplies the four list tables instead.
+    With ``adjust_splits``, each symbol's bars are put on its newest share basis.
     """
 
     spark: SparkSession
@@ -36,21 +41,34 @@ class Inputs:
     paths: Mapping[str, str] = field(default_factory=dict)
     known_at: datetime | None = None
     list_reader: Callable[[TableSpec], DataFrame] | None = None
+    adjust_splits: bool = False
 
     def read(self, spec: TableSpec) -> DataFrame:
         if self.list_reader is not None and spec in LIST_TABLES:
             return self.list_reader(spec)
-        path = self.paths.get(spec.name, f"{self.folder}/{spec.name}.parquet")
-        try:
-            rows = self.spark.read.schema(spec.ddl).parquet(path)
-        except AnalysisException as error:
-            raise SourceError(f"can't open {spec.name}: {headline(error)}") from error
+        rows = self._open(spec, self.spark.read.schema(spec.ddl).parquet)
         if self.known_at is not None and "fetched_at" in spec.columns:
             return rows.where(f"fetched_at <= {instant_literal(self.known_at)}")
         return rows
 
-    def bars(self, dates: RunDates) -> DataFrame:
-        return current_bars(self.read(PRICE_BARS), dates)
+    def files(self, spec: TableSpec) -> DataFrame:
+        """The manifest of the table's present files."""
+        return self._open(spec, lambda path: listed_files(self.spark, path))
+
+    def estimated_bars(self) -> int:
+        """Roughly how many bars have landed, going by the size of their files."""
+        return Folder(self.spark, self._path(PRICE_BARS)).size() // BYTES_PER_LANDED_BAR
+
+    def bars(self, dates: RunDates, symbols: DataFrame | None = None) -> DataFrame:
+        """The current bars, or only those of ``symbols``; then hardly any others are shuffled."""
+        landed = self.read(PRICE_BARS)
+        if symbols is not None:
+            landed = narrowed_to(landed, symbols)
+        if self.adjust_splits:
+            bars = adjusted_bars(landed, dates).drop("factor", "n_splits")
+        else:
+            bars = current_bars(landed, dates)
+        return bars if symbols is None else listed_in(bars, symbols)
 
     def observations(self, dates: RunDates) -> DataFrame:
         return current_observations(self.read(MACRO_PAYLOADS), dates)
@@ -72,3 +90,12 @@ class Inputs:
         if len(unreadable) == len(lists):
             raise SourceError("neither symbol list can be read") from unreadable[0]
         return listings(*lists)
+
+    def _path(self, spec: TableSpec) -> str:
+        return self.paths.get(spec.name, f"{self.folder}/{spec.name}.parquet")
+
+    def _open(self, spec: TableSpec, reader: Callable[[str], DataFrame]) -> DataFrame:
+        try:
+            return reader(self._path(spec))
+        except AnalysisException as error:
+            raise SourceError(f"can't open {spec.name}: {headline(error)}") from error

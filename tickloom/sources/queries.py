@@ -1,11 +1,14 @@
 """Ready-made queries on the cleaned inputs."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.dates import DEFAULT_DATES, RunDates
 from tickloom.folders import materialized
-from tickloom.schemas import MACRO_PAYLOADS, MARKETS, STOCKS
-from tickloom.sources import responses, symbols
+from tickloom.functions.calendar import instant_literal
+from tickloom.schemas import MACRO_PAYLOADS, MARKETS, PRICE_BARS, STOCKS
+from tickloom.sources import responses, splits, symbols
 from tickloom.sources.inputs import Inputs
 
 
@@ -20,6 +23,31 @@ def current_bars(spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DAT
     return Inputs(spark, folder).bars(dates).drop("fetched_at")
 
 
+def refetched_symbol_bars(
+    spark: SparkSession,
+    folder: str,
+    dates: RunDates = DEFAULT_DATES,
+    since: datetime = datetime(2025, 6, 29, tzinfo=timezone.utc),
+) -> DataFrame:
+    """The whole current history of each symbol that was fetched ``since``, to refresh a copy."""
+    inputs = Inputs(spark, folder)
+    recent = inputs.read(PRICE_BARS).where(f"fetched_at >= {instant_literal(since)}")
+    return inputs.bars(dates, materialized(recent.select("symbol").distinct())).drop("fetched_at")
+
+
+def revealed_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fetch that reveals a split, with the ratio and how many repeated opens bear it out."""
+    return splits.revealed_splits(Inputs(spark, folder).read(PRICE_BARS))
+
+
+def split_adjusted_bars(
+    spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DATES
+) -> DataFrame:
+    """The current bars on each symbol's newest share basis; the splits are logged."""
+    adjusted = splits.adjusted_bars(Inputs(spark, folder).read(PRICE_BARS), dates)
+    return adjusted.drop("bar_id", "fetched_at")
+
+
 def macro_payload_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each macro response is sound, and if not, why."""
     return responses.response_checks(Inputs(spark, folder).read(MACRO_PAYLOADS))

@@ -1,11 +1,9 @@
 """The hand-kept lists of stocks and markets. Symbols always compare exactly."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickloom.functions.clauses import across, aggregate, extend
-
-MAX_FILTERED_SYMBOLS = 200
+from tickloom.operators.bloom import narrowed
 
 
 def listings(stocks: DataFrame, markets: DataFrame, *extras: str) -> DataFrame:
@@ -52,9 +50,8 @@ def listed_in(rows: DataFrame, symbols: DataFrame) -> DataFrame:
 
 
 def narrowed_to(rows: DataFrame, symbols: DataFrame) -> DataFrame:
-    """``rows`` with a filter that their scan can use if ``symbols`` are few, else unchanged.
+    """All ``rows`` of ``symbols`` and hardly any others, by a filter right above their scan.
 
     This only saves work ahead of a join. Unlike a join, it is safe on skewed, landed rows.
     """
-    few = [row.symbol for row in symbols.select("symbol").take(MAX_FILTERED_SYMBOLS + 1)]
-    return rows.where(F.col("symbol").isin(few)) if len(few) <= MAX_FILTERED_SYMBOLS else rows
+    return narrowed(rows, symbols, "symbol")
