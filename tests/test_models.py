@@ -230,3 +230,17 @@ def test_spikes_at_the_ends_and_in_a_row_blame_no_neighbour_and_are_no_splits(sp
         for symbol, places in spikes.items()
         for place in places
     }
+
+
+def test_every_bar_of_a_spike_of_any_length_is_a_bad_print_and_no_other(spark):
+    spikes = {f"UP{n}": [*range(40, 40 + n)] for n in (*range(1, 11), 35)}
+    spikes |= {"TWICE": [*range(20, 24), *range(26, 33)], "DOWN": [*range(50, 56)]}
+    rows, day = [], weekdays("2024-01-02", 100)
+    for seed, (symbol, places) in enumerate(spikes.items()):
+        walk = random_walk(seed, 100)
+        walk[places] *= 0.5 if symbol == "DOWN" else 10
+        rows += history(symbol, walk)
+    scored = anomalies.anomaly_scores(bars_of(spark, rows), STOCKS.empty(spark)).collect()
+    assert {(row.symbol, row.date): row.verdict for row in scored if row.score >= 0.5} == {
+        (symbol, day[place]): "bad_print" for symbol, places in spikes.items() for place in places
+    }

@@ -25,6 +25,10 @@ class KeyViolationError(LoadError):
     """The offered rows hold a null or repeated key."""
 
 
+class ConvergenceError(TickloomError):
+    """An iterative calculation can't reach its result."""
+
+
 def headline(error: BaseException) -> str:
     """An error in one line, without the JVM stack trace that Spark's messages carry."""
     return " ".join(str(error).strip().splitlines()[:2]) or type(error).__name__

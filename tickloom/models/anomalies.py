@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tickloom.folders import materialized
-from tickloom.functions.clauses import aggregate, extend, named, over
+from tickloom.functions.clauses import across, aggregate, extend, named, over, so_far
 from tickloom.functions.numbers import double
 from tickloom.operators.joins import hot_key_lookup
 from tickloom.schemas import PRICES
@@ -30,6 +30,10 @@ NEIGHBOURS, MIN_NEIGHBOURS = 5, 3
 SPLIT_RATIOS = (1.5, 2, 3, 4, 5, 6, 8, 10, 15, 20, 25, 30, 50, 100)
 SPLIT_TOLERANCE = double(0.08)
 
+# A leap is a step of at least this, in log price. The next undoes it if so little of it remains.
+MIN_LEAP, UNDONE_SHARE = double(0.35), double(0.25)
+
+_PRICED = (*SYMBOL, "unpriced")
 _MEASURES = ("jump", "spread")
 
 
@@ -41,22 +45,25 @@ def anomaly_scores(bars: DataFrame, stocks: DataFrame) -> DataFrame:
     bar's own prices. They are reported as jump_multiple and spread_multiple.
 
     A suspect bar is a ``bad_print`` if a price isn't positive, its prices disagree, or the bars
-    after it don't keep its level. Otherwise it is ``unconfirmed`` until three more bars have come;
-    then it is an ``unadjusted_split`` if its step has a split's ratio, and else a ``large_move``.
-    Other bars are ``ordinary``.
+    after it don't keep its level. So are all bars between a leap and one that undoes it, however
+    many. Otherwise it is ``unconfirmed`` until three more bars have come; then it is an
+    ``unadjusted_split`` if its step has a split's ratio, and else a ``large_move``. Other bars are
+    ``ordinary``.
     """
     home_sectors = aggregate(sector_members(stocks), SYMBOL, sector_id="min(sector_id)")
-    measured = materialized(_measured(bars).join(home_sectors, "symbol", "left"))
+    stepped = materialized(_stepped(bars).join(home_sectors, "symbol", "left"))
     sector_moves = aggregate(
-        measured.where("sector_id IS NOT NULL AND step IS NOT NULL"),
+        stepped.where("sector_id IS NOT NULL AND step IS NOT NULL"),
         ["date", "sector_id"],
         sector_move=f"if(count(*) >= {MIN_MEMBERS}, percentile_approx(step, 0.5, 100), 0)",
     )
+    in_context = stepped.join(sector_moves, ["date", "sector_id"], "left")
+    measured = materialized(_measured(_with_displacement(in_context)))
     compared = extend(
-        measured.join(_typical_sizes(measured), "symbol").join(
-            sector_moves, ["date", "sector_id"], "left"
-        ),
-        jump_multiple="least(abs(jump), abs(jump - sector_move)) / typical_jump",
+        measured.join(_typical_sizes(measured), "symbol"),
+        jump_multiple=f"""if(displacement IS NULL,
+            least(abs(jump), abs(jump - sector_move)) / typical_jump,
+            greatest(abs(displacement) / typical_jump, {SUSPECT_MULTIPLE}))""",
         spread_multiple="spread / typical_spread",
     )
     worst = "greatest(jump_multiple, spread_multiple, 0)"
@@ -68,6 +75,7 @@ def anomaly_scores(bars: DataFrame, stocks: DataFrame) -> DataFrame:
         f"if(impossible, 1D, {worst} / ({worst} + {SUSPECT_MULTIPLE})) AS score",
         f"""CASE
             WHEN impossible OR spread_multiple >= {SUSPECT_MULTIPLE} THEN 'bad_print'
+            WHEN displacement IS NOT NULL THEN 'bad_print'
             WHEN {worst} < {SUSPECT_MULTIPLE} THEN 'ordinary'
             WHEN abs(from_after) > abs(jump) / 2 THEN 'bad_print'
             WHEN NOT has_sequel THEN 'unconfirmed'
@@ -78,14 +86,62 @@ def anomaly_scores(bars: DataFrame, stocks: DataFrame) -> DataFrame:
     )
 
 
+def _stepped(bars: DataFrame) -> DataFrame:
+    logs = ", ".join(f"ln({price})" for price in PRICES)
+    priced = bars.selectExpr(
+        "symbol",
+        "date",
+        "bar_id",
+        f"coalesce({logs}) AS level",
+        f"coalesce({logs}) IS NULL AS unpriced",
+        f"greatest({logs}) - least({logs}) AS spread",
+        f"least({', '.join(PRICES)}) <= 0 AS impossible",
+    )
+    return extend(priced, step=f"level - lag(level) {over(_PRICED)}")
+
+
+def _with_displacement(bars: DataFrame) -> DataFrame:
+    """Add how far a bar is off its true level, if it lies between a leap and one that undoes it.
+
+    Where several leaps in a row undo each other, the price alternates between two levels, and the
+    one with fewer bars is the wrong one.
+    """
+    window, chain = over(_PRICED), [*_PRICED, "chain"]
+
+    def undoes(later: str, earlier: str) -> str:
+        return f"(abs({later} + {earlier}) < {UNDONE_SHARE} * abs({earlier}))"
+
+    typical = f"percentile_approx(nullif(abs(step), 0), 0.5, 100) {across(_PRICED)}"
+    least = f"greatest({MIN_LEAP}, {SUSPECT_MULTIPLE} * {typical})"
+    leaping = extend(
+        bars,
+        leap=f"if(least(abs(step), abs(step - sector_move)) >= {least}, step, NULL)",
+        position=f"row_number() {window}",
+    )
+    last_leap = f"lag(leap) IGNORE NULLS {window}"
+    last_position = f"lag(if(leap IS NULL, NULL, position)) IGNORE NULLS {window}"
+    framed = extend(
+        leaping,
+        opening=f"coalesce(leap, {last_leap})",
+        closing=f"lead(leap) IGNORE NULLS {window}",
+        starts_chain=f"leap IS NOT NULL AND {undoes('leap', last_leap)} IS NOT TRUE",
+        n_before=f"position - coalesce({last_position}, 1)",
+    )
+    chained = extend(framed, chain=f"count_if(starts_chain) {so_far(_PRICED)}")
+    sided = extend(chained, is_away=f"count(leap) {so_far(chain)} % 2 = 1")
+    mostly_home = f"sum(if(is_away, -1, 1) + if(starts_chain, n_before, 0)) {across(chain)} >= 0"
+    is_displaced = f"{undoes('closing', 'opening')} AND is_away = ({mostly_home})"
+    displacement = f"if({is_displaced}, (opening - closing) / 2, NULL) AS displacement"
+    return sided.selectExpr(*bars.columns, displacement)
+
+
 def _measured(bars: DataFrame) -> DataFrame:
     """A bar jumps if it leaves the level before it, and either starts a new one or stands alone.
 
     So neither the bar after a spike nor those after a split do. Near the ends of a history, only
-    the side with enough bars counts.
+    the side with enough bars counts. Displaced bars are first put back, so they blame no neighbour.
     """
-    prices, window = ", ".join(PRICES), over([*SYMBOL, "level IS NULL"])
-    logs = ", ".join(f"ln({price})" for price in PRICES)
+    window = over(_PRICED)
 
     def levels(shift: str) -> str:
         shifted = (f"{shift}(level, {n + 1}) {window}" for n in range(NEIGHBOURS))
@@ -95,7 +151,8 @@ def _measured(bars: DataFrame) -> DataFrame:
         middles = (f"get(sort_array({side}), int((size({side}) - {odd}) div 2))" for odd in (0, 1))
         return f"level - ({' + '.join(middles)}) / 2"
 
-    priced = extend(bars, level=f"coalesce({logs})")
+    restored = "level - coalesce(displacement, 0) AS level"
+    priced = bars.selectExpr("* EXCEPT (level, step)", restored)
     around = extend(priced, before=levels("lag"), after=levels("lead"))
     compared = extend(
         around,
@@ -106,18 +163,13 @@ def _measured(bars: DataFrame) -> DataFrame:
         has_sequel=f"size(after) >= {MIN_NEIGHBOURS}",
     )
     return compared.selectExpr(
-        "symbol",
-        "date",
-        "bar_id",
+        *bars.columns,
         f"""CASE WHEN has_past AND has_sequel THEN
                 signum(from_before) * least(abs(from_before), greatest(abs(step), abs(from_after)))
             WHEN has_past THEN from_before WHEN has_sequel THEN from_after
             ELSE {from_median("concat(before, array(level), after)")} END AS jump""",
-        "step",
         "from_after",
         "has_sequel",
-        f"greatest({logs}) - least({logs}) AS spread",
-        f"least({prices}) <= 0 AS impossible",
     )
 
 

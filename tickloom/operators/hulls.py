@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from tickloom.errors import ConvergenceError
 from tickloom.folders import materialized, scratch_tables
 from tickloom.functions.clauses import extend
 from tickloom.functions.numbers import double
@@ -16,6 +17,7 @@ from tickloom.operators.joins import broadcast_if_few
 from tickloom.operators.latest import top_rows
 
 ENTRANTS_PER_PASS = 500
+MAX_PASSES = 200
 MAX_BROADCAST_GROUPS = 5000
 
 # A mix x is final when no member's dot product with it is below SLACK * |x|^2 - NOISE.
@@ -26,6 +28,7 @@ def shortest_mixes(members: DataFrame, entrants: int = ENTRANTS_PER_PASS) -> Dat
     """group_id, name, weight and the mix's ``length`` for the members with a positive weight.
 
     ``members`` has a bigint group_id, a string name and a ``vector``, and is read once per pass.
+    Where rounding keeps a mix from becoming optimal, the job fails with a ``ConvergenceError``.
     """
     identity = ["group_id", "name", "vector"]
     schema = (
@@ -35,7 +38,7 @@ def shortest_mixes(members: DataFrame, entrants: int = ENTRANTS_PER_PASS) -> Dat
     with scratch_tables() as stored:
         hopeful = extend(members, product=_dot("vector", "vector"))
         mixes = members.sparkSession.createDataFrame([], schema)
-        while True:
+        for _ in range(MAX_PASSES):
             best = top_rows(hopeful, ["group_id"], "product, name", entrants)
             entering = stored(best.select(identity))
             if entering.isEmpty():
@@ -50,6 +53,7 @@ def shortest_mixes(members: DataFrame, entrants: int = ENTRANTS_PER_PASS) -> Dat
                 .where(f"product < {double(SLACK)} * length * length - {double(NOISE)}")
                 .join(mixes, ["group_id", "name"], "left_anti")
             )
+    raise ConvergenceError(f"some mixes could still be shortened after {MAX_PASSES} passes")
 
 
 def _dot(one: str, other: str) -> str:
@@ -61,29 +65,39 @@ def _solved(group: pd.DataFrame) -> pd.DataFrame:
     """The members with a weight in the shortest mix. The first of them carries the mix itself."""
     group = group.sort_values("name")
     vectors = np.stack(group["vector"])
-    active, weights = _nearest_point(vectors @ vectors.T)
+    active, weights = _nearest_point(vectors)
     mix = weights @ vectors[active]
     carried = [mix, *[None] * (len(active) - 1)]
     return group.iloc[active].assign(weight=weights, length=np.linalg.norm(mix), mix=carried)
 
 
-def _nearest_point(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors in use and their weights, from the matrix of dot products."""
-    active, weights = np.array([products.diagonal().argmin()]), np.ones(1)
-    scale, square = products.diagonal().min(), np.inf
-    while True:
-        slopes = weights @ products[active]
-        before, square = square, weights @ slopes[active]
-        if square >= before or slopes.min() >= (1 - 1e-9) * square - NOISE / 10:
+def _nearest_point(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors in use and their weights. It never returns a mix that another would improve."""
+    lengths = np.linalg.norm(vectors, axis=1)
+    active, weights = np.array([lengths.argmin()]), np.ones(1)
+    for _ in range(20 * len(vectors)):
+        mix = weights @ vectors[active]
+        shortfalls = (1 - 1e-6) * (mix @ mix) - NOISE / 10 - vectors @ mix
+        shortfalls[active] = 0
+        if shortfalls.max() <= 0:
             return active, weights
-        active, weights = np.append(active, slopes.argmin()), np.append(weights, 0)
-        while True:
-            target = np.linalg.solve(products[np.ix_(active, active)] + scale, np.ones(len(active)))
-            target /= target.sum()
-            if (target > 0).all():
-                weights = target
-                break
+        active, weights = np.append(active, (shortfalls / lengths).argmax()), np.append(weights, 0)
+        while ((target := _nearest_in_plane(vectors[active], lengths[active])) <= 0).any():
             room = np.divide(weights, weights - target, np.ones(len(active)), where=target < 0)
             weights = weights + room.min() * (target - weights)
             weights[(target <= 0) & (room == room.min())] = 0
             active, weights = active[weights > 0], weights[weights > 0]
+        weights = target
+    raise ConvergenceError("rounding keeps the solver from shortening a mix that isn't optimal")
+
+
+def _nearest_in_plane(vectors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The weights of any sign, summing to 1, that give the shortest mix.
+
+    This is a least-squares problem on columns of equal length. Going through their dot products
+    would square its condition, and one huge entry would then drown all the others.
+    """
+    lifted = np.vstack([vectors.T, np.full(len(vectors), lengths.min())])
+    aim = np.append(np.zeros(vectors.shape[1]), 1)
+    weights = np.linalg.lstsq(lifted / lengths, aim, rcond=1e-15)[0] / lengths
+    return weights / weights.sum()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tickloom.dates import RunDates
 from tickloom.features.indicators import HORIZONS, STOCHASTIC_BARS
 from tickloom.functions.calendar import date_literal, weekdays_between
-from tickloom.functions.clauses import aggregate, extend, over, so_far
+from tickloom.functions.clauses import across, aggregate, extend, over, so_far
 from tickloom.operators.groups import MAX_GROUP_ROWS, Groups, crowded_keys, per_group
 from tickloom.operators.joins import hot_key_lookup
 from tickloom.operators.keys import violations
@@ -118,9 +118,9 @@ def rescaled_histories(
     two-for-one split. Rounded prices scatter the ratios, so those that follow each other within
     ``tolerance``, as a logarithm, are one stretch, and ``factor`` is their median.
 
-    n_exceptions counts the bars within the stretch that were not restated by that factor, and
-    n_stale_before the earlier bars that were not restated at all. Any of them may still be on the
-    old scale, and would then show as a huge return.
+    n_bars counts those within ``tolerance`` of the factor itself, so a ratio that merely drifts
+    has few. n_exceptions counts the stretch's other bars, and n_stale_before the earlier ones that
+    were not restated at all. Any of them may be on another scale, and would show as a huge return.
     """
     order = f"struct({', '.join(DELIVERY_ORDER)})"
     ratio = f"try_divide(min_by(open_price, {order}), max_by(open_price, {order}))"
@@ -134,14 +134,15 @@ def rescaled_histories(
         numbered.where(f"abs(ln(ratio)) > {tolerance}"),
         is_apart=f"ln(ratio / lag(ratio) {over(SYMBOL, by_ratio)}) > {tolerance}",
     )
+    chained = extend(restated, stretch=f"count_if(is_apart) {so_far(SYMBOL, by_ratio)}")
+    n_agreeing = f"count_if(abs(ln(ratio / factor)) <= {tolerance})"
     stretches = aggregate(
-        extend(restated, stretch=f"count_if(is_apart) {so_far(SYMBOL, by_ratio)}"),
-        ["symbol", "stretch"],
-        factor="median(ratio)",
+        extend(chained, factor=f"median(ratio) {across(['symbol', 'stretch'])}"),
+        ["symbol", "stretch", "factor"],
         first_date="min(date)",
         last_date="max(date)",
-        n_bars="count(*)",
-        n_exceptions="max(position) - min(position) + 1 - count(*)",
+        n_bars=n_agreeing,
+        n_exceptions=f"max(position) - min(position) + 1 - {n_agreeing}",
         n_stale_before="min(n_stale)",
     )
     return stretches.where(f"n_bars >= {min_bars}").drop("stretch")

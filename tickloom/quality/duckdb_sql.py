@@ -99,10 +99,11 @@ SELECT *,
         WHERE symbol = stretches.symbol AND date BETWEEN first_date AND last_date) AS n_exceptions,
        (SELECT count(*) FROM ratios WHERE symbol = stretches.symbol
           AND date < first_date AND abs(shift) <= 0.02) AS n_stale_before
-FROM (SELECT restated.symbol, median(ratio) AS factor, min(date) AS first_date,
-             max(date) AS last_date, count(*) AS n_bars
-      FROM restated ASOF JOIN floors ON floors.symbol = restated.symbol AND shift >= lowest
-      GROUP BY restated.symbol, lowest HAVING n_bars >= 20) AS stretches
+FROM (SELECT symbol, factor, min(date) AS first_date, max(date) AS last_date,
+             count(*) FILTER (abs(shift - ln(factor)) <= 0.02) AS n_bars
+      FROM (SELECT restated.*, median(ratio) OVER (PARTITION BY restated.symbol, lowest) AS factor
+            FROM restated ASOF JOIN floors ON floors.symbol = restated.symbol AND shift >= lowest)
+      GROUP BY symbol, factor HAVING n_bars >= 20) AS stretches
 """
 
 MACRO_SERIES_COVERAGE = f"""
