@@ -10,6 +10,8 @@ EAGER_QUERIES = """
     correlation_clusters market_factor similar_symbols similar_price_patterns direction_model
     volatility_forecast walk_forward_returns symbol_segments market_regimes bar_anomaly_scores
     catch_up_nightly_tables minimum_variance_portfolios feature_correlations indicator_backtest
+    resume_price_facts read_facts_by_sql stored_bar_indicators split_adjusted_bars feature_drift
+    refetched_symbol_bars simulated_portfolio_losses
 """.split()
 
 

@@ -301,3 +301,68 @@ FROM (SELECT attribute_id, horizon, quintile, month_start, count(weight) AS n_sy
       LEFT JOIN ({MONTHLY_BARS}) USING (symbol, month_start)
       GROUP BY ALL HAVING n_symbols > 0)
 """
+
+TRADE_EXITS = f"""
+WITH opens AS MATERIALIZED (
+    SELECT symbol, date, open_price, row_number() OVER (PARTITION BY symbol ORDER BY date) AS n
+    FROM ({CURRENT_BARS}) WHERE open_price > 0),
+entries AS MATERIALIZED (
+    SELECT opens.*, value, unnest([5, 20, 60, 250]) AS h
+    FROM opens JOIN ({VOLATILITY}) USING (symbol, date) WHERE horizon = 20 AND value > 1e-6),
+exits AS (
+    SELECT entries.symbol, entries.date, h, later.date AS exit_date,
+           (later.n - entries.n)::INT AS bars_held, later.open_price / entries.open_price AS ratio,
+           CASE WHEN ln(ratio) >= value * sqrt(h) THEN 'target'
+                WHEN ln(ratio) <= -value * sqrt(h) THEN 'stop'
+                WHEN bars_held = h THEN 'expired' END AS ending
+    FROM entries JOIN opens AS later
+    ON later.symbol = entries.symbol AND later.n > entries.n AND later.n <= entries.n + h
+    WHERE ending IS NOT NULL
+    QUALIFY bars_held = min(bars_held) OVER (PARTITION BY entries.symbol, entries.date, h))
+SELECT symbol, date, h AS horizon, coalesce(ending, 'pending') AS outcome, exit_date, bars_held,
+       ratio - 1 AS trade_return
+FROM entries LEFT JOIN exits USING (symbol, date, h)
+"""
+
+SEASONALLY_ADJUSTED_INFLATION = f"""
+WITH months AS MATERIALIZED (
+    SELECT series_id, date_trunc('month', date)::DATE AS month_start, arg_max(value, date) AS value
+    FROM ({MACRO_OBSERVATIONS}) JOIN macro_series USING (series_id)
+    WHERE indicator_kind = 'inflation' AND value > 0 GROUP BY 1, 2),
+trends AS MATERIALIZED (
+    SELECT series_id, month_start, value,
+           CASE WHEN count(*) = 13 THEN sum(if(apart = 6, 0.5, 1) * near) / 12 END AS trend
+    FROM (SELECT own.*, other.value AS near,
+                 abs(date_diff('month', own.month_start, other.month_start)) AS apart
+          FROM months AS own JOIN months AS other USING (series_id))
+    WHERE apart <= 6 GROUP BY 1, 2, 3),
+factors AS (
+    SELECT series_id, season,
+           CASE WHEN count(lift) OVER whole = 12 THEN lift / avg(lift) OVER whole END
+               AS seasonal_factor
+    FROM (SELECT series_id, month(month_start) AS season, avg(value / trend) AS lift
+          FROM trends GROUP BY 1, 2)
+    WINDOW whole AS (PARTITION BY series_id)),
+levels AS MATERIALIZED (
+    SELECT trends.*, seasonal_factor, value / seasonal_factor AS adjusted
+    FROM trends JOIN factors USING (series_id) WHERE season = month(month_start))
+SELECT own.*, own.adjusted / previous.adjusted AS monthly_inflation
+FROM levels AS own LEFT JOIN levels AS previous
+ON previous.series_id = own.series_id AND previous.month_start + INTERVAL 1 MONTH = own.month_start
+"""
+
+EXACT_DRIFT = f"""
+WITH counted AS (
+    SELECT attribute_id, horizon, round(value, 6) AS threshold,
+           (date_trunc('month', date) + to_months(ahead::INT))::DATE AS month_start,
+           count(*) FILTER (ahead = 0) AS own, count(*) FILTER (ahead > 0) AS base
+    FROM ({PRICE_FACTS}), range(13) AS months (ahead) WHERE isfinite(value) GROUP BY 1, 2, 3, 4)
+SELECT attribute_id, horizon, month_start, sum(own)::BIGINT AS n_current,
+       sum(base)::BIGINT AS n_baseline, max(abs(gap)) AS distance
+FROM (SELECT *, sum(own) OVER below / sum(own) OVER whole
+                - sum(base) OVER below / sum(base) OVER whole AS gap
+      FROM counted
+      WINDOW whole AS (PARTITION BY attribute_id, horizon, month_start),
+             below AS (PARTITION BY attribute_id, horizon, month_start ORDER BY threshold))
+GROUP BY 1, 2, 3 HAVING n_current > 0 AND n_baseline > 0
+"""

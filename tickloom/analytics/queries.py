@@ -4,17 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.analytics import (
     backtests,
+    drift,
     economy,
     market,
     releases,
     risk,
+    scenarios,
+    seasons,
     sectors,
     signals,
     similarity,
+    trades,
 )
 from tickloom.dates import DEFAULT_DATES, RunDates
 from tickloom.features.macro import NATIONAL_PRICE_INDEX, current_macro_facts
-from tickloom.features.price_facts import feature_matrix, loadable, price_facts
+from tickloom.features.price_facts import feature_codes, feature_matrix, loadable, price_facts
 from tickloom.features.prices import last_year_returns
 from tickloom.features.queries import daily_returns, macro_levels
 from tickloom.schemas import (
@@ -89,6 +93,37 @@ def minimum_variance_portfolios(
     return risk.minimum_variance_portfolios(_last_year(spark, folder, dates), stocks, dates)
 
 
+def simulated_portfolio_losses(
+    spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DATES
+) -> DataFrame:
+    """What each sector's stocks can lose in a week, month or quarter of last year's days."""
+    stocks = Inputs(spark, folder).read(STOCKS)
+    return scenarios.simulated_losses(_last_year(spark, folder, dates), stocks)
+
+
+def feature_drift(spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DATES) -> DataFrame:
+    """How far each month's values of each price feature lie from those of the year before."""
+    inputs = Inputs(spark, folder)
+    listed = loadable(inputs.listings(), inputs.read(PRICE_BARS), dates)
+    matrix = feature_matrix(inputs.bars(dates), listed, dates)
+    return drift.feature_drift(matrix, feature_codes(), listed.count())
+
+
+def trade_exits(spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DATES) -> DataFrame:
+    """For a purchase at every open: whether its target, its stop or its time limit comes first."""
+    return trades.trade_exits(Inputs(spark, folder).bars(dates), dates)
+
+
+def seasonally_adjusted_inflation(
+    spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DATES
+) -> DataFrame:
+    """Every catalogued price index without its seasonal pattern, and its month-on-month rise."""
+    inputs = Inputs(spark, folder)
+    indexes = inputs.read(MACRO_SERIES).where("indicator_kind = 'inflation'")
+    observations = inputs.observations(dates).join(indexes, "series_id", "left_semi")
+    return seasons.seasonally_adjusted(observations)
+
+
 def market_breadth(spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DATES) -> DataFrame:
     """Daily counts of rising and falling stocks, with the running advance-decline line."""
     inputs = Inputs(spark, folder)
