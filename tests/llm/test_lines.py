@@ -9,8 +9,9 @@ import pytest
 import regex
 
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents, edited, groups_of, prose, words
-from tickloom.llm import lines
+from tickloom.llm import line_links
 from tickloom.llm.lines import drop_repeated_lines, keep_new_lines
+from tickloom.llm.word_edits import are_similar
 
 VARIANTS = [edited(prose(1, 80), seed, seed % 3) for seed in range(60)]
 # The same words in other orders aren't similar by edits.
@@ -76,10 +77,9 @@ def removed_from(spark, *texts: list[str]) -> list[int]:
     return [row.n_removed for row in sorted(drop_repeated_lines(docs).drop("text").collect())]
 
 
-@pytest.mark.parametrize("max_bucket, max_strays", [(128, 32), (1, 32), (1, 0)])
-def test_one_occurrence_of_each_connected_group_stays(spark, monkeypatch, max_bucket, max_strays):
-    monkeypatch.setattr(lines, "MAX_BUCKET", max_bucket)
-    monkeypatch.setattr(lines, "MAX_STRAYS", max_strays)
+@pytest.mark.parametrize("max_strays", [10**6, 0])
+def test_one_occurrence_of_each_connected_group_stays(spark, monkeypatch, max_strays):
+    monkeypatch.setattr(line_links, "MAX_STRAYS", max_strays)
     found = drop_repeated_lines(documents(spark, ROWS), 0.8)
     expected = brute_force(ROWS)
     assert bag(found.select("doc_id", "text", "n_lines", "n_removed")) == bag(expected)
@@ -109,13 +109,13 @@ def test_lines_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch,
     just_similar = [line[:16] + words(1000 + n, 4) for n, line in enumerate(filled[:20])]
     just_not = [line[:15] + words(2000 + n, 5) for n, line in enumerate(filled[20:40])]
     texts = ["\n".join(map(" ".join, part)) for part in (filled, just_similar, just_not)]
-    verified, n_compared = lines._verified, []
+    verified, n_compared = line_links._verified, []
 
     def counting(pairs, *others):
-        n_compared.append(pairs.count())
+        n_compared.append(pairs.distinct().count())
         return verified(pairs, *others)
 
-    monkeypatch.setattr(lines, "_verified", counting)
+    monkeypatch.setattr(line_links, "_verified", counting)
     found = drop_repeated_lines(documents(spark, [*enumerate(texts)] * 3))
     assert bag(found.select("doc_id", "n_removed")) == bag([(0, 0), (1, 20), (2, 0)] * 3)
     assert sum(n_compared) < 2 * len(filled)
@@ -156,3 +156,33 @@ def test_an_inserted_word_never_hides_a_very_long_line(spark):
     line = words(0, 99_999)
     longer = [*line[:70_000], "new0", *line[70_000:]]
     assert removed_from(spark, [" ".join(line)], [" ".join(longer)]) == [0, 1]
+
+
+def test_lines_are_told_apart_by_their_words_and_ties_keep_one(spark):
+    # The first two numbers agree in 20 bits of their hashes.
+    totals = [(n, f"invoice total is {total}") for n, total in enumerate([4148, 5723, 17])]
+    tied = [(7, "one id\nshared line"), (7, "shared line\ntwo texts")]
+    found = drop_repeated_lines(documents(spark, totals + tied)).select("doc_id", "n_removed")
+    assert bag(found) == bag([(0, 0), (1, 0), (2, 0), (7, 0), (7, 1)])
+
+
+def test_every_shortcut_of_the_verification_gives_the_exact_answer(spark):
+    random, pairs = Random(1), []
+    for seed in range(150):
+        vocabulary = words(seed, random.choice([3, 500]))
+        line = random.choices(vocabulary, k=random.choice([1, 5, 63, 64, 200]))
+        n_edits = random.randint(0, len(line) // 3)
+        pairs.append((line, mutated(line, n_edits, vocabulary, random)))
+    table = spark.createDataFrame(pairs, "one array<string>, other array<string>").coalesce(1)
+    found = table.selectExpr(are_similar("one", "other", Fraction(4, 5))).collect()
+    expected = [5 * edit_distance(*pair) <= max(map(len, pair)) for pair in pairs]
+    assert [similar for (similar,) in found] == expected and 10 < sum(expected) < 140
+
+
+def test_a_replaced_word_leaves_a_block_of_the_simhash_alone(spark):
+    texts = [text for n in range(1, 40) for text in (prose(n, 90), edited(prose(n, 90), n, 1))]
+    docs = documents(spark, [*enumerate(texts)])
+    lines = docs.selectExpr("struct(doc_id) AS line", "text AS form")
+    members = line_links._simhash_groups(lines).groupBy("group").agg({"line": "collect_list"})
+    met = {tuple(sorted(line.doc_id for line in row[1])) for row in members.collect()}
+    assert {ids for ids in met if len(ids) > 1} == {(n, n + 1) for n in range(0, len(texts), 2)}

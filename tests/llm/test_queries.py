@@ -98,5 +98,17 @@ def test_a_near_copy_leaves_no_remnant_in_the_pipeline(spark, tmp_path):
     assert sorted(row.doc_id for row in found) == list(range(10))
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
+def test_a_filter_passes_odd_rows_and_extra_columns_through(spark, tmp_path, name, stage):
+    rows = [*ODD_ROWS, (1, "twice é\ntwice é")]
+    folder = write_corpus(spark, tmp_path, rows, [], [])
+    docs = read_table(spark, folder, "documents")
+    kept, expected = stage(spark, docs, folder), docs.collect()
+    if name == "line_dedup":
+        expected = [(1, "twice é", *row[2:-1], 7) if row.doc_id == 1 else row for row in expected]
+    assert kept.dtypes == docs.dtypes
+    assert bag(kept) == bag(set(expected) if name == "near_duplicates" else expected)
+
+
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).collect() == []

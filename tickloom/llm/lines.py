@@ -2,50 +2,26 @@
 
 A line is normalised to its lower-cased runs of letters and digits, and equal lines are one node
 from the start. Two lines are linked if their edit distance, counted in words, is small enough.
-
-The candidates come from a prefix filter that loses no link (Xiao, Wang and Lin, "Ed-Join", 2008).
-An edit breaks at most two of a line's pairs of adjacent words. Each line takes its rarest pairs as
-keys, more of them than the allowed edits can break. All lines rank the pairs alike, so the rarest
-pair that survives between two similar lines is a key of both, at about the same position.
+``line_links`` finds those links, and this module keeps the first line of all that they connect.
 """
 
-import math
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.folders import Storing, materialized, scratch_tables
-from tickloom.functions.clauses import across, aggregate, extend, over, struct
+from tickloom.functions.clauses import aggregate, extend
 from tickloom.llm.corpus import ROW_KEY, is_same_row
+from tickloom.llm.line_links import line_links
 from tickloom.operators.components import connected_components
-from tickloom.operators.joins import (
-    broadcast_if_few,
-    fan_out_join,
-    salted_lookup,
-    with_group_values,
-)
+from tickloom.operators.joins import MAX_BROADCAST_KEYS, broadcast_if_few
 from tickloom.operators.reshape import extend_once
 
 MIN_SIMILARITY = 0.8
 
-# So many lines with one key meet pair by pair. More are first compared with a leader.
-MAX_BUCKET = 128
-
-# So many lines that don't match their leader may meet their whole bucket. More meet by rare words.
-MAX_STRAYS = 32
-
-# Edit distance takes quadratic time, so longer lines are first compared in stretches of this size.
-STRETCH_WORDS = 1000
-
-# The hashes of a line's words. Naming a to z first spares most characters a Unicode lookup.
-_WORDS = r"""transform(
-    regexp_extract_all(lower(line), '[a-z\\p{L}\\p{N}\\p{M}]+', 0), word -> xxhash64(word))"""
-
-# A word is hashed to a letter. Two letters, their rarity and their position fit one sortable long.
-_LETTER_BITS, _POSITION_BITS, _MAX_WEIGHT = 20, 16, 63
-
-# Words are counted in so many slots. The counts only order the keys; any order finds every link.
-_SLOTS = 1 << 16
+# A line's words, joined by spaces. Naming a to z first spares most characters a Unicode lookup.
+_FORM = r"array_join(regexp_extract_all(lower(line), '[a-z\\p{L}\\p{N}\\p{M}]+', 0), ' ')"
 
 
 def drop_repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -79,12 +55,13 @@ def keep_new_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> D
 def _find_removals(docs: DataFrame, min_similarity: float) -> DataFrame:
     if not 0 < min_similarity <= 1:
         raise ValueError("the similarity must be in (0, 1]")
+    similarity = Fraction(min_similarity).limit_denominator(10_000)
     with scratch_tables() as stored:
-        occurrences = stored(_lettered(_lines(docs)))
+        occurrences = stored(_normalised(_lines(docs)))
         first = "min(struct(doc_id, row_key, line_number))"
         lines = stored(aggregate(occurrences, ["node"], first=first, n_copies="count(*)"))
         forms = _distinct_forms(occurrences, lines, stored)
-        roots = connected_components(_links(forms, min_similarity, stored), sql_only=True)
+        roots = connected_components(line_links(forms, similarity, stored), sql_only=True)
         return materialized(_removals(occurrences, _first_occurrences(lines, roots)))
 
 
@@ -94,214 +71,18 @@ def _lines(docs: DataFrame) -> DataFrame:
     return keyed.selectExpr("doc_id", "row_key", numbered)
 
 
-def _lettered(lines: DataFrame) -> DataFrame:
-    """Each line that has words: the hash of its normal form as ``node``, and a letter per word."""
-    worded = extend_once(lines, words=_WORDS).where("size(words) > 0")
-    letters = f"transform(words, word -> int(word & {(1 << _LETTER_BITS) - 1})) AS letters"
-    return worded.selectExpr("doc_id", "row_key", "line_number", "xxhash64(words) AS node", letters)
+def _normalised(lines: DataFrame) -> DataFrame:
+    """Each line that has words, with its normal ``form`` and the hash of that as ``node``."""
+    worded = extend_once(lines, form=_FORM).where("form != ''")
+    return extend(worded.drop("line"), node="xxhash64(form)")
 
 
 def _distinct_forms(occurrences: DataFrame, lines: DataFrame, stored: Storing) -> DataFrame:
-    """node and letters, once for each node. Only the lines that repeat need to be grouped."""
+    """node, form and n_copies, once for each node. Only lines that repeat need to be grouped."""
     repeated = broadcast_if_few(stored(lines.where("n_copies > 1").select("node")))
-    forms = occurrences.select("node", "letters")
-    once = stored(forms.join(repeated, "node", "left_semi").distinct())
-    return forms.join(repeated, "node", "left_anti").union(once)
-
-
-def _allowed_edits(n_words: str, similarity: float) -> str:
-    return f"int(floor((1 - {similarity}) * {n_words}))"
-
-
-def _key_words(similarity: float) -> int:
-    """The words in a key. Lines that are less than half alike may have no pair in common."""
-    return 2 if similarity >= 0.5 else 1
-
-
-def _spare_keys(n_words: str) -> str:
-    """Keys beyond the necessary ones. Similar lines share as many more, and chance ones don't."""
-    return f"int(least({n_words} div 16, 2))"
-
-
-def _weights(forms: DataFrame) -> str:
-    """A constant array that says how common each slot's words are, on a logarithmic scale."""
-    letters = forms.selectExpr("explode(letters) AS letter")
-    counts = dict(letters.groupBy(F.expr(f"letter & {_SLOTS - 1}")).count().collect())
-    # Letter 0 also stands for the ends, which every line has.
-    counts[0] = max(counts.values(), default=1)
-    scale = _MAX_WEIGHT / math.log1p(counts[0])
-    weights = ",".join(str(int(scale * math.log1p(counts.get(slot, 0)))) for slot in range(_SLOTS))
-    return f"CAST(split('{weights}', ',') AS array<bigint>)"
-
-
-def _keys(forms: DataFrame, similarity: float) -> DataFrame:
-    """key and line, for each line's rarest pairs of words; its two ends count as words too.
-
-    A key that a line has repeatedly comes once, without a position. Positions too great for their
-    bits become equal, which can only let more lines meet.
-    """
-    width, weights, far = _key_words(similarity), _weights(forms), (1 << _POSITION_BITS) - 1
-    padded = "concat(letters, array(0))" if width == 2 else "letters"
-    before = "coalesce(get(letters, i - 1), 0)" if width == 2 else "0"
-    weight = " + ".join(f"{weights}[{letter} & {_SLOTS - 1}]" for letter in (before, "letter"))
-    # An array that can't hold nulls is sorted without boxing.
-    grams = f"""transform({padded}, (letter, i) -> coalesce(
-        shiftleft({weight}, {2 * _LETTER_BITS + _POSITION_BITS})
-        | shiftleft(bigint({before}), {_LETTER_BITS + _POSITION_BITS})
-        | shiftleft(bigint(letter), {_POSITION_BITS}) | least(i, {far}), 0L))"""
-    n_keys = f"{_allowed_edits(f'{width} * n_words', similarity)} + 1 + {_spare_keys('n_words')}"
-    # A line that can't afford even one added word is similar only to itself.
-    editable = extend(forms, n_words="size(letters)").where(
-        f"{_allowed_edits('(n_words + 1)', similarity)} > 0"
-    )
-    ranked = extend_once(editable, grams=f"slice(sort_array({grams}), 1, {n_keys})")
-
-    def same_key(other: str) -> str:
-        return f"shiftright(get(grams, {other}) ^ gram, {_POSITION_BITS}) <=> 0"
-
-    position = f"if({same_key('i + 1')}, NULL, int(gram & {far})) AS position"
-    return (
-        ranked.selectExpr("node", "n_words", "grams", "posexplode(grams) AS (i, gram)")
-        .where(f"NOT ({same_key('i - 1')})")
-        .selectExpr(
-            f"shiftright(gram, {_POSITION_BITS}) & {(1 << 2 * _LETTER_BITS) - 1} AS key",
-            "node",
-            "n_words",
-            position,
-        )
-    )
-
-
-def _is_plausible(other: str) -> str:
-    """Whether the allowed edits can even out the words before and after the key of two lines."""
-    surplus = f"line.n_words - {other}.n_words"
-    shift = f"coalesce(line.position - {other}.position, 0)"
-    return f"abs({shift}) + abs({surplus} - {shift}) <= greatest(line.edits, {other}.edits)"
-
-
-def _bucket_members(keys: DataFrame, similarity: float) -> DataFrame:
-    """All lines of the large buckets, and those of the small ones that have plausible fellows."""
-    fields = {name: name for name in ("node", "n_words", "position")}
-    line = struct(fields | {"edits": _allowed_edits("n_words", similarity)})
-    counted = extend(keys, n_lines=f"count(*) {across(['key'])}").where("n_lines > 1")
-    listed = extend(
-        counted.selectExpr("key", "n_lines", f"{line} AS line"),
-        bucket=f"collect_list(if(n_lines <= {MAX_BUCKET}, line, NULL)) {across(['key'])}",
-    )
-    fellows = f"filter(bucket, fellow -> fellow.node < line.node AND {_is_plausible('fellow')})"
-    members = extend_once(listed, fellows=fellows).drop("bucket")
-    return members.where(f"n_lines > {MAX_BUCKET} OR size(fellows) > 0")
-
-
-def _links(forms: DataFrame, similarity: float, stored: Storing) -> DataFrame:
-    """Verified links that connect the same lines as all similar pairs would."""
-    members = stored(_bucket_members(_keys(forms, similarity), similarity))
-    links = _verified(_small_bucket_pairs(members, similarity), forms, similarity, stored)
-    large = members.where(f"n_lines > {MAX_BUCKET}").select("key", "line")
-    if large.isEmpty():
-        return links
-    return links.union(_large_bucket_links(large, forms, similarity, stored))
-
-
-def _small_bucket_pairs(members: DataFrame, similarity: float) -> DataFrame:
-    """node and other, for the lines that share as many keys as similar ones must.
-
-    A repeated key may stand for all of them. If one of them has a large bucket, the two lines are
-    connected there.
-    """
-    met = members.selectExpr("line", "explode(fellows) AS fellow").selectExpr(
-        "line.node",
-        "fellow.node AS other",
-        "least(line.n_words, fellow.n_words) AS shorter",
-        "greatest(line.n_words, fellow.n_words) AS longer",
-        "line.position IS NULL OR fellow.position IS NULL AS repeats",
-    )
-    pair, width = ["node", "other", "shorter", "longer"], _key_words(similarity)
-    counted = aggregate(met, pair, n_shared="count(*)", repeats="bool_or(repeats)")
-    unbroken = f"longer + {width - 1} - {width} * {_allowed_edits('longer', similarity)}"
-    enough = f"repeats OR n_shared >= least(1 + {_spare_keys('shorter')}, {unbroken})"
-    return counted.where(enough).select("node", "other")
-
-
-def _large_bucket_links(
-    members: DataFrame, forms: DataFrame, similarity: float, stored: Storing
-) -> DataFrame:
-    """Verified links that connect the same lines as all similar pairs within the buckets would.
-
-    Each line is compared with its bucket's leader. Two that both match it are connected already, so
-    only a line that doesn't is compared with the rest of the bucket. A bucket with many such strays
-    is first split by rare words, which loses no link.
-    """
-    followers = stored(
-        with_group_values(members, ["key"], "line.node", leader=("min", "line"))
-        .where("line.node != leader.node")
-        .selectExpr("key", "line", "leader", "line.node", "leader.node AS other")
-    )
-    pairs = followers.where(_is_plausible("leader")).select("node", "other")
-    led = _verified(pairs.distinct(), forms, similarity, stored)
-    strays = stored(followers.join(led, ["node", "other"], "left_anti"))
-    crowds = stored(aggregate(strays, ["key"], n="count(*)").where(f"n > {MAX_STRAYS}"))
-    if not crowds.isEmpty():
-        crowded = followers.join(broadcast_if_few(crowds), "key", "left_semi")
-        lettered = stored(crowded.join(_forms_of(crowded, forms, stored), "node"))
-        rare_keys = broadcast_if_few(stored(_rare_word_keys(lettered, similarity)))
-        narrowest = F.coalesce("rare_key", "key")
-        strays, followers = (
-            side.join(rare_keys, ["key", "node"], "left").withColumn("key", narrowest)
-            for side in (strays, followers)
-        )
-    fellows = followers.selectExpr("key", "line AS fellow")
-    met = fan_out_join(strays.select("key", "line"), fellows, "key")
-    pairs = met.where(f"line.node != fellow.node AND {_is_plausible('fellow')}").selectExpr(
-        "greatest(line.node, fellow.node) AS node", "least(line.node, fellow.node) AS other"
-    )
-    return led.union(_verified(pairs.distinct(), forms, similarity, stored))
-
-
-def _rare_word_keys(lettered: DataFrame, similarity: float) -> DataFrame:
-    """key, node and a rare_key for each of the line's words that are rarest in that bucket.
-
-    They are one more than a similar line can lack, so any two similar lines share a rare_key. Lines
-    that only fill in the same template don't.
-    """
-    words = lettered.selectExpr("key", "node", "line.n_words", "explode(letters) AS letter")
-    counted = with_group_values(words, ["key", "letter"], "node", uses=("sum", "1"))
-    ranked = extend(counted, rarity=f"row_number() {over(['key', 'node'], 'uses, letter')}")
-    rarest = ranked.where(f"rarity <= floor((1 - {similarity}) * n_words) + 1")
-    return rarest.selectExpr("key", "node", "xxhash64(key, letter) AS rare_key").distinct()
-
-
-def _forms_of(rows: DataFrame, forms: DataFrame, stored: Storing) -> DataFrame:
-    """Only the forms whose node is in ``rows``, so that the others aren't shuffled."""
-    return forms.join(broadcast_if_few(stored(rows.select("node").distinct())), "node", "left_semi")
-
-
-def _spellings(forms: DataFrame) -> DataFrame:
-    """The lines with each word as one character, hashed from about a million.
-
-    That lets ``levenshtein`` count edits of whole words.
-    """
-    codes = f"transform(letters, letter -> lpad(hex({1 << 16} + letter), 8, '0'))"
-    return forms.selectExpr("node", f"decode(unhex(array_join({codes}, '')), 'UTF-32') AS spelling")
-
-
-def _verified(pairs: DataFrame, forms: DataFrame, similarity: float, stored: Storing) -> DataFrame:
-    """Those of the distinct pairs of node and other whose edit similarity is high enough."""
-    pairs = stored(pairs)
-    ends = pairs.selectExpr("explode(array(node, other)) AS node")
-    spellings = stored(_spellings(_forms_of(ends, forms, stored)))
-    theirs = spellings.selectExpr("node AS other", "spelling AS b")
-    spelled = salted_lookup(pairs, theirs, "other", "node").join(
-        spellings.selectExpr("node", "spelling AS a"), "node"
-    )
-    longest = "greatest(length(a), length(b))"
-    allowed = _allowed_edits(longest, similarity)
-    stretches = (f"substring({side}, start, {STRETCH_WORDS})" for side in "ab")
-    at_most = f"""aggregate(sequence(1, {longest}, {STRETCH_WORDS}), 0,
-        (edits, start) -> edits + levenshtein({", ".join(stretches)}))"""
-    similar = f"""{longest} > {STRETCH_WORDS} AND {at_most} <= {allowed}
-        OR levenshtein(a, b, {allowed}) >= 0"""
-    return stored(spelled.where(similar).select("node", "other"))
+    forms = occurrences.select("node", "form")
+    once = aggregate(forms.join(repeated, "node", "left_semi"), forms.columns, n_copies="count(*)")
+    return extend(forms.join(repeated, "node", "left_anti"), n_copies="1L").union(stored(once))
 
 
 def _first_occurrences(lines: DataFrame, roots: DataFrame) -> DataFrame:
@@ -332,6 +113,8 @@ def _removals(occurrences: DataFrame, kept: DataFrame) -> DataFrame:
 def _rewritten(
     docs: DataFrame, removals: DataFrame, keep_emptied: bool = True, **added: Column
 ) -> DataFrame:
+    if (removals.selectExpr("sum(size(masks))").first()[0] or 0) <= MAX_BROADCAST_KEYS:
+        removals = F.broadcast(removals)
     text, masks = docs["text"], removals["masks"]
     kept = F.filter(
         F.split(text, "\n"),
