@@ -3,13 +3,17 @@
 All addresses, numbers and handles here are made up for the tests.
 """
 
+import math
 import re
+from collections import Counter, defaultdict
+from random import Random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose
+from tickloom.llm import personal_data as rules
 from tickloom.llm.mentions import mentions
 from tickloom.llm.personal_data import find_personal_data, redact
 
@@ -52,6 +56,37 @@ def plain_seeds(text: str) -> list[tuple]:
     ]
 
 
+def plain_discoveries(texts: list[str]) -> dict[str, float]:
+    """The pattern graph in dictionaries: each discovered value with its confidence."""
+    found = [mention for text in texts for mention in mentions(text)]
+    uses, filled = Counter(), defaultdict(list)
+    for text in texts:
+        cues = re.findall("[a-z0-9]+", text)
+        uses.update([*zip(cues), *zip(cues, cues[1:])])
+    for m in found:
+        for side, n_words in [("before", 1), ("before", 2), ("after", 2)]:
+            if len(m[side]) >= n_words:
+                filled[side, tuple(m[side][-n_words:])].append(m["value"])
+    patterns = [
+        set(values)
+        for (_, cue), values in filled.items()
+        if len(set(values)) > rules.MIN_SUPPORT and len(values) >= rules.MIN_SPECIFICITY * uses[cue]
+    ]
+    seeds, added = {m["value"]: 1 for m in found if m["kind"]}, {}
+    for _ in range(rules.STEPS):
+        trusted, doubts = added | seeds, defaultdict(list)
+        for values in patterns:
+            known = [trusted[value] for value in values & trusted.keys()]
+            confidence = sum(known) / (len(known) + rules.DOUBT * (len(values) - len(known)) + 1)
+            if len(known) >= rules.MIN_SUPPORT and confidence >= rules.MIN_CONFIDENCE:
+                for value in values - seeds.keys():
+                    doubts[value].append(1 - confidence)
+        added = {value: rules.DECAY * (1 - math.prod(own)) for value, own in doubts.items()}
+        if len(added | seeds) == len(trusted):
+            break
+    return added
+
+
 @settings(deadline=None, max_examples=1000)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))
 def test_seeds_equal_the_plain_patterns(text):
@@ -75,6 +110,32 @@ def test_specific_contexts_discover_values_step_by_step(spark, steps, distant):
     assert all(s.kind == "email" and 0.5 < s.confidence < 1 for _, s in added)
 
 
+def test_the_graph_equals_a_plain_one_and_recalls_the_planted_identifiers(spark):
+    random, texts, planted = Random(0), [], set()
+    for n in range(500):
+        cue = random.choice(["mail me", "reach us", "signed", "known as", "chapter"])
+        value = f"user_{random.randrange(120)}"
+        if cue == "chapter":
+            value = f"no_{n:04}"
+        elif cue != "known as" and random.random() < 0.5:
+            value = f"u{n}@example.org"
+        else:
+            planted.add(value)
+        texts.append(f"{prose(n, 4)} {cue} {value} {prose(-n - 999, 3)}")
+    rows = find_personal_data(documents(spark, [*enumerate(texts)])).collect()
+    spans = [(texts[row.doc_id], span) for row in rows for span in row.spans if not span.is_seed]
+    added = {text[span.start : span.end]: span.confidence for text, span in spans}
+    assert added == pytest.approx(plain_discoveries(texts), abs=1e-5)
+    assert set(added) == planted and len(planted) > 100
+
+
+def test_contexts_are_whole_words_and_the_least_length_is_a_choice():
+    long_word = "w" * 200
+    (found,) = mentions(f"first {long_word}{' ' * 100}id_7 ... {long_word}", min_chars=4)
+    assert (found["before"], found["after"]) == (["first", long_word], [long_word])
+    assert mentions("id_7") == []
+
+
 def test_redaction_masks_overlapping_spans_once_and_leaves_the_rest(spark):
     text = "é +4111111111111111@example.org or +1 (555) 010-0199."
     docs = documents(spark, [(1, text), *ODD_ROWS])

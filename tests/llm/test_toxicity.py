@@ -1,11 +1,13 @@
 """Document labels alone teach the model which sentences offend. The insults are made up."""
 
+import math
 from random import Random
 
 import pytest
+import regex
 
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents, words
-from tickloom.llm.toxicity import ToxicityModel, train
+from tickloom.llm.toxicity import BIAS, PENALTY, ToxicityModel, train
 
 INSULTS = ["Grumbaz", "grumbazen", "grumbazo", "ÖZZIK", "özziks"]
 
@@ -21,6 +23,17 @@ def labels(spark, rows):
     return spark.createDataFrame(rows, "doc_id bigint, toxic int")
 
 
+def plain_score(weights: dict[str, float], leak: float, text: str | None) -> float:
+    """The noisy-or of the leak and of each sentence's chance beyond that of a neutral one."""
+    harmless = math.exp(-leak)
+    for sentence in regex.split(r"[.!?\n]", (text or "").lower()):
+        terms = regex.findall(r"[\p{L}\p{N}\p{M}]+", sentence)
+        stems = [term[:n] for term in terms for n in (4, 5) if len(term) >= n]
+        evidence = sum(weights.get(feature, 0) for feature in [*(t + "$" for t in terms), *stems])
+        harmless *= (1 + math.exp(BIAS)) / (1 + math.exp(BIAS + evidence))
+    return 1 - harmless
+
+
 @pytest.fixture(scope="module")
 def model(spark) -> ToxicityModel:
     rows = [(n, "".join(sentences(n, "" if n % 7 else INSULTS[n % 5]))) for n in range(280)]
@@ -47,6 +60,41 @@ def test_a_document_scores_the_noisy_or_of_its_sentences(spark):
     assert row.score == pytest.approx(1 - (1 - first.score) * (1 - second.score))
 
 
+def test_scores_equal_a_plain_noisy_or(spark, model):
+    rows = [(n, "".join(sentences(n, " ".join(INSULTS[n % 6 :])))) for n in range(12)] + ODD_ROWS
+    found = [row.score for row in model.score(documents(spark, rows)).collect()]
+    expected = [plain_score(model.weights, model.leak, text) for _, text in rows]
+    assert sorted(found) == pytest.approx(sorted(expected))
+
+
+def test_no_weight_of_the_fit_can_be_moved_to_explain_the_labels_better(spark):
+    random, insults = Random(0), ["zik", "zok", "zuk"]
+    rows = [(n, ". ".join(random.choices(insults, k=1 + n % 2))) for n in range(90)]
+    rows += [(n, "".join(sentences(n))) for n in range(90, 120)]
+    marks = [(n, int(n < 90 and n % 7 > 0)) for n, _ in rows]
+    rows = [(n, f"{text}. {n}") for n, text in rows]
+    fitted = train(documents(spark, rows), labels(spark, marks))
+
+    def loss(weights: dict[str, float]) -> float:
+        scores = [plain_score(weights, fitted.leak, text) for _, text in rows]
+        chances = (score if toxic else 1 - score for score, (_, toxic) in zip(scores, marks))
+        return PENALTY * sum(weights.values()) - sum(map(math.log, chances))
+
+    assert sorted(fitted.weights) == [f"{insult}$" for insult in insults]
+    for feature, weight in fitted.weights.items():
+        for step in (-0.02, 0.02):
+            assert loss(fitted.weights | {feature: weight + step}) > loss(fitted.weights)
+
+
+def test_every_telling_word_is_learned_however_many_there_are(spark):
+    insults = [f"{chr(0x4E00 + n)}x" for n in range(4200)]
+    rows = [(n, f"{insults[n // 6]} {'!' * (n % 6)}") for n in range(6 * len(insults))]
+    rows += [(-n, f"fine {n}") for n in range(1, 60_000)]
+    marks = documents(spark, rows).selectExpr("doc_id", "int(doc_id >= 0) AS toxic")
+    fitted = train(documents(spark, rows), marks, max_documents=len(rows))
+    assert set(fitted.weights) == {f"{word}$" for word in insults}
+
+
 def test_odd_rows_stay_and_one_insult_condemns_a_long_text(spark, model):
     docs = documents(spark, [*ODD_ROWS, (None, "grumbaz"), (9006, f"{LONG_TEXT} Grumbaz")])
     kept = model.drop_toxic(docs)

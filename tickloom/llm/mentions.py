@@ -1,7 +1,7 @@
 """The places in one text that hold personal data by their form, and those that might."""
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -29,35 +29,36 @@ _CANDIDATES = regex.compile(
     regex.VERBOSE,
 )
 
-# The words that make up a mention's context, and how far to look for them.
+# The words that make up a mention's context.
 CUE_WORD = r"[\p{L}\p{N}]+"
-CONTEXT_CHARS = 80
 _CUE_WORDS = regex.compile(CUE_WORD)
 
 
-def mentions(text: str) -> list[dict]:
+def mentions(text: str, min_chars: int = MIN_CANDIDATE_CHARS) -> list[dict]:
     """Every seed, with its kind, and every candidate that overlaps no seed, without one.
 
-    Each has start and end in code points, its value, and up to two words before and after it.
+    Each has start and end in code points, its value, and up to two whole words before and after it,
+    however long or far away. A candidate has at least ``min_chars`` characters.
     """
     seeds = sorted(_seeds(text))
     starts, reach = [seed[0] for seed in seeds], [0, *accumulate((seed[1] for seed in seeds), max)]
     candidates = [
         (start, end, None)
         for start, end in (match.span() for match in _CANDIDATES.finditer(text))
-        if end - start >= MIN_CANDIDATE_CHARS and reach[bisect_left(starts, end)] <= start
+        if end - start >= min_chars and reach[bisect_left(starts, end)] <= start
     ]
-    return [
-        {
-            "kind": kind,
-            "start": start,
-            "end": end,
-            "value": text[start:end],
-            "before": _CUE_WORDS.findall(text, max(start - CONTEXT_CHARS, 0), start)[-2:],
-            "after": _CUE_WORDS.findall(text, end, end + CONTEXT_CHARS)[:2],
+    if not seeds and not candidates:
+        return []
+    words, found = list(_CUE_WORDS.finditer(text)), []
+    for start, end, kind in seeds + candidates:
+        n_before = bisect_right(words, start, key=regex.Match.end)
+        first_after = bisect_left(words, end, key=regex.Match.start)
+        context = {
+            "before": [word[0] for word in words[max(n_before - 2, 0) : n_before]],
+            "after": [word[0] for word in words[first_after : first_after + 2]],
         }
-        for start, end, kind in seeds + candidates
-    ]
+        found.append({"kind": kind, "start": start, "end": end, "value": text[start:end]} | context)
+    return found
 
 
 def _seeds(text: str) -> Iterator[tuple[int, int, str]]:

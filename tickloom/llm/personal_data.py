@@ -6,6 +6,9 @@ fill them form a graph, in which confidence flows back and forth: a pattern is a
 values, and a good pattern vouches for its other values (Agichtein and Gravano, "Snowball", 2000).
 """
 
+import logging
+from functools import partial
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -15,10 +18,12 @@ from tickloom.folders import Storing, materialized, scratch_tables
 from tickloom.functions.clauses import aggregate, extend
 from tickloom.llm.batches import map_texts
 from tickloom.llm.corpus import ROW_KEY, is_same_row
-from tickloom.llm.mentions import CUE_WORD, KINDS, MARKS, mentions
+from tickloom.llm.mentions import CUE_WORD, KINDS, MARKS, MIN_CANDIDATE_CHARS, mentions
 from tickloom.operators.joins import broadcast_if_few, salted_lookup
 from tickloom.operators.reshape import extend_once, unfold
 
+log = logging.getLogger(__name__)
+
 STEPS = 3
 
 # A pattern needs so many distinct trusted values, and this confidence.
@@ -45,13 +50,17 @@ _MENTION = pa.struct(
 )
 
 
-def find_personal_data(docs: DataFrame, steps: int = STEPS) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, steps: int = STEPS, min_chars: int = MIN_CANDIDATE_CHARS
+) -> DataFrame:
     """doc_id, row_key and spans for every document, after up to ``steps`` hops from the seeds.
 
     A span has a kind, start and end in code points with the end excluded, is_seed, and a confidence
     that is 1 for seeds. Spans are ordered by kind as in ``KINDS``, then by start. Seeds always
     stay, and those of different kinds may overlap. A discovered value takes the kind that its
-    patterns mostly introduce, and is marked wherever it occurs, but never inside a seed.
+    patterns mostly introduce, and is marked wherever it occurs, but never inside a seed. It holds
+    a digit, an at sign or an underscore, and has ``min_chars`` characters or more. If the last step
+    still discovers values, that is logged as a warning.
 
     A null or empty text has no spans. Repeated rows each get theirs; since the graph counts
     distinct values, copies lend a pattern no support. Ties between kinds go to the later name.
@@ -60,7 +69,8 @@ def find_personal_data(docs: DataFrame, steps: int = STEPS) -> DataFrame:
     """
     with scratch_tables() as stored:
         keep = ["monotonically_increasing_id() AS number", "doc_id", f"{ROW_KEY} AS row_key"]
-        scanned = stored(map_texts(docs, _mentions, f"mentions array<{_MENTION_DDL}>", keep))
+        scan = partial(_mentions, min_chars=min_chars)
+        scanned = stored(map_texts(docs, scan, f"mentions array<{_MENTION_DDL}>", keep))
         found = extend(scanned.selectExpr("number", "inline(mentions)"), instance="xxhash64(value)")
         formed = found.where("kind IS NOT NULL")
         seeds = aggregate(formed, ["instance"], kind="max(kind)")
@@ -82,12 +92,12 @@ def find_personal_data(docs: DataFrame, steps: int = STEPS) -> DataFrame:
         return materialized(joined.select("doc_id", "row_key", "spans"))
 
 
-def redact(docs: DataFrame, steps: int = STEPS) -> DataFrame:
+def redact(docs: DataFrame, steps: int = STEPS, min_chars: int = MIN_CANDIDATE_CHARS) -> DataFrame:
     """The documents, with each span in text replaced by its kind in angle brackets.
 
     Spans that overlap become one, of the first one's kind. A null text stays null.
     """
-    found = find_personal_data(docs, steps).where("size(spans) > 0").distinct()
+    found = find_personal_data(docs, steps, min_chars).where("size(spans) > 0").distinct()
 
     @F.arrow_udf("string")
     def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -109,9 +119,10 @@ def _masked(text: str | None, spans: list[dict] | None) -> str | None:
     return "".join(parts) + text[done:]
 
 
-def _mentions(texts: pa.Array) -> list[pa.Array]:
+def _mentions(texts: pa.Array, min_chars: int) -> list[pa.Array]:
     marked = pc.if_else(pc.match_substring_regex(texts, MARKS), texts, "").to_pylist()
-    return [pa.array([mentions(text) if text else [] for text in marked], pa.list_(_MENTION))]
+    found = [mentions(text, min_chars) if text else [] for text in marked]
+    return [pa.array(found, pa.list_(_MENTION))]
 
 
 def _edges(found: DataFrame, docs: DataFrame, stored: Storing) -> DataFrame:
@@ -130,8 +141,8 @@ def _edges(found: DataFrame, docs: DataFrame, stored: Storing) -> DataFrame:
     edges = stored(aggregate(uses, ["side", "cue", "instance"], n="count(*)"))
     patterns = aggregate(edges, ["side", "cue"], n_values="count(*)", n_mentions="sum(n)")
     supported = stored(patterns.where(f"n_values > {MIN_SUPPORT}"))
-    rated = supported.join(_cue_counts(docs, supported), "cue", "left")
-    specific = rated.where(f"n_mentions >= {MIN_SPECIFICITY} * coalesce(n_uses, 0)")
+    rated = supported.join(_cue_counts(docs, supported), "cue")
+    specific = rated.where(f"n_mentions >= {MIN_SPECIFICITY} * n_uses")
     pattern = "xxhash64(side, cue) AS pattern"
     return salted_lookup(
         edges.selectExpr(pattern, "instance"), specific.selectExpr(pattern), "pattern", "instance"
@@ -166,7 +177,8 @@ def _bootstrapped(edges: DataFrame, seeds: DataFrame, steps: int, stored: Storin
         trusted = stored(seeds.union(discovered.join(seeds, "instance", "left_anti")))
         n_before, n_trusted = n_trusted, trusted.count()
         if n_trusted == n_before:
-            break
+            return trusted
+    log.warning("stopped after %d steps; further ones might discover more values", steps)
     return trusted
 
 

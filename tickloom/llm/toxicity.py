@@ -29,7 +29,6 @@ THRESHOLD = 0.7
 SENTENCE_THRESHOLD = 0.5
 
 MAX_TRAINING_DOCUMENTS = 30_000
-MAX_FEATURES = 4096
 STEM_LENGTHS = (4, 5)
 
 # The log-likelihood ratio that a feature's lean towards toxic documents must reach.
@@ -181,7 +180,10 @@ def _feature_counts(examples: DataFrame) -> DataFrame:
 
 
 def _telling_features(counts: DataFrame) -> list[str]:
-    """The features with the strongest evidence among those used mostly by toxic examples."""
+    """Every feature that is used mostly by toxic examples, with enough evidence of that.
+
+    The words of the training texts bound their number, and those texts are bounded in turn.
+    """
     n, n_toxic = counts.selectExpr("sum(n)", "sum(n_toxic)").first()
     if not n_toxic or n_toxic == n:
         return []
@@ -191,8 +193,7 @@ def _telling_features(counts: DataFrame) -> list[str]:
         leaning,
         evidence=f"n_toxic * ln(share / {usual}D) + (n - n_toxic) * ln((1 - share) / {1 - usual}D)",
     ).where(f"evidence >= {MIN_EVIDENCE}")
-    best = weighed.orderBy(weighed["evidence"].desc(), "feature").limit(MAX_FEATURES)
-    return [row.feature for row in best.collect()]
+    return sorted(row.feature for row in weighed.select("feature").collect())
 
 
 def _bags(examples: DataFrame, features: list[str]) -> DataFrame:
