@@ -327,7 +327,7 @@ class Table:
             return rows
         # A union keeps the partitioning that all its sides share, so only the additions move.
         added = self._scan(version, parts[:-1])
-        return rows.union(added.repartition(version.n_buckets, version.key[0]))
+        return added.repartition(version.n_buckets, version.key[0]).union(rows)
 
     def _read_version(self, name: str) -> Version:
         return Version.parse(json.loads(self._versions.read_text(name)))
