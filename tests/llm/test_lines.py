@@ -10,6 +10,7 @@ import regex
 
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents, edited, groups_of, prose, words
 from tickloom.llm import line_links
+from tickloom.llm.line_signatures import signatures
 from tickloom.llm.lines import drop_repeated_lines, keep_new_lines
 from tickloom.llm.word_edits import are_similar
 
@@ -103,7 +104,11 @@ def test_every_link_is_found_whatever_the_edits(spark, similarity):
     assert bag(found.select("doc_id", "text", "n_lines", "n_removed")) == bag(expected)
 
 
-def test_lines_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch, in_sql_alone):
+@pytest.mark.parametrize("max_strays", [10**6, 32])
+def test_lines_of_one_template_are_not_compared_pair_by_pair(
+    spark, monkeypatch, in_sql_alone, max_strays
+):
+    monkeypatch.setattr(line_links, "MAX_STRAYS", max_strays)
     template = words(0, 10)
     filled = [template + words(seed, 10) for seed in range(1, 601)]
     just_similar = [line[:16] + words(1000 + n, 4) for n, line in enumerate(filled[:20])]
@@ -181,8 +186,7 @@ def test_every_shortcut_of_the_verification_gives_the_exact_answer(spark):
 
 def test_a_replaced_word_leaves_a_block_of_the_simhash_alone(spark):
     texts = [text for n in range(1, 40) for text in (prose(n, 90), edited(prose(n, 90), n, 1))]
-    docs = documents(spark, [*enumerate(texts)])
-    lines = docs.selectExpr("struct(doc_id) AS line", "text AS form")
-    members = line_links._simhash_groups(lines).groupBy("group").agg({"line": "collect_list"})
-    met = {tuple(sorted(line.doc_id for line in row[1])) for row in members.collect()}
-    assert {ids for ids in met if len(ids) > 1} == {(n, n + 1) for n in range(0, len(texts), 2)}
+    forms = documents(spark, [*enumerate(texts)]).selectExpr("doc_id AS node", "text AS form")
+    signed = sorted(signatures(forms).collect())
+    met = [(a.node, b.node) for a, b in combinations(signed, 2) if set(a.blocks) & set(b.blocks)]
+    assert met == [(n, n + 1) for n in range(0, len(texts), 2)]

@@ -7,18 +7,19 @@
    signature can absorb. So the lines that share a rare run form groups too, which loses no link.
 3. Each line is compared with the leaders of its groups. Two lines that match the same leader are
    connected already, so only a stray, which doesn't match, is compared with the rest of its group.
-4. A group with many strays, such as lines that quote one passage, is first split by the words that
-   are rare within it. That loses no link either.
+   Sketches rule out nearly all such pairs within the join, before they become rows.
+4. A group with very many strays, such as lines that quote one passage, is first split by the words
+   that are rare within it. That loses no link either.
 """
 
-import gc
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tickloom.folders import Storing
-from tickloom.functions.clauses import aggregate, extend, over
+from tickloom.functions.clauses import across, aggregate, extend, over
+from tickloom.llm.line_signatures import WORDS, might_be_similar, run_keys, signatures
 from tickloom.llm.word_edits import allowed_edits, are_similar
 from tickloom.operators.bloom import narrowed
 from tickloom.operators.joins import (
@@ -29,16 +30,8 @@ from tickloom.operators.joins import (
 )
 from tickloom.operators.reshape import extend_once
 
-# Each distinct word votes on one block of the SimHash. A block needs so many voters to be joined.
-N_BLOCKS, BLOCK_BITS, MIN_VOTERS = 3, 32, 8
-
-# So many strays may meet their whole group.
-MAX_STRAYS = 8
-
-# A word's mark holds how short it is, up to this length, above so many bits of its hash.
-_LONG_WORD, _LENGTH_SHIFT, _HASH_BITS = 15, 48, 44
-
-_WORDS = "split(form, ' ')"
+# Testing a line's sketch against so many strays still costs less than shuffling its words.
+MAX_STRAYS = 4096
 
 
 def line_links(forms: DataFrame, similarity: Fraction, stored: Storing) -> DataFrame:
@@ -46,17 +39,19 @@ def line_links(forms: DataFrame, similarity: Fraction, stored: Storing) -> DataF
 
     ``forms`` has each distinct line once: a ``node``, n_copies, and its words joined as ``form``.
     """
-    hopeful = stored(_hopeful(forms, similarity, stored))
-    members = _simhash_groups(hopeful).union(hopeful.selectExpr("explode(groups)", "line"))
+    hopeful = _hopeful(forms, similarity, stored)
+    signed = stored(signatures(narrowed(forms, hopeful, "node")).join(hopeful, "node"))
+    members = signed.selectExpr("explode(blocks || groups) AS group", "rank")
+    leaders = signed.selectExpr("node AS other", "sketch AS other_sketch")
     links, open_pairs = [], []
     for may_split in (True, False):
-        followers = stored(_followers(stored(members)))
-        with_leader = followers.where(_sizes_fit("leader", similarity))
-        pairs = with_leader.selectExpr("node", "leader.node AS other")
-        links.append(_verified(pairs, hopeful, similarity, stored))
-        matches = aggregate(links[-1], ["node"], matched="collect_list(other)")
-        followers = stored(followers.join(matches, "node", "left"))
-        strays = followers.where("array_contains(matched, leader.node) IS NOT TRUE")
+        followers = _freeing(stored(_followers(members).join(signed["node", "sketch"], "node")))
+        led = salted_lookup(followers.drop("group"), leaders, "other", "node")
+        pairs = led.where(might_be_similar("sketch", "other_sketch", similarity))
+        links.append(_verified(pairs.select("node", "other"), forms, similarity, stored))
+        matches = stored(aggregate(links[-1], ["node"], matched="collect_list(other)"))
+        followers = followers.join(broadcast_if_few(matches), "node", "left")
+        strays = followers.where("array_contains(matched, other) IS NOT TRUE")
         is_crowd = f"n > {MAX_STRAYS}" if may_split else "false"
         crowds = stored(aggregate(strays, ["group"], n="count(*)").where(is_crowd).select("group"))
         if crowds.isEmpty():
@@ -65,79 +60,41 @@ def line_links(forms: DataFrame, similarity: Fraction, stored: Storing) -> DataF
         crowds = broadcast_if_few(crowds)
         few_strays = strays.join(crowds, "group", "left_anti")
         open_pairs.append(_stray_pairs(few_strays, followers, similarity))
-        crowded = followers.join(crowds, "group", "left_semi").select("group", "node")
-        crowded = stored(crowded.join(hopeful.drop("groups"), "node"))
-        members = _rare_word_groups(crowded, similarity)
-    links.append(_verified(reduce(DataFrame.union, open_pairs), hopeful, similarity, stored))
+        crowded = stored(followers.join(crowds, "group", "left_semi").select("group", "node"))
+        formed = stored(crowded.join(narrowed(forms, crowded, "node"), "node"))
+        split = _rare_word_groups(formed, similarity).join(signed, "node")
+        members = stored(split.select("group", "rank"))
+    links.append(_verified(reduce(DataFrame.union, open_pairs), forms, similarity, stored))
     return reduce(DataFrame.union, links)
 
 
-def _run_keys(forms: DataFrame, similarity: Fraction) -> DataFrame:
-    """Each line with its rarest runs of words as ``keys``, and how many a partner must share.
-
-    An edit breaks no more runs than a run has words. All lines rank runs alike, and each takes more
-    than its edits can break, so the first run that two similar lines have in common is a key of
-    both (Xiao, Wang and Lin, "Ed-Join", 2008). Longer lines take spare keys, and so share as many
-    more. Any ranking would do. Long words are rare, so this one goes by length.
-    """
-    width = max(n for n in (1, 2, 3) if n * (1 - similarity) < 1)
-    mark = f"""shiftleft(greatest({_LONG_WORD}L - octet_length(word), 0), {_LENGTH_SHIFT})
-        | shiftrightunsigned(xxhash64(word), {64 - _HASH_BITS})"""
-    end = f"{_LONG_WORD << _LENGTH_SHIFT}L"
-    neighbours = (f"{4 + step} * coalesce(get(marks, i + {step}), {end})" for step in (1, -1))
-    run = " + ".join(["4 * mark", *neighbours][:width])
-    n_broken = allowed_edits(f"{width} * n_words", similarity)
-
-    def spare(n_words: str) -> str:
-        return f"int(least(({n_words}) div 16, 2))"
-
-    marked = extend_once(forms, marks=f"transform({_WORDS}, word -> {mark})").drop("form")
-    # A line that can't afford even one added word is similar only to itself.
-    editable = extend(marked, n_words="size(marks)").where(
-        f"{allowed_edits('n_words + 1', similarity)} > 0"
-    )
-    runs = f"sort_array(transform(marks, (mark, i) -> {run}))"
-    ranked = extend_once(editable, runs=f"slice({runs}, 1, {n_broken} + 1 + {spare('n_words')})")
-    shortest_partner = f"n_words - {allowed_edits('n_words', similarity)}"
-    needed = f"least(1 + {spare(shortest_partner)}, n_words - {n_broken})"
-    # A key that comes several times may stand for all that are shared.
-    keyed = extend_once(ranked, keys="array_distinct(runs)")
-    return extend(keyed, n_keys="size(keys)", n_needed=f"if(size(keys) < size(runs), 1, {needed})")
-
-
 def _hopeful(forms: DataFrame, similarity: Fraction, stored: Storing) -> DataFrame:
-    """node, form, ``line`` and ``groups`` of the lines that share enough keys to have a partner.
+    """node, ``rank`` and ``groups`` of the lines that share enough keys to have a partner.
 
-    Keys with the same least holder are one group. The least ``line`` makes the best leader: it has
-    the fewest keys of its own, and then the most copies.
+    Keys with the same least holder are one group. The line of the least rank makes the best leader:
+    it has the fewest keys of its own, and then the most copies.
     """
-    facts = ["node", "n_copies", "n_words", "n_keys", "n_needed"]
-    keys = _run_keys(forms, similarity).selectExpr(*facts, "explode(keys) AS key")
-    shared = stored(keys.groupBy("key").count().where("count > 1").select("key"))
-    _release_shuffles(forms.sparkSession)
+    keys = run_keys(forms, similarity)
+    shared = _freeing(stored(keys.groupBy("key").count().where("count > 1").select("key")))
     held = stored(narrowed(keys, shared, "key"))
     sized = with_group_values(held, ["key"], "node", first=("min", "node"), n=("sum", "1"))
-    ties = aggregate(sized.where("n > 1"), facts, n_shared="count(*)", groups="collect_set(first)")
-    line = "struct(n_keys - n_shared AS n_own, -n_copies AS rarity, n_words, node) AS line"
-    chosen = stored(ties.where("n_shared >= n_needed").selectExpr("node", line, "groups"))
-    return narrowed(forms, chosen, "node").select("node", "form").join(chosen, "node")
+    line = keys.drop("key").columns
+    ties = aggregate(sized.where("n > 1"), line, n_shared="count(*)", groups="collect_set(first)")
+    rank = "struct(n_keys - n_shared AS n_own, -n_copies AS rarity, n_keys, node) AS rank"
+    return _freeing(stored(ties.where("n_shared >= n_needed").selectExpr("node", rank, "groups")))
 
 
-def _release_shuffles(spark: SparkSession) -> None:
-    """Spark frees a finished shuffle's files only once its plan has been collected as garbage."""
-    gc.collect()
-    spark._jvm.System.gc()
+def _freeing(written: DataFrame) -> DataFrame:
+    """Let go of the shuffles that led to a table. Spark keeps them until a garbage collection."""
+    written.sparkSession._jvm.System.gc()
+    return written
 
 
-def _simhash_groups(hopeful: DataFrame) -> DataFrame:
-    """group and line for each block of a SimHash. Replacing a word disturbs at most two blocks."""
-    words = hopeful.selectExpr("line.*", f"explode(array_distinct({_WORDS})) AS word")
-    voters = extend(words, bits="xxhash64(word)", block=f"pmod(hash(word), {N_BLOCKS})")
-    bits = ", ".join(f"2 * sum(getbit(bits, {bit})) > count(*)" for bit in range(BLOCK_BITS))
-    line = words.drop("word").columns
-    blocks = aggregate(voters, [*line, "block"], group=f"xxhash64(block, {bits})", n="count(*)")
-    joinable = blocks.where(f"n >= {MIN_VOTERS}")
-    return joinable.selectExpr("group", f"struct({', '.join(line)}) AS line")
+def _followers(members: DataFrame) -> DataFrame:
+    """group and node of all lines but the leaders, with their leader as ``other``."""
+    led = with_group_values(members, ["group"], "rank.node", leader=("min", "rank"))
+    pairs = led.selectExpr("group", "rank.node AS node", "leader.node AS other")
+    return pairs.where("node != other")
 
 
 def _rare_word_groups(members: DataFrame, similarity: Fraction) -> DataFrame:
@@ -146,43 +103,39 @@ def _rare_word_groups(members: DataFrame, similarity: Fraction) -> DataFrame:
     They are one more than a similar line can lack, so any two similar lines share one. Lines that
     only fill in the same template don't.
     """
-    words = members.selectExpr("group", "node", f"explode({_WORDS}) AS word")
-    keyed = words.selectExpr("group", "node", "hash(word) AS key")
+    line = ["group", "node"]
+    words = members.selectExpr(*line, f"explode({WORDS}) AS word")
+    keyed = words.selectExpr(*line, "hash(word) AS key")
     counted = with_group_values(
         keyed, ["group", "key"], "node", uses=("sum", "1"), first=("min", "node")
     )
-    ranked = extend(counted, rarity=f"row_number() {over(['group', 'node'], 'uses, key')}")
-    described = ranked.where("uses > 1").join(members.drop("form"), ["group", "node"])
-    rarest = described.where(f"rarity <= {allowed_edits('line.n_words', similarity)} + 1")
-    return rarest.selectExpr("xxhash64(group, first) AS group", "line").distinct()
-
-
-def _followers(members: DataFrame) -> DataFrame:
-    led = with_group_values(members, ["group"], "line.node", leader=("min", "line"))
-    return extend(led, node="line.node").where("node != leader.node")
-
-
-def _sizes_fit(other: str, similarity: Fraction) -> str:
-    longer = f"greatest(line.n_words, {other}.n_words)"
-    return f"abs(line.n_words - {other}.n_words) <= {allowed_edits(longer, similarity)}"
+    ranked = extend(
+        counted, rarity=f"row_number() {over(line, 'uses, key')}", n=f"count(*) {across(line)}"
+    )
+    rarest = ranked.where(f"uses > 1 AND rarity <= {allowed_edits('n', similarity)} + 1")
+    return rarest.selectExpr("xxhash64(group, first) AS group", "node").distinct()
 
 
 def _stray_pairs(strays: DataFrame, followers: DataFrame, similarity: Fraction) -> DataFrame:
-    """Each stray with those of its group that no leader of any group connects it to."""
-    fellows = followers.selectExpr("group", "line AS fellow", "matched AS theirs")
-    is_open = f"""node != fellow.node AND {_sizes_fit("fellow", similarity)}
-        AND arrays_overlap(matched, theirs) IS NOT TRUE"""
+    """Each stray with those of its group that it may resemble, unless a leader connects them."""
+    fellows = followers.selectExpr(
+        "group", "node AS fellow", "sketch AS fellow_sketch", "matched AS fellow_matched"
+    )
+    is_open = f"""{might_be_similar("sketch", "fellow_sketch", similarity)}
+        AND node != fellow AND arrays_overlap(matched, fellow_matched) IS NOT TRUE"""
     met = fan_out_join(strays, fellows, "group").where(is_open)
-    ends = "(node, fellow.node)"
-    return met.selectExpr(f"greatest{ends} AS node", f"least{ends} AS other")
+    return met.selectExpr("greatest(node, fellow) AS node", "least(node, fellow) AS other")
 
 
 def _verified(
-    pairs: DataFrame, hopeful: DataFrame, similarity: Fraction, stored: Storing
+    pairs: DataFrame, forms: DataFrame, similarity: Fraction, stored: Storing
 ) -> DataFrame:
     """Those of the pairs of node and other whose edit similarity is high enough, once each."""
-    theirs = hopeful.selectExpr("node AS other", "form AS other_form")
-    formed = salted_lookup(stored(pairs.distinct()), theirs, "other", "node").join(hopeful, "node")
-    worded = extend_once(formed, words=_WORDS, other_words="split(other_form, ' ')")
+    pairs = _freeing(stored(pairs.distinct()))
+    ends = pairs.selectExpr("explode(array(node, other)) AS node")
+    needed = stored(narrowed(forms.select("node", "form"), ends, "node"))
+    theirs = needed.toDF("other", "other_form")
+    formed = salted_lookup(pairs, theirs, "other", "node").join(needed, "node")
+    worded = extend_once(formed, words=WORDS, other_words="split(other_form, ' ')")
     similar = worded.where(are_similar("words", "other_words", similarity))
     return stored(similar.select("node", "other"))
