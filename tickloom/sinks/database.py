@@ -255,7 +255,7 @@ def _merge_steps(spec: TableSpec, staging: str, counts: Counter) -> list[tuple[s
         WHEN MATCHED AND s."Action" = {ACTIONS["updated"]} THEN UPDATE SET {values}"""
     insert = f"""INSERT INTO {spec.name} ({listed})
         SELECT {listed} FROM {staging} WHERE "Action" = {ACTIONS["inserted"]}"""
-    return [(merge, counts["deleted"] + counts["updated"]), (insert, counts["inserted"])]
+    return [(insert, counts["inserted"]), (merge, counts["deleted"] + counts["updated"])]
 
 
 def _require_plain_name(spec: TableSpec) -> None:
