@@ -118,14 +118,16 @@ def rescaled_histories(
     two-for-one split. Rounded prices scatter the ratios, so those that follow each other within
     ``tolerance``, as a logarithm, are one stretch, and ``factor`` is their median.
 
-    n_bars counts those within ``tolerance`` of the factor itself, so a ratio that merely drifts
-    has few. n_exceptions counts the stretch's other bars, and n_stale_before the earlier ones that
-    were not restated at all. Any of them may be on another scale, and would show as a huge return.
+    n_bars counts those within ``tolerance`` of the factor itself, beyond what rounding to cents can
+    explain, so a ratio that merely drifts has few. n_exceptions counts the stretch's other bars,
+    and n_stale_before the earlier ones that were not restated at all. Any of them may be on another
+    scale, and would then show as a huge return.
     """
     order = f"struct({', '.join(DELIVERY_ORDER)})"
-    ratio = f"try_divide(min_by(open_price, {order}), max_by(open_price, {order}))"
+    first, last = (f"{pick}(open_price, {order})" for pick in ("min_by", "max_by"))
+    ratio, rounding = f"try_divide({first}, {last})", f"try_divide(0.005D, least({first}, {last}))"
     numbered = extend(
-        aggregate(deliveries_in_history(landed, dates), BARS.key, ratio=ratio),
+        aggregate(deliveries_in_history(landed, dates), BARS.key, ratio=ratio, rounding=rounding),
         position=f"row_number() {over(SYMBOL)}",
         n_stale=f"count_if(abs(ln(ratio)) <= {tolerance}) {so_far(SYMBOL)}",
     )
@@ -135,7 +137,7 @@ def rescaled_histories(
         is_apart=f"ln(ratio / lag(ratio) {over(SYMBOL, by_ratio)}) > {tolerance}",
     )
     chained = extend(restated, stretch=f"count_if(is_apart) {so_far(SYMBOL, by_ratio)}")
-    n_agreeing = f"count_if(abs(ln(ratio / factor)) <= {tolerance})"
+    n_agreeing = f"count_if(abs(ln(ratio / factor)) <= {tolerance} + abs(rounding))"
     stretches = aggregate(
         extend(chained, factor=f"median(ratio) {across(['symbol', 'stretch'])}"),
         ["symbol", "stretch", "factor"],

@@ -84,8 +84,10 @@ WHERE open_price IS NOT NULL GROUP BY symbol, prices, open_price, run HAVING cou
 SPLIT_RESTATEMENTS = f"""
 WITH ratios AS MATERIALIZED (
     SELECT symbol, date,
-           first(open_price ORDER BY fetched_at, bar_id)
-           / nullif(last(open_price ORDER BY fetched_at, bar_id), 0) AS ratio,
+           first(open_price ORDER BY fetched_at, bar_id) AS delivered,
+           last(open_price ORDER BY fetched_at, bar_id) AS standing,
+           delivered / nullif(standing, 0) AS ratio,
+           0.02 + abs(0.005 / least(delivered, standing)) AS allowed,
            ln(CASE WHEN ratio > 0 THEN ratio END) AS shift
     FROM ({DELIVERIES}) WHERE date BETWEEN DATE '2001-06-27' AND DATE '2025-06-27'
     GROUP BY symbol, date),
@@ -100,7 +102,7 @@ SELECT *,
        (SELECT count(*) FROM ratios WHERE symbol = stretches.symbol
           AND date < first_date AND abs(shift) <= 0.02) AS n_stale_before
 FROM (SELECT symbol, factor, min(date) AS first_date, max(date) AS last_date,
-             count(*) FILTER (abs(shift - ln(factor)) <= 0.02) AS n_bars
+             count(*) FILTER (abs(shift - ln(factor)) <= allowed) AS n_bars
       FROM (SELECT restated.*, median(ratio) OVER (PARTITION BY restated.symbol, lowest) AS factor
             FROM restated ASOF JOIN floors ON floors.symbol = restated.symbol AND shift >= lowest)
       GROUP BY symbol, factor HAVING n_bars >= 20) AS stretches
