@@ -74,14 +74,18 @@ def _hopeful(forms: DataFrame, similarity: Fraction, stored: Storing) -> DataFra
     Keys with the same least holder are one group. The line of the least rank makes the best leader:
     it has the fewest keys of its own, and then the most copies.
     """
-    keys = run_keys(forms, similarity)
+    keys = run_keys(_freeing(forms), similarity)
     shared = _freeing(stored(keys.groupBy("key").count().where("count > 1").select("key")))
-    held = stored(narrowed(keys, shared, "key"))
-    sized = with_group_values(held, ["key"], "node", first=("min", "node"), n=("sum", "1"))
-    line = keys.drop("key").columns
-    ties = aggregate(sized.where("n > 1"), line, n_shared="count(*)", groups="collect_set(first)")
+    held, shares_enough = stored(narrowed(keys, shared, "key")), "n_shared >= n_needed"
+    lines = aggregate(held, keys.drop("key").columns, n_shared="count(*)").where(shares_enough)
     rank = "struct(n_keys - n_shared AS n_own, -n_copies AS rarity, n_keys, node) AS rank"
-    return _freeing(stored(ties.where("n_shared >= n_needed").selectExpr("node", rank, "groups")))
+    lines = _freeing(stored(lines.selectExpr("node", "n_needed", rank)))
+    held = narrowed(held.select("key", "node"), lines, "node")
+    sized = with_group_values(held, ["key"], "node", first=("min", "node"), n=("sum", "1"))
+    ties = aggregate(sized.where("n > 1"), ["node", "first"], n="count(*)")
+    grouped = aggregate(ties, ["node"], n_shared="sum(n)", groups="collect_list(first)")
+    remaining = grouped.join(lines, "node").where(shares_enough)
+    return _freeing(stored(remaining.select("node", "rank", "groups")))
 
 
 def _freeing(written: DataFrame) -> DataFrame:

@@ -12,6 +12,9 @@ from tickloom.llm.word_edits import allowed_edits
 
 WORDS = "split(form, ' ')"
 
+# With more spare keys, fewer lines seem to have a partner just because they share a phrase.
+WORDS_PER_SPARE_KEY = 8
+
 # Each distinct word votes on one block of the SimHash. A block needs so many voters to be joined.
 N_BLOCKS, MIN_VOTERS = 3, 8
 
@@ -42,18 +45,14 @@ def run_keys(forms: DataFrame, similarity: Fraction) -> DataFrame:
     neighbours = (f"{4 + step} * coalesce(get(marks, i + {step}), {end})" for step in (1, -1))
     run = " + ".join(["4 * mark", *neighbours][:width])
     n_broken = allowed_edits(f"{width} * n_words", similarity)
-
-    def spare(n_words: str) -> str:
-        return f"int(least(({n_words}) div 16, 2))"
-
     marked = extend(forms, marks=f"transform({WORDS}, word -> {mark})")
     # A line that can't afford even one added word is similar only to itself.
     is_editable = f"{allowed_edits('n_words + 1', similarity)} > 0"
-    n_runs = f"if({is_editable}, {n_broken} + 1 + {spare('n_words')}, 0)"
+    n_runs = f"if({is_editable}, {n_broken} + 1 + int(n_words div {WORDS_PER_SPARE_KEY}), 0)"
     runs = f"slice(sort_array(transform(marks, (mark, i) -> {run})), 1, {n_runs})"
     ranked = extend(extend(marked, n_words="size(marks)"), runs=runs)
-    shortest_partner = f"n_words - {allowed_edits('n_words', similarity)}"
-    needed = f"least(1 + {spare(shortest_partner)}, n_words - {n_broken})"
+    shortest_partner = f"(n_words - {allowed_edits('n_words', similarity)})"
+    needed = f"least(1 + int({shortest_partner} div {WORDS_PER_SPARE_KEY}), n_words - {n_broken})"
     # A key that comes several times may stand for all that are shared. Below an inner explode,
     # Catalyst would compute the keys a second time, just to skip the lines without any.
     keyed = extend(ranked, keys="array_distinct(runs)").selectExpr(
