@@ -1,9 +1,13 @@
 """Prefix tables give the tokens that merging by rank gives, also after appends and edits."""
 
+import subprocess
+import sys
+
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, bag, documents
@@ -86,3 +90,14 @@ def test_unknown_ids_and_empty_tables(spark, path):
     lists = spark.createDataFrame([([-1],), ([10**6],), ([None],), (None,)], "token_ids array<int>")
     assert [row.decoded for row in bpe.decode(lists, path).collect()] == [None, None, None, b""]
     assert bpe.encode(documents(spark, []), path).collect() == []
+
+
+def test_an_encoder_works_in_a_process_without_this_package(path, by_merging):
+    program = (
+        "import pickle, sys; sys.modules['tickloom'] = None;"
+        "build, ranks, text = pickle.load(sys.stdin.buffer);"
+        "print(build(ranks).encode(text)[0].tolist())"
+    )
+    task = cloudpickle.dumps((bpe.Encoder, bpe.read_ranks(path), "Ünï 漢字"))
+    done = subprocess.run([sys.executable, "-c", program], input=task, capture_output=True)
+    assert done.stdout.decode().strip() == str(by_merging("Ünï 漢字")), done.stderr.decode()

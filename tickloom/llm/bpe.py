@@ -11,7 +11,7 @@ import math
 import sys
 from array import array
 from collections.abc import Callable, Sequence
-from functools import cache
+from functools import cached_property
 from itertools import pairwise
 from os.path import commonprefix
 from pathlib import Path
@@ -66,6 +66,17 @@ class Encoder:
         self._can_follow = _Memo(lambda pair: self._stay_apart(*divmod(pair, 1 << 32)))
         self._packed_ids = _Memo(self._encode_piece, lambda piece: 1 + len(piece) // 32).__getitem__
 
+    @cached_property
+    def _newer(self) -> frozenset[str]:
+        return _newer_characters()
+
+    def split_pieces(self, text: str) -> list[str]:
+        """The matches of ``PIECES``, with letters and numbers as tiktoken knows them."""
+        if text.isascii() or self._newer.isdisjoint(text):
+            return PIECES.findall(text, concurrent=False)
+        as_symbols = text.translate(dict.fromkeys(map(ord, self._newer.intersection(text)), "?"))
+        return [text[match.start() : match.end()] for match in PIECES.finditer(as_symbols)]
+
     def last_tokens(self, piece: bytes, known: Sequence[int] = ()) -> list[int]:
         """The last token of each non-empty prefix, continuing from the ``known`` first entries."""
         rank_of, can_follow = self._ranks.get, self._can_follow
@@ -82,7 +93,7 @@ class Encoder:
 
     def encode(self, text: str) -> tuple[np.ndarray, list[int]]:
         """The token ids of a text, and the prefix table of its last piece."""
-        pieces = split_pieces(text)
+        pieces = self.split_pieces(text)
         ids = np.frombuffer(b"".join(map(self._packed_ids, pieces)), np.int32)
         return ids, self.last_tokens(pieces[-1].encode()) if pieces else []
 
@@ -107,7 +118,7 @@ class Encoder:
         right = after.start() + 1 if after else len(text)
         cuts = [len(text[:left].encode()), len(text[:right].encode())]
         first, last = np.searchsorted(offsets_of(list(map(len, tokens))), cuts)
-        pieces = split_pieces(text[left:start] + inserted + text[end:right])
+        pieces = self.split_pieces(text[left:start] + inserted + text[end:right])
         closing = b""
         if not after:
             final = pieces.pop() if pieces else ""
@@ -164,15 +175,6 @@ class Encoder:
         return [*history, (math.inf, parts[0], parts[0])]
 
 
-def split_pieces(text: str) -> list[str]:
-    """The matches of ``PIECES``, with letters and numbers as the tiktoken library knows them."""
-    newer = _newer_characters()
-    if text.isascii() or newer.isdisjoint(text):
-        return PIECES.findall(text, concurrent=False)
-    as_symbols = text.translate(dict.fromkeys(map(ord, newer.intersection(text)), "?"))
-    return [text[match.start() : match.end()] for match in PIECES.finditer(as_symbols)]
-
-
 def read_ranks(path: str) -> dict[bytes, int]:
     """A .tiktoken file: per line, a token's bytes in Base64 and its rank."""
     lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
@@ -240,7 +242,6 @@ def append(encoded: DataFrame, ranks_path: str, text: Column) -> DataFrame:
     return edit(encoded, ranks_path, at_end, at_end, text)
 
 
-@cache
 def _newer_characters() -> frozenset[str]:
     """The letters and numbers that Unicode has added since the tables that tiktoken splits by."""
     alphanumeric = r"[\p{L}\p{N}]"
