@@ -45,5 +45,13 @@ def test_the_overlap_widens_only_where_chunks_do_not_agree(spark):
     assert [row.n_chunks for row in counted] == [20, 1]
 
 
+def test_ids_keep_their_type(spark):
+    path = tokenizer_file("byte_bpe_50k.json")
+    rows = [("long", prose(1, 300)), ("007", "short"), (None, prose(2, 300))]
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    counted = count_tokens(docs, path, 200, 100).select("doc_id", "n_tokens")
+    assert bag(counted) == bag((name, whole_count(path)(text)) for name, text in rows)
+
+
 def test_an_empty_table(spark):
     assert count_tokens(documents(spark, []), tokenizer_file("byte_bpe_50k.json")).collect() == []

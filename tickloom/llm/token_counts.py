@@ -39,7 +39,6 @@ GUARD_CHARS = 32
 # Beyond this, tiktoken's pattern matcher can run out of stack on a run of white space.
 MAX_FAST_CHARS = 1 << 17
 
-_CHUNK = "number bigint, doc_id bigint, part int, is_last boolean, text string"
 _SEAM = pa.map_(pa.int32(), pa.int32())
 
 
@@ -96,16 +95,14 @@ def count_tokens(
 
     No begin or end token is added and nothing is truncated. A text of one chunk is encoded where it
     is read; the chunks of longer ones are spread over the cluster. A null or empty text has no
-    tokens, and every row is counted on its own, whatever its id. Texts of any length are taken
-    whole, other columns are ignored, and an empty table gives no rows.
+    tokens, and every row is counted on its own, whatever its id, which keeps its type. Texts of any
+    length are taken whole, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("the overlap must be positive and no longer than a chunk")
     kind = PieceTokenizer if tokenizer_path.endswith(".model") else JsonTokenizer
     tokenizer = per_worker(docs.sparkSession, kind, Path(tokenizer_path).read_bytes())
-    texts = docs.selectExpr(
-        "monotonically_increasing_id() AS number", "bigint(doc_id) AS doc_id", f"{TEXT} AS text"
-    )
+    texts = docs.selectExpr("monotonically_increasing_id() AS number", "doc_id", f"{TEXT} AS text")
     is_long = f"octet_length(text) > {chunk_chars + overlap_chars}"
     single = extend(texts.where(f"NOT {is_long}"), part="0", is_last="true")
     columns = ["doc_id", "n_bytes", "n_tokens", "n_chunks"]
@@ -126,8 +123,6 @@ def count_tokens(
 
 def _chunks(texts: DataFrame, step: int, overlap: int) -> DataFrame:
     """Chunks that start every ``step`` code points and reach ``overlap`` into the next one."""
-    types = [pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.string()]
-    schema = pa.schema(zip(["number", "doc_id", "part", "is_last", "text"], types))
 
     def cut(rows: pa.RecordBatch) -> pa.RecordBatch:
         chunks = []
@@ -136,9 +131,10 @@ def _chunks(texts: DataFrame, step: int, overlap: int) -> DataFrame:
             for part, start in enumerate(starts):
                 text, is_last = row["text"][start : start + step + overlap], start == starts[-1]
                 chunks.append(row | {"part": part, "is_last": is_last, "text": text})
+        schema = pa.schema([*rows.schema, ("part", pa.int32()), ("is_last", pa.bool_())])
         return pa.RecordBatch.from_pylist(chunks, schema)
 
-    return map_slices(texts, "text", cut, _CHUNK)
+    return map_slices(texts, "text", cut, f"{texts.schema.toDDL()}, part int, is_last boolean")
 
 
 def _encoded(chunks: DataFrame, tokenizer: Callable, overlap: int) -> DataFrame:
@@ -171,7 +167,7 @@ def _encoded(chunks: DataFrame, tokenizer: Callable, overlap: int) -> DataFrame:
         chunks,
         "text",
         run,
-        "number bigint, doc_id bigint, part int, n_bytes bigint, n_tokens bigint,"
+        f"{chunks.select(keys).schema.toDDL()}, n_bytes bigint, n_tokens bigint,"
         " head map<int, int>, tail map<int, int>",
     )
 
