@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents, edited, groups_of, prose, words
+from tickloom.folders import materialized
 from tickloom.llm import parity
 from tickloom.llm.jaccard import drop_near_duplicates, jaccard_groups
 
@@ -45,6 +46,35 @@ def test_groups_and_link_counts_are_exact_at_any_tile_size(spark, width, thresho
     assert bag(found.select("doc_id", "n_shingles", "component_id", "n_links")) == expected
 
 
+@pytest.mark.parametrize(("width", "threshold", "sets_per_side"), [(3, "0.9", 2), (5, "0.8", 768)])
+def test_groups_are_the_same_without_link_counts(spark, width, threshold, sets_per_side):
+    docs = documents(spark, ROWS)
+    found = jaccard_groups(docs, width, float(threshold), sets_per_side, count_links=False)
+    counted = brute_force(ROWS, width, Fraction(threshold)).elements()
+    expected = bag((*row[:3], row[3] > 0) for row in counted)
+    assert bag(found.select("doc_id", "n_shingles", "component_id", "is_linked")) == expected
+
+
+def test_comparisons_grow_about_linearly_with_a_group_of_near_copies(spark, monkeypatch):
+    tally, linked_pairs = spark.sparkContext.accumulator(0), parity.linked_pairs
+    original = prose(1, 300)
+
+    def tallied(sets, wanted, threshold):
+        tally.add(int(wanted.sum()))
+        return linked_pairs(sets, wanted, threshold)
+
+    def comparisons(n_copies: int) -> int:
+        tally.value = 0
+        rows = [(n, f"{edited(original, n, 1)} copy{n}") for n in range(n_copies)]
+        found = jaccard_groups(materialized(documents(spark, rows)), count_links=False)
+        assert found.where("component_id = 0").count() == n_copies
+        return tally.value
+
+    monkeypatch.setattr(parity, "linked_pairs", tallied)
+    few, many = comparisons(500), comparisons(4000)
+    assert many < 12 * few and many < 100 * 4000
+
+
 def test_one_document_of_each_group_stays(spark):
     copies = [(3, prose(1, 200)), (2, edited(prose(1, 200), 1, 2)), (4, prose(1, 200))]
     docs = documents(spark, copies + ODD_ROWS)
@@ -53,8 +83,9 @@ def test_one_document_of_each_group_stays(spark):
     assert bag(kept.select("doc_id", "text")) == bag([copies[1], *set(ODD_ROWS)])
 
 
-def test_an_empty_table(spark):
-    assert jaccard_groups(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("count_links", [True, False])
+def test_an_empty_table(spark, count_links):
+    assert jaccard_groups(documents(spark, []), count_links=count_links).collect() == []
 
 
 @settings(deadline=None)

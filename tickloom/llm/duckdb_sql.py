@@ -4,7 +4,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 _LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
-NEAR_DUPLICATE_GROUPS = rf"""
+NEAR_DUPLICATE_LINKS = rf"""
 WITH RECURSIVE shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, unnest([
         array_to_string(words[i:i + 2], ' ')
@@ -28,6 +28,8 @@ SELECT doc_id, n AS n_shingles, min(target) AS component_id,
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n
 """
 
+NEAR_DUPLICATE_GROUPS = f"SELECT doc_id, n_shingles, component_id FROM ({NEAR_DUPLICATE_LINKS})"
+
 _TERMS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 _PASSAGES = """[array_to_string(words[i:i + width - 1], ' ')
     FOR i IN generate_series(1, len(words) - width + 1)]"""

@@ -7,8 +7,12 @@
 4. The sets that share blocks with the same least node form a neighbourhood. It is cut into tiles of
    bounded size, where a pair is verified once: under the least leader that the two have in common.
 5. Tiles give back link counts and spanning trees, never pairs, and the trees are connected.
+
+Groups alone need far fewer pairs than link counts do. Each set first meets a few of its neighbours,
+which connects nearly all of a group of copies. Step 4 then takes only pairs that are still apart.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
@@ -17,7 +21,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from tickloom.folders import materialized, scratch_tables
+from tickloom.folders import Storing, materialized, scratch_tables
 from tickloom.functions.clauses import aggregate, extend, over
 from tickloom.llm import parity
 from tickloom.llm.batches import map_slices, map_texts
@@ -32,12 +36,16 @@ THRESHOLD = 0.8
 SETS_PER_SIDE = 768
 SHINGLES_PER_SIDE = 400_000
 
+# About so many sets meet each other before the tiles are made, if links aren't counted.
+SETS_PER_CIRCLE = 32
+
 
 def jaccard_groups(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
     sets_per_side: int = SETS_PER_SIDE,
+    count_links: bool = True,
 ) -> DataFrame:
     """doc_id, row_key, n_shingles, component_id, n_links and is_first for every document.
 
@@ -46,6 +54,9 @@ def jaccard_groups(
     links lead to, n_links counts the directly linked rows, and is_first marks the least document of
     each component. No link is missed; shingles are compared by their 64-bit hashes.
 
+    Without ``count_links``, is_linked takes the place of n_links. The groups are the same, but sets
+    that are already connected aren't compared, so a group of near copies costs about linear work.
+
     A text shorter than one shingle is a single shingle. A null or blank one has none and links with
     nothing. Repeated rows link like any copies. A null id is never a component_id unless there is
     no other; it sorts first for is_first, and ties in doc_id go by row_key. Texts of any length are
@@ -67,7 +78,8 @@ def jaccard_groups(
         )
         hopeful = stored(_hopeful_classes(docs, classes, shingle_words, exact))
         sets = stored(_shingle_sets(docs, hopeful, shingle_words, exact))
-        trees = stored(_verified(sets, stored(_leaders(sets)), exact, sets_per_side))
+        search = _all_links if count_links else _connecting_links
+        trees = search(sets, stored(_leaders(sets)), exact, sets_per_side, stored)
         roots = connected_components(trees.select("node", "root"))
         linked = aggregate(trees, ["node"], n_links="sum(n_links)").join(roots, "node", "left")
         joined = with_group_values(
@@ -87,8 +99,9 @@ def jaccard_groups(
         filled = salted_lookup(profiles.where("n_shingles > 0"), groups, "digest", "row_key")
         empty = profiles.where("n_shingles = 0").selectExpr(*own, "doc_id", "0L", "true")
         is_first = "doc_id <=> first.doc_id AND row_key = first.row_key AS is_first"
-        grouped = filled.selectExpr(*own, "component_id", "n_links", is_first)
-        return materialized(grouped.union(empty))
+        grouped = filled.selectExpr(*own, "component_id", "n_links", is_first).union(empty)
+        links = "n_links" if count_links else "n_links > 0 AS is_linked"
+        return materialized(grouped.selectExpr(*own, "component_id", links, "is_first"))
 
 
 def drop_near_duplicates(
@@ -98,7 +111,7 @@ def drop_near_duplicates(
 
     One of a repeated row's copies stays. Texts without words are in no group, so all of them stay.
     """
-    linked = jaccard_groups(docs, shingle_words, threshold).where("n_links > 0")
+    linked = jaccard_groups(docs, shingle_words, threshold, count_links=False).where("is_linked")
     firsts = only(docs, linked.where("is_first")).dropDuplicates(["doc_id", "text"])
     return without(docs, linked).union(firsts)
 
@@ -193,46 +206,119 @@ def _leaders(sets: DataFrame) -> DataFrame:
     return lists.join(sets.selectExpr("node", "length(shingles) div 8 AS n_shingles"), "node")
 
 
-def _verified(
-    sets: DataFrame, leaders: DataFrame, threshold: Fraction, sets_per_side: int
+def _all_links(
+    sets: DataFrame, leaders: DataFrame, threshold: Fraction, sets_per_side: int, stored: Storing
 ) -> DataFrame:
-    """Per tile, each linked node with its root there and the documents that it links with there."""
+    """Trees whose counts cover every link once."""
+    members = _neighbourhoods(leaders, "leaders", sets_per_side)
+    places = _places(extend(members, component="node", in_core="false", n_core_sides="0"))
+    return stored(_verified(places.join(_contents(sets, leaders), "node"), _own_pairs, threshold))
+
+
+def _connecting_links(
+    sets: DataFrame, leaders: DataFrame, threshold: Fraction, sets_per_side: int, stored: Storing
+) -> DataFrame:
+    """Trees that connect all that links connect. Their counts only tell which nodes have a link.
+
+    The largest component that the circles leave in a neighbourhood is its core. Two sides of a core
+    never meet, and a neighbourhood that is all core has no tiles.
+    """
+    circles = _circles(leaders, min(sets_per_side, SETS_PER_CIRCLE))
+    seated = circles.join(sets.select("node", "copies", "shingles"), "node")
+    met = stored(_verified(seated, lambda tile: np.tri(len(tile), k=-1, dtype=bool), threshold))
+    roots = connected_components(met.select("node", "root"))
+    labelled = stored(extend(leaders.join(roots, "node", "left"), component="coalesce(root, node)"))
+    members = labelled.selectExpr("node", "n_shingles", "component", "explode(leaders) AS leader")
+    parts = aggregate(members, ["leader", "component"], n="count(*)", size="sum(n_shingles)")
+    wholes = aggregate(
+        parts, ["leader"], core="max(struct(n, size, component))", n="sum(n)", size="sum(size)"
+    )
+    sides = wholes.where("n > core.n").selectExpr(
+        "leader",
+        "core.component AS core",
+        f"{_n_sides('core.n', 'core.size', sets_per_side)} AS n_core_sides",
+        f"{_n_sides('n - core.n', 'size - core.size', sets_per_side)} AS n_sides",
+    )
+    stars = labelled.join(met, "node", "left_semi")
+    trees = stars.selectExpr("node", "component AS root", "1L AS n_links")
+    if (divided := stored(sides)).isEmpty():
+        return stored(trees)
+    apart = salted_lookup(members, divided, "leader", "node")
+    places = stored(_places(extend(apart, in_core="component = core")))
+    rest = _verified(places.join(_contents(sets, leaders), "node"), _own_pairs, threshold)
+    return stored(trees.union(rest))
+
+
+def _n_sides(n_sets: str, n_shingles: str, sets_per_side: int) -> str:
+    needed = f"greatest(({n_sets}) / {sets_per_side}, ({n_shingles}) / {SHINGLES_PER_SIDE})"
+    return f"ceil(least({n_sets}, {needed}))"
+
+
+def _neighbourhoods(leaders: DataFrame, chosen: str, sets_per_side: int) -> DataFrame:
+    """Each node under those of its ``chosen`` leaders that it shares, with their n_sides."""
     members = with_group_values(
-        leaders.selectExpr("node", "n_shingles", "explode(leaders) AS leader"),
+        leaders.selectExpr("* EXCEPT (leaders)", f"explode({chosen}) AS leader"),
         ["leader"],
         "node",
         n_sets=("sum", "1"),
         total=("sum", "n_shingles"),
-    ).where("n_sets > 1")
-    needed = f"greatest(n_sets / {sets_per_side}, total / {SHINGLES_PER_SIDE})"
-    sided = extend(
-        extend(members, n_sides=f"ceil(least(n_sets, {needed}))"),
-        side="pmod(xxhash64(node), n_sides)",
-        other="explode(sequence(0, n_sides - 1))",
     )
-    places = sided.selectExpr(
-        "node", "leader", "side", "least(side, other) AS low", "greatest(side, other) AS high"
+    return extend(members.where("n_sets > 1"), n_sides=_n_sides("n_sets", "total", sets_per_side))
+
+
+def _circles(leaders: DataFrame, size: int) -> DataFrame:
+    """Up to three small tiles per node: two under its least leader and one under its greatest.
+
+    The second deal connects the circles of the first, and the third connects the neighbourhoods.
+    """
+    ends = "array_distinct(array(lowest, array_max(leaders)))"
+    members = _neighbourhoods(extend(leaders, lowest="array_min(leaders)"), ends, size)
+    deals = "explode(sequence(0, int(n_sides > 1 AND leader = lowest)))"
+    return extend(members, deal=deals).selectExpr(
+        "node", "leader", "deal AS low", "pmod(xxhash64(node, leader, deal), n_sides) AS high"
+    )
+
+
+def _places(members: DataFrame) -> DataFrame:
+    """Each member in every tile of its side. The sides of a core follow the n_sides others."""
+    draw = "xxhash64(node)"
+    sided = extend(
+        members,
+        side=f"if(in_core, n_sides + pmod({draw}, n_core_sides), pmod({draw}, n_sides))",
+        other="explode(sequence(0, n_sides + if(in_core, 0, n_core_sides) - 1))",
     )
-    contents = sets.select("node", "copies", "shingles").join(leaders.drop("n_shingles"), "node")
+    tile = ["leader", "least(side, other) AS low", "greatest(side, other) AS high"]
+    return sided.selectExpr("node", "component", "side", *tile)
+
+
+def _contents(sets: DataFrame, leaders: DataFrame) -> DataFrame:
+    return sets.select("node", "copies", "shingles").join(leaders.drop("n_shingles"), "node")
+
+
+def _verified(
+    tiles: DataFrame, pairs_of: Callable[[pa.Table], np.ndarray], threshold: Fraction
+) -> DataFrame:
+    """Per tile, each linked node with its root there and the documents that it links with there."""
 
     def verify(tile: pa.Table) -> pa.Table:
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         shingles = [np.frombuffer(packed, np.uint64) for packed in tile["shingles"].to_pylist()]
-        left, right = parity.linked_pairs(shingles, _own_pairs(tile), threshold)
+        left, right = parity.linked_pairs(shingles, pairs_of(tile), threshold)
         ends, partners = np.concatenate([left, right]), np.concatenate([right, left])
         n_links = np.bincount(ends, copies[partners], len(nodes)).astype(np.int64)
         roots, linked = nodes[parity.least_reachable(len(nodes), left, right)], n_links > 0
         return pa.table({"node": nodes[linked], "root": roots[linked], "n_links": n_links[linked]})
 
-    tiles = places.join(contents, "node").groupBy("leader", "low", "high")
-    return tiles.applyInArrow(verify, "node bigint, root bigint, n_links bigint")
+    grouped = tiles.groupBy("leader", "low", "high")
+    return grouped.applyInArrow(verify, "node bigint, root bigint, n_links bigint")
 
 
 def _own_pairs(tile: pa.Table) -> np.ndarray:
-    """Which pairs of a tile's rows no other tile compares, as a boolean matrix."""
+    """Which pairs of a tile's rows are unconnected and in no other tile, as a boolean matrix."""
     leader, low, high = (tile[name][0].as_py() for name in ("leader", "low", "high"))
     order = np.arange(len(tile)) if low == high else tile["side"].to_numpy()
-    wanted = order[:, None] < order
+    components = tile["component"].to_numpy()
+    wanted = (order[:, None] < order) & (components[:, None] != components)
     lists = tile["leaders"].combine_chunks()
     leaders, rows = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
     lesser = np.argsort(leaders)[: np.count_nonzero(leaders < leader)]

@@ -39,7 +39,14 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group and links, where a link shares 90% of the three-word shingles."""
+    """Each document's group, where a link shares 90% of the three-word shingles."""
+    docs = _documents(spark, folder)
+    groups = jaccard_groups(docs, shingle_words=3, threshold=0.9, count_links=False)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def near_duplicate_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The same groups with each document's number of links, which takes every pair in a group."""
     groups = jaccard_groups(_documents(spark, folder), shingle_words=3, threshold=0.9)
     return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
