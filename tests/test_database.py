@@ -151,7 +151,19 @@ def test_changes_are_made_together_and_only_if_they_still_fit(spark, database, m
     assert dict(stored) == {3: 7.0, 12: None, 48: None}
 
 
-def test_a_catch_up_touches_only_the_facts_that_changed(spark, store, database, tmp_path):
+def test_only_the_wanted_rows_leave_the_database_however_many_they_are(spark, database):
+    database.create(MACRO_FACTS)
+    database.replace(MACRO_FACTS, facts(spark, *range(3000)))
+    wanted = facts(spark, *range(0, 3000, 3), 3, 3, 5000, None).select("horizon")
+    with database.matching(MACRO_FACTS, wanted) as rows:
+        assert sorted(row.horizon for row in rows.collect()) == list(range(0, 3000, 3))
+
+
+@pytest.mark.parametrize("max_listed", [mirror.MAX_LISTED_KEYS, 0])
+def test_a_catch_up_touches_only_the_facts_that_changed(
+    spark, store, database, tmp_path, monkeypatch, max_listed
+):
+    monkeypatch.setattr(mirror, "MAX_LISTED_KEYS", max_listed)
     bars = history("A", [1, 2]) + history("B", [0, 6, 7]) + history("GONE", [3])
     tables = {"stocks": [stock(1, "A"), stock(2, "B")], "macro_payloads": national_responses()}
     night = write_tables(tmp_path / "night", price_bars=bars, markets=[market(3, "GONE")], **tables)

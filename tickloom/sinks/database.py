@@ -116,6 +116,21 @@ class Database:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The table under the package's column names, read in ranges of its first numeric key."""
+        return self._scan(spec, spec.name)
+
+    @contextmanager
+    def matching(self, spec: TableSpec, values: DataFrame) -> Iterator[DataFrame]:
+        """For use within the block, the rows that agree with some row of ``values`` in its columns.
+
+        The values are staged and joined inside the database, so no other row leaves it.
+        """
+        names = [_column_names(spec)[column] for column in values.columns]
+        same = " AND ".join(f't."{name}" = s."{name}"' for name in names)
+        with self._staged(values.toDF(*names)) as staging:
+            wanted = f"(SELECT DISTINCT * FROM {staging}) s"
+            yield self._scan(spec, f"(SELECT t.* FROM {spec.name} t JOIN {wanted} ON {same}) m")
+
+    def _scan(self, spec: TableSpec, source: str) -> DataFrame:
         _require_plain_name(spec)
         names = _column_names(spec)
         split = next(f'"{names[c]}"' for c in spec.key if spec.columns[c] in ("int", "bigint"))
@@ -125,7 +140,7 @@ class Database:
             lowest, highest = bounds.getLong(1), bounds.getLong(2)
         options = self._properties | {"fetchsize": "10000"}
         rows = self.spark.read.jdbc(
-            self._url, spec.name, split, lowest, highest, self._max_connections, properties=options
+            self._url, source, split, lowest, highest, self._max_connections, properties=options
         )
         return bound_by_name(rows.select(*names.values()).toDF(*names), spec.columns)
 
