@@ -15,7 +15,9 @@ from tickloom.llm.__main__ import main
 from tickloom.llm.corpus import read_table, tokenizer_file
 
 
-@pytest.mark.parametrize("name", ["near_duplicate_groups", "benchmark_contamination"])
+@pytest.mark.parametrize(
+    "name", ["near_duplicate_groups", "near_duplicate_links", "benchmark_contamination"]
+)
 def test_reports_agree_with_sql(spark, medium_tables, name):
     with duckdb.connect() as connection:
         for table in ("documents", "benchmark"):
