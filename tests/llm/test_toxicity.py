@@ -3,11 +3,13 @@
 import math
 from random import Random
 
+import numpy as np
 import pytest
 import regex
 
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents, words
-from tickloom.llm.toxicity import BIAS, PENALTY, ToxicityModel, train
+from tickloom.llm import toxicity
+from tickloom.llm.toxicity import BIAS, PENALTY, PRIOR_LEAK, ToxicityModel, train
 
 INSULTS = ["Grumbaz", "grumbazen", "grumbazo", "ÖZZIK", "özziks"]
 
@@ -86,6 +88,28 @@ def test_no_weight_of_the_fit_can_be_moved_to_explain_the_labels_better(spark):
             assert loss(fitted.weights | {feature: weight + step}) > loss(fitted.weights)
 
 
+def test_the_summed_gradient_is_the_slope_of_a_plain_loss(spark):
+    texts = ["zik zok. zik", "zok! Zok zok? fine", "fine", "", "grumbaz. zik zik", "zik"]
+    rows = [(text, n % 3 != 2) for n, text in enumerate(texts)]
+    features, point = ["zik$", "zok$", "grum", "unused$"], np.array([2.5, 1.0, 7.0, 0.3, 3.0])
+
+    def loss(at: np.ndarray) -> float:
+        weights, leak = dict(zip(features, at)), math.exp(-at[-1])
+        scores = ((plain_score(weights, leak, text), toxic) for text, toxic in rows)
+        fit = sum(math.log(score if toxic else 1 - score) for score, toxic in scores)
+        return PENALTY * sum(weights.values()) + leak + PRIOR_LEAK * at[-1] - fit
+
+    examples = spark.createDataFrame(rows, "text string, toxic boolean")
+    whole, parted = (
+        toxicity._trials(toxicity._bags(examples.repartition(n), features), point[None])[0]
+        for n in (1, 5)
+    )
+    slopes = [(loss(point + step) - loss(point - step)) / 2e-5 for step in 1e-5 * np.eye(5)]
+    assert whole.loss == pytest.approx(loss(point), abs=1e-5)
+    assert whole.gradient == pytest.approx(slopes, abs=1e-5)
+    assert (whole.loss, list(whole.gradient)) == (parted.loss, list(parted.gradient))
+
+
 def test_every_telling_word_is_learned_however_many_there_are(spark):
     insults = [f"{chr(0x4E00 + n)}x" for n in range(4200)]
     rows = [(n, f"{insults[n // 6]} {'!' * (n % 6)}") for n in range(6 * len(insults))]

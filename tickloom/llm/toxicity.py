@@ -23,6 +23,8 @@ from tickloom.folders import scratch_tables
 from tickloom.functions.clauses import aggregate, extend
 from tickloom.llm.batches import Words, lists_of, map_slices, map_texts, offsets_of, split_words
 from tickloom.llm.corpus import ROW_KEY, TEXT, without
+from tickloom.llm.descent import Trial, minimised
+from tickloom.operators.arrays import summed
 from tickloom.operators.joins import broadcast_if_few
 
 THRESHOLD = 0.7
@@ -34,11 +36,15 @@ STEM_LENGTHS = (4, 5)
 # The log-likelihood ratio that a feature's lean towards toxic documents must reach.
 MIN_EVIDENCE = 6.0
 
-# The log odds from which a sentence starts, and the fit's L1 penalty, step size and step count.
+# The log odds from which a sentence starts, the fit's L1 penalty, and the leak that it expects.
 BIAS = -6.0
 PENALTY = 0.02
-STEP_SIZE = 0.2
-STEPS = 500
+PRIOR_LEAK = 0.01
+
+MAX_STEPS = 30
+
+# Terms are rounded to multiples of this, which Spark adds exactly in whatever order they come.
+_GRAIN = 2.0**-24
 
 _SENTENCES = re.compile(r"[^.!?\n]+[.!?\s]*|[.!?\s]+")
 
@@ -103,12 +109,16 @@ class ToxicityModel:
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS
+    docs: DataFrame,
+    labels: DataFrame,
+    max_documents: int = MAX_TRAINING_DOCUMENTS,
+    max_steps: int = MAX_STEPS,
 ) -> ToxicityModel:
     """Fit a model to ``labels``, which has doc_id and toxic as 0 or 1.
 
     It learns from at most ``max_documents`` labelled documents, drawn by a hash of their ids. Spark
-    picks the features that lean towards toxic ones and reduces each text to its hits on those.
+    picks the features that lean towards toxic ones and reduces each text to its hits on those. Each
+    of up to ``max_steps`` steps then sums the gradient over those hits; only sums are collected.
 
     Null ids and null labels are ignored. Copies of a text count once, an id with several texts is
     its greatest, and where labels disagree, toxic wins. Without toxic examples, all scores are near
@@ -122,8 +132,7 @@ def train(
         single = aggregate(texts, ["doc_id", "toxic"], text="max(text)")
         examples = stored(aggregate(single, ["text"], toxic="bool_or(toxic)"))
         features = _telling_features(stored(_feature_counts(examples)))
-        bags = _bags(examples, features).toArrow().sort_by("draw")
-    weights, leak = _fit(bags, len(features))
+        weights, leak = _fit(stored(_bags(examples, features)), len(features), max_steps)
     return ToxicityModel({name: w for name, w in zip(features, weights.tolist()) if w > 0}, leak)
 
 
@@ -208,28 +217,61 @@ def _bags(examples: DataFrame, features: list[str]) -> DataFrame:
         return [lists_of(numbers, counts), lists_of(found, counts)]
 
     columns = "sentences array<int>, features array<int>"
-    return map_texts(examples, reduce, columns, ["xxhash64(text) AS draw", "toxic"])
+    return map_texts(examples, reduce, columns, ["toxic"])
+
+
+def _fit(bags: DataFrame, n_features: int, max_steps: int) -> tuple[np.ndarray, float]:
+    """The non-negative weights and the leak under which the labels are likeliest.
+
+    A point of the search holds the weights, and then minus the logarithm of the leak.
+    """
+    start = np.append(np.ones(n_features), -np.log(PRIOR_LEAK))
+    best = minimised(lambda points: _trials(bags, points), start, max_steps)
+    return best[:-1], float(np.exp(-best[-1]))
+
+
+def _trials(bags: DataFrame, points: np.ndarray) -> list[Trial]:
+    """The penalised loss of all bags at each of some points, from one pass."""
+    n_points, size = points.shape
+    totals = summed(bags, lambda some: _label_terms(some, points), (n_points, 1 + 2 * size))
+    wholes = (total + _prior_terms(point) for point, total in zip(points, totals))
+    return [Trial(point, whole[0], *np.split(whole[1:], 2)) for point, whole in zip(points, wholes)]
 
 
-def _fit(bags: pa.Table, n_features: int) -> tuple[np.ndarray, float]:
-    """Non-negative weights by projected Adam, and the leak by expectation-maximisation."""
-    toxic = bags["toxic"].to_numpy()
+def _label_terms(bags: pa.RecordBatch, points: np.ndarray) -> np.ndarray:
+    """Per point: the negative log-likelihood of these labels, its gradient and its curvature.
+
+    Each term is nearly exponential in its parameter, so it bends about as much as it slopes.
+    """
+    toxic = bags["toxic"].to_numpy(zero_copy_only=False)
     numbers = pc.list_flatten(bags["sentences"]).to_numpy()
     features = pc.list_flatten(bags["features"]).to_numpy()
     owners = np.repeat(np.arange(len(bags)), pc.list_value_length(bags["features"]).to_numpy())
     keys, sentences = np.unique(owners << 32 | numbers, return_inverse=True)
     bag_of = keys >> 32
-    weights, leak = np.ones(n_features), 0.01
-    mean, square = np.zeros(n_features), np.zeros(n_features)
-    for step in range(1, STEPS + 1):
+
+    def terms(point: np.ndarray) -> np.ndarray:
+        weights, leak = point[:-1], np.exp(-point[-1])
         evidence = np.bincount(sentences, weights[features], len(keys))
         hazards = np.bincount(bag_of, _hazard(evidence), len(bags)) + leak
-        credit = toxic / -np.expm1(-hazards)
-        slopes = (1 - credit)[bag_of] / (1 + np.exp(-BIAS - evidence))
-        gradient = np.bincount(features, slopes[sentences], n_features) + PENALTY
-        mean += (gradient - mean) * max(1 / step, 0.1)
-        square += (gradient**2 - square) * max(1 / step, 0.05)
-        size = STEP_SIZE * min(1, 3 * (1 - step / STEPS))
-        weights = np.maximum(weights - size * mean / np.sqrt(square + 1e-12), 0)
-        leak = (leak * credit.sum() + 0.01) / (len(bags) + 1)
-    return weights, float(leak)
+        chances = -np.expm1(-hazards)
+        pulls = 1 - toxic / chances
+        slopes = _rounded(pulls[bag_of] / (1 + np.exp(-BIAS - evidence)))[sentences]
+        leak_slopes = _rounded(-leak * pulls)
+        loss = _rounded(np.where(toxic, -np.log(chances), hazards)).sum()
+        gradient = np.bincount(features, slopes, len(weights)), leak_slopes.sum()
+        curvature = np.bincount(features, abs(slopes), len(weights)), abs(leak_slopes).sum()
+        return np.hstack([loss, *gradient, *curvature])
+
+    return np.array(list(map(terms, points)))
+
+
+def _prior_terms(point: np.ndarray) -> np.ndarray:
+    """Like ``_label_terms``, for the penalty and for one imagined example with the prior leak."""
+    penalties, leak = np.full(len(point) - 1, PENALTY), np.exp(-point[-1])
+    loss = penalties @ point[:-1] + leak + PRIOR_LEAK * point[-1]
+    return np.hstack([loss, penalties, PRIOR_LEAK - leak, penalties, PRIOR_LEAK + leak])
+
+
+def _rounded(terms: np.ndarray) -> np.ndarray:
+    return np.round(terms / _GRAIN) * _GRAIN
