@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.folders import Storing, materialized, scratch_tables
 from tickloom.functions.clauses import aggregate, extend, over
 from tickloom.llm.corpus import ROW_KEY, TEXT
-from tickloom.operators.joins import broadcast_if_few
+from tickloom.operators.bloom import narrowed
+from tickloom.operators.joins import MAX_BROADCAST_KEYS, broadcast_if_few, salted_lookup
 
 _WORDS = rf"regexp_extract_all({TEXT}, '[a-zA-Z0-9\\x80-\\x{{10FFFF}}]+', 0)"
 
@@ -28,7 +29,7 @@ TERMS = f"transform({_WORDS}, word -> {_TERM})"
 
 
 def postings(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
-    """term, doc and position from 0 of every word, or only of those that ``terms`` has as term.
+    """term, doc and position from 0 of every word, or of little but those in ``terms``.
 
     ``doc`` numbers the input rows, and holds only once the postings are written. Each document ends
     with the empty term, whose row also has its doc_id and row_key.
@@ -42,7 +43,7 @@ def postings(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
     if terms is None:
         return found
     wanted = terms.select("term").union(docs.sparkSession.sql("SELECT ''")).distinct()
-    return found.join(broadcast_if_few(materialized(wanted)), "term", "left_semi")
+    return _among(found, materialized(wanted))
 
 
 @dataclass(frozen=True)
@@ -116,13 +117,27 @@ class PositionalIndex:
         """The postings of each query's rarest term, with their position as ``anchor``."""
         rarest = probes.where("rarity = 1")
         lists = self._restricted(rarest.select("term"), stored)
-        found = lists.join(broadcast_if_few(rarest), "term")
+        if rarest.count() <= MAX_BROADCAST_KEYS:
+            found = lists.join(rarest.hint("broadcast"), "term")
+        else:
+            found = salted_lookup(lists, rarest, "term", "doc, position")
         return stored(found.selectExpr("query_id", "doc", "position AS anchor", "offset", "length"))
 
     def _restricted(self, values: DataFrame, stored: Storing) -> DataFrame:
-        """The postings that agree with some row of ``values`` in its one column."""
-        wanted = broadcast_if_few(stored(values.distinct()))
-        return self.postings.join(wanted, values.columns, "left_semi")
+        """The postings that agree with a row of ``values`` in its one column, and few others."""
+        return _among(self.postings, stored(values.distinct()))
+
+
+def _among(lists: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Narrow postings without a shuffle, which would send all of a common word to one task.
+
+    ``wanted`` is a written table of one column. If it is too large to broadcast it becomes a Bloom
+    filter, and what that lets through by mistake finds no partner in the joins that follow.
+    """
+    (column,) = wanted.columns
+    if wanted.count() <= MAX_BROADCAST_KEYS:
+        return lists.join(wanted.hint("broadcast"), column, "left_semi")
+    return narrowed(lists, wanted, column)
 
 
 def _confirmed(candidates: DataFrame, probes: DataFrame, lists: DataFrame) -> DataFrame:
