@@ -190,3 +190,23 @@ def test_a_replaced_word_leaves_a_block_of_the_simhash_alone(spark):
     signed = sorted(signatures(forms).collect())
     met = [(a.node, b.node) for a, b in combinations(signed, 2) if set(a.blocks) & set(b.blocks)]
     assert met == [(n, n + 1) for n in range(0, len(texts), 2)]
+
+
+def test_runs_that_are_counted_in_slices_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(line_links, "KEYS_PER_SLICE", 700)
+    monkeypatch.setattr(line_links, "MAX_FILTERED_KEYS", 0)
+    # An overfull filter passes every row.
+    monkeypatch.setattr(line_links, "narrowed", lambda rows, keys, column: rows)
+    ties, held = line_links._ties, []
+
+    def noting(part):
+        held.append(dict(part.groupBy("key").count().collect()))
+        return ties(part)
+
+    monkeypatch.setattr(line_links, "_ties", noting)
+    texts = [prose(seed, 30) for seed in range(60)]
+    rows = [*enumerate(texts + [edited(texts[n], n, 1 + n % 8) for n in range(24)])]
+    found = drop_repeated_lines(documents(spark, rows))
+    assert bag(found.select("doc_id", "text", "n_lines", "n_removed")) == bag(brute_force(rows))
+    assert len(held) == 3 and sum(map(len, held)) == len(set().union(*held))
+    assert min(n for part in held for n in part.values()) > 1

@@ -1,7 +1,7 @@
 """Links that connect all similar lines of a corpus, in Spark SQL alone.
 
-1. Most lines share too few rare runs of words with any other to have a partner. One narrow
-   aggregation settles those.
+1. Most lines share too few rare runs of words with any other to have a partner. Counting the
+   runs, one slice of them at a time, settles those.
 2. The others get a SimHash, and those that agree on one of its blocks form a group. A few edits
    leave some block untouched, but a similarity such as 0.8 allows more edits than any short
    signature can absorb. So the lines that share a rare run form groups too, which loses no link.
@@ -12,16 +12,17 @@
    that are rare within it. That loses no link either.
 """
 
+import math
 from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from tickloom.folders import Storing
+from tickloom.folders import COMPACT, Storing, scratch_tables, temporary
 from tickloom.functions.clauses import across, aggregate, extend, over
 from tickloom.llm.line_signatures import WORDS, might_be_similar, run_keys, signatures
 from tickloom.llm.word_edits import allowed_edits, are_similar
-from tickloom.operators.bloom import narrowed
+from tickloom.operators.bloom import bloom_filter, narrowed
 from tickloom.operators.joins import (
     broadcast_if_few,
     fan_out_join,
@@ -33,6 +34,12 @@ from tickloom.operators.reshape import extend_once
 # Testing a line's sketch against so many strays still costs less than shuffling its words.
 MAX_STRAYS = 4096
 
+# Shuffled at once, the keys would outweigh the text. Each slice takes two more scans of them.
+KEYS_PER_SLICE, MAX_SLICES = 20_000_000, 16
+
+# A Bloom filter of more keys passes over 2% of the others, so then an exact join follows it.
+MAX_FILTERED_KEYS = 7_000_000
+
 
 def line_links(forms: DataFrame, similarity: Fraction, stored: Storing) -> DataFrame:
     """Verified pairs of node and other that connect the same lines as all similar pairs would.
@@ -74,22 +81,43 @@ def _hopeful(forms: DataFrame, similarity: Fraction, stored: Storing) -> DataFra
     Keys with the same least holder are one group. The line of the least rank makes the best leader:
     it has the fewest keys of its own, and then the most copies.
     """
-    keys = run_keys(_freeing(forms), similarity)
-    shared = _freeing(stored(keys.groupBy("key").count().where("count > 1").select("key")))
-    held, shares_enough = stored(narrowed(keys, shared, "key")), "n_shared >= n_needed"
-    lines = aggregate(held, keys.drop("key").columns, n_shared="count(*)").where(shares_enough)
+    keys, shares_enough = run_keys(_freeing(forms), similarity), "n_shared >= n_needed"
     rank = "struct(n_keys - n_shared AS n_own, -n_copies AS rarity, n_keys, node) AS rank"
-    lines = _freeing(stored(lines.selectExpr("node", "n_needed", rank)))
-    held = narrowed(held.select("key", "node"), lines, "node")
-    sized = with_group_values(held, ["key"], "node", first=("min", "node"), n=("sum", "1"))
-    ties = aggregate(sized.where("n > 1"), ["node", "first"], n="count(*)")
-    grouped = aggregate(ties, ["node"], n_shared="sum(n)", groups="collect_list(first)")
-    remaining = grouped.join(lines, "node").where(shares_enough)
-    return _freeing(stored(remaining.select("node", "rank", "groups")))
+    with scratch_tables(COMPACT) as passing:
+        slices = _shared_keys(keys, passing)
+        held = reduce(DataFrame.unionByName, slices)
+        lines = aggregate(held, keys.drop("key").columns, n_shared="count(*)").where(shares_enough)
+        lines = _freeing(passing(lines.selectExpr("node", "n_needed", rank)))
+        is_hopeful = bloom_filter(lines, "node")
+        ties = reduce(DataFrame.union, [passing(_ties(part.where(is_hopeful))) for part in slices])
+        grouped = aggregate(ties, ["node"], n_shared="sum(n)", groups="collect_set(first)")
+        remaining = grouped.join(lines, "node").where(shares_enough)
+        return _freeing(stored(remaining.select("node", "rank", "groups")))
+
+
+def _shared_keys(keys: DataFrame, stored: Storing) -> list[DataFrame]:
+    """The rows whose key occurs more than once, and few others. A key's rows are in one table."""
+    with temporary(keys, COMPACT) as written:
+        n_slices, slices = min(math.ceil(written.count() / KEYS_PER_SLICE), MAX_SLICES) or 1, []
+        for number in range(n_slices):
+            part = written.where(f"shiftright(key, 8) % {n_slices} = {number}")
+            with temporary(part.groupBy("key").count().where("count > 1").select("key")) as shared:
+                held = narrowed(part, shared, "key")
+                if shared.count() > MAX_FILTERED_KEYS:
+                    held = salted_lookup(held, shared, "key", "node")
+                slices.append(_freeing(stored(held)))
+        return slices
+
+
+def _ties(held: DataFrame) -> DataFrame:
+    """How many of a node's shared keys have each least holder, as ``n`` and ``first``."""
+    holders = held.select("key", "node")
+    sized = with_group_values(holders, ["key"], "node", first=("min", "node"), n=("sum", "1"))
+    return aggregate(sized.where("n > 1"), ["node", "first"], n="count(*)")
 
 
 def _freeing(written: DataFrame) -> DataFrame:
-    """Let go of the shuffles that led to a table. Spark keeps them until a garbage collection."""
+    """Let go of the broadcasts behind a table. Spark keeps them until a garbage collection."""
     written.sparkSession._jvm.System.gc()
     return written
 

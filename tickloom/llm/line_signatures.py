@@ -61,7 +61,10 @@ def run_keys(forms: DataFrame, similarity: Fraction) -> DataFrame:
         f"if(size(keys) < size(runs), 1, {needed}) AS n_needed",
         "explode_outer(keys) AS key",
     )
-    return keyed.where("key IS NOT NULL")
+    # The lengths were only needed for ranking. Keys that coincide without them just add candidates.
+    return keyed.where("key IS NOT NULL").selectExpr(
+        "* EXCEPT (key)", f"key & {(1 << _HASH_BITS) - 1}L AS key"
+    )
 
 
 def signatures(forms: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.folders import Storing, materialized, scratch_tables
+from tickloom.folders import COMPACT, Storing, materialized, scratch_tables
 from tickloom.functions.clauses import aggregate, extend
 from tickloom.llm.corpus import ROW_KEY, is_same_row
 from tickloom.llm.line_links import line_links
@@ -56,7 +56,7 @@ def _find_removals(docs: DataFrame, min_similarity: float) -> DataFrame:
     if not 0 < min_similarity <= 1:
         raise ValueError("the similarity must be in (0, 1]")
     similarity = Fraction(min_similarity).limit_denominator(10_000)
-    with scratch_tables() as stored:
+    with scratch_tables(COMPACT) as stored:
         occurrences = stored(_normalised(_lines(docs)))
         first = "min(struct(doc_id, row_key, line_number))"
         lines = stored(aggregate(occurrences, ["node"], first=first, n_copies="count(*)"))
