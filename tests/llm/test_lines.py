@@ -9,7 +9,8 @@ import pytest
 import regex
 
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents, edited, groups_of, prose, words
-from tickloom.llm import line_links
+from tickloom.folders import materialized
+from tickloom.llm import line_links, lines
 from tickloom.llm.line_signatures import signatures
 from tickloom.llm.lines import drop_repeated_lines, keep_new_lines
 from tickloom.llm.word_edits import are_similar
@@ -192,6 +193,15 @@ def test_a_replaced_word_leaves_a_block_of_the_simhash_alone(spark):
     assert met == [(n, n + 1) for n in range(0, len(texts), 2)]
 
 
+def test_lines_that_occur_once_are_not_shuffled_however_many_others_repeat(spark, capsys):
+    counted = spark.range(600_000).selectExpr("id AS node", "if(id < 510000, 2, 1) AS n_copies")
+    occurrences = counted.selectExpr("node", "explode(array_repeat(string(node), n_copies)) form")
+    forms = lines._distinct_forms(occurrences, counted, materialized)
+    forms.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert dict(forms.groupBy("n_copies").count().collect()) == {1: 90_000, 2: 510_000}
+
+
 def test_runs_that_are_counted_in_slices_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(line_links, "KEYS_PER_SLICE", 700)
     monkeypatch.setattr(line_links, "MAX_FILTERED_KEYS", 0)

@@ -14,8 +14,9 @@ from tickloom.folders import COMPACT, Storing, materialized, scratch_tables
 from tickloom.functions.clauses import aggregate, extend
 from tickloom.llm.corpus import ROW_KEY, is_same_row
 from tickloom.llm.line_links import line_links
+from tickloom.operators.bloom import bloom_filter
 from tickloom.operators.components import connected_components
-from tickloom.operators.joins import MAX_BROADCAST_KEYS, broadcast_if_few
+from tickloom.operators.joins import MAX_BROADCAST_KEYS
 from tickloom.operators.reshape import extend_once
 
 MIN_SIMILARITY = 0.8
@@ -78,11 +79,14 @@ def _normalised(lines: DataFrame) -> DataFrame:
 
 
 def _distinct_forms(occurrences: DataFrame, lines: DataFrame, stored: Storing) -> DataFrame:
-    """node, form and n_copies, once for each node. Only lines that repeat need to be grouped."""
-    repeated = broadcast_if_few(stored(lines.where("n_copies > 1").select("node")))
+    """node, form and n_copies, once for each node. Only lines that may repeat need to be grouped.
+
+    A filter picks those. A join with many of them would shuffle all lines, at every later use.
+    """
+    may_repeat = bloom_filter(lines.where("n_copies > 1"), "node")
     forms = occurrences.select("node", "form")
-    once = aggregate(forms.join(repeated, "node", "left_semi"), forms.columns, n_copies="count(*)")
-    return extend(forms.join(repeated, "node", "left_anti"), n_copies="1L").union(stored(once))
+    once = aggregate(forms.where(may_repeat), forms.columns, n_copies="count(*)")
+    return extend(forms.where(~may_repeat), n_copies="1L").union(stored(once))
 
 
 def _first_occurrences(lines: DataFrame, roots: DataFrame) -> DataFrame:
