@@ -181,3 +181,30 @@ def test_a_cluster_never_falls_back_on_a_local_temporary_folder():
     session.conf = {}
     with pytest.raises(ConfigurationError):
         scratch_root(session)
+
+
+def test_without_history_only_own_superseded_loads_are_discarded(spark, store, table, rows):
+    foreign = table.read()
+    brief = Store(spark, store.path, keep_history=False)
+    for value in (2.0, 3.0):
+        brief.table(SPEC.name).replace(rows((1, DAY, value)))
+    with pytest.raises(KeyViolationError):
+        brief.table(SPEC.name).replace(rows((1, None, 4.0)))
+    assert contents(table) == [(1, DAY, 3.0)] and foreign.collect() == [(1, DAY, 1.0)]
+    assert len(list(Path(table.path).glob("load-*"))) == 2
+
+
+def test_without_history_withdrawn_rows_leave_the_disk_and_others_keep_their_load(spark, rows):
+    by_year = TableSpec(SPEC.name, SPEC.columns, SPEC.key, by_year=True)
+    table, n_stored = Store.scratch(spark, keep_history=False).create(by_year), []
+    table.replace(rows(*((n, DAY, 1.0) for n in range(6))))
+    for value, ids in [(2.0, [0]), (3.0, [1, 2, 3])]:
+        with table.begin() as transaction:
+            new = rows(*((n, DAY, value) for n in ids))
+            transaction.patch(new, new.select("id"))
+            transaction.commit()
+        files = map(str, Path(table.path).glob("load-*/*/*.parquet"))
+        n_stored.append(spark.read.parquet(*files).count())
+    assert n_stored == [7, 6]
+    found = sorted(table.read_numbering_loads("load").collect())
+    assert [row[2:] for row in found] == [(2.0, 2), *[(3.0, 3)] * 3, *[(1.0, 0)] * 2]
