@@ -9,8 +9,10 @@ from tests.builders import history, random_walk, stock, write_tables
 from tests.disk import leaving_no_shuffle
 from tickloom.dates import DEFAULT_DATES
 from tickloom.plans.catch_up import catch_up_prices
-from tickloom.schemas import PRICE_FACTS
+from tickloom.schemas import PRICE_BARS, PRICE_FACTS
 from tickloom.sources.inputs import Inputs
+from tickloom.streaming import runner
+from tickloom.streaming.facts import PriceFactStream
 
 
 @pytest.fixture
@@ -29,3 +31,11 @@ def test_facts_bars_and_checkpoints_are_stored_compactly(inputs, store):
     for pattern in ["load-*/*/*.parquet", "bars-load-*/*.parquet", "checkpoints-load-*/*.parquet"]:
         files = map(pq.read_metadata, Path(store.path, PRICE_FACTS.name).glob(pattern))
         assert {f.row_group(0).column(0).compression for f in files if f.num_rows} == {"ZSTD"}
+
+
+def test_a_stream_leaves_no_shuffle_behind(spark, inputs, store, tmp_path):
+    inputs.read(PRICE_BARS).write.parquet(landing := str(tmp_path / "landing"))
+    job = PriceFactStream(store, inputs.listings, DEFAULT_DATES)
+    with leaving_no_shuffle(spark):
+        runner.run(spark, job, landing, str(tmp_path / "progress"))
+    assert not job.result().isEmpty()
