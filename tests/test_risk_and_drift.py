@@ -130,3 +130,13 @@ def test_a_drifting_ratio_is_not_reported_as_one_clean_factor(spark):
     assert rescaled_histories(landed, DEFAULT_DATES).isEmpty()
     (stretch,) = rescaled_histories(landed, DEFAULT_DATES, min_bars=1).collect()
     assert (stretch.n_bars, stretch.n_exceptions) == (6, 94)
+
+
+def test_packed_drift_values_come_back_rounded_and_take_half_the_room():
+    odd = [np.nan, np.inf, -np.inf, 0.0, 4e-7, 1e15 - 1, 1e15, -1.7e308]
+    values = np.append(np.random.default_rng(0).normal(size=5000), odd)
+    expected = values.copy()
+    expected[abs(values) < 1e15] = values[abs(values) < 1e15].round(drift.DECIMALS)
+    block = drift._packed(values)
+    np.testing.assert_array_equal(drift._unpacked(block), expected)
+    assert len(pa.compress(block, "lz4")) < values.nbytes / 2

@@ -1,12 +1,12 @@
 """How far each month's distribution of a feature lies from that of the year before.
 
-Every value belongs to thirteen comparisons, so the values themselves are shuffled only once, as
-wide rows, and reduced to evenly spaced quantiles. Such summaries can be mixed by their counts, and
-each reduction moves the distribution function by at most half the spacing, whatever the data.
+Every value belongs to thirteen comparisons, so the values themselves are shuffled only once, in
+packed blocks, and reduced to evenly spaced quantiles. Such summaries can be mixed by their counts,
+and each reduction moves the distribution function by at most half the spacing, whatever the data.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,9 @@ N_POINTS = 400
 
 SYMBOLS_PER_SHARE = 5000
 
+_HUGE, _SCALE = 1e15, 2.0**20
+
+_SHARE = ["month_start", "share"]
 _FEATURE = ["attribute_id", "horizon"]
 _SUMMARY_DDL = "attribute_id int, horizon int, month_start date, n bigint, points array<double>"
 _SUMMARY = pa.schema(
@@ -44,14 +47,20 @@ def feature_drift(
     A month has no row if it, or the twelve before it, have no value.
     """
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            values = np.vstack([batch[name].to_numpy(zero_copy_only=False) for name in codes])
+            numbered = pa.table(batch.select(_SHARE)).append_column("row", [np.arange(len(batch))])
+            groups = numbered.group_by(_SHARE, use_threads=False).aggregate([("row", "list")])
+            blocks = [_packed(values[:, rows]) for rows in groups["row_list"].to_numpy()]
+            yield from groups.select(_SHARE).append_column("block", [blocks]).to_batches()
+
     def summarise(rows: pa.Table) -> pa.Table:
         month, found = rows["month_start"][0].as_py(), []
-        for name, code in codes.items():
-            values = rows[name].to_numpy()
+        blocks = [_unpacked(block.as_py()).reshape(len(codes), -1) for block in rows["block"]]
+        for code, values in zip(codes.values(), np.hstack(blocks)):
             if len(values := np.sort(values[np.isfinite(values)])):
                 points = _spaced(values, np.arange(1, len(values) + 1) / len(values))
-                # Rounding keeps the order, so only the points need it. Huge ones have no decimals.
-                points[abs(points) < 1e15] = points[abs(points) < 1e15].round(DECIMALS)
                 found.append(dict(zip(_SUMMARY.names, [*code, month, len(values), points])))
         return pa.Table.from_pylist(found, _SUMMARY)
 
@@ -59,7 +68,8 @@ def feature_drift(
     dealt = extend(
         matrix, month_start="trunc(date, 'month')", share=f"pmod(xxhash64(symbol_id), {n_shares})"
     )
-    summaries = dealt.groupBy("month_start", "share").applyInArrow(summarise, _SUMMARY_DDL)
+    packed = dealt.mapInArrow(pack, "month_start date, share bigint, block binary")
+    summaries = packed.groupBy(*_SHARE).applyInArrow(summarise, _SUMMARY_DDL)
     if n_shares > 1:
         summaries = summaries.groupBy(*_FEATURE, "month_start").applyInArrow(_merged, _SUMMARY_DDL)
     return summaries.groupBy(*_FEATURE).applyInArrow(
@@ -69,6 +79,25 @@ def feature_drift(
     )
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """The rounded values, laid out so that the shuffle's compression finds long runs of zeros.
+
+    As whole millionths they end in zero bytes, and the bytes of each position are put together. A
+    power of two scales them back below the huge values, which have no decimals and stay unchanged.
+    """
+    values = values.astype(np.float64).ravel()
+    is_small = abs(values) < _HUGE
+    values[is_small] = np.rint(values[is_small] * 10**DECIMALS) / _SCALE
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(block: bytes) -> np.ndarray:
+    values = np.frombuffer(block, np.uint8).reshape(8, -1).T.flatten().view(np.float64)
+    is_small = abs(values) < _HUGE
+    values[is_small] = values[is_small] * _SCALE / 10**DECIMALS
+    return values
+
+
 def _spaced(ordered: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """The values at which the cumulative ``shares`` reach the middle of each of the equal steps."""
     return ordered[np.searchsorted(shares, (np.arange(N_POINTS) + 0.5) / N_POINTS)]
