@@ -102,7 +102,7 @@ def feature_matrix(spark: SparkSession, folder: str, dates: RunDates = DEFAULT_D
     """The price facts as one row of 58 features per listing and day."""
     inputs = Inputs(spark, folder)
     listed = price_facts.loadable(inputs.listings(), inputs.read(PRICE_BARS), dates)
-    return price_facts.feature_matrix(inputs.bars(dates), listed, dates)
+    return price_facts.feature_matrix(inputs.bars_by_symbol(dates), listed, dates)
 
 
 def latest_facts(spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DATES) -> DataFrame:
