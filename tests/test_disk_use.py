@@ -7,9 +7,13 @@ import pytest
 
 from tests.builders import history, random_walk, stock, write_tables
 from tests.disk import leaving_no_shuffle
+from tests.test_layouts import shuffled_rows
 from tickloom.dates import DEFAULT_DATES
+from tickloom.features.prices import with_moves
 from tickloom.plans.catch_up import catch_up_prices
+from tickloom.plans.nightly import refresh_prices
 from tickloom.schemas import PRICE_BARS, PRICE_FACTS
+from tickloom.sinks import layouts
 from tickloom.sources.inputs import Inputs
 from tickloom.streaming import runner
 from tickloom.streaming.facts import PriceFactStream
@@ -39,3 +43,15 @@ def test_a_stream_leaves_no_shuffle_behind(spark, inputs, store, tmp_path):
     with leaving_no_shuffle(spark):
         runner.run(spark, job, landing, str(tmp_path / "progress"))
     assert not job.result().isEmpty()
+
+
+def test_a_night_brings_the_bars_to_their_symbol_in_one_shuffle(inputs, store, monkeypatch):
+    write_bucketed, n_shuffled = layouts.write_bucketed, []
+
+    def counting(bars, *layout):
+        n_shuffled.append(sum(shuffled_rows(with_moves(bars))))
+        write_bucketed(bars, *layout)
+
+    monkeypatch.setattr(layouts, "write_bucketed", counting)
+    refresh_prices(inputs, store.create(PRICE_FACTS), DEFAULT_DATES)
+    assert n_shuffled == [30]
