@@ -27,3 +27,11 @@ def test_only_the_bars_of_changed_symbols_are_shuffled(spark, store, bars):
     assert max(counts) < 100
     opens = facts.read().where("attribute_id = 10")
     assert [row.value for row in sorted(opens.collect())] == [1, 9, 3]
+
+
+def test_revisions_all_over_a_history_leave_its_other_bars_in_place(spark, bars):
+    revisions = [bar("LONG", row["bar_time"], 1, fetched=1) for row in ROWS[:900:45]]
+    with counting_shuffles(spark) as counts:
+        found = incremental.superseding(frame(spark, PRICE_BARS, revisions), bars, DEFAULT_DATES)
+        assert [row.action for row in found.collect()] == ["updated"] * 20
+    assert max(counts) < 100
