@@ -1,15 +1,23 @@
 """A clean bar table that follows the landing folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tickloom.dates import RunDates
-from tickloom.folders import temporary
+from tickloom.folders import COMPACT, scratch_tables
 from tickloom.functions.calendar import leading_date
 from tickloom.functions.clauses import aggregate, extend
-from tickloom.operators.joins import within_span_of
+from tickloom.plans.incremental import rivals
 from tickloom.schemas import BAR_VALUES, BARS, PRICE_BARS, TableSpec
 from tickloom.sinks.store import Store
-from tickloom.sources.bars import DELIVERY_ORDER, clustered, deliveries_in_history
+from tickloom.sources.bars import (
+    DELIVERY_ORDER,
+    YEAR_AND_KEY,
+    by_year_and_symbol,
+    deliveries_in_history,
+    uncrowded,
+)
 from tickloom.streaming.ledger import first_seen
 
 COUNTED_BARS = TableSpec("counted_bars", {**BARS.columns, "n_deliveries": "bigint"}, BARS.key)
@@ -37,19 +45,21 @@ class BarStream:
             return
         undated = batch.where(f"{leading_date('bar_time')} IS NULL")
         self.quarantine.upsert(undated.distinct(), UNDATED_BARS.key, batch_id)
-        with temporary(deliveries_in_history(batch, self._dates).distinct()) as delivered:
-            fresh = first_seen(delivered, self.ledger, batch_id)
-            keys = delivered.select(*BARS.key)
-            stored = within_span_of(self.bars.read(), keys, "date")
-            held = stored.join(keys.distinct(), keys.columns, "left_semi")
-            merged = _newest_with_count(extend(fresh, n_deliveries="1L").unionByName(held))
-            self.bars.upsert(clustered(merged), BARS.key, batch_id)
+        delivered = deliveries_in_history(batch, self._dates)
+        with scratch_tables(COMPACT) as stored:
+            fresh = first_seen(delivered, self.ledger, batch_id, stored)
+            counted = uncrowded(extend(fresh, n_deliveries="1L"), _newest_with_count)
+            # The flag keeps a stored bar from passing for a copy of a fresh delivery.
+            held = extend(rivals(self.bars, delivered), is_held="true")
+            both = by_year_and_symbol(extend(counted, is_held="false").unionByName(held))
+            merged = _newest_with_count(both, YEAR_AND_KEY).sortWithinPartitions(*YEAR_AND_KEY)
+            self.bars.upsert(merged.drop("year"), BARS.key, batch_id)
 
     def result(self) -> DataFrame:
         return self.bars.read().drop("fetched_at")
 
 
-def _newest_with_count(deliveries: DataFrame) -> DataFrame:
+def _newest_with_count(deliveries: DataFrame, key: Sequence[str] = BARS.key) -> DataFrame:
     newest = f"max(struct({', '.join([*DELIVERY_ORDER, *BAR_VALUES])}))"
-    merged = aggregate(deliveries, BARS.key, newest=newest, n_deliveries="sum(n_deliveries)")
-    return merged.select(*BARS.key, "newest.*", "n_deliveries")
+    merged = aggregate(deliveries.distinct(), key, newest=newest, n_deliveries="sum(n_deliveries)")
+    return merged.select(*key, "newest.*", "n_deliveries")

@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.folders import temporary
+from tickloom.folders import scratch_tables
 from tickloom.functions.calendar import utc_day
 from tickloom.functions.clauses import aggregate, extend
 from tickloom.schemas import PRICE_BARS, TableSpec
@@ -43,15 +43,17 @@ class HealthStream:
             return
         rows = extend(typed_deliveries(batch), fetch_date=utc_day("fetched_at"))
         counted = aggregate(rows, ["fetch_date", "bar_id", "symbol", "date"], n_rows="count(*)")
-        with temporary(counted) as delivered:
+        with scratch_tables() as stored:
+            delivered = stored(counted)
             days = [day for (day,) in delivered.select("fetch_date").distinct().collect()]
             on_its_days = F.col("fetch_date").isin(days)
             symbols = delivered.select("fetch_date", "symbol").distinct()
+            unseen = partial(first_seen, batch_id=batch_id, stored=stored, scope=on_its_days)
             parts = [
                 self.result().where(on_its_days),
                 delivered.select("fetch_date", "n_rows"),
-                extend(first_seen(symbols, self.symbols, batch_id, on_its_days), n_symbols="1"),
-                first_seen(delivered, self.deliveries, batch_id, on_its_days).selectExpr(
+                extend(unseen(symbols, self.symbols), n_symbols="1"),
+                unseen(delivered, self.deliveries).selectExpr(
                     "fetch_date",
                     "1 AS n_deliveries",
                     "int(date IS NULL) AS n_undated",

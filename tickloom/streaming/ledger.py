@@ -3,23 +3,30 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.folders import Storing
+from tickloom.operators.bloom import bloom_filter
 from tickloom.operators.joins import within_span_of
 from tickloom.sinks.store import Table
 
 
 def first_seen(
-    rows: DataFrame, ledger: Table, batch_id: str, scope: Column | None = None
+    rows: DataFrame, ledger: Table, batch_id: str, stored: Storing, scope: Column | None = None
 ) -> DataFrame:
-    """Those of the distinct ``rows`` that no other batch has brought, which go into the ledger.
+    """Those of the ``rows`` that no other batch has brought, which go into the ledger.
 
     The ledger has batch_id and the columns that identify a row. Only its entries in ``scope`` are
     read, by default those within the batch's span of the last such column. After a crash it can
     already hold this batch's own entries, which then count as new once more.
+
+    Only the identities are shuffled, and the few whole rows that a filter takes for copies.
     """
     entries = ledger.read()
     identity = entries.columns[1:]
     near = within_span_of(entries, rows, identity[-1]) if scope is None else entries.where(scope)
-    copies = near.where(F.col("batch_id") != batch_id).join(rows, identity, "left_semi")
-    fresh = rows.join(copies, identity, "left_anti")
-    ledger.append(fresh.select(F.lit(batch_id).alias("batch_id"), *identity), batch_id)
-    return fresh
+    earlier = near.where(F.col("batch_id") != batch_id)
+    traced = stored(rows.select(*identity).distinct().join(earlier, identity, "left"))
+    new, copies = traced.where("batch_id IS NULL"), traced.where("batch_id IS NOT NULL")
+    ledger.append(new.select(F.lit(batch_id).alias("batch_id"), *identity), batch_id)
+    is_suspect = bloom_filter(copies, ", ".join(identity))
+    cleared = rows.where(is_suspect).join(copies, identity, "left_anti")
+    return rows.where(~is_suspect).unionByName(cleared)
