@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.builders import bar, frame, history, random_walk
+from tests.builders import bar, bars_of, frame, history, random_walk
+from tests.comparison import assert_same_rows
 from tests.shuffles import counting_shuffles
 from tickloom.dates import DEFAULT_DATES
 from tickloom.plans import incremental
@@ -35,3 +36,19 @@ def test_revisions_all_over_a_history_leave_its_other_bars_in_place(spark, bars)
         found = incremental.superseding(frame(spark, PRICE_BARS, revisions), bars, DEFAULT_DATES)
         assert [row.action for row in found.collect()] == ["updated"] * 20
     assert max(counts) < 100
+
+
+def test_one_shuffle_picks_the_newest_deliveries_and_lays_them_out(spark, store):
+    landed = frame(spark, PRICE_BARS, ROWS)
+    with counting_shuffles(spark) as counts:
+        incremental.merge_deliveries(landed, store.create(BARS), DEFAULT_DATES)
+    assert [n for n in counts if n > 100] == [len(ROWS)]
+
+
+def test_a_bar_that_is_delivered_very_often_is_reduced_before_it_moves(spark, bars, monkeypatch):
+    monkeypatch.setattr("tickloom.sources.bars.MAX_DELIVERIES", 50)
+    often = [bar("SHORT", "2024-01-02", n, fetched=n) for n in range(500)] + history("NEW", [1])
+    with counting_shuffles(spark) as counts:
+        incremental.merge_deliveries(frame(spark, PRICE_BARS, often), bars, DEFAULT_DATES)
+    assert max(counts) < 100
+    assert_same_rows(bars.read(), bars_of(spark, ROWS + often))

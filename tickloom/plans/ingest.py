@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from tickloom.dates import RunDates
-from tickloom.folders import temporary
+from tickloom.folders import COMPACT, temporary
 from tickloom.functions.clauses import aggregate
 from tickloom.operators.latest import latest_rows
 from tickloom.plans.incremental import merge_deliveries
@@ -43,7 +43,7 @@ def load_bar_files(
     held for every file that was read, so a repaired file leaves it.
     """
     parts = [read_bar_files(store.spark, path, kind, splittable) for kind, path in folders.items()]
-    with temporary(reduce(DataFrame.unionByName, parts)) as records:
+    with temporary(reduce(DataFrame.unionByName, parts), COMPACT) as records:
         fields = f"to_json(struct({', '.join(PRICE_BARS.columns)}), map('timeZone', 'UTC'))"
         rejects = records.where("reason IS NOT NULL").selectExpr(
             "file", f"coalesce(record, {fields}) AS record", "reason"
