@@ -38,7 +38,9 @@ def plan(spark, capsys):
 )
 def test_bars_are_reduced_on_the_map_side_and_then_shuffled_once(spark, small_tables, plan, name):
     text = plan(QUERIES[name](spark, small_tables))
-    assert text.count("Exchange") == 2 and text.count("FileScan") == 1
+    # With two scans, only crowded symbols take the first of the shuffles.
+    n_scans = 2 if name == "features_known_at_open" else 1
+    assert text.count("Exchange") == 2 and text.count("FileScan") == n_scans
     assert re.search(r"WindowGroupLimit .* Partial", text)
 
 

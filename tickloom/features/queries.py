@@ -95,7 +95,7 @@ def features_known_at_open(
 ) -> DataFrame:
     """All nine indicators without look-ahead."""
     features = FeatureSet(known_at_open=True)
-    return prices.feature_rows(Inputs(spark, folder).bars(dates), dates, features)
+    return prices.feature_rows(Inputs(spark, folder).bars_by_symbol(dates), dates, features)
 
 
 def feature_matrix(spark: SparkSession, folder: str, dates: RunDates = DEFAULT_DATES) -> DataFrame:
