@@ -1,7 +1,7 @@
 """Links that connect all similar lines of a corpus, in Spark SQL alone.
 
-1. Most lines share too few rare runs of words with any other to have a partner. Counting the
-   runs, one slice of them at a time, settles those.
+1. Most lines share too few rare runs of words with any other to have a partner. One shuffle of the
+   runs, packed into lists, settles those.
 2. The others get a SimHash, and those that agree on one of its blocks form a group. A few edits
    leave some block untouched, but a similarity such as 0.8 allows more edits than any short
    signature can absorb. So the lines that share a rare run form groups too, which loses no link.
@@ -14,15 +14,16 @@
 
 import math
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from tickloom.folders import COMPACT, Storing, scratch_tables, temporary
-from tickloom.functions.clauses import across, aggregate, extend, over
-from tickloom.llm.line_signatures import WORDS, might_be_similar, run_keys, signatures
+from tickloom.folders import Storing, scratch_tables
+from tickloom.functions.clauses import across, aggregate, extend, over, so_far
+from tickloom.llm.line_signatures import WORDS, key_counts, might_be_similar, run_keys, signatures
+from tickloom.llm.shared_keys import REPEAT, TAG, shared_keys
 from tickloom.llm.word_edits import allowed_edits, are_similar
-from tickloom.operators.bloom import bloom_filter, narrowed
+from tickloom.operators.bloom import narrowed
 from tickloom.operators.joins import (
     broadcast_if_few,
     fan_out_join,
@@ -34,7 +35,7 @@ from tickloom.operators.reshape import extend_once
 # Testing a line's sketch against so many strays still costs less than shuffling its words.
 MAX_STRAYS = 4096
 
-# Shuffled at once, the keys would outweigh the text. Each slice takes two more scans of them.
+# Shuffled at once as rows, the shared keys could outweigh the text. Each slice scans them again.
 KEYS_PER_SLICE, MAX_SLICES = 20_000_000, 16
 
 # A Bloom filter of more keys passes over 2% of the others, so then an exact join follows it.
@@ -47,7 +48,11 @@ def line_links(forms: DataFrame, similarity: Fraction, stored: Storing) -> DataF
     ``forms`` has each distinct line once: a ``node``, n_copies, and its words joined as ``form``.
     """
     hopeful = _hopeful(forms, similarity, stored)
-    signed = stored(signatures(narrowed(forms, hopeful, "node")).join(hopeful, "node"))
+    forms = narrowed(forms.select("node", "form"), hopeful, "node")
+    if hopeful.count() > MAX_FILTERED_KEYS:
+        forms = forms.join(hopeful, "node", "left_semi")
+    forms = stored(forms)
+    signed = stored(signatures(forms).join(hopeful, "node"))
     members = signed.selectExpr("explode(blocks || groups) AS group", "rank")
     leaders = signed.selectExpr("node AS other", "sketch AS other_sketch")
     links, open_pairs = [], []
@@ -71,7 +76,7 @@ def line_links(forms: DataFrame, similarity: Fraction, stored: Storing) -> DataF
         formed = stored(crowded.join(narrowed(forms, crowded, "node"), "node"))
         split = _rare_word_groups(formed, similarity).join(signed, "node")
         members = stored(split.select("group", "rank"))
-    links.append(_verified(reduce(DataFrame.union, open_pairs), forms, similarity, stored))
+    links.append(_connecting(reduce(DataFrame.union, open_pairs), forms, similarity, stored))
     return reduce(DataFrame.union, links)
 
 
@@ -81,39 +86,39 @@ def _hopeful(forms: DataFrame, similarity: Fraction, stored: Storing) -> DataFra
     Keys with the same least holder are one group. The line of the least rank makes the best leader:
     it has the fewest keys of its own, and then the most copies.
     """
-    keys, shares_enough = run_keys(_freeing(forms), similarity), "n_shared >= n_needed"
     rank = "struct(n_keys - n_shared AS n_own, -n_copies AS rarity, n_keys, node) AS rank"
-    with scratch_tables(COMPACT) as passing:
-        slices = _shared_keys(keys, passing)
-        held = reduce(DataFrame.unionByName, slices)
-        lines = aggregate(held, keys.drop("key").columns, n_shared="count(*)").where(shares_enough)
-        lines = _freeing(passing(lines.selectExpr("node", "n_needed", rank)))
-        is_hopeful = bloom_filter(lines, "node")
-        ties = reduce(DataFrame.union, [passing(_ties(part.where(is_hopeful))) for part in slices])
-        grouped = aggregate(ties, ["node"], n_shared="sum(n)", groups="collect_set(first)")
-        remaining = grouped.join(lines, "node").where(shares_enough)
+    with scratch_tables() as passing:
+        counts = key_counts(_freeing(forms), similarity)
+        lines = passing(extend(counts, task="spark_partition_id()"))
+        tasks = aggregate(lines, ["task"], n="sum(n_keys)")
+        n_keys, most = (n or 0 for n in tasks.selectExpr("sum(n)", "max(n)").first())
+        held = shared_keys(forms, partial(run_keys, similarity=similarity), n_keys, most, passing)
+        n_slices = min(math.ceil(n_keys / KEYS_PER_SLICE), MAX_SLICES) or 1
+        slices = (held.where(f"pmod(first, {n_slices}) = {number}") for number in range(n_slices))
+        ties = reduce(DataFrame.union, [passing(_ties(part)) for part in slices])
+        shares = extend(lines, tag=TAG).join(aggregate(ties, ["tag"], n_shared="sum(n)"), "tag")
+        enough = shares.where("n_shared >= n_needed").selectExpr("node", "tag", "n_needed", rank)
+        lines = _freeing(passing(enough))
+        members = passing(narrowed(ties, lines, "tag").join(lines, "tag").drop("tag", "rank"))
+        remaining = _smallest_groups(members).join(lines, "node")
         return _freeing(stored(remaining.select("node", "rank", "groups")))
 
 
-def _shared_keys(keys: DataFrame, stored: Storing) -> list[DataFrame]:
-    """The rows whose key occurs more than once, and few others. A key's rows are in one table."""
-    with temporary(keys, COMPACT) as written:
-        n_slices, slices = min(math.ceil(written.count() / KEYS_PER_SLICE), MAX_SLICES) or 1, []
-        for number in range(n_slices):
-            part = written.where(f"shiftright(key, 8) % {n_slices} = {number}")
-            with temporary(part.groupBy("key").count().where("count > 1").select("key")) as shared:
-                held = narrowed(part, shared, "key")
-                if shared.count() > MAX_FILTERED_KEYS:
-                    held = salted_lookup(held, shared, "key", "node")
-                slices.append(_freeing(stored(held)))
-        return slices
+def _ties(held: DataFrame) -> DataFrame:
+    """How many of a tag's shared keys have each least holder, as ``n`` and ``first``."""
+    return aggregate(held, ["tag", "first"], n="count(key)")
 
 
-def _ties(held: DataFrame) -> DataFrame:
-    """How many of a node's shared keys have each least holder, as ``n`` and ``first``."""
-    holders = held.select("key", "node")
-    sized = with_group_values(holders, ["key"], "node", first=("min", "node"), n=("sum", "1"))
-    return aggregate(sized.where("n > 1"), ["node", "first"], n="count(*)")
+def _smallest_groups(members: DataFrame) -> DataFrame:
+    """Each node's ``groups``, less the largest ones that together hold under n_needed of its keys.
+
+    Two similar lines share more keys than that, so both keep their smallest common group.
+    """
+    sized = with_group_values(members, ["first"], "node", size=("sum", "1"))
+    largest_first = so_far(["node"], f"first != {REPEAT}, size DESC, first")
+    summed = extend(sized.where(f"size > 1 OR first = {REPEAT}"), total=f"sum(n) {largest_first}")
+    needed = summed.where(f"total >= n_needed AND first != {REPEAT}")
+    return aggregate(needed, ["node"], groups="collect_list(bigint(first))")
 
 
 def _freeing(written: DataFrame) -> DataFrame:
@@ -159,6 +164,22 @@ def _stray_pairs(strays: DataFrame, followers: DataFrame, similarity: Fraction)
     return met.selectExpr("greatest(node, fellow) AS node", "least(node, fellow) AS other")
 
 
+def _connecting(
+    pairs: DataFrame, forms: DataFrame, similarity: Fraction, stored: Storing
+) -> DataFrame:
+    """Verified pairs that connect the same lines as all similar ones among ``pairs``.
+
+    Each node first tries its least partner. Two that reach the same line so need no comparison.
+    """
+    pairs = stored(pairs)
+    firsts = _verified(aggregate(pairs, ["node"], other="min(other)"), forms, similarity, stored)
+    reached = broadcast_if_few(firsts)
+    for end in ("node", "other"):
+        pairs = pairs.join(reached.toDF(end, f"{end}_reaches"), end, "left")
+    apart = pairs.where("(node_reaches IN (other, other_reaches)) IS NOT TRUE")
+    return firsts.union(_verified(apart.select("node", "other"), forms, similarity, stored))
+
+
 def _verified(
     pairs: DataFrame, forms: DataFrame, similarity: Fraction, stored: Storing
 ) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.clauses import aggregate, extend
 from tickloom.llm.word_edits import allowed_edits
+from tickloom.operators.reshape import extend_once
 
 WORDS = "split(form, ' ')"
 
 # With more spare keys, fewer lines seem to have a partner just because they share a phrase.
-WORDS_PER_SPARE_KEY = 8
+MIN_SPARE_KEYS, WORDS_PER_SPARE_KEY = 2, 8
 
 # Each distinct word votes on one block of the SimHash. A block needs so many voters to be joined.
 N_BLOCKS, MIN_VOTERS = 3, 8
@@ -26,45 +27,61 @@ _SKETCH = [f"bits_{n}" for n in range(8)]
 # The sketch tells a word's occurrences apart by how many of these numbers of them came before.
 _REPEATS = (1, 2, 3, 4, 6, 8, 12, 16)
 
-# A word's mark holds how short it is, up to this length, above so many bits of its hash.
-_LONG_WORD, _LENGTH_SHIFT, _HASH_BITS = 15, 48, 44
+# A longer word has a lower mark. Within a lambda, CRC-32 is by far the cheapest of Spark's hashes.
+_MARK = "crc32(word) - shiftleft(octet_length(word) & 63L, 36)"
+
+# The runs of each width. An array that can hold no null sorts faster.
+_PAIRS = "zip_with(marks, after, (mark, next) -> shiftleft(mark, 2) + 5L * next)"
+_TRIPLES = f"zip_with({_PAIRS}, before, (pair, last) -> coalesce(pair + 3L * last, 0L))"
+_RUNS = {1: "marks", 2: _PAIRS, 3: _TRIPLES}
 
 
 def run_keys(forms: DataFrame, similarity: Fraction) -> DataFrame:
-    """A ``key`` for each of a line's n_keys rarest runs of words. A partner shares n_needed.
+    """node and a ``key`` for each of a line's rarest runs of words, and whether it ``is_repeat``.
 
     An edit breaks no more runs than a run has words. All lines rank runs alike, and each takes more
     than its edits can break, so the first run that two similar lines have in common is a key of
-    both (Xiao, Wang and Lin, "Ed-Join", 2008). Longer lines take spare keys, and so share as many
+    both (Xiao, Wang and Lin, "Ed-Join", 2008). Lines also take spare keys, and so share as many
     more. Any ranking would do. Long words are rare, so this one goes by length.
     """
-    width = max(n for n in (1, 2, 3) if n * (1 - similarity) < 1)
-    mark = f"""shiftleft(greatest({_LONG_WORD}L - octet_length(word), 0), {_LENGTH_SHIFT})
-        | shiftrightunsigned(xxhash64(word), {64 - _HASH_BITS})"""
-    end = f"{_LONG_WORD << _LENGTH_SHIFT}L"
-    neighbours = (f"{4 + step} * coalesce(get(marks, i + {step}), {end})" for step in (1, -1))
-    run = " + ".join(["4 * mark", *neighbours][:width])
-    n_broken = allowed_edits(f"{width} * n_words", similarity)
-    marked = extend(forms, marks=f"transform({WORDS}, word -> {mark})")
-    # A line that can't afford even one added word is similar only to itself.
-    is_editable = f"{allowed_edits('n_words + 1', similarity)} > 0"
-    n_runs = f"if({is_editable}, {n_broken} + 1 + int(n_words div {WORDS_PER_SPARE_KEY}), 0)"
-    runs = f"slice(sort_array(transform(marks, (mark, i) -> {run})), 1, {n_runs})"
-    ranked = extend(extend(marked, n_words="size(marks)"), runs=runs)
-    shortest_partner = f"(n_words - {allowed_edits('n_words', similarity)})"
-    needed = f"least(1 + int({shortest_partner} div {WORDS_PER_SPARE_KEY}), n_words - {n_broken})"
-    # A key that comes several times may stand for all that are shared. Below an inner explode,
-    # Catalyst would compute the keys a second time, just to skip the lines without any.
-    keyed = extend(ranked, keys="array_distinct(runs)").selectExpr(
-        *forms.drop("form").columns,
-        "size(keys) AS n_keys",
-        f"if(size(keys) < size(runs), 1, {needed}) AS n_needed",
-        "explode_outer(keys) AS key",
-    )
-    # The lengths were only needed for ranking. Keys that coincide without them just add candidates.
-    return keyed.where("key IS NOT NULL").selectExpr(
-        "* EXCEPT (key)", f"key & {(1 << _HASH_BITS) - 1}L AS key"
+    marked = extend_once(
+        forms.selectExpr("node", f"transform({WORDS}, word -> {_MARK}) AS marks"),
+        n_words="size(marks)",
+        before="array(0L) || slice(marks, 1, size(marks) - 1)",
+        after="slice(marks, 2, size(marks)) || array(0L)",
     )
+    runs = f"slice(sort_array({_RUNS[_width(similarity)]}), 1, {_n_keys(similarity)}) AS runs"
+    # Below an inner explode, Catalyst would compute the runs a second time, just to skip the lines
+    # without any.
+    keyed = marked.selectExpr("node", runs).selectExpr("*", "posexplode_outer(runs) AS (i, key)")
+    is_repeat = "get(runs, i - 1) <=> key AS is_repeat"
+    return keyed.where("key IS NOT NULL").selectExpr("node", "key", is_repeat)
+
+
+def key_counts(forms: DataFrame, similarity: Fraction) -> DataFrame:
+    """In place of its form, how many keys a line has, n_keys, and a partner shares, n_needed."""
+    sized = extend_once(forms, n_words="octet_length(form) - octet_length(replace(form, ' ')) + 1")
+    shortest_partner = f"(n_words - {allowed_edits('n_words', similarity)})"
+    needed = f"least(1 + {_n_spare(shortest_partner)}, n_words - {_n_broken(similarity)})"
+    return extend(sized, n_keys=_n_keys(similarity), n_needed=needed).drop("form", "n_words")
+
+
+def _width(similarity: Fraction) -> int:
+    return max(n for n in _RUNS if n * (1 - similarity) < 1)
+
+
+def _n_broken(similarity: Fraction) -> str:
+    return allowed_edits(f"{_width(similarity)} * n_words", similarity)
+
+
+def _n_spare(n_words: str) -> str:
+    return f"{MIN_SPARE_KEYS} + int({n_words} div {WORDS_PER_SPARE_KEY})"
+
+
+def _n_keys(similarity: Fraction) -> str:
+    """A line that can't afford even one added word is similar only to itself, and has no keys."""
+    wanted = f"least({_n_broken(similarity)} + 1 + {_n_spare('n_words')}, n_words)"
+    return f"if({allowed_edits('n_words + 1', similarity)} > 0, {wanted}, 0)"
 
 
 def signatures(forms: DataFrame) -> DataFrame:
@@ -72,10 +89,10 @@ def signatures(forms: DataFrame) -> DataFrame:
 
     Replacing a word disturbs at most two blocks, so by the pigeonhole principle the third joins.
     """
-    hashed = extend(forms, hashes=f"sort_array(transform({WORDS}, word -> xxhash64(word)))")
-    n_before = " + ".join(f"int(get(hashes, i - {n}) <=> bits)" for n in _REPEATS)
-    words = hashed.selectExpr("node", "hashes", "posexplode_outer(hashes) AS (i, bits)").selectExpr(
-        "node", "bits", f"{n_before} AS repeat"
+    hashed = extend(forms, hashes=f"sort_array(transform({WORDS}, word -> crc32(word)))")
+    n_before = " + ".join(f"int(get(hashes, i - {n}) <=> code)" for n in _REPEATS)
+    words = hashed.selectExpr("node", "hashes", "posexplode_outer(hashes) AS (i, code)").selectExpr(
+        "node", "xxhash64(code) AS bits", f"{n_before} AS repeat"
     )
     placed = extend(
         words,

@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.folders import COMPACT, Storing, materialized, scratch_tables
+from tickloom.folders import Storing, materialized, scratch_tables
 from tickloom.functions.clauses import aggregate, extend
 from tickloom.llm.corpus import ROW_KEY, is_same_row
 from tickloom.llm.line_links import line_links
@@ -21,8 +21,15 @@ from tickloom.operators.reshape import extend_once
 
 MIN_SIMILARITY = 0.8
 
-# A line's words, joined by spaces. Naming a to z first spares most characters a Unicode lookup.
-_FORM = r"array_join(regexp_extract_all(lower(line), '[a-z\\p{L}\\p{N}\\p{M}]+', 0), ' ')"
+_LETTER = r"[\\p{L}\\p{N}\\p{M}]"
+
+# Words and the spaces between them. Characters that are listed one by one need no Unicode lookup.
+_LATIN = "".join(filter(str.isalnum, map(chr, range(256))))
+_PHRASE = f"(?:[{_LATIN}]|{_LETTER})(?:[ {_LATIN}]++|{_LETTER}++)*+"
+_PHRASES = f"rtrim(array_join(regexp_extract_all(lower(line), '{_PHRASE}', 0), ' '))"
+
+# A line's words, joined by single spaces.
+_FORM = "if(contains(phrases, '  '), regexp_replace(phrases, '  +', ' '), phrases)"
 
 
 def drop_repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -57,13 +64,15 @@ def _find_removals(docs: DataFrame, min_similarity: float) -> DataFrame:
     if not 0 < min_similarity <= 1:
         raise ValueError("the similarity must be in (0, 1]")
     similarity = Fraction(min_similarity).limit_denominator(10_000)
-    with scratch_tables(COMPACT) as stored:
+    with scratch_tables() as stored:
         occurrences = stored(_normalised(_lines(docs)))
-        first = "min(struct(doc_id, row_key, line_number))"
-        lines = stored(aggregate(occurrences, ["node"], first=first, n_copies="count(*)"))
+        lines = stored(aggregate(occurrences, ["node"], n_copies="count(*)").where("n_copies > 1"))
         forms = _distinct_forms(occurrences, lines, stored)
         roots = connected_components(line_links(forms, similarity, stored), sql_only=True)
-        return materialized(_removals(occurrences, _first_occurrences(lines, roots)))
+        linked = roots.selectExpr("explode(array(node, root)) AS node")
+        may_go = bloom_filter(linked.union(lines.select("node")), "node")
+        kept = _first_occurrences(occurrences.where(may_go), roots)
+        return materialized(_removals(occurrences.withColumn("may_go", may_go), kept))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -74,8 +83,8 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _normalised(lines: DataFrame) -> DataFrame:
     """Each line that has words, with its normal ``form`` and the hash of that as ``node``."""
-    worded = extend_once(lines, form=_FORM).where("form != ''")
-    return extend(worded.drop("line"), node="xxhash64(form)")
+    worded = extend(extend_once(lines, phrases=_PHRASES).where("phrases != ''"), form=_FORM)
+    return extend(worded.drop("line", "phrases"), node="xxhash64(form)")
 
 
 def _distinct_forms(occurrences: DataFrame, lines: DataFrame, stored: Storing) -> DataFrame:
@@ -89,10 +98,11 @@ def _distinct_forms(occurrences: DataFrame, lines: DataFrame, stored: Storing) -
     return extend(forms.where(~may_repeat), n_copies="1L").union(stored(once))
 
 
-def _first_occurrences(lines: DataFrame, roots: DataFrame) -> DataFrame:
+def _first_occurrences(occurrences: DataFrame, roots: DataFrame) -> DataFrame:
     """doc_id, row_key and line_number of the one occurrence that each group keeps."""
     linked = roots.union(roots.selectExpr("root AS node", "root")).distinct()
-    grouped = lines.select("node", "first").join(linked, "node", "left")
+    lines = aggregate(occurrences, ["node"], first="min(struct(doc_id, row_key, line_number))")
+    grouped = lines.join(linked, "node", "left")
     winners = aggregate(grouped.where("root IS NOT NULL"), ["root"], first="min(first)")
     return grouped.where("root IS NULL").select("first.*").union(winners.select("first.*"))
 
@@ -101,9 +111,8 @@ def _removals(occurrences: DataFrame, kept: DataFrame) -> DataFrame:
     """Per document that loses lines: their count, and a bit mask for each page of 64 lines."""
     doc = ["doc_id", "row_key"]
     page, bit = "int(line_number div 64) AS page", "shiftleft(1L, line_number % 64)"
-    marks = occurrences.selectExpr(*doc, page, f"{bit} AS seen", "0L AS kept").union(
-        kept.selectExpr(*doc, page, "0L", bit)
-    )
+    seen = occurrences.selectExpr(*doc, page, f"{bit} AS seen", f"if(may_go, 0L, {bit}) AS kept")
+    marks = seen.union(kept.selectExpr(*doc, page, "0L", bit))
     pages = aggregate(marks, [*doc, "page"], seen="bit_or(seen)", kept="bit_or(kept)")
     return aggregate(
         extend(pages, mask="seen & ~kept"),
