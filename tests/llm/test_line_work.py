@@ -1,12 +1,15 @@
 """What the search for similar lines shuffles and compares. All texts are made up for the tests."""
 
 from fractions import Fraction
+from itertools import combinations
+from operator import ne
 
-from tests.llm.corpora import bag, documents, edited, prose
+from tests.llm.corpora import bag, documents, edited, groups_of, prose
 from tests.llm.test_lines import brute_force, normal_form
 from tests.shuffles import counting_shuffles
 from tickloom.folders import materialized
 from tickloom.llm import line_links, lines, shared_keys
+from tickloom.llm.line_signatures import might_be_similar, signatures
 
 SIMILARITY = Fraction(4, 5)
 
@@ -50,3 +53,45 @@ def test_any_characters_normalise_to_words_and_single_spaces(spark):
     found = lines._normalised(lines._lines(documents(spark, [*enumerate(texts)])))
     expected = {n: " ".join(normal_form(text)) for n, text in enumerate(texts)}
     assert dict(found.select("doc_id", "form").collect()) == expected
+
+
+def near_copies(n_copies: int, n_edits: int) -> list[str]:
+    """Copies of a line of 50 words, without the line itself, so that no leader matches them all."""
+    return [edited(prose(0, 50), seed, n_edits) for seed in range(1, n_copies + 1)]
+
+
+def assert_connects_the_similar(links, forms) -> None:
+    """For lines that differ only by replaced words."""
+    texts = {row.node: row.form.split(" ") for row in forms.collect()}
+    similar = [(a, b) for a, b in combinations(texts, 2) if sum(map(ne, texts[a], texts[b])) <= 10]
+    assert similar and groups_of(texts, links.collect()) == groups_of(texts, similar)
+
+
+def test_near_copies_that_miss_their_leader_do_not_become_a_row_per_pair(spark):
+    forms, sizes = forms_of(spark, near_copies(400, 6)), []
+
+    def counting(rows):
+        table = materialized(rows)
+        sizes.append(table.count())
+        return table
+
+    assert_connects_the_similar(line_links.line_links(forms, SIMILARITY, counting), forms)
+    assert max(sizes) < 40 * 400
+
+
+def test_a_group_that_is_dealt_into_many_tiles_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr("tickloom.llm.line_tiles.LINES_PER_SHARE", 8)
+    texts = near_copies(150, 8)
+    texts += [edited(texts[0], seed, 1 + seed % 11) for seed in range(1000, 1060)]
+    forms = forms_of(spark, texts)
+    assert_connects_the_similar(line_links.line_links(forms, SIMILARITY, materialized), forms)
+
+
+def test_sketches_tell_apart_lines_that_repeat_different_words(spark):
+    chants = [" ".join([prose(seed, 1 + seed % 3)] * 300) for seed in range(1, 13)]
+    copies = [edited(chant, 1, len(chant.split(" ")) // 5) for chant in chants]
+    docs = documents(spark, [*enumerate(chants + copies)])
+    signed = materialized(signatures(docs.selectExpr("doc_id AS node", "text AS form")))
+    pairs = signed.crossJoin(signed.selectExpr("node AS other", "sketch AS theirs"))
+    met = pairs.where(f"node < other AND {might_be_similar('sketch', 'theirs', SIMILARITY)}")
+    assert bag(met.select("node", "other")) == bag((n, n + 12) for n in range(12))

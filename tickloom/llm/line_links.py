@@ -7,7 +7,7 @@
    signature can absorb. So the lines that share a rare run form groups too, which loses no link.
 3. Each line is compared with the leaders of its groups. Two lines that match the same leader are
    connected already, so only a stray, which doesn't match, is compared with the rest of its group.
-   Sketches rule out nearly all such pairs within the join, before they become rows.
+   ``line_tiles`` does that without making a row of any such pair.
 4. A group with very many strays, such as lines that quote one passage, is first split by the words
    that are rare within it. That loses no link either.
 """
@@ -21,15 +21,11 @@ from pyspark.sql import DataFrame
 from tickloom.folders import Storing, scratch_tables
 from tickloom.functions.clauses import across, aggregate, extend, over, so_far
 from tickloom.llm.line_signatures import WORDS, key_counts, might_be_similar, run_keys, signatures
+from tickloom.llm.line_tiles import stray_links
 from tickloom.llm.shared_keys import REPEAT, TAG, shared_keys
 from tickloom.llm.word_edits import allowed_edits, are_similar
 from tickloom.operators.bloom import narrowed
-from tickloom.operators.joins import (
-    broadcast_if_few,
-    fan_out_join,
-    salted_lookup,
-    with_group_values,
-)
+from tickloom.operators.joins import broadcast_if_few, salted_lookup, with_group_values
 from tickloom.operators.reshape import extend_once
 
 # Testing a line's sketch against so many strays still costs less than shuffling its words.
@@ -43,7 +39,7 @@ MAX_FILTERED_KEYS = 7_000_000
 
 
 def line_links(forms: DataFrame, similarity: Fraction, stored: Storing) -> DataFrame:
-    """Verified pairs of node and other that connect the same lines as all similar pairs would.
+    """Pairs of node and other that connect the same lines as all similar pairs would.
 
     ``forms`` has each distinct line once: a ``node``, n_copies, and its words joined as ``form``.
     """
@@ -55,28 +51,26 @@ def line_links(forms: DataFrame, similarity: Fraction, stored: Storing) -> DataF
     signed = stored(signatures(forms).join(hopeful, "node"))
     members = signed.selectExpr("explode(blocks || groups) AS group", "rank")
     leaders = signed.selectExpr("node AS other", "sketch AS other_sketch")
-    links, open_pairs = [], []
+    links, compared = [], []
     for may_split in (True, False):
         followers = _freeing(stored(_followers(members).join(signed["node", "sketch"], "node")))
         led = salted_lookup(followers.drop("group"), leaders, "other", "node")
         pairs = led.where(might_be_similar("sketch", "other_sketch", similarity))
         links.append(_verified(pairs.select("node", "other"), forms, similarity, stored))
-        matches = stored(aggregate(links[-1], ["node"], matched="collect_list(other)"))
-        followers = followers.join(broadcast_if_few(matches), "node", "left")
-        strays = followers.where("array_contains(matched, other) IS NOT TRUE")
+        followers = stored(_with_matches(followers, links[-1]))
+        strays = followers.where("is_stray")
         is_crowd = f"n > {MAX_STRAYS}" if may_split else "false"
         crowds = stored(aggregate(strays, ["group"], n="count(*)").where(is_crowd).select("group"))
         if crowds.isEmpty():
-            open_pairs.append(_stray_pairs(strays, followers, similarity))
+            compared.append(followers)
             break
         crowds = broadcast_if_few(crowds)
-        few_strays = strays.join(crowds, "group", "left_anti")
-        open_pairs.append(_stray_pairs(few_strays, followers, similarity))
+        compared.append(followers.join(crowds, "group", "left_anti"))
         crowded = stored(followers.join(crowds, "group", "left_semi").select("group", "node"))
         formed = stored(crowded.join(narrowed(forms, crowded, "node"), "node"))
         split = _rare_word_groups(formed, similarity).join(signed, "node")
         members = stored(split.select("group", "rank"))
-    links.append(_connecting(reduce(DataFrame.union, open_pairs), forms, similarity, stored))
+    links.append(stray_links(reduce(DataFrame.unionByName, compared), forms, similarity, stored))
     return reduce(DataFrame.union, links)
 
 
@@ -134,6 +128,16 @@ def _followers(members: DataFrame) -> DataFrame:
     return pairs.where("node != other")
 
 
+def _with_matches(followers: DataFrame, links: DataFrame) -> DataFrame:
+    """Whether a follower ``is_stray``, and as ``reached`` itself and the leaders it matches."""
+    matches = aggregate(links, ["node"], matched="collect_list(other)")
+    return extend(
+        followers.join(matches, "node", "left"),
+        is_stray="array_contains(matched, other) IS NOT TRUE",
+        reached="array(node) || coalesce(matched, array())",
+    ).drop("other", "matched")
+
+
 def _rare_word_groups(members: DataFrame, similarity: Fraction) -> DataFrame:
     """Smaller groups, by each line's words that are rarest in its present group.
 
@@ -153,33 +157,6 @@ def _rare_word_groups(members: DataFrame, similarity: Fraction) -> DataFrame:
     return rarest.selectExpr("xxhash64(group, first) AS group", "node").distinct()
 
 
-def _stray_pairs(strays: DataFrame, followers: DataFrame, similarity: Fraction) -> DataFrame:
-    """Each stray with those of its group that it may resemble, unless a leader connects them."""
-    fellows = followers.selectExpr(
-        "group", "node AS fellow", "sketch AS fellow_sketch", "matched AS fellow_matched"
-    )
-    is_open = f"""{might_be_similar("sketch", "fellow_sketch", similarity)}
-        AND node != fellow AND arrays_overlap(matched, fellow_matched) IS NOT TRUE"""
-    met = fan_out_join(strays, fellows, "group").where(is_open)
-    return met.selectExpr("greatest(node, fellow) AS node", "least(node, fellow) AS other")
-
-
-def _connecting(
-    pairs: DataFrame, forms: DataFrame, similarity: Fraction, stored: Storing
-) -> DataFrame:
-    """Verified pairs that connect the same lines as all similar ones among ``pairs``.
-
-    Each node first tries its least partner. Two that reach the same line so need no comparison.
-    """
-    pairs = stored(pairs)
-    firsts = _verified(aggregate(pairs, ["node"], other="min(other)"), forms, similarity, stored)
-    reached = broadcast_if_few(firsts)
-    for end in ("node", "other"):
-        pairs = pairs.join(reached.toDF(end, f"{end}_reaches"), end, "left")
-    apart = pairs.where("(node_reaches IN (other, other_reaches)) IS NOT TRUE")
-    return firsts.union(_verified(apart.select("node", "other"), forms, similarity, stored))
-
-
 def _verified(
     pairs: DataFrame, forms: DataFrame, similarity: Fraction, stored: Storing
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 The functions take lines with a ``node`` and their words joined by spaces as ``form``.
 """
 
+from collections.abc import Iterable
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -21,12 +22,16 @@ N_BLOCKS, MIN_VOTERS = 3, 8
 
 # The votes on a block's 33 bits are counted in so many sums, each with three lanes of this width.
 _N_SUMS, _N_LANES, _LANE_BITS = 11, 3, 21
+_LANES, _LANE_MAX = range(0, _N_LANES * _LANE_BITS, _LANE_BITS), (1 << _LANE_BITS) - 1
 
 _SKETCH = [f"bits_{n}" for n in range(8)]
 
 # The sketch tells a word's occurrences apart by how many of these numbers of them came before.
 _REPEATS = (1, 2, 3, 4, 6, 8, 12, 16)
 
+# Later occurrences are tallied instead, in a lane for each of some bits of their word's hash.
+_TALLIES = [f"tally_{n}" for n in range(4)]
+
 # A longer word has a lower mark. Within a lambda, CRC-32 is by far the cheapest of Spark's hashes.
 _MARK = "crc32(word) - shiftleft(octet_length(word) & 63L, 36)"
 
@@ -92,15 +97,15 @@ def signatures(forms: DataFrame) -> DataFrame:
     hashed = extend(forms, hashes=f"sort_array(transform({WORDS}, word -> crc32(word)))")
     n_before = " + ".join(f"int(get(hashes, i - {n}) <=> code)" for n in _REPEATS)
     words = hashed.selectExpr("node", "hashes", "posexplode_outer(hashes) AS (i, code)").selectExpr(
-        "node", "xxhash64(code) AS bits", f"{n_before} AS repeat"
+        "node", "i", "xxhash64(code) AS bits", f"{n_before} AS repeat"
     )
     placed = extend(
         words,
         block=f"if(repeat = 0, pmod(hash(bits), {N_BLOCKS}), -1)",
         spot=f"hash(bits, repeat) & {64 * len(_SKETCH) - 1}",
+        tallied=f"if(repeat = {len(_REPEATS)} AND i < {_LANE_MAX}, bits, 0)",
     )
-    lanes = range(0, _N_LANES * _LANE_BITS, _LANE_BITS)
-    ones, lane_mask = sum(1 << lane for lane in lanes), (1 << _LANE_BITS) - 1
+    ones = sum(1 << lane for lane in _LANES)
 
     def block_key(block: int) -> str:
         n_voters = f"count_if(block = {block})"
@@ -108,8 +113,7 @@ def signatures(forms: DataFrame) -> DataFrame:
             f"sum(if(block = {block}, shiftright(bits, {shift}) & {ones}L, 0))"
             for shift in range(_N_SUMS)
         )
-        votes = (f"(shiftright({total}, {lane}) & {lane_mask})" for total in sums for lane in lanes)
-        majorities = ", ".join(f"2 * {n_votes} > {n_voters}" for n_votes in votes)
+        majorities = ", ".join(f"2 * {n_votes} > {n_voters}" for n_votes in _lane_counts(sums))
         return f"if({n_voters} >= {MIN_VOTERS}, xxhash64({block}, {majorities}), NULL)"
 
     blocks = {f"block_{block}": block_key(block) for block in range(N_BLOCKS)}
@@ -117,6 +121,7 @@ def signatures(forms: DataFrame) -> DataFrame:
         name: f"bit_or(if(shiftright(spot, 6) = {n}, shiftleft(1L, spot & 63), 0))"
         for n, name in enumerate(_SKETCH)
     }
+    sketch |= {name: f"sum(shiftright(tallied, {n}) & {ones}L)" for n, name in enumerate(_TALLIES)}
     return aggregate(placed, ["node"], **blocks, **sketch).selectExpr(
         "node",
         f"array_compact(array({', '.join(blocks)})) AS blocks",
@@ -128,7 +133,8 @@ def might_be_similar(one: str, other: str, similarity: Fraction) -> str:
     """A condition on two sketches that holds for all similar lines, and for few others.
 
     Each bit that only one line has is a word that the other lacks. That takes an edit, and so does
-    each word by which the other is longer.
+    each word by which the other is longer. An edit also changes no tally by more than one, which
+    tells apart the lines that repeat a few words and so have few bits.
     """
     longest = f"greatest({one}.n_words, {other}.n_words)"
     kept = f"{longest} - {allowed_edits(longest, similarity)}"
@@ -138,4 +144,12 @@ def might_be_similar(one: str, other: str, similarity: Fraction) -> str:
         return f"{own}.n_words - ({lost}) >= {kept}"
 
     sizes_fit = f"least({one}.n_words, {other}.n_words) >= {kept}"
-    return f"{sizes_fit} AND {keeps_enough(one, other)} AND {keeps_enough(other, one)}"
+    tallies = (_lane_counts(f"{sketch}.{name}" for name in _TALLIES) for sketch in (one, other))
+    gaps = ", ".join(f"abs({own} - {theirs})" for own, theirs in zip(*tallies))
+    tallies_fit = f"({longest} > {_LANE_MAX} OR {longest} - greatest({gaps}) >= {kept})"
+    bits_fit = f"{keeps_enough(one, other)} AND {keeps_enough(other, one)}"
+    return f"{sizes_fit} AND {bits_fit} AND {tallies_fit}"
+
+
+def _lane_counts(sums: Iterable[str]) -> list[str]:
+    return [f"(shiftright({total}, {lane}) & {_LANE_MAX})" for total in sums for lane in _LANES]

@@ -5,6 +5,9 @@ from fractions import Fraction
 # Edit distance takes quadratic time, so longer lines are first compared in stretches of this size.
 STRETCH_WORDS = 64
 
+# Up to this size, it pays to compare two lines by short hashes of their words first.
+MAX_HASHED_WORDS = 2048
+
 _FIRST_SURROGATE, _FIRST_ASTRAL = 0xD800, 0x10000
 
 
@@ -18,7 +21,8 @@ def are_similar(one: str, other: str, similarity: Fraction) -> str:
     """Whether 1 - edits / words of the longer reaches ``similarity``, for two columns of words.
 
     The answer is exact, but most pairs get it in linear time: words that the other line lacks are a
-    lower bound on the edits, and any one alignment of the lines is an upper bound.
+    lower bound on the edits, and any one alignment of the lines is an upper bound. The distance
+    between short hashes of the words is a lower bound too, as equal hashes can only hide edits.
     """
     longest = f"greatest(size({one}), size({other}))"
     allowed = allowed_edits(longest, similarity)
@@ -33,10 +37,15 @@ def are_similar(one: str, other: str, similarity: Fraction) -> str:
     in_place = f"size(array_remove(zip_with({one}, {other}, (a, b) -> a <=> b), true))"
     lacking = f"""transform(array(array_except({one}, {other})),
         own -> size(filter({one}, word -> array_contains(own, word))))[0]"""
+    hashed = ", ".join(
+        f"array_join(transform({words}, word -> chr(crc32(word) % 128)), '')"
+        for words in (one, other)
+    )
     return f"""CASE WHEN {in_place} <= {allowed} THEN true
         WHEN size(array_except({one}, {other})) > {allowed} THEN false
         WHEN size(array_except({other}, {one})) > {allowed} THEN false
         WHEN {lacking} > {allowed} THEN false
+        WHEN {longest} <= {MAX_HASHED_WORDS} AND levenshtein({hashed}, {allowed}) < 0 THEN false
         WHEN {n_stretches} > 1 AND {by_stretches} <= {allowed} THEN true
         ELSE {_edits(one, other, allowed)} >= 0 END"""
 
