@@ -7,7 +7,7 @@ from operator import ne
 from tests.llm.corpora import bag, documents, edited, groups_of, prose
 from tests.llm.test_lines import brute_force, normal_form
 from tests.shuffles import counting_shuffles
-from tickloom.folders import materialized
+from tickloom.folders import NewFolder, materialized
 from tickloom.llm import line_links, lines, shared_keys
 from tickloom.llm.line_signatures import might_be_similar, signatures
 
@@ -95,3 +95,14 @@ def test_sketches_tell_apart_lines_that_repeat_different_words(spark):
     pairs = signed.crossJoin(signed.selectExpr("node AS other", "sketch AS theirs"))
     met = pairs.where(f"node < other AND {might_be_similar('sketch', 'theirs', SIMILARITY)}")
     assert bag(met.select("node", "other")) == bag((n, n + 12) for n in range(12))
+
+
+def test_no_table_with_a_row_per_line_or_document_is_forced_into_a_broadcast(
+    spark, monkeypatch, capsys
+):
+    fill = NewFolder.fill
+    monkeypatch.setattr(NewFolder, "fill", lambda to, rows: rows.explain() or fill(to, rows))
+    with counting_shuffles(spark):
+        lines.drop_repeated_lines(documents(spark, [*enumerate(near_copies(20, 2))])).explain()
+    joins = [row for row in capsys.readouterr().out.split("\n") if "BroadcastHashJoin" in row]
+    assert joins and not [join for join in joins if "node#" in join or "doc_id#" in join]

@@ -18,7 +18,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from tickloom.folders import Storing, scratch_tables
+from tickloom.folders import Storing, chained_tables
 from tickloom.functions.clauses import across, aggregate, extend, over, so_far
 from tickloom.llm.line_signatures import WORDS, key_counts, might_be_similar, run_keys, signatures
 from tickloom.llm.line_tiles import stray_links
@@ -53,7 +53,7 @@ def line_links(forms: DataFrame, similarity: Fraction, stored: Storing) -> DataF
     leaders = signed.selectExpr("node AS other", "sketch AS other_sketch")
     links, compared = [], []
     for may_split in (True, False):
-        followers = _freeing(stored(_followers(members).join(signed["node", "sketch"], "node")))
+        followers = stored(_followers(members).join(signed["node", "sketch"], "node"))
         led = salted_lookup(followers.drop("group"), leaders, "other", "node")
         pairs = led.where(might_be_similar("sketch", "other_sketch", similarity))
         links.append(_verified(pairs.select("node", "other"), forms, similarity, stored))
@@ -81,8 +81,8 @@ def _hopeful(forms: DataFrame, similarity: Fraction, stored: Storing) -> DataFra
     it has the fewest keys of its own, and then the most copies.
     """
     rank = "struct(n_keys - n_shared AS n_own, -n_copies AS rarity, n_keys, node) AS rank"
-    with scratch_tables() as passing:
-        counts = key_counts(_freeing(forms), similarity)
+    with chained_tables() as passing:
+        counts = key_counts(forms, similarity)
         lines = passing(extend(counts, task="spark_partition_id()"))
         tasks = aggregate(lines, ["task"], n="sum(n_keys)")
         n_keys, most = (n or 0 for n in tasks.selectExpr("sum(n)", "max(n)").first())
@@ -92,10 +92,10 @@ def _hopeful(forms: DataFrame, similarity: Fraction, stored: Storing) -> DataFra
         ties = reduce(DataFrame.union, [passing(_ties(part)) for part in slices])
         shares = extend(lines, tag=TAG).join(aggregate(ties, ["tag"], n_shared="sum(n)"), "tag")
         enough = shares.where("n_shared >= n_needed").selectExpr("node", "tag", "n_needed", rank)
-        lines = _freeing(passing(enough))
+        lines = passing(enough)
         members = passing(narrowed(ties, lines, "tag").join(lines, "tag").drop("tag", "rank"))
         remaining = _smallest_groups(members).join(lines, "node")
-        return _freeing(stored(remaining.select("node", "rank", "groups")))
+        return stored(remaining.select("node", "rank", "groups"))
 
 
 def _ties(held: DataFrame) -> DataFrame:
@@ -115,12 +115,6 @@ def _smallest_groups(members: DataFrame) -> DataFrame:
     return aggregate(needed, ["node"], groups="collect_list(bigint(first))")
 
 
-def _freeing(written: DataFrame) -> DataFrame:
-    """Let go of the broadcasts behind a table. Spark keeps them until a garbage collection."""
-    written.sparkSession._jvm.System.gc()
-    return written
-
-
 def _followers(members: DataFrame) -> DataFrame:
     """group and node of all lines but the leaders, with their leader as ``other``."""
     led = with_group_values(members, ["group"], "rank.node", leader=("min", "rank"))
@@ -161,7 +155,7 @@ def _verified(
     pairs: DataFrame, forms: DataFrame, similarity: Fraction, stored: Storing
 ) -> DataFrame:
     """Those of the pairs of node and other whose edit similarity is high enough, once each."""
-    pairs = _freeing(stored(pairs.distinct()))
+    pairs = stored(pairs.distinct())
     ends = pairs.selectExpr("explode(array(node, other)) AS node")
     needed = stored(narrowed(forms.select("node", "form"), ends, "node"))
     theirs = needed.toDF("other", "other_form")

@@ -10,13 +10,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.folders import Storing, materialized, scratch_tables
+from tickloom.folders import Storing, chained_tables, freeing, materialized
 from tickloom.functions.clauses import aggregate, extend
 from tickloom.llm.corpus import ROW_KEY, is_same_row
 from tickloom.llm.line_links import line_links
 from tickloom.operators.bloom import bloom_filter
 from tickloom.operators.components import connected_components
-from tickloom.operators.joins import MAX_BROADCAST_KEYS
 from tickloom.operators.reshape import extend_once
 
 MIN_SIMILARITY = 0.8
@@ -64,15 +63,15 @@ def _find_removals(docs: DataFrame, min_similarity: float) -> DataFrame:
     if not 0 < min_similarity <= 1:
         raise ValueError("the similarity must be in (0, 1]")
     similarity = Fraction(min_similarity).limit_denominator(10_000)
-    with scratch_tables() as stored:
+    with chained_tables() as stored:
         occurrences = stored(_normalised(_lines(docs)))
         lines = stored(aggregate(occurrences, ["node"], n_copies="count(*)").where("n_copies > 1"))
         forms = _distinct_forms(occurrences, lines, stored)
         roots = connected_components(line_links(forms, similarity, stored), sql_only=True)
         linked = roots.selectExpr("explode(array(node, root)) AS node")
         may_go = bloom_filter(linked.union(lines.select("node")), "node")
-        kept = _first_occurrences(occurrences.where(may_go), roots)
-        return materialized(_removals(occurrences.withColumn("may_go", may_go), kept))
+        kept = stored(_first_occurrences(occurrences.where(may_go), roots))
+        return freeing(materialized(_removals(occurrences.withColumn("may_go", may_go), kept)))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -100,11 +99,9 @@ def _distinct_forms(occurrences: DataFrame, lines: DataFrame, stored: Storing) -
 
 def _first_occurrences(occurrences: DataFrame, roots: DataFrame) -> DataFrame:
     """doc_id, row_key and line_number of the one occurrence that each group keeps."""
-    linked = roots.union(roots.selectExpr("root AS node", "root")).distinct()
     lines = aggregate(occurrences, ["node"], first="min(struct(doc_id, row_key, line_number))")
-    grouped = lines.join(linked, "node", "left")
-    winners = aggregate(grouped.where("root IS NOT NULL"), ["root"], first="min(first)")
-    return grouped.where("root IS NULL").select("first.*").union(winners.select("first.*"))
+    grouped = extend(lines.join(roots, "node", "left"), group="coalesce(root, node)")
+    return aggregate(grouped, ["group"], first="min(first)").select("first.*")
 
 
 def _removals(occurrences: DataFrame, kept: DataFrame) -> DataFrame:
@@ -126,8 +123,6 @@ def _removals(occurrences: DataFrame, kept: DataFrame) -> DataFrame:
 def _rewritten(
     docs: DataFrame, removals: DataFrame, keep_emptied: bool = True, **added: Column
 ) -> DataFrame:
-    if (removals.selectExpr("sum(size(masks))").first()[0] or 0) <= MAX_BROADCAST_KEYS:
-        removals = F.broadcast(removals)
     text, masks = docs["text"], removals["masks"]
     kept = F.filter(
         F.split(text, "\n"),

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from tickloom.folders import scratch_folder
+from tickloom.folders import freeing, scratch_folder
 from tickloom.functions.clauses import aggregate
 from tickloom.operators.joins import with_group_values
 from tickloom.operators.reshape import unfold
@@ -22,7 +22,7 @@ def connected_components(links: DataFrame, sql_only: bool = False) -> DataFrame:
 
     ``links`` has two non-null columns of one type; direction and repeats don't matter. Before each
     pass, every partition collapses its own links in Python, which saves passes. ``sql_only`` leaves
-    that out.
+    that out, and frees the broadcasts of each pass instead, as there are more of them.
     """
 
     def reduced(pairs: DataFrame) -> DataFrame:
@@ -39,6 +39,8 @@ def connected_components(links: DataFrame, sql_only: bool = False) -> DataFrame:
         earlier, folder = folder, scratch_folder(links.sparkSession, "links")
         stars = folder.fill(reduced(_small_star(_large_star(stars))))
         earlier.discard()
+        if sql_only:
+            freeing(stars)
     return stars if sql_only else stars.distinct()
 
 
